@@ -31,10 +31,11 @@ class ListedTocs(NamedTuple):
 
 
 class LoadedTocs(NamedTuple):
-    """The rows of one load, and the ``filename`` of each of its sound documents, with or without rows."""
+    """The rows of one load, the ``filename`` of each sound document, with or without rows, and each URL's outcome."""
 
     rows: DataFrame
     filenames: DataFrame
+    outcomes: DataFrame
 
 
 def read_listed_tocs(manifest_lines: DataFrame, site: Site, keep: Mapping[str, Column] | None = None) -> ListedTocs:
@@ -58,7 +59,7 @@ def load_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> Loa
     filenames = documents.files.where(F.col("status") == OK).select(url_file_name("file_name").alias("filename"))
     warehouse.toc.put_files(rows, filenames)
     warehouse.reject("load_toc", bad_files(outcomes))
-    return LoadedTocs(rows, filenames.distinct())
+    return LoadedTocs(rows, filenames.distinct(), outcomes)
 
 
 def merge_republished_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from ratebook.operators.ledger import COMPLETED, FAILED, STARTED, completed_sour
 from ratebook.operators.selection import price_file_urls, with_names
 from ratebook.plans.warehouse import Warehouse
 from ratebook.sources.tables import FolderTable, KeyedTable
-from ratebook.streaming.runs import start
+from ratebook.streaming.runs import start_stateful
 
 DOWNLOAD_QUEUE = "kind STRING, remote_name STRING, file_name STRING"
 FILE_STATES = """
@@ -44,7 +44,7 @@ def stream_download_queue(toc: DataFrame, warehouse: Warehouse, every: str | Non
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         queue.append(batch.join(completed_sources(warehouse.ledger.read()), "source", "left_anti"), f"batch-{batch_id}")
 
-    return start(first_listings.dropDuplicates(["kind", "remote_name"]), "download_queue", warehouse, write_batch, every)
+    return start_stateful(first_listings.dropDuplicates(["kind", "remote_name"]), "download_queue", warehouse, write_batch, every)
 
 
 def stream_file_states(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ def stream_file_states(entries: DataFrame, warehouse: Warehouse, every: str | No
             F.min(F.when(status == COMPLETED, F.col("logged_at"))).alias("completed_at"),
         )
     )
-    return start(states, "file_states", warehouse, file_states(warehouse).upsert, every, "update")
+    return start_stateful(states, "file_states", warehouse, file_states(warehouse).upsert, every)
 
 
 def stream_arrivals(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -72,4 +72,4 @@ def stream_arrivals(files: DataFrame, warehouse: Warehouse, every: str | None =
         F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
         F.sum("size_bytes").alias("total_bytes"),
     )
-    return start(totals, "hourly_arrivals", warehouse, hourly_arrivals(warehouse).upsert, every, "update")
+    return start_stateful(totals, "hourly_arrivals", warehouse, hourly_arrivals(warehouse).upsert, every)

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.plans.warehouse import Warehouse
+from ratebook.scratch import materialize
 from ratebook.sources import storage
 
+WriteBatch = Callable[[DataFrame, int], object]
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder that grows, or a single Parquet file, as a stream."""
@@ -25,7 +28,7 @@ def start(
     stream: DataFrame,
     name: str,
     warehouse: Warehouse,
-    write_batch: Callable[[DataFrame, int], object],
+    write_batch: WriteBatch,
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -37,3 +40,18 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.path(f"streams/{name}")).start()
+
+
+def start_stateful(
+    stream: DataFrame, name: str, warehouse: Warehouse, write_batch: WriteBatch, every: str | None
+) -> StreamingQuery:
+    """As :func:`start`, for a stream with state; ``write_batch`` gets the rows that are new or have changed.
+
+    Spark advances its state only as far as a batch is computed. So each batch is computed in full, even a
+    replayed one that ``write_batch`` will not look at.
+    """
+
+    def compute_and_write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(materialize(batch), batch_id)
+
+    return start(stream, name, warehouse, compute_and_write, every, "update")

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratebook.queries.dataset import TABLES
+from ratebook.sources.tables import FolderTable
 
 # Limits so low that small data takes the routes that large data takes on a cluster.
 CLUSTER_LIKE = {
@@ -69,6 +72,24 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the end of the application."""
+
+
+@contextmanager
+def stopping_before_write(table_path: str, earlier_writes: int = 0):
+    """Stop the job when it is about to write to a table, after letting ``earlier_writes`` to it pass."""
+    write, seen = FolderTable._write, count()
+
+    def write_or_stop(table: FolderTable, *arguments) -> None:
+        if table.path == table_path and next(seen) >= earlier_writes:
+            raise Stopped
+        write(table, *arguments)
+
+    with patch.object(FolderTable, "_write", write_or_stop):
+        yield
+
+
 def records(rows: DataFrame | pa.Table | Iterable) -> list:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

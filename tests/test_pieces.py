@@ -1,0 +1,74 @@
+"""Cutting loses nothing, adds nothing, and neither hides nor invents damage."""
+
+from __future__ import annotations
+
+import io
+import json
+
+from hypothesis import assume, given, settings
+from hypothesis import strategies as st
+
+from ratebook.sources.pieces import cut_text
+from ratebook.sources.storage import blocks
+from tests.samples import in_network_document, item, price, rate
+
+TEXTS = st.text(st.sampled_from('"\\,[]{}: aé\n'), max_size=6)
+VALUES = st.recursive(
+    st.none() | st.integers(-5, 500) | TEXTS,
+    lambda inner: st.lists(inner, max_size=5) | st.dictionaries(TEXTS, inner, max_size=3),
+    max_leaves=12,
+)
+DOCUMENTS = st.dictionaries(TEXTS, VALUES | st.lists(VALUES, max_size=6), max_size=4)
+PIECE_SIZES = st.integers(1, 60)
+thorough = settings(max_examples=400, deadline=None, derandomize=True, database=None)
+
+
+def cut(text: bytes, size: int, whole_elements: bool = True) -> list[tuple[int | None, bytes]]:
+    return list(cut_text(blocks(io.BytesIO(text), size), size, whole_elements))
+
+
+def is_valid(text: bytes) -> bool:
+    """As for Spark, whatever follows the first value does not matter."""
+    try:
+        json.JSONDecoder().raw_decode(text.decode())
+    except ValueError:
+        return False
+    return True
+
+
+@thorough
+@given(DOCUMENTS, PIECE_SIZES, st.sampled_from([None, 2]), st.booleans())
+def test_pieces_put_together_give_the_document(document, size, indent, escaped):
+    *lists, (no_position, outline) = cut(json.dumps(document, indent=indent, ensure_ascii=escaped).encode(), size)
+    rebuilt = json.loads(outline)
+    for position, piece in lists:
+        [(key, elements)] = json.loads(piece).items()
+        assert position == len(rebuilt[key])
+        rebuilt[key] += elements
+    assert no_position is None and rebuilt == document
+
+
+@thorough
+@given(DOCUMENTS, PIECE_SIZES, st.integers(1, 200), st.integers(0, 3), st.sampled_from(["", *'",[]{}\\']), st.booleans())
+def test_a_document_is_valid_exactly_if_all_its_pieces_are(document, size, place, removed, inserted, whole_elements):
+    # The corruption is made up for the test.
+    text = json.dumps(document)
+    assume(place < len(text))
+    changed = (text[:place] + inserted + text[place + removed :]).encode()
+    assert all(is_valid(piece) for _, piece in cut(changed, size, whole_elements)) == is_valid(changed)
+
+
+def test_stray_commas_stay_errors_wherever_the_cut_falls():
+    for text in [b'{"a": [1, 2, ]}', b'{"a": [ , 1]}', b'{"a": [1, , 2]}', b'{"a": [,]}', b'{"a": [1}, "b": [2]}']:
+        for size in range(1, len(text)):
+            assert not all(is_valid(piece) for _, piece in cut(text, size)), (text, size)
+
+
+def test_an_oversized_element_is_divided_and_keeps_its_fields():
+    rates = [rate([number], price(number)) for number in range(300)]
+    fields_last = dict(reversed(item("00100", *rates).items()))
+    pieces = cut(json.dumps(in_network_document(item("1"), fields_last, item("2"))).encode(), 1_000, whole_elements=False)
+
+    assert max(len(text) for _, text in pieces) < 3_000
+    shares = [one for _, text in pieces for one in json.loads(text).get("in_network", []) if one["billing_code"] == "00100"]
+    assert [one for share in shares for one in share["negotiated_rates"]] == rates
