@@ -34,38 +34,28 @@ def score_ghost_rates(
     for a group without any TIN (score 1).
     """
     family = F.substring("billing_code", 1, FAMILY_CHARACTERS).alias("family")
-    priced = rates.where(has_code()).groupBy(*PROVIDER_GROUP, *CODE).agg(F.count("*").alias("rate_rows"))
-    billed = amounts.where(has_code() & is_usable_tin(F.col("tin_value"))).select("tin_value", *CODE, family)
-    billed = Lookup(billed.distinct())
-
-    staff = with_npi(providers).groupBy("tin_value").agg(F.count_distinct("npi").alias("npis"))
-    tins = staff.join(billed.rows.groupBy("tin_value").agg(F.count("*").alias("codes")), "tin_value", "full")
-    services = F.coalesce("npis", F.lit(1)) * services_per_npi / (F.zeroifnull("codes") + market_weight)
-    members = materialize(join_lookup(group_tins(providers), tins, ["tin_value"], "left").withColumn("services", services))
-
-    groups = members.groupBy(*PROVIDER_GROUP).agg(
-        (F.sum("services") * market_weight).alias("general_services"), F.count("codes").alias("billing_tins")
-    )
-    group_bills = join_partners(members, billed, ["tin_value"]).groupBy(*PROVIDER_GROUP, *CODE, "family")
-    practiced = materialize(group_bills.agg(F.sum("services").alias("code_services")))
-    families = practiced.groupBy(*PROVIDER_GROUP, *_FAMILY).agg(F.sum("code_services").alias("family_services"))
+    usable_bills = amounts.where(has_code() & is_usable_tin(F.col("tin_value")))
+    billed = Lookup(usable_bills.select("tin_value", *CODE, family, F.lit(True).alias("billed")).distinct())
+    billed_families = billed.rows.groupBy("tin_value", *_FAMILY).agg(F.count("*").alias("family_codes"))
+    shares = _market_shares(rates.where(has_code()).select(*CODE, family).distinct(), billed.rows)
 
-    codes = rates.where(has_code()).select(*CODE, family).distinct()
-    judged = join_lookup(priced, _market_shares(codes, billed.rows), CODE)
-    judged = join_lookup(judged, groups, PROVIDER_GROUP, "left")
-    judged = join_lookup(judged, families, [*PROVIDER_GROUP, *_FAMILY], "left")
-    judged = judged.join(practiced.drop("family"), [*PROVIDER_GROUP, *CODE], "left")
+    priced = rates.where(has_code()).groupBy(*PROVIDER_GROUP, *CODE).agg(F.count("*").alias("rate_rows"))
+    by_tin = join_partners(join_lookup(priced, shares, CODE), _members(providers, billed.rows), PROVIDER_GROUP, "left")
+    by_tin = join_lookup(by_tin, billed_families, ["tin_value", *_FAMILY], "left")
+    by_tin = join_lookup(by_tin, billed, ["tin_value", *CODE, "family"], "left")
 
-    performers = F.zeroifnull("family_services") * F.col("share_of_family") + F.col("general_services") * F.col("share_of_market")
+    own_share = F.zeroifnull("family_codes") * F.col("share_of_family")
+    share = (own_share + market_weight * F.col("share_of_market")) / (F.zeroifnull("codes") + market_weight)
+    performers = F.zeroifnull(F.sum(F.col("npis") * services_per_npi * share))
     evidence = (
-        F.when(F.isnotnull("code_services"), "billed_service")
-        .when(F.isnotnull("family_services"), "billed_related")
-        .when(F.col("billing_tins") > 0, "billed_unrelated")
-        .when(F.col("billing_tins") == 0, "no_bills")
+        F.when(F.count("billed") > 0, "billed_service")
+        .when(F.count("family_codes") > 0, "billed_related")
+        .when(F.count("codes") > 0, "billed_unrelated")
+        .when(F.count("tin_value") > 0, "no_bills")
         .otherwise("no_providers")
     )
-    score = F.when(F.isnotnull("code_services"), 0.0).otherwise(F.exp(-F.zeroifnull(performers)))
-    return judged.select(*PROVIDER_GROUP, *CODE, "rate_rows", evidence.alias("evidence"), score.alias("ghost_score"))
+    score = F.when(F.count("billed") > 0, 0.0).otherwise(F.exp(-performers))
+    return by_tin.groupBy(*priced.columns).agg(evidence.alias("evidence"), score.alias("ghost_score"))
 
 
 def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float = 0.95) -> DataFrame:
@@ -74,9 +64,16 @@ def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float =
     return join_lookup(rates, plausible, plausible.columns, "left_semi").select(*rates.columns)
 
 
+def _members(providers: DataFrame, billed: DataFrame) -> DataFrame:
+    """Each provider group's TINs, with their number of ``npis``, at least one, and of billed ``codes``, if any."""
+    staff = with_npi(providers).groupBy("tin_value").agg(F.count_distinct("npi").alias("npis"))
+    tins = staff.join(billed.groupBy("tin_value").agg(F.count("*").alias("codes")), "tin_value", "full")
+    return join_lookup(group_tins(providers), tins, ["tin_value"], "left").fillna({"npis": 1})
+
+
 def _market_shares(priced_codes: DataFrame, billed: DataFrame) -> DataFrame:
     """Each code's share of its family and of the market. A code that nobody has billed counts as half a TIN."""
-    votes = priced_codes.withColumn("weight", F.lit(0.5)).unionByName(billed.drop("tin_value").withColumn("weight", F.lit(1.0)))
+    votes = priced_codes.withColumn("weight", F.lit(0.5)).union(billed.select(*priced_codes.columns, F.lit(1.0)))
     codes = materialize(votes.groupBy(*CODE, "family").agg(F.sum("weight").alias("weight")))
     families = codes.groupBy(*_FAMILY).agg(F.sum("weight").alias("family_weight"))
     return codes.join(families, _FAMILY).select(

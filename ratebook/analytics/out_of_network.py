@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.identifiers import is_usable_tin
 from ratebook.functions.names import file_date
-from ratebook.operators.joins import join_groups, join_lookup, join_partners
+from ratebook.operators.joins import Lookup, join_groups, join_lookup, join_partners
 from ratebook.operators.prices import dollar_rows, paid_rows
 from ratebook.operators.quantiles import MEDIAN, exact_quantiles
 from ratebook.operators.toc import listed_sources
 from ratebook.schemas import CODE
+from ratebook.scratch import materialize
 
 _AMOUNTS = ["allowed_amount", "billed_charge"]
 
@@ -80,7 +81,8 @@ def balance_billing_exposure(amounts: DataFrame) -> DataFrame:
 def contracted_providers_paid_out_of_network(amounts: DataFrame, toc: DataFrame, providers: DataFrame) -> DataFrame:
     """The TINs paid as out-of-network in a month in which ``contracts`` of the same employer's networks listed them.
 
-    Payments are summed first, so the number of contracts cannot multiply them.
+    Payments are summed first, so the number of contracts cannot multiply them. Each sum then tries either
+    its employer's files or its TIN's, whichever are fewer, so a giant on one side costs little.
     """
     month = ["employer", "file_date"]
     payments = (
@@ -93,9 +95,18 @@ def contracted_providers_paid_out_of_network(amounts: DataFrame, toc: DataFrame,
             F.sum("allowed_amount").alias("allowed_total"),
         )
     )
-    networks = listed_sources(toc.withColumnRenamed("date", "file_date"), month)
-    members = providers.select("source", "tin_value").distinct()
-    contracts = join_lookup(join_partners(payments, networks, month), members, members.columns, "left_semi")
+    networks = Lookup(listed_sources(toc.withColumnRenamed("date", "file_date"), month))
+    members = Lookup(providers.select("tin_value", "source").distinct())
+
+    sized = join_lookup(payments, networks.rows.groupBy(*month).agg(F.count("*").alias("employer_files")), month)
+    tin_files = members.rows.groupBy("tin_value").agg(F.count("*").alias("tin_files"))
+    sized = materialize(join_lookup(sized, tin_files, ["tin_value"]))
+    fewer_by_employer = F.col("employer_files") <= F.col("tin_files")
+    by_employer = join_partners(sized.where(fewer_by_employer), networks, month)
+    by_tin = join_partners(sized.where(~fewer_by_employer), members, ["tin_value"])
+    contracts = join_lookup(by_employer, members, ["tin_value", "source"], "left_semi").unionByName(
+        join_lookup(by_tin, networks, [*month, "source"], "left_semi")
+    )
     totals = [F.max(name).alias(name) for name in ("payment_rows", "billed_total", "allowed_total")]
     return contracts.groupBy(*month, "tin_value").agg(F.count("*").alias("contracts"), *totals)
 

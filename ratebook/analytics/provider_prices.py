@@ -12,7 +12,7 @@ from ratebook.operators.effects import ridge_row_effects
 from ratebook.operators.in_network import flatten_in_network_rates, flatten_provider_references
 from ratebook.operators.joins import Lookup, join_groups, join_lookup, join_partners
 from ratebook.operators.prices import by_reference, dollar_rows, is_in_dollars, tin_prices, with_npi, with_publication
-from ratebook.operators.quantiles import MEDIAN, exact_quantiles
+from ratebook.operators.quantiles import MEDIAN, exact_quantiles, medians_of_many_groups
 from ratebook.operators.toc import for_employer, listed_sources
 from ratebook.schemas import CODE, PROVIDER_GROUP
 from ratebook.scratch import materialize
@@ -30,8 +30,9 @@ def extract_code_rates(files: DataFrame, codes: Sequence[tuple[str, str]]) -> Da
         return F.array_contains(wanted, F.array(*(item[name] for name in CODE)))
 
     keep = {"in_network": F.filter("in_network", is_wanted), "provider_references": F.col("provider_references")}
-    parts = read_in_network(files, keep).parts()
-    rates = flatten_in_network_rates(parts).where((F.col("negotiated_rate") > 0) & is_in_dollars())
+    documents = read_in_network(files, keep)
+    parts = documents.parts()
+    rates = flatten_in_network_rates(parts, documents.fans_out).where((F.col("negotiated_rate") > 0) & is_in_dollars())
     prices = rates.select(*PROVIDER_GROUP, *CODE, "negotiated_rate").distinct()
     groups = by_reference(flatten_provider_references(parts))
     npis = groups.select(*PROVIDER_GROUP, "tin_value", F.explode("npi_lst").alias("npi")).distinct()
@@ -86,7 +87,7 @@ def provider_price_index(rates: DataFrame, providers: DataFrame, min_codes: int
     prices = materialize(tin_prices(rates, providers).drop("rows"))
     market = exact_quantiles(prices, CODE, "price", {"market": MEDIAN}).drop("rows")
     compared = join_lookup(prices, market, CODE).withColumn("ratio", F.col("price") / F.col("market"))
-    index = exact_quantiles(compared, ["tin_value"], "ratio", {"price_index": MEDIAN})
+    index = medians_of_many_groups(compared, ["tin_value"], "ratio", "price_index")
     above = compared.groupBy("tin_value").agg(F.count_if(F.col("price") > F.col("market")).alias("above"))
     return (
         index.where(F.col("rows") >= min_codes)

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 CODE_SEPARATOR = ";"
 
 
+def once(costly: Column) -> Column:
+    """A column that is computed once per row, even if later steps filter or join on it.
+
+    The optimizer copies an expression into every filter that it pushes down, but not past a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def field_or_default(field: Column | str, default: str | list) -> Column:
     """The field, or ``default`` where the document lacks it."""
     return F.coalesce(field, F.lit(default))

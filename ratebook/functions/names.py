@@ -31,7 +31,7 @@ def ascii_name(name: Column | str) -> Column:
 
 def file_stem(path: Column | str) -> Column:
     """The last path segment without its last suffix; a leading dot starts no suffix."""
-    return F.regexp_replace(last_segment(path), r"(?<!^)\.[^.]+\z", "")
+    return F.regexp_replace(last_segment(path), r"\.(?<!^\.)[^.]++\z", "")
 
 
 def file_date(name: Column | str) -> Column:

@@ -26,8 +26,8 @@ def url_file_name(url: Column | str) -> Column:
 
 def query_param(url: Column | str, key: str) -> Column:
     """The first non-empty value of a query parameter, decoded; a stray ``%`` is kept."""
-    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    value = F.nullif(F.regexp_extract(query, rf"(?:^|&)\Q{key}\E=([^&]+)", 1), F.lit(""))
+    after_other_parameters = r"^[^?#]*+\?(?:[^#]*?&)??"
+    value = F.get(F.regexp_extract_all(url, F.lit(rf"{after_other_parameters}\Q{key}\E=([^&#]+)"), 1), 0)
     return F.url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.functions.fields import join_codes, list_length
 from ratebook.functions.identifiers import tin_fields, truncate_npis
+from ratebook.operators.partitioning import spread_pairings
 
 
 def flatten_provider_references(parts: DataFrame) -> DataFrame:
@@ -21,9 +22,15 @@ def flatten_provider_references(parts: DataFrame) -> DataFrame:
     return groups.select(*_provider_columns(), "provider_group_id", "source")
 
 
-def flatten_in_network_rates(parts: DataFrame) -> DataFrame:
-    """One row per price and provider reference within a negotiated rate; nothing is merged or checked."""
-    return price_provider_pairs(negotiated_rates(parts)).select(*schemas.columns(schemas.RATES))
+def flatten_in_network_rates(parts: DataFrame, fans_out: bool = False) -> DataFrame:
+    """One row per price and provider reference within a negotiated rate; nothing is merged or checked.
+
+    With ``fans_out``, a negotiated rate that gives very many rows is shared among tasks.
+    """
+    rates = negotiated_rates(parts)
+    if fans_out:
+        rates = spread_pairings(rates, "provider_references", "negotiated_prices")
+    return price_provider_pairs(rates).select(*schemas.columns(schemas.RATES))
 
 
 def negotiated_rates(parts: DataFrame) -> DataFrame:

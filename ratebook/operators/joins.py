@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from ratebook.functions.hashing import row_hash
 from ratebook.scratch import materialize
 from ratebook.session import BROADCAST_BYTES, PARTNERS_PER_TASK
 
-_FIELD_OVERHEAD_BYTES = 16
+_SORT_KEY = "_sort_key"
+_FIELD_BYTES = 16
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
 
 class Lookup:
@@ -36,12 +37,13 @@ class Lookup:
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows, from their values and not from the optimizer's estimates."""
-    values = (
-        F.col(field.name).cast("binary" if isinstance(field.dataType, BinaryType) else "string")
-        for field in rows.schema
-    )
-    row_bytes = sum(F.zeroifnull(F.octet_length(value)).cast("bigint") + _FIELD_OVERHEAD_BYTES for value in values)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    lengths = [
+        f"zeroifnull(octet_length(CAST(`{name}` AS {'BINARY' if kind == 'binary' else 'STRING'})))"
+        for name, kind in rows.dtypes
+        if kind not in _FIXED_WIDTH_TYPES
+    ]
+    row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *lengths])
+    return rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
 
 
 def join_lookup(
@@ -49,8 +51,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` with a side that has at most a few rows per key."""
     lookup = _as_lookup(side)
-    hinted = lookup.rows.hint("broadcast" if lookup.small else "merge")
-    return join_groups(facts, hinted, keys, how) if nulls_match else facts.join(hinted, list(keys), how)
+    join = join_groups if nulls_match else DataFrame.join
+    if lookup.small:
+        return join(facts, F.broadcast(lookup.rows), list(keys), how)
+    return join(_with_sort_key(facts, keys), _with_sort_key(lookup.rows, keys).hint("merge"), [_SORT_KEY, *keys], how).drop(_SORT_KEY)
 
 
 def join_partners(facts: DataFrame, side: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,11 +77,11 @@ def join_partners(facts: DataFrame, side: DataFrame | Lookup, keys: Sequence[str
         F.lit(True).alias("_matched"),
     )
     return (
-        join_lookup(facts, wide_keys, keys, "left")
+        _with_sort_key(join_lookup(facts, wide_keys, keys, "left"), keys)
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .join(partners.hint("merge"), [*keys, "_slice"], how)
+        .join(_with_sort_key(partners, keys).hint("merge"), [_SORT_KEY, *keys, "_slice"], how)
         .where(F.col("_matched") | F.isnull("_slices"))
-        .drop("_slices", "_slice", "_matched")
+        .drop(_SORT_KEY, "_slices", "_slice", "_matched")
     )
 
 
@@ -88,5 +92,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def _with_sort_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash of the text keys to sort by first. File names are long and begin alike, so they sort slowly."""
+    text_keys = [key for key in keys if dict(rows.dtypes)[key] == "string"]
+    return rows.withColumn(_SORT_KEY, F.xxhash64(F.lit(0), *text_keys))
+
+
 def _as_lookup(side: DataFrame | Lookup) -> Lookup:
     return side if isinstance(side, Lookup) else Lookup(side)

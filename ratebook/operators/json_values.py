@@ -1,83 +1,81 @@
-"""Documents as rows, one per JSON value, whatever their keys and types."""
+"""Documents as rows of JSON values, whatever their keys and types.
+
+Spark can unnest VARIANT values level by level, but it copies every subtree at every level. Tallying each
+piece where it is parsed is many times faster, and leaves only the tallies to shuffle.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sources.files import union_batches
+from ratebook import schemas
+from ratebook.sources.files import expand_rows, union_batches
 from ratebook.sources.pieces import cut_documents
 
-_NODE = ["path", "depth", "value", "json_type", "detail"]
-
-
-def document_roots(files_by_kind: dict[str, DataFrame]) -> DataFrame:
-    """The root of every piece of every file, ready for :func:`descend`; ``value`` is null if it is not JSON.
-
-    ``outline`` marks the one piece of a file that has all its top-level keys.
-    """
-    pieces = union_batches(*(cut_documents(files).withColumn("kind", F.lit(kind)) for kind, files in files_by_kind.items()))
-    return pieces.select(
-        "kind",
-        "file_name",
-        F.isnull("position").alias("outline"),
-        F.lit("").alias("path"),
-        F.lit(0).alias("depth"),
-        F.try_parse_json("text").alias("value"),
-    )
-
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_TALLY = "kind STRING, file_name STRING, path STRING, depth INT, json_type STRING, occurrences BIGINT"
 
-def is_own_value() -> Column:
-    """False for the root and list that a list piece only repeats from its file's outline."""
-    return F.col("outline") | (F.col("depth") > 1)
 
+def tally_values(
+    files_by_kind: dict[str, DataFrame], describe: Callable[[object], tuple] | None = None, description: str = ""
+) -> DataFrame:
+    """Count each file's values by ``path``, ``depth`` and ``json_type``; a large file gives several such tallies.
 
-def is_broken_root() -> Column:
-    return (F.col("depth") == 0) & (F.col("json_type") != "object")
-
-
-def descend(values: DataFrame, levels: int, detail: Column) -> DataFrame:
-    """Visit each ``value`` and what it holds, ``levels`` deep, within one stage; other columns are carried along.
-
-    A visited value gives a row with its ``path``, ``depth``, ``json_type`` and ``detail``, an expression over
-    ``path``, ``value``, ``json_type``, an object's ``fields`` and a list's ``elements``. Values that lie deeper
-    come back unvisited, with a null ``json_type``.
+    A path joins keys with ``.`` and marks list elements with ``[]``; the root's is empty. ``describe`` tells
+    values further apart, by a tuple with the schema ``description``. A file that is not one JSON object has
+    a row whose ``json_type`` is null, and its other rows mean nothing.
     """
-    carried = [name for name in values.columns if name not in _NODE]
-    unvisited = F.isnull("known_type")
-    scalar_type = F.schema_of_variant("value")
-    json_type = (
-        F.when(F.isnotnull("fields"), "object")
-        .when(F.isnotnull("elements"), "array")
-        .when(F.isnull("value") | F.is_variant_null("value"), "null")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-    def node(*fields: Column) -> Column:
-        return F.struct(*(field.alias(name) for field, name in zip(fields, _NODE)))
-
-    def child(path: Column, value: Column) -> Column:
-        return node(path, F.col("depth") + 1, value, F.lit(None), F.lit(None))
-
-    prefix = F.when(F.col("depth") > 0, F.concat("path", F.lit("."))).otherwise("")
-    itself = F.array(
-        node(F.col("path"), F.col("depth"), F.lit(None), F.col("json_type"), F.when(unvisited, detail).otherwise(F.col("detail")))
-    )
-    children = F.coalesce(
-        F.transform(F.map_entries("fields"), lambda field: child(F.concat(prefix, field["key"]), field["value"])),
-        F.transform("elements", lambda element: child(F.concat("path", F.lit("[]")), element)),
-        F.array(),
+    pieces = union_batches(
+        *(cut_documents(files).withColumn("kind", F.lit(kind)) for kind, files in files_by_kind.items())
     )
-    opened = {
-        "fields": F.col("value").try_cast("map<string, variant>"),
-        "elements": F.col("value").try_cast("array<variant>"),
-        "known_type": F.col("json_type"),
-    }
-
-    nodes = values.withColumns({"json_type": F.lit(None).cast("string"), "detail": F.lit(None)})
-    for _ in range(levels):
-        typed = nodes.withColumns(opened).withColumn("json_type", F.coalesce("known_type", json_type))
-        nodes = typed.select(*carried, F.inline(F.concat(itself, children)))
-    return nodes
+    schema = f"{_TALLY}, {description}" if describe else _TALLY
+    tally = partial(_tally_piece, describe=describe, width=len(schemas.columns(schema)))
+    return expand_rows(pieces.select("kind", "file_name", "position", F.col("text").cast("binary")), tally, schema)
+
+
+def printable(text: str) -> str:
+    """The text without the lone surrogates that JSON escapes allow and UTF-8 does not."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _tally_piece(piece: dict, describe: Callable[[object], tuple] | None, width: int) -> Iterator[tuple]:
+    file = piece["kind"], piece["file_name"]
+    try:
+        # int() refuses NaN and Infinity, which are not JSON.
+        root = json.loads(piece["text"] or b"", parse_constant=int)
+    except (ValueError, RecursionError):
+        root = None
+    if not isinstance(root, dict):
+        yield (*file, "", 0, *[None] * width)[:width]
+        return
+
+    # A list piece only repeats the root and the list of its file's outline.
+    first_own_depth = 0 if piece["position"] is None else 2
+    for path, depth, values in _values_by_path(root):
+        if depth >= first_own_depth:
+            kinds = ((type(value), *describe(value)) for value in values) if describe else zip(map(type, values))
+            for (python_type, *described), count in Counter(kinds).items():
+                yield *file, printable(path), depth, _JSON_TYPES.get(python_type, "null"), count, *described
+
+
+def _values_by_path(root: dict) -> Iterator[tuple[str, int, list]]:
+    pending = [("", 0, [root])]
+    while pending:
+        path, depth, values = pending.pop()
+        yield path, depth, values
+        fields, elements = defaultdict(list), []
+        for value in values:
+            if isinstance(value, dict):
+                for key, child in value.items():
+                    fields[key].append(child)
+            elif isinstance(value, list):
+                elements += value
+        pending += [(f"{path}.{key}" if depth else key, depth + 1, children) for key, children in fields.items()]
+        if elements:
+            pending.append((f"{path}[]", depth + 1, elements))

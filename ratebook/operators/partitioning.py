@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.fields import list_length
+from ratebook.session import ROWS_PER_TASK
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -14,3 +18,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
+
+
+def spread_pairings(rows: DataFrame, sliced: str, whole: str) -> DataFrame:
+    """Prepare rows whose two list columns are about to be paired, element by element.
+
+    A row with more pairs than one task should write becomes several, each with a slice of the first list
+    and the whole second one. Only those rows are shuffled.
+    """
+    limit = ROWS_PER_TASK.of(rows.sparkSession)
+    too_many = list_length(sliced) * list_length(whole) > limit
+    length = F.ceil(limit / F.greatest(list_length(whole), F.lit(1))).cast("int")
+    slices = (
+        rows.where(too_many)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.array_size(sliced), length)))
+        .withColumn(sliced, F.slice(sliced, F.col("_start"), length))
+    )
+    return rows.where(~too_many).unionByName(spread(slices, "_start", sliced).drop("_start"))

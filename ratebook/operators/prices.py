@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.identifiers import is_npi, is_usable_tin
 from ratebook.functions.names import file_date, file_network
 from ratebook.operators.joins import Lookup, join_lookup, join_partners
-from ratebook.operators.quantiles import MEDIAN, exact_quantiles
+from ratebook.operators.quantiles import medians_of_many_groups
 from ratebook.operators.snapshots import Snapshots
 from ratebook.schemas import CODE, PROVIDER_GROUP
 
@@ -66,7 +66,7 @@ def tin_prices(rates: DataFrame, providers: DataFrame, *by: str) -> DataFrame:
     """Each TIN's ``price`` for a code, the median of its ``rows`` dollar rates, optionally split ``by`` more columns."""
     priced = dollar_rows(rates).select(*PROVIDER_GROUP, *CODE, *by, "negotiated_rate")
     with_tins = join_partners(priced, group_tins(providers), PROVIDER_GROUP)
-    return exact_quantiles(with_tins, [*PRICE_KEY, *by], "negotiated_rate", {"price": MEDIAN})
+    return medians_of_many_groups(with_tins, [*PRICE_KEY, *by], "negotiated_rate", "price")
 
 
 def monthly_prices(rates: DataFrame, providers: DataFrame) -> Snapshots:
@@ -78,8 +78,7 @@ def monthly_prices(rates: DataFrame, providers: DataFrame) -> Snapshots:
     tins = Lookup(with_publication(group_tins(providers)))
     priced = dollar_rows(rates)
     lowest = F.min("negotiated_rate").alias("negotiated_rate")
-    by_group = priced.groupBy(*PROVIDER_GROUP, *CODE).agg(lowest)
-    prices = join_partners(by_group, tins, PROVIDER_GROUP).groupBy("network", "file_date", *PRICE_KEY).agg(lowest)
+    prices = join_partners(priced, tins, PROVIDER_GROUP).groupBy("network", "file_date", *PRICE_KEY).agg(lowest)
     sources = join_lookup(priced.select(*PROVIDER_GROUP).distinct(), tins, PROVIDER_GROUP, "left_semi")
     dates = with_publication(sources.select("source").distinct())
     return Snapshots(prices, dates, series=["network"], date="file_date", item=PRICE_KEY)

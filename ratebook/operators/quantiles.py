@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import join_groups
+from ratebook.operators.joins import Lookup, join_groups, join_lookup
+from ratebook.session import ROWS_PER_TASK
 
 MEDIAN = Fraction(1, 2)
 
@@ -63,6 +64,28 @@ def exact_quantiles(
     )
 
 
+def medians_of_many_groups(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The same as :func:`exact_quantiles` for the median, but cheaper when most groups are small.
+
+    The groups are counted first, by their hash. Those that fit in a task take one shuffle and a sort, and
+    only the others go through the value bands.
+    """
+    hashed = rows.select(*keys, value, F.xxhash64(*keys).alias("_group"))
+    large = Lookup(hashed.groupBy("_group").count().where(F.col("count") > ROWS_PER_TASK.of(rows.sparkSession)))
+    if large.rows.isEmpty():
+        return _medians_by_sorting(hashed, keys, value, name)
+    banded = exact_quantiles(join_lookup(hashed, large, ["_group"], "left_semi"), keys, value, {name: MEDIAN})
+    return banded.unionByName(_medians_by_sorting(join_lookup(hashed, large, ["_group"], "left_anti"), keys, value, name))
+
+
+def _medians_by_sorting(hashed: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    # With the hash in front, the sort compares numbers and seldom the keys themselves.
+    in_order = Window.partitionBy("_group", *keys).orderBy(value)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = hashed.withColumns({"rows": size, "_place": F.row_number().over(in_order)})
+    return ranked.where(F.col("_place") == _rank(MEDIAN)).select(*keys, "rows", F.col(value).alias(name))
+
+
 def _rank(quantile: Fraction) -> Column:
     """ceil(quantile * rows), at least 1, in whole numbers so that rounding cannot move it."""
     rounded_up = F.expr(f"(`rows` * {quantile.numerator} + {quantile.denominator - 1}) DIV {quantile.denominator}")

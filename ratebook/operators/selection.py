@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions import urls
+from ratebook.functions.fields import once
 from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, file_stem
 from ratebook.operators.toc import for_employer
 
@@ -47,7 +48,7 @@ def price_file_urls(locations: DataFrame) -> DataFrame:
 def with_names(locations: DataFrame) -> DataFrame:
     """Add each location's ``remote_name``, local name (``file_name``) and file key (``source``)."""
     return (
-        locations.withColumn("remote_name", urls.remote_name("location"))
+        locations.withColumn("remote_name", once(urls.remote_name("location")))
         .withColumn("file_name", urls.local_name("remote_name"))
         .withColumn("source", file_stem("file_name"))
     )

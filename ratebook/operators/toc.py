@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions.elements import structure_files
-from ratebook.functions.fields import field_or_default
+from ratebook.functions.fields import field_or_default, once
 from ratebook.functions.names import file_date, file_employer
 from ratebook.functions.urls import file_key, url_file_name
+from ratebook.operators.partitioning import spread_pairings
 from ratebook.schemas import PLAN_COLUMNS
 
 # The description with which a table of contents marks a plan's out-of-network file.
 ALLOWED_AMOUNT_DESCRIPTION = "allowed amount file"
 
 
-def flatten_toc(parts: DataFrame) -> DataFrame:
+def flatten_toc(parts: DataFrame, fans_out: bool = False) -> DataFrame:
     """One row per plan and file within a reporting structure.
 
-    The documents' ``file_name`` may be a URL. Date and employer come from its last segment.
+    The documents' ``file_name`` may be a URL. Date and employer come from its last segment. With
+    ``fans_out``, a reporting structure that gives very many rows is shared among tasks.
     """
     filename = url_file_name("file_name")
     documents = parts.select(
@@ -33,13 +35,15 @@ def flatten_toc(parts: DataFrame) -> DataFrame:
         "reporting_structure",
     )
     structures = documents.select("*", F.inline("reporting_structure")).drop("reporting_structure")
-    return plan_file_pairs(structures).select(*schemas.columns(schemas.TOC))
+    return plan_file_pairs(structures, fans_out).select(*schemas.columns(schemas.TOC))
 
 
-def plan_file_pairs(structures: DataFrame) -> DataFrame:
+def plan_file_pairs(structures: DataFrame, fans_out: bool = False) -> DataFrame:
     """Pair each plan of a reporting structure with each of the same structure's files."""
     files = structure_files(F.col("in_network_files"), F.col("allowed_amount_file"))
     with_files = structures.withColumn("files", files).drop("in_network_files", "allowed_amount_file")
+    if fans_out:
+        with_files = spread_pairings(with_files, "reporting_plans", "files")
     plans = with_files.select("*", F.inline("reporting_plans")).drop("reporting_plans")
     return plans.select("*", F.inline("files")).drop("files")
 
@@ -56,7 +60,7 @@ def allowed_amount_entries(toc: DataFrame) -> DataFrame:
 def plan_metadata(toc: DataFrame) -> DataFrame:
     """The file key (``fn``) and plan columns of each row with a location, and the document that lists it."""
     located = toc.where(F.isnotnull("location"))
-    return located.select(file_key("location").alias("fn"), "date", "filename", *PLAN_COLUMNS)
+    return located.select(once(file_key("location")).alias("fn"), "date", "filename", *PLAN_COLUMNS)
 
 
 def newest_plan() -> Column:
@@ -73,4 +77,4 @@ def one_plan_per_file(toc: DataFrame) -> DataFrame:
 def listed_sources(toc: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct file keys (``source``) that each group of rows lists."""
     spellings = toc.where(F.isnotnull("location")).select(*keys, "location").distinct()
-    return spellings.select(*keys, file_key("location").alias("source")).distinct()
+    return spellings.select(*keys, once(file_key("location")).alias("source")).distinct()

@@ -87,7 +87,7 @@ def load_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     parts = documents.parts()
     outputs = [
         (warehouse.providers, flatten_provider_references(parts)),
-        (warehouse.rates, flatten_in_network_rates(parts)),
+        (warehouse.rates, flatten_in_network_rates(parts, documents.fans_out)),
     ]
     return _store(documents, IN_NETWORK, outputs, "source", warehouse.ledger)
 

@@ -55,7 +55,7 @@ def load_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> Loa
     write, and one that has not changed is left alone.
     """
     documents, outcomes = read_listed_tocs(manifest_lines, site)
-    rows = flatten_toc(documents.parts())
+    rows = flatten_toc(documents.parts(), documents.fans_out)
     filenames = documents.files.where(F.col("status") == OK).select(url_file_name("file_name").alias("filename"))
     warehouse.toc.put_files(rows, filenames)
     warehouse.reject("load_toc", bad_files(outcomes))

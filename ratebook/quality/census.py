@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.json_values import descend, document_roots, is_broken_root, is_own_value
+from ratebook.operators.joins import join_lookup
+from ratebook.operators.json_values import tally_values
 from ratebook.scratch import materialize
-from ratebook.sources.files import union_batches
-
-# Enough for the published formats. Deeper documents take further passes over just their deep parts.
-_LEVELS_PER_PASS = 11
 
 
 def json_field_census(files_by_kind: dict[str, DataFrame]) -> DataFrame:
@@ -18,18 +15,10 @@ def json_field_census(files_by_kind: dict[str, DataFrame]) -> DataFrame:
 
     Every file that is one JSON object counts. A path joins keys with ``.`` and marks list elements with ``[]``.
     """
-    passes = []
-    unvisited = document_roots(files_by_kind).withColumn("occurrences", F.lit(1).cast("bigint"))
-    while not passes or not unvisited.isEmpty():
-        values = descend(unvisited, _LEVELS_PER_PASS, detail=F.lit(None)).withColumn("value", F.to_json("value"))
-        by_file = values.groupBy("kind", "file_name", "outline", "path", "depth", "json_type", "value")
-        passes.append(materialize(by_file.agg(F.sum("occurrences").alias("occurrences"))))
-        unvisited = passes[-1].where(F.isnull("json_type")).withColumn("value", F.parse_json("value"))
-
-    broken = passes[0].where(is_broken_root())
-    counted = union_batches(*passes).where(F.isnotnull("json_type") & is_own_value() & (F.col("depth") > 0))
+    tallies = materialize(tally_values(files_by_kind))
+    unreadable = tallies.where(F.isnull("json_type")).select("kind", "file_name").distinct()
     return (
-        counted.join(broken, ["kind", "file_name"], "left_anti")
+        join_lookup(tallies.where(F.col("depth") > 0), unreadable, unreadable.columns, "left_anti")
         .groupBy("kind", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("file_name").alias("documents"))
     )

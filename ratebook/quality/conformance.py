@@ -7,33 +7,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.fields import dashed_date
-from ratebook.operators.json_values import descend, document_roots, is_broken_root, is_own_value
+from ratebook.operators.joins import join_lookup
+from ratebook.operators.json_values import printable, tally_values
 from ratebook.quality.published_rules import PUBLISHED_RULES
 from ratebook.scratch import materialize
 
 UNREADABLE = "not_a_json_object"
 
 _RULES = [(kind, *placed) for kind, root in PUBLISHED_RULES.items() for placed in root.by_path()]
+_PREMISE_KEYS = sorted({rule.implies[0] for *_, rule in _RULES if rule.implies})
+_DESCRIPTION = "text STRING, keys ARRAY<STRING>, facts ARRAY<STRING>, is_empty BOOLEAN, has_repeats BOOLEAN"
 
 
 def validate_published_schemas(files_by_kind: dict[str, DataFrame]) -> DataFrame:
     """One row per file, key ``path`` and ``violation``, with its ``occurrences`` and one offending ``example``.
 
-    A file that is not a JSON object gets only that finding. Keys that the schemas do not name are allowed.
+    The violations are missing_key, missing_alternative, wrong_type, bad_value, not_positive, empty_list and
+    repeated_element. A file that is not a JSON object gets only that finding. Other keys than those of the
+    schemas are allowed.
     """
-    roots = document_roots(files_by_kind)
-    values = descend(roots, levels=max(depth for _, _, depth, _ in _RULES) + 1, detail=_detail())
-    ruled = values.where(is_own_value() | is_broken_root()).join(
-        F.broadcast(_rule_table(roots.sparkSession)), ["kind", "path", "depth"]
-    )
+    values = tally_values(files_by_kind, _describe, _DESCRIPTION)
+    ruled = values.join(F.broadcast(_rule_table(values.sparkSession)), ["kind", "path", "depth"])
+    judged = ruled.withColumns({"broken_rule": _broken_rule(), "missing": _missing_keys()})
     findings = materialize(
-        ruled.select("kind", "file_name", F.inline(_violations()))
+        judged.select("kind", "file_name", "occurrences", F.inline(_findings()))
         .groupBy("kind", "file_name", "path", "violation")
-        .agg(F.count("*").alias("occurrences"), F.min("example").alias("example"))
+        .agg(F.coalesce(F.sum("occurrences"), F.lit(1)).alias("occurrences"), F.min("example").alias("example"))
     )
     unreadable = findings.where(F.col("violation") == UNREADABLE)
-    of_readable = findings.join(unreadable, ["kind", "file_name"], "left_anti")
-    return of_readable.unionByName(unreadable.withColumn("occurrences", F.lit(1)))
+    return join_lookup(findings, unreadable, ["kind", "file_name"], "left_anti").unionByName(unreadable)
+
+
+def _describe(value: object) -> tuple:
+    """What the rules need to know of a value, without the values below it."""
+    if isinstance(value, dict):
+        facts = (f"{key}={value[key]}" for key in _PREMISE_KEYS if key in value)
+        return None, tuple(map(printable, value)), tuple(map(printable, facts)), None, None
+    if isinstance(value, list):
+        scalars = [element for element in value if not isinstance(element, dict | list)]
+        return None, None, None, not value, len(set(scalars)) < len(scalars)
+    # To JSON Schema, 1.0 is an integer.
+    is_whole = isinstance(value, float) and value.is_integer()
+    return None if value is None else printable(str(int(value) if is_whole else value)), None, None, None, None
 
 
 def _rule_table(spark: SparkSession) -> DataFrame:
@@ -58,47 +73,36 @@ def _rule_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def _detail() -> Column:
-    """What the rules need to know of a value, without the values below it."""
-    premise_keys = sorted({rule.implies[0] for *_, rule in _RULES if rule.implies})
-    first_element = F.get("elements", 0)
-    holds_scalars = first_element.isNotNull() & first_element.try_cast("struct<any: int>").isNull()
-    texts = F.transform("elements", lambda element: F.to_json(element))
-    return F.struct(
-        F.when(F.col("json_type").isin("string", "number", "boolean"), F.col("value").cast("string")).alias("text"),
-        F.map_keys("fields").alias("keys"),
-        F.array(*(F.concat(F.lit(f"{key}="), F.col("fields")[key].cast("string")) for key in premise_keys)).alias("facts"),
-        F.array_size("elements").alias("length"),
-        F.when(holds_scalars, F.array_size(F.array_distinct(texts))).alias("distinct_length"),
-    )
-
-
-def _violations() -> Column:
-    """All rules that a value breaks. A value of the wrong type is not checked further."""
-
-    def finding(path: Column, violation: str, example: Column) -> Column:
-        return F.struct(path.alias("path"), F.lit(violation).alias("violation"), example.alias("example"))
-
-    path, text, keys, nothing = F.col("path"), F.col("detail.text"), F.col("detail.keys"), F.lit(None).cast("string")
+def _broken_rule() -> Column:
+    """What is wrong with a value itself. A value of the wrong type is not checked further."""
+    text = F.col("text")
     # Spark compiles a pattern only once if it is a literal.
     patterns = sorted({rule.pattern for *_, rule in _RULES if rule.pattern})
     matches = F.coalesce(*(F.when(F.col("pattern") == one, text.rlike(rf"^(?:{one})\z")) for one in patterns))
-    broken_if = {
-        "bad_value": ~matches | (F.col("is_date") & dashed_date(text).isNull()),
-        "not_positive": F.col("positive") & (text.try_cast("double") <= 0),
-        "empty_list": F.col("non_empty") & (F.col("detail.length") == 0),
-        "repeated_element": F.col("unique") & (F.col("detail.distinct_length") < F.col("detail.length")),
-        "missing_alternative": ~F.arrays_overlap("any_of", keys),
-    }
-    of_value = F.array_compact(F.array(*(F.when(holds, finding(path, name, text)) for name, holds in broken_if.items())))
-
-    implied = F.array_contains("detail.facts", F.col("premise"))
-    needed = F.when(implied, F.array_append("required", F.col("implied"))).otherwise(F.col("required"))
-    parent = F.nullif(path, F.lit(""))
-    of_keys = F.transform(F.array_except(needed, keys), lambda key: finding(F.concat_ws(".", parent, key), "missing_key", nothing))
     return (
-        F.when(is_broken_root(), F.array(finding(path, UNREADABLE, nothing)))
-        .when(F.col("json_type") != F.col("expected_type"), F.array(finding(path, "wrong_type", F.coalesce(text, "json_type"))))
-        .when(F.col("json_type") == "object", F.concat(of_value, of_keys))
-        .otherwise(of_value)
+        F.when(F.isnull("json_type"), UNREADABLE)
+        .when(F.col("json_type") != F.col("expected_type"), "wrong_type")
+        .when(~matches | (F.col("is_date") & dashed_date(text).isNull()), "bad_value")
+        .when(F.col("positive") & (text.try_cast("double") <= 0), "not_positive")
+        .when(F.col("non_empty") & F.col("is_empty"), "empty_list")
+        .when(F.col("unique") & F.col("has_repeats"), "repeated_element")
+        .when(~F.arrays_overlap("any_of", "keys"), "missing_alternative")
     )
+
+
+def _missing_keys() -> Column:
+    also_implied = F.when(F.array_contains("facts", F.col("premise")), F.array_append("required", F.col("implied")))
+    return F.array_except(F.coalesce(also_implied, "required"), "keys")
+
+
+def _findings() -> Column:
+    def finding(path: Column, violation: Column, example: Column) -> Column:
+        return F.struct(path.alias("path"), violation.alias("violation"), example.alias("example"))
+
+    def missing(key: Column) -> Column:
+        return finding(F.concat_ws(".", F.nullif("path", F.lit("")), key), F.lit("missing_key"), F.lit(None))
+
+    broken = F.col("broken_rule")
+    example = F.coalesce("text", F.when(broken == "wrong_type", F.col("json_type")))
+    of_value = F.when(broken.isNotNull(), F.array(finding(F.col("path"), broken, example))).otherwise(F.array())
+    return F.concat(of_value, F.coalesce(F.transform("missing", missing), F.array()))

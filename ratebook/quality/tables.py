@@ -10,6 +10,7 @@ from ratebook.functions.hashing import row_hash
 from ratebook.functions.identifiers import has_valid_check_digit, is_well_formed_tin
 from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, file_stem
 from ratebook.functions.urls import file_key
+from ratebook.operators.joins import join_lookup
 from ratebook.operators.ledger import COMPLETED
 from ratebook.operators.prices import by_reference, dollar_rows
 from ratebook.operators.similarity import equal_sets
@@ -110,11 +111,14 @@ def identical_rate_files(rates: DataFrame) -> DataFrame:
 def sample_rates_for_audit(rates: DataFrame, rows_per_file: int, seed: int = 0) -> DataFrame:
     """A uniform sample of each file's distinct rows, with their number (``source_rows``).
 
-    Rows are drawn by a hash of their values, so the same rows give the same sample. Spark keeps only each
-    file's leading rows in every task, so no file is gathered whole.
+    Rows are drawn by a 128-bit hash of their values, so the same rows give the same sample. Only the hashes are
+    shuffled, and of those every task passes on just each file's lowest.
     """
-    distinct = rates.distinct()
-    draw = Window.partitionBy("source").orderBy(row_hash(rates.columns, seed), row_hash(rates.columns, ~seed))
-    drawn = distinct.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= rows_per_file)
-    sizes = distinct.groupBy("source").agg(F.count("*").alias("source_rows"))
-    return drawn.join(sizes, "source").select(*rates.columns, "source_rows")
+    ticket = {"ticket": row_hash(rates.columns, seed), "ticket_end": row_hash(rates.columns, ~seed)}
+    numbered = rates.withColumns(ticket)
+    tickets = numbered.select("source", *ticket).distinct()
+    place = F.row_number().over(Window.partitionBy("source").orderBy(*ticket))
+    drawn = tickets.withColumn("place", place).where(F.col("place") <= rows_per_file)
+    sizes = tickets.groupBy("source").agg(F.count("*").alias("source_rows"))
+    with_copies = join_lookup(numbered, drawn.join(sizes, "source").select(*ticket, "source_rows"), list(ticket))
+    return with_copies.select(*rates.columns, "source_rows").distinct()

@@ -44,7 +44,8 @@ LATEST_MANIFEST_SQL = f"{sql.MANIFESTS_BY_AGE} LIMIT 1"
 
 def flatten_toc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all sound tables of contents, listed or not."""
-    return toc.flatten_toc(_toc_parts(spark, data_dir))
+    documents = read_toc(files_of_kind(spark, data_dir, TOC))
+    return toc.flatten_toc(documents.parts(), documents.fans_out)
 
 
 FLATTEN_TOC_SQL = f"SELECT * EXCLUDE (url) FROM ({sql.TOC_ROWS})"
@@ -52,7 +53,8 @@ FLATTEN_TOC_SQL = f"SELECT * EXCLUDE (url) FROM ({sql.TOC_ROWS})"
 
 def structure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-network and allowed-amount files of every reporting structure, as one list."""
-    structures = _toc_parts(spark, data_dir).withColumn("structure", F.explode("reporting_structure"))
+    parts = read_toc(files_of_kind(spark, data_dir, TOC)).parts()
+    structures = parts.withColumn("structure", F.explode("reporting_structure"))
     return structures.select(F.col("file_name").alias("url"), F.inline(files_of(F.col("structure"))))
 
 
@@ -63,8 +65,9 @@ STRUCTURE_FILES_SQL = f"""
 
 def plan_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan with each file of its own reporting structure."""
-    parts = _toc_parts(spark, data_dir)
-    return toc.plan_file_pairs(parts.select(F.col("file_name").alias("url"), F.inline("reporting_structure")))
+    documents = read_toc(files_of_kind(spark, data_dir, TOC))
+    structures = documents.parts().select(F.col("file_name").alias("url"), F.inline("reporting_structure"))
+    return toc.plan_file_pairs(structures, documents.fans_out)
 
 
 PLAN_FILE_PAIRS_SQL = f"""
@@ -189,7 +192,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_in_network_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate rows of the unzipped in-network files, without storing them."""
-    return in_network.flatten_in_network_rates(_in_network_parts(spark, data_dir))
+    documents = read_in_network(files_of_kind(spark, data_dir, IN_NETWORK))
+    return in_network.flatten_in_network_rates(documents.parts(), documents.fans_out)
 
 
 FLATTEN_IN_NETWORK_RATES_SQL = sql.RATE_ROWS
@@ -258,9 +262,5 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.ingest_new_files(warehouse, INSURER)
 
 
-def _toc_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_toc(files_of_kind(spark, data_dir, TOC)).parts()
-
-
 def _in_network_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_in_network(files_of_kind(spark, data_dir, IN_NETWORK)).parts()

@@ -17,6 +17,14 @@ SESSION_DEFAULTS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -49,5 +57,4 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a single-machine session that also spreads small tables over the cores."""
-    small_data = {"spark.sql.shuffle.partitions": "8", "spark.sql.files.openCostInBytes": "512k"}
-    return build_session(f"local[{cores}]", {**small_data, **(settings or {})})
+    return build_session(f"local[{cores}]", {**LOCAL_DEFAULTS, **(settings or {})})

@@ -17,6 +17,7 @@ from ratebook.functions import elements
 from ratebook.functions.fields import sum_over
 from ratebook.operators.joins import Lookup, join_lookup
 from ratebook.scratch import materialize
+from ratebook.session import ROWS_PER_TASK
 from ratebook.sources.pieces import cut_documents
 
 OK = "ok"
@@ -52,6 +53,12 @@ class Documents:
         """One row per file: ``file_name``, ``source``, ``status``, its header fields and row counts."""
         return self._files.rows
 
+    @property
+    def fans_out(self) -> bool:
+        """Whether some part expands to more rows than one task should write."""
+        limit = ROWS_PER_TASK.of(self.files.sparkSession)
+        return not self.files.where(F.col("largest_part_rows") > limit).isEmpty()
+
     def parts(self, with_unsupported: bool = False) -> DataFrame:
         """The usable files as rows shaped like small documents, a large file giving many.
 
@@ -65,7 +72,8 @@ class Documents:
 
 def read_toc(files: DataFrame, keep: Mapping[str, Column] | None = None) -> Documents:
     """Read a file frame of tables of contents; ``keep`` is as for :func:`read_in_network`."""
-    return _read(cut_documents(files), schemas.TOC_DOCUMENT, keep, totals={}, unsupported=F.lit(False))
+    totals = {"toc_rows": sum_over("reporting_structure", elements.plan_file_rows)}
+    return _read(cut_documents(files), schemas.TOC_DOCUMENT, keep, totals, unsupported=F.lit(False))
 
 
 def read_in_network(
@@ -121,5 +129,6 @@ def _read(
         status.alias("status"),
         *(F.max(name).alias(name) for name in header),
         *(F.when(status == OK, F.sum(name)).alias(name) for name in totals),
+        F.max(sum(map(F.col, totals))).alias("largest_part_rows"),
     )
     return Documents(parsed.select("file_name", "position", *keep), Lookup(files), header)

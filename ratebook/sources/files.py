@@ -61,15 +61,17 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     and must be accounted for, so this lists them; only names that start with a dot are left out.
     """
 
-    def listing(_: dict) -> Iterator[tuple]:
-        for info in storage.entries(folder):
+    def listing(row: dict) -> Iterator[tuple]:
+        for info in storage.entries(row["folder"]):
             name = info.base_name
             if info.is_file and not name.startswith(".") and fnmatchcase(name, glob):
                 yield name, info.mtime, info.size, storage.child(folder, name)
 
     if not storage.is_folder(folder):
         return no_rows(spark, LISTING)
-    return materialize(expand_rows(spark.range(1, numPartitions=1), listing, LISTING))
+    # Spark has no size estimate for these rows, so it will not mistake a long listing for one to broadcast.
+    folders = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), "folder STRING")
+    return materialize(expand_rows(folders, listing, LISTING))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

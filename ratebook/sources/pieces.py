@@ -1,50 +1,33 @@
 """Cutting documents into pieces that Spark can parse in parallel.
 
-A price file is a single JSON object of up to many gigabytes, usually gzip. Spark's JSON reader would
-have to hold it as one row. Nearly all of it sits in a few top-level lists, so the file is streamed
-once and cut between their elements into small documents of the same shape:
-
-* *list pieces* such as ``{"in_network":[item, item]}``, and
-* one *outline*: the document with its top-level lists emptied, which keeps the header fields.
-
-Nothing is parsed here. A document is valid JSON exactly if all its pieces are, which Spark finds out
-later. A small document is its own outline, unchanged.
+A price file is a single JSON object of up to many gigabytes, usually gzip, and Spark's JSON reader would have
+to hold it as one row. Gzip cannot be entered in the middle, so one task streams the file, but it only cuts.
+The pieces are shuffled, and parsing, checking and expanding them is spread over the cluster.
 """
 
 from __future__ import annotations
 
 import codecs
-import io
-import re
+import math
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.partitioning import spread
 from ratebook.session import PIECE_BYTES
 from ratebook.sources.files import GZIP_ERRORS, for_each_file, is_packed, open_stored, open_unzipped, with_lineage
+from ratebook.sources.json_cuts import cut_object, starts_object
 from ratebook.sources.storage import blocks
 
-# ``position`` is the index, in its list, of a list piece's first element; it is null for the outline.
+# ``position`` is the index, in its list, of a list piece's first element. It is null for the outline, the one
+# piece that has the header fields. A small document is its own outline, unchanged.
 PIECES = "file_name STRING, source STRING, piece INT, position BIGINT, text BINARY, bad_gzip BOOLEAN"
 
-_IS_SYMBOL = bytes(byte in b'{}[],"' for byte in range(256))
-_DEPTH_CHANGE = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int8)
-_LIST_OPENING = re.compile(rb'"(?:[^"\\]|\\.)*"\s*:\s*\[\Z', re.DOTALL)
-
-
-class _Run(NamedTuple):
-    """Consecutive elements of a list, and the offset in the outline from which they were taken."""
-
-    text: bytes
-    position: int
-    elements: int
-    outline_offset: int
+# An element is oversized if it is longer than this many pieces.
+_PIECES_PER_ELEMENT = 2
 
 
 def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
@@ -71,95 +54,26 @@ def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
     return spread(pieces, "file_name", "piece")
 
 
-def cut_text(text_blocks: Iterable[bytes], piece_bytes: int, whole_elements: bool) -> Iterator[tuple[int | None, bytes]]:
-    """The ``(position, text)`` pieces of one JSON object, given as blocks; the outline comes last."""
-    outline = bytearray()
-    for run in _take_lists(text_blocks, outline):
-        opening = _LIST_OPENING.search(outline, 0, run.outline_offset)
-        oversized = run.elements == 1 and len(run.text) > 2 * piece_bytes and _starts_object(run.text)
-        for text in _divide(run.text, piece_bytes) if oversized and not whole_elements else [run.text]:
-            yield run.position, b"".join([b"{", opening[0] if opening else b"[", text, b"]}"])
-    yield None, bytes(outline)
-
-
 def _cut_file(file: dict, piece_bytes: int, whole_elements: bool) -> Iterator[tuple]:
     names = file["file_name"], file["source"]
     try:
-        with open_unzipped(file) if file["packed"] else open_stored(file) as stream:
-            rest = blocks(stream, piece_bytes)
-            first, second = next(rest, b"").removeprefix(codecs.BOM_UTF8), next(rest, b"")
-            if second and (first.isspace() or _starts_object(first)):
-                pieces = cut_text(chain([first, second], rest), piece_bytes, whole_elements)
-            else:
-                pieces = [(None, first)]
-            for number, (position, text) in enumerate(pieces):
-                yield *names, number, position, text, False
-            # Only reading to the very end verifies the checksum.
-            for _ in rest:
-                pass
+        for number, (position, text) in enumerate(_pieces(file, piece_bytes, whole_elements)):
+            yield *names, number, position, text, False
     except GZIP_ERRORS:
         yield *names, -1, None, None, True
 
 
-def _starts_object(text: bytes) -> bool:
-    return re.match(rb"\s*\{", text) is not None
-
-
-def _divide(element: bytes, piece_bytes: int) -> Iterator[bytes]:
-    """Copies of an object that share out the elements of its lists."""
-    outline = bytearray()
-    runs = list(_take_lists(blocks(io.BytesIO(element), piece_bytes), outline))
-    for run in runs:
-        yield b"".join([outline[: run.outline_offset], run.text, outline[run.outline_offset :]])
-    if not runs:
-        yield element
-
-
-def _take_lists(text_blocks: Iterable[bytes], outline: bytearray) -> Iterator[_Run]:
-    """Yield the contents of an object's lists in runs of about a block; all else goes to ``outline``."""
-    in_list, position, held = False, 0, []
-    for block, brackets, commas in _list_marks(text_blocks):
-        start = 0
-        for end in [*brackets, len(block)]:
-            bracket = block[end : end + 1]
-            if in_list:
-                element_ends = commas[(commas >= start) & (commas < end)].tolist() + ([end] if bracket else [])
-                # An element that spans whole blocks gets a run of its own.
-                counts = [1, len(element_ends) - 1] if len(held) > 1 and element_ends else [len(element_ends)]
-                for count in filter(None, counts):
-                    stop, element_ends = element_ends[count - 1], element_ends[count:]
-                    text = b"".join([*held, block[start:stop]])
-                    held, start = [], stop + 1
-                    if text and not text.isspace():
-                        yield _Run(text, position, count, len(outline))
-                    elif position or stop != end:
-                        # A comma without an element must stay a syntax error.
-                        yield _Run(b",", position, count, len(outline))
-                    position += count
-                held.append(block[start:end])
-            else:
-                outline += block[start:end]
-            if bracket:
-                outline += bracket
-                in_list, position, held = bracket == b"[", 0, []
-            start = end + 1
-
-
-def _list_marks(text_blocks: Iterable[bytes]) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
-    """Each block, with the offsets of the brackets of the object's own lists and of the commas in them."""
-    depth, in_string, escape = 0, False, b""
-    for block in text_blocks:
-        plain = (escape + block).replace(b"\\\\", b"  ").replace(b'\\"', b"  ")[len(escape) :]
-        escape = b"\\" if plain.endswith(b"\\") else b""
-        offsets = np.flatnonzero(np.frombuffer(plain.translate(_IS_SYMBOL), np.bool_))
-        symbols = np.frombuffer(plain, np.uint8)[offsets]
-        quoted = np.logical_xor.accumulate(symbols == ord('"')) ^ in_string
-        depths = depth + np.cumsum(_DEPTH_CHANGE[symbols] * ~quoted, dtype=np.int32)
-        structural = ~quoted & np.logical_and.accumulate(depths > 0)
-        is_bracket = ((symbols == ord("[")) & (depths == 2)) | ((symbols == ord("]")) & (depths == 1))
-        is_comma = (symbols == ord(",")) & (depths == 2)
-        yield block, offsets[structural & is_bracket].tolist(), offsets[structural & is_comma]
-        if len(offsets):
-            if depths.min() <= 0:
-                return
-            depth, in_string = depths[-1], quoted[-1]
+def _pieces(file: dict, piece_bytes: int, whole_elements: bool) -> Iterable[tuple[int | None, bytes]]:
+    def read_blocks() -> Iterator[bytes]:
+        with open_unzipped(file) if file["packed"] else open_stored(file) as stream:
+            yield stream.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
+            yield from blocks(stream, piece_bytes)
+
+    with closing(read_blocks()) as text:
+        first = next(text)
+        if next(text, None) and (first.isspace() or starts_object(first)):
+            return cut_object(read_blocks, math.inf if whole_elements else _PIECES_PER_ELEMENT * piece_bytes)
+        # The file is small, or its start shows that it is no document. Its checksum still counts.
+        for _ in text:
+            pass
+        return [(None, first)]

@@ -27,7 +27,7 @@ def stream_toc(documents: DataFrame, warehouse: Warehouse, every: str | None = N
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         read = read_toc(batch.select(F.col("url").alias("file_name"), "body"))
-        warehouse.toc.append(flatten_toc(read.parts()), f"{name}-{batch_id}")
+        warehouse.toc.append(flatten_toc(read.parts(), read.fans_out), f"{name}-{batch_id}")
         warehouse.reject("stream_toc", bad_files(read.files), f"{name}-{batch_id}")
 
     return start(documents, name, warehouse, write_batch, every)

@@ -70,12 +70,13 @@ def test_every_violation_is_found_once_and_valid_files_pass(spark, routes):
 
 def test_every_file_that_the_load_calls_damaged_has_a_finding_that_explains_it(spark, odd_dir):
     findings = records(quality.validate_published_schemas(spark, odd_dir))
+    # The load refuses its reference 1.0, which to JSON Schema is an integer.
+    exception = "2024-06-01_FLOAT_in-network-rates.json"
     for file in stored(odd_dir, "in_network_documents"):
         found = {one["violation"] for one in findings if one["file_name"] == file["file_name"]}
         if brute_force.parse(file["body"]) is None:
             assert found == {"not_a_json_object"}
-        elif brute_force.read(file["body"], IN_NETWORK)[0] == "bad_document" and "FLOAT" not in file["file_name"]:
-            # The one exception: to JSON Schema, 1.0 is an integer.
+        elif brute_force.read(file["body"], IN_NETWORK)[0] == "bad_document" and file["file_name"] != exception:
             assert "wrong_type" in found
         else:
             assert "not_a_json_object" not in found

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import json
+import math
+import tracemalloc
 
-from hypothesis import assume, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.sources.pieces import cut_text
+from ratebook.sources.json_cuts import cut_object
 from ratebook.sources.storage import blocks
 from tests.samples import in_network_document, item, price, rate
 
@@ -24,7 +26,7 @@ thorough = settings(max_examples=400, deadline=None, derandomize=True, database=
 
 
 def cut(text: bytes, size: int, whole_elements: bool = True) -> list[tuple[int | None, bytes]]:
-    return list(cut_text(blocks(io.BytesIO(text), size), size, whole_elements))
+    return list(cut_object(lambda: blocks(io.BytesIO(text), size), math.inf if whole_elements else size))
 
 
 def is_valid(text: bytes) -> bool:
@@ -53,7 +55,7 @@ def test_pieces_put_together_give_the_document(document, size, indent, escaped):
 def test_a_document_is_valid_exactly_if_all_its_pieces_are(document, size, place, removed, inserted, whole_elements):
     # The corruption is made up for the test.
     text = json.dumps(document)
-    assume(place < len(text))
+    place = 1 + place % (len(text) - 1)
     changed = (text[:place] + inserted + text[place + removed :]).encode()
     assert all(is_valid(piece) for _, piece in cut(changed, size, whole_elements)) == is_valid(changed)
 
@@ -64,6 +66,26 @@ def test_stray_commas_stay_errors_wherever_the_cut_falls():
             assert not all(is_valid(piece) for _, piece in cut(text, size)), (text, size)
 
 
+def test_damage_in_or_after_an_oversized_element_stays_damage():
+    element = b'{"b": [1, 2, 3, 4, 5, 6], "c": 7}'
+    for inner in [element + b"       x", element.replace(b"6]", b"6,]"), element.replace(b"7", b""), element + b"\f"]:
+        for size in range(1, 12):
+            assert not all(is_valid(piece) for _, piece in cut(b'{"a": [%b]}' % inner, size, whole_elements=False))
+
+
+def test_memory_does_not_grow_with_an_oversized_element():
+    block = (json.dumps(rate([1], price(1))).encode() + b",") * 200
+
+    def read_blocks():
+        yield from [b'{"in_network": [{"negotiated_rates": [', *[block] * 1_000, b'{}], "billing_code": "1"}]}']
+
+    tracemalloc.start()
+    cut_bytes = sum(len(text) for _, text in cut_object(read_blocks, len(block)))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cut_bytes > 1_000 * len(block) and peak_bytes < 50 * len(block)
+
+
 def test_an_oversized_element_is_divided_and_keeps_its_fields():
     rates = [rate([number], price(number)) for number in range(300)]
     fields_last = dict(reversed(item("00100", *rates).items()))

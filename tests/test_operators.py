@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ import pytest
 from ratebook.operators.components import linked_groups
 from ratebook.operators.effects import ridge_row_effects
 from ratebook.operators.joins import join_partners
-from ratebook.operators.quantiles import exact_quantiles
+from ratebook.operators.quantiles import exact_quantiles, medians_of_many_groups
 from ratebook.operators.similarity import similar_sets
 from tests.support import assert_same_rows, frame, tuples
 
@@ -41,6 +42,13 @@ def test_quantiles(spark, chance):
     assert tuples(exact_quantiles(table, ["key"], "value", shares, weight="weight")) == tuples(expected)
 
 
+def test_medians_of_small_and_large_groups(spark, chance, routes):
+    rows = [(chance.choice(["hot"] * 40 + [None, *map(str, range(80))]), float(chance.randint(1, 30))) for _ in range(400)]
+    groups = {key: [value for other, value in rows if other == key] for key, _ in rows}
+    medians = medians_of_many_groups(frame(spark, "key STRING, value DOUBLE", rows), ["key"], "value", "median")
+    assert_same_rows(medians, [(key, len(values), median_low(values)) for key, values in groups.items()])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_partner_join_equals_a_plain_join(spark, chance, routes, how):
     keys = [0] * 5 + [None, *range(1, 12)]
