@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ from ratebook.scratch import materialize
 _BILL = ["fn", "reporting_entity_name", "tin_value", *CODE, "billing_class", "billed_charge", "allowed_amount"]
 # A log price further than this from its estimate pulls no harder, which disarms filler rates.
 _RESIDUAL_LIMIT = 0.5
+_LARGEST_LOGARITHM = 700.0
+_CLUSTERING_ATTEMPTS = 10
 
 
 def predict_allowed_amount(amounts: DataFrame, cutoff: date) -> DataFrame:
@@ -37,7 +39,7 @@ def predict_allowed_amount(amounts: DataFrame, cutoff: date) -> DataFrame:
     scored = bills.where(F.col("file_date") >= cutoff)
     usual_share, spread = training.agg(F.avg("share"), F.stddev_pop("share")).first()
     if not spread:
-        predicted = F.col("billed_charge") * F.exp(F.lit(usual_share).cast("double"))
+        predicted = _amount(F.col("billed") + F.lit(usual_share))
         return scored.select(*_BILL, predicted.alias("predicted_amount"))
 
     training = training.withColumn("share", F.col("share") - usual_share)
@@ -50,10 +52,19 @@ def predict_allowed_amount(amounts: DataFrame, cutoff: date) -> DataFrame:
     examples = known.select(array_to_vector(F.array(*_bill_features(own_weight=1))).alias("features"), "share")
     model = LinearRegression(labelCol="share", regParam=1e-4, solver="normal").fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _bill_features(own_weight=0)))
-    predicted = F.col("billed_charge") * F.exp(sum(terms, F.lit(usual_share + model.intercept)))
+    predicted = _amount(sum(terms, F.col("billed") + usual_share + model.intercept))
     return scored.withColumn("share", F.lit(0.0)).select(*_BILL, predicted.alias("predicted_amount"))
 
 
+def _amount(logarithm: Column) -> Column:
+    """Back from a logarithm to an amount that is finite and above zero even for absurd inputs."""
+    return F.exp(_limited(logarithm, _LARGEST_LOGARITHM))
+
+
+def _limited(value: Column, limit: float) -> Column:
+    return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(limit)), F.lit(-limit)))
+
+
 def _bill_features(own_weight: int) -> list[Column]:
     """A bill's features from its groups' sums. A training bill is taken out of them, or it would predict itself."""
 
@@ -82,11 +93,11 @@ def estimate_prices(known: DataFrame, wanted: DataFrame, sweeps: int = 2) -> Dat
     start = F.coalesce(F.log("median"), for_unknown_codes)
     fitted, estimated = (join_lookup(rows, medians, CODE, "left").withColumn("fit", start) for rows in (known, wanted))
 
-    residual = F.greatest(F.least(F.log("price") - F.col("fit"), F.lit(_RESIDUAL_LIMIT)), F.lit(-_RESIDUAL_LIMIT))
+    residual = _limited(F.log("price") - F.col("fit"), _RESIDUAL_LIMIT)
     for keys in [["tin_value"], CODE] * sweeps:
         steps = Lookup(fitted.groupBy(*keys).agg((F.sum(residual) / (F.count("*") + 1)).alias("step")))
         fitted, estimated = (_take_step(rows, steps, keys) for rows in (fitted, estimated))
-    return estimated.select(*wanted.columns, F.exp("fit").alias("estimated_rate"))
+    return estimated.select(*wanted.columns, _amount(F.col("fit")).alias("estimated_rate"))
 
 
 def _take_step(rows: DataFrame, steps: Lookup, keys: Sequence[str]) -> DataFrame:
@@ -108,17 +119,24 @@ def price_tiers(index: DataFrame, tiers: int = 3, seed: int = 1) -> DataFrame:
     points = materialize(index.select("tin_value", "price_index", "share_above")).withColumn(
         "features", array_to_vector(F.array(F.log("price_index"), "share_above"))
     )
-    centers: dict[int, tuple[float, float]] = {}
-    assigned = points.withColumn("prediction", F.lit(0))
-    if not points.isEmpty():
-        model = KMeans(k=tiers, seed=seed, initSteps=tiers, maxIter=200, tol=2e-3).fit(points)
-        found = zip(model.clusterCenters(), model.summary.clusterSizes)
-        centers = {cluster: tuple(center.tolist()) for cluster, (center, size) in enumerate(found) if size}
-        assigned = model.transform(points)
-
     tier = F.lit(None).cast("struct<tier: int, center_level: double, center_share: double>")
-    for number, cluster in enumerate(sorted(centers, key=centers.get), start=1):
-        fields = zip(("tier", "center_level", "center_share"), (number, *centers[cluster]))
-        described = F.struct(*(F.lit(value).alias(name) for name, value in fields))
-        tier = F.when(F.col("prediction") == cluster, described).otherwise(tier)
-    return assigned.withColumn("found", tier).select("tin_value", "price_index", "share_above", "found.*")
+    possible_tiers = points.select("price_index", "share_above").distinct().limit(tiers).count()
+    if possible_tiers:
+        model, centers = _k_means(points, possible_tiers, seed)
+        points = model.transform(points)
+        for number, cluster in enumerate(sorted(centers, key=centers.get), start=1):
+            fields = zip(("tier", "center_level", "center_share"), (number, *centers[cluster]))
+            described = F.struct(*(F.lit(value).alias(name) for name, value in fields))
+            tier = F.when(F.col("prediction") == cluster, described).otherwise(tier)
+    return points.withColumn("found", tier).select("tin_value", "price_index", "share_above", "found.*")
+
+
+def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[KMeansModel, dict[int, list[float]]]:
+    """A model and the centers of its clusters that have members. A start that leaves one empty is drawn again."""
+    for attempt in range(_CLUSTERING_ATTEMPTS):
+        model = KMeans(k=max(clusters, 2), seed=seed + attempt, maxIter=200, tol=2e-3).fit(points)
+        found = enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
+        centers = {cluster: center.tolist() for cluster, (center, size) in found if size}
+        if len(centers) == clusters:
+            break
+    return model, centers

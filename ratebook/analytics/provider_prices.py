@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratebook.operators.effects import ridge_row_effects
 from ratebook.operators.in_network import flatten_in_network_rates, flatten_provider_references
 from ratebook.operators.joins import Lookup, join_groups, join_lookup, join_partners
+from ratebook.operators.partitioning import spread
 from ratebook.operators.prices import by_reference, dollar_rows, is_in_dollars, tin_prices, with_npi, with_publication
 from ratebook.operators.quantiles import MEDIAN, exact_quantiles, medians_of_many_groups
 from ratebook.operators.toc import for_employer, listed_sources
@@ -37,7 +38,7 @@ def extract_code_rates(files: DataFrame, codes: Sequence[tuple[str, str]]) -> Da
     groups = by_reference(flatten_provider_references(parts))
     npis = groups.select(*PROVIDER_GROUP, "tin_value", F.explode("npi_lst").alias("npi")).distinct()
     return (
-        join_partners(prices, npis, PROVIDER_GROUP)
+        join_partners(spread(prices, *prices.columns), npis, PROVIDER_GROUP)
         .groupBy("source", *CODE, "tin_value", "npi")
         .agg(
             F.min("negotiated_rate").alias("min_rate"),
@@ -61,7 +62,7 @@ def employer_npi_prices(toc: DataFrame, rates: DataFrame, providers: DataFrame,
     groups = by_reference(join_lookup(providers, latest, ["source"], "left_semi"))
     npis = with_npi(groups).select(*PROVIDER_GROUP, "npi").distinct()
     return (
-        join_partners(ranges, npis, PROVIDER_GROUP)
+        join_partners(spread(ranges, *PROVIDER_GROUP, *CODE), npis, PROVIDER_GROUP)
         .groupBy("npi", *CODE)
         .agg(F.min("low").alias("min_rate"), F.max("high").alias("max_rate"), F.count_distinct("source").alias("source_count"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.fields import dashed_date, split_codes
 from ratebook.functions.names import file_date
 from ratebook.operators.joins import join_groups, join_lookup
-from ratebook.operators.prices import PRICE_KEY, dollar_rows, has_code, is_dollar_row, is_in_dollars, monthly_prices
+from ratebook.operators.prices import PRICE_KEY, MonthlyPrices, dollar_rows, has_code, is_dollar_row, is_in_dollars
 from ratebook.operators.quantiles import MEDIAN, exact_quantiles
 from ratebook.operators.similarity import similar_sets
 from ratebook.operators.toc import listed_sources
@@ -111,12 +111,10 @@ def monthly_rate_changes(rates: DataFrame, providers: DataFrame) -> DataFrame:
     """The prices that were added, removed, raised or lowered between a network's consecutive files."""
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(new > old, "raised").otherwise("lowered")
-    return (
-        monthly_prices(rates, providers)
-        .steps("negotiated_rate")
-        .where(~old.eqNullSafe(new))
-        .select("network", "file_date", *PRICE_KEY, "previous_date", old.alias("old_rate"), new.alias("new_rate"), change.alias("change"))
-    )
+    prices = MonthlyPrices(rates, providers)
+    changed = prices.named(prices.snapshots.steps("negotiated_rate").where(~old.eqNullSafe(new)))
+    values = old.alias("old_rate"), new.alias("new_rate"), change.alias("change")
+    return changed.select("network", "file_date", *PRICE_KEY, "previous_date", *values)
 
 
 def billing_code_dictionary(rates: DataFrame, amounts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators.manifests import read_manifest
+from ratebook.operators.manifests import read_newest_manifests
 from ratebook.operators.selection import DirectStorage
 from ratebook.plans import downloads, folders, loads
 from ratebook.plans.refresh import monthly_refresh
@@ -17,7 +17,7 @@ from ratebook.plans.warehouse import Layout, Warehouse
 from ratebook.quality.tables import file_load_reconciliation
 from ratebook.queries.registry import all_queries
 from ratebook.session import build_session, local_session
-from ratebook.sources.files import list_files, union_batches
+from ratebook.sources.files import union_batches
 from ratebook.sources.hosts import Retries, WebHost
 
 # A job returns one row per file, with its ``status``.
@@ -93,10 +93,7 @@ def _status(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
 
 
 def _manifests(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    listing = list_files(warehouse.spark, options.manifests)
-    if listing.isEmpty():
-        raise SystemExit(f"There is no manifest in {options.manifests}.")
-    return read_manifest(listing)
+    return read_newest_manifests(warehouse.spark, options.manifests)
 
 
 def _host(options: argparse.Namespace) -> WebHost:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import Lookup, join_lookup
+from ratebook.scratch import materialize
 
 
 def ridge_row_effects(
@@ -23,35 +24,32 @@ def ridge_row_effects(
     The inverse of I + L is non-negative and its rows sum to 1, so no effect is further from the solution
     than the largest residual. That is the stopping rule.
     """
-
-    def deviations(values: DataFrame) -> DataFrame:
-        """Per row, the sum of how far each cell's ``y`` lies above its column's mean."""
-        means = values.groupBy(*column).agg(F.avg("y").alias("mean"))
-        by_row = join_lookup(values, means, column).groupBy(row)
-        return by_row.agg(F.count("*").alias("cells"), F.sum(F.col("y") - F.col("mean")).alias("deviation"))
-
-    zero = F.lit(0.0)
-    state = deviations(cells).select(
-        row, "cells", F.col("deviation").alias("residual"), zero.alias("effect"), zero.alias("direction"), zero.alias("image")
-    )
-    scaled = F.col("residual") / (F.col("cells") + 1)
+    start = _deviations(cells, row, column).withColumnRenamed("deviation", "residual")
+    state = start.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
+    residual = F.col("residual")
+    scaled = residual / (F.col("cells") + 1)
     last_norm = length = None
     for _ in range(max_steps):
         current = Lookup(state)
-        if current.rows.where(F.abs("residual") > tolerance).isEmpty():
+        if current.rows.where(F.abs(residual) > tolerance).isEmpty():
             return current.rows.select(row, "cells", "effect")
 
-        spread_out = join_lookup(cells.drop("y"), current, [row]).select(row, *column, scaled.alias("y"))
-        products = current.rows.join(deviations(spread_out).drop("cells"), row)
-        state = Lookup(products.withColumn("product", scaled + F.col("deviation")).drop("deviation")).rows
-        norm, curvature = state.agg(F.sum(F.col("residual") * scaled), F.sum(F.col("product") * scaled)).first()
+        by_cell = join_lookup(cells.drop("y"), current.narrowed(row, scaled.alias("y")), [row])
+        state = materialize(current.rows.join(_deviations(by_cell, row, column).drop("cells"), row))
+        product = scaled + F.col("deviation")
+        norm, curvature = state.agg(F.sum(residual * scaled), F.sum(product * scaled)).first()
 
         carry = norm / last_norm if last_norm else 0.0
         length = norm / (curvature - carry * norm / length) if last_norm else norm / curvature
         last_norm = norm
-        state = (
-            state.withColumns({"direction": scaled + carry * F.col("direction"), "image": F.col("product") + carry * F.col("image")})
-            .withColumns({"effect": F.col("effect") + length * F.col("direction"), "residual": F.col("residual") - length * F.col("image")})
-            .drop("product")
-        )
+        direction, image = scaled + carry * F.col("direction"), product + carry * F.col("image")
+        moved = {"effect": F.col("effect") + length * direction, "residual": residual - length * image}
+        state = state.withColumns({**moved, "direction": direction, "image": image}).drop("deviation")
     raise RuntimeError(f"The effects did not converge in {max_steps} steps.")
+
+
+def _deviations(cells: DataFrame, row: str, column: Sequence[str]) -> DataFrame:
+    """Per row: its number of ``cells``, and the sum of how far each one's ``y`` lies above its column's mean."""
+    means = cells.groupBy(*column).agg(F.avg("y").alias("mean"))
+    by_row = join_lookup(cells, means, column).groupBy(row)
+    return by_row.agg(F.count("*").alias("cells"), F.sum(F.col("y") - F.col("mean")).alias("deviation"))

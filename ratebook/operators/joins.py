@@ -8,8 +8,10 @@ split the partitions of hot keys; it cannot when a side comes straight from an a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.hashing import row_hash
@@ -17,7 +19,7 @@ from ratebook.scratch import materialize
 from ratebook.session import BROADCAST_BYTES, PARTNERS_PER_TASK
 
 _SORT_KEY = "_sort_key"
-_FIELD_BYTES = 16
+_FIELD_BYTES = 12
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
 
@@ -26,13 +28,16 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         self.rows = materialize(rows)
-        self._small: bool | None = None
 
-    @property
+    @cached_property
     def small(self) -> bool:
-        if self._small is None:
-            self._small = measured_bytes(self.rows) <= BROADCAST_BYTES.of(self.rows.sparkSession)
-        return self._small
+        return measured_bytes(self.rows) <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    def narrowed(self, *columns: Column | str) -> Lookup:
+        """The same rows with fewer columns, which need not be stored or measured again."""
+        narrow = copy(self)
+        narrow.rows, narrow.small = self.rows.select(*columns), self.small
+        return narrow
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -54,7 +59,8 @@ def join_lookup(
     join = join_groups if nulls_match else DataFrame.join
     if lookup.small:
         return join(facts, F.broadcast(lookup.rows), list(keys), how)
-    return join(_with_sort_key(facts, keys), _with_sort_key(lookup.rows, keys).hint("merge"), [_SORT_KEY, *keys], how).drop(_SORT_KEY)
+    shuffled = _with_sort_key(lookup.rows, keys).hint("merge")
+    return join(_with_sort_key(facts, keys), shuffled, [_SORT_KEY, *keys], how).drop(_SORT_KEY)
 
 
 def join_partners(facts: DataFrame, side: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,9 +99,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def _with_sort_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a hash of the text keys to sort by first. File names are long and begin alike, so they sort slowly."""
-    text_keys = [key for key in keys if dict(rows.dtypes)[key] == "string"]
-    return rows.withColumn(_SORT_KEY, F.xxhash64(F.lit(0), *text_keys))
+    """Add a hash of the keys to sort by first. File names are long and begin alike, so they sort slowly."""
+    # As text, equal keys hash alike even if the two sides' integer types differ.
+    return rows.withColumn(_SORT_KEY, F.xxhash64(*(F.col(key).cast("string") for key in keys)))
 
 
 def _as_lookup(side: DataFrame | Lookup) -> Lookup:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import file_stem
 from ratebook.functions.urls import url_file_name
-from ratebook.sources.files import for_each_file, open_stored
+from ratebook.sources.files import for_each_file, list_files, open_stored
 
 # A manifest's name ends in the date it was taken, before the suffix.
 STAMP_LENGTH = 10
@@ -37,6 +37,14 @@ def listed_urls(lines: DataFrame) -> DataFrame:
     return latest.where(F.trim("line") != "").select(F.col("line").alias("url"))
 
 
+def read_newest_manifests(spark: SparkSession, folder: str, count: int = 1) -> DataFrame:
+    """The lines of a folder's newest manifests. They are chosen by name, so the others are never opened."""
+    listing = list_files(spark, folder).withColumn("manifest_path", F.col("path"))
+    if listing.isEmpty():
+        raise FileNotFoundError(f"There is no manifest in {folder}.")
+    return read_manifest(listing.join(F.broadcast(newest_manifests(listing, count)), "manifest_path", "left_semi"))
+
+
 def read_manifest(files: DataFrame) -> DataFrame:
     """``manifest_path`` and ``line`` for all manifests of a folder listing.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.identifiers import is_npi, is_usable_tin
@@ -11,11 +11,13 @@ from ratebook.operators.joins import Lookup, join_lookup, join_partners
 from ratebook.operators.quantiles import medians_of_many_groups
 from ratebook.operators.snapshots import Snapshots
 from ratebook.schemas import CODE, PROVIDER_GROUP
+from ratebook.scratch import materialize
 
 # The negotiated type whose rate is a share of the billed charge, not an amount of money.
 PERCENTAGE = "percentage"
 
 PRICE_KEY = ["tin_value", *CODE]
+_NUMBERED_GROUP = ["file_id", "provider_reference"]
 
 
 def has_code() -> Column:
@@ -58,30 +60,57 @@ def by_reference(providers: DataFrame) -> DataFrame:
 
 def group_tins(providers: DataFrame) -> DataFrame:
     """The distinct usable TINs of each provider group."""
-    usable = by_reference(providers).where(is_usable_tin(F.col("tin_value")))
-    return usable.select(*PROVIDER_GROUP, "tin_value").distinct()
+    return _with_usable_tin(providers).select(*PROVIDER_GROUP, "tin_value").distinct()
 
 
 def tin_prices(rates: DataFrame, providers: DataFrame, *by: str) -> DataFrame:
-    """Each TIN's ``price`` for a code, the median of its ``rows`` dollar rates, optionally split ``by`` more columns."""
-    priced = dollar_rows(rates).select(*PROVIDER_GROUP, *CODE, *by, "negotiated_rate")
-    with_tins = join_partners(priced, group_tins(providers), PROVIDER_GROUP)
+    """Each TIN's ``price`` for a code, the median of its ``rows`` dollar rates; ``by`` names further keys."""
+    files = Lookup(_numbered_files(providers))
+    priced = _by_file_id(dollar_rows(rates), files, *CODE, *by, "negotiated_rate")
+    with_tins = join_partners(priced, _numbered_tins(providers, files), _NUMBERED_GROUP)
     return medians_of_many_groups(with_tins, [*PRICE_KEY, *by], "negotiated_rate", "price")
 
 
-def monthly_prices(rates: DataFrame, providers: DataFrame) -> Snapshots:
-    """The lowest ``negotiated_rate`` per network, file date, TIN and code.
+class MonthlyPrices:
+    """The lowest ``negotiated_rate`` per network, file date, TIN and code, as :attr:`snapshots`.
 
-    Group ids change from month to month, so prices are followed by TIN. A network's dates are those on
-    which it has any price; they are found without expanding groups to TINs.
+    Group ids change from month to month, so prices are followed by TIN. A network's dates are those on which
+    it has any price. Networks go by a ``network_id`` until :meth:`named` restores their names.
     """
-    tins = Lookup(with_publication(group_tins(providers)))
-    priced = dollar_rows(rates)
-    lowest = F.min("negotiated_rate").alias("negotiated_rate")
-    prices = join_partners(priced, tins, PROVIDER_GROUP).groupBy("network", "file_date", *PRICE_KEY).agg(lowest)
-    sources = join_lookup(priced.select(*PROVIDER_GROUP).distinct(), tins, PROVIDER_GROUP, "left_semi")
-    dates = with_publication(sources.select("source").distinct())
-    return Snapshots(prices, dates, series=["network"], date="file_date", item=PRICE_KEY)
+
+    def __init__(self, rates: DataFrame, providers: DataFrame):
+        published = materialize(with_publication(_numbered_files(providers)))
+        self._files = Lookup(published.withColumn("network_id", F.min("file_id").over(Window.partitionBy("network"))))
+        tins = Lookup(_numbered_tins(providers, self._files))
+        month = ["network_id", "file_date"]
+        priced = _by_file_id(dollar_rows(rates), self._files, *month, *CODE, "negotiated_rate")
+
+        by_tin = join_partners(priced, tins, _NUMBERED_GROUP).groupBy(*month, *PRICE_KEY)
+        prices = by_tin.agg(F.min("negotiated_rate").alias("negotiated_rate"))
+        dates = join_lookup(priced.select(*_NUMBERED_GROUP, *month).distinct(), tins, _NUMBERED_GROUP)
+        self.snapshots = Snapshots(prices, dates, series=["network_id"], date="file_date", item=PRICE_KEY)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``network`` as their first column, in place of ``network_id``."""
+        networks = self._files.narrowed(F.col("file_id").alias("network_id"), "network")
+        return join_lookup(rows, networks, ["network_id"]).select("network", *rows.drop("network_id").columns)
+
+
+def _numbered_files(providers: DataFrame) -> DataFrame:
+    """A ``file_id`` per source, to be materialized. A file key is several times as long as the rest of a price row."""
+    return providers.select("source").distinct().withColumn("file_id", F.monotonically_increasing_id())
+
+
+def _by_file_id(rows: DataFrame, files: Lookup, *columns: str) -> DataFrame:
+    return join_lookup(rows, files, ["source"]).select(*_NUMBERED_GROUP, *columns)
+
+
+def _numbered_tins(providers: DataFrame, files: Lookup) -> DataFrame:
+    return _by_file_id(_with_usable_tin(providers), files, "tin_value").distinct()
+
+
+def _with_usable_tin(providers: DataFrame) -> DataFrame:
+    return by_reference(providers).where(is_usable_tin(F.col("tin_value")))
 
 
 def _is_positive(column: str) -> Column:

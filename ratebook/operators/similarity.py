@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.hashing import fingerprint, row_hash
 from ratebook.operators.joins import Lookup, join_lookup, join_partners
+from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
 
 # Elements are ordered by coarse rarity classes. That bounds the window over one set's classes.
@@ -41,7 +42,8 @@ def similar_sets(rows: DataFrame, name: str, element: Sequence[str], threshold:
     """
     members = materialize(rows.select(F.col(name).alias("name"), *element).distinct())
     sets = Lookup(equal_sets(members, "name", element).withColumn("id", F.monotonically_increasing_id()))
-    searched = join_lookup(members, sets, ["name"]).where(F.col("name") == F.col("first")).select("id", "size", *element)
+    is_first = F.col("name") == F.col("first")
+    searched = join_lookup(members, sets, ["name"]).where(is_first).select("id", "size", *element)
 
     frequencies = searched.groupBy(*element).count().where(F.col("count") > 1)
     rarity = F.floor(F.log2("count") * _CLASSES_PER_DOUBLING) * _TIE_BREAKERS + F.pmod(row_hash(element), _TIE_BREAKERS)
@@ -49,7 +51,7 @@ def similar_sets(rows: DataFrame, name: str, element: Sequence[str], threshold:
 
     overlaps = _overlaps(_candidates(shareable.rows, element, threshold), shareable, element)
     similar = overlaps.where(_suffices(F.col("shared"), F.col("size_a") + F.col("size_b"), threshold))
-    within_groups = sets.rows.where((F.col("name") == F.col("first")) & (F.col("copies") > 1))
+    within_groups = sets.rows.where(is_first & (F.col("copies") > 1))
     pairs = similar.union(within_groups.select("id", "id", "size", "size", "size"))
     return _name_all_copies(pairs, sets.rows)
 
@@ -67,15 +69,17 @@ def _candidates(shareable: DataFrame, element: Sequence[str], threshold: Fractio
     prefixes = materialize(shareable.join(early, ["id", "size", "class"]).select("id", "size", "left", *element))
 
     larger = prefixes.toDF("b", "size_b", "left_b", *element)
-    smaller = prefixes.where(_suffices(F.col("left"), F.col("size") * 2, threshold)).toDF("a", "size_a", "left_a", *element)
+    enough_for_an_equal = _suffices(F.col("left"), F.col("size") * 2, threshold)
+    smaller = prefixes.where(enough_for_an_equal).toDF("a", "size_a", "left_a", *element)
     in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
     can_reach = _suffices(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"), threshold)
-    return join_partners(larger, smaller, element).where(in_order & can_reach).select("a", "b", "size_a", "size_b").distinct()
+    sharing = join_partners(larger, smaller, element).where(in_order & can_reach)
+    return sharing.select("a", "b", "size_a", "size_b").distinct()
 
 
 def _overlaps(candidates: DataFrame, shareable: Lookup, element: Sequence[str]) -> DataFrame:
     """Count each candidate's shared elements by looking up those of the smaller set in the larger."""
-    of_smaller = join_partners(candidates.withColumn("id", F.col("a")), shareable, ["id"])
+    of_smaller = join_partners(spread(candidates, "a", "b").withColumn("id", F.col("a")), shareable, ["id"])
     in_both = join_lookup(of_smaller.withColumn("id", F.col("b")), shareable, ["id", *element], "left_semi")
     return in_both.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
 
@@ -85,7 +89,7 @@ def _name_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ids = sets.where(F.col("name") == F.col("first")).select("first", "id")
     names = Lookup(sets.select("first", F.struct("name", "size").alias("set")).join(ids, "first").drop("first"))
     one = join_partners(pairs.withColumn("id", F.col("a")), names, ["id"]).withColumnRenamed("set", "one")
-    both = join_partners(one.withColumn("id", F.col("b")), names, ["id"])
+    both = join_partners(spread(one, "one", "b").withColumn("id", F.col("b")), names, ["id"])
     a, b = F.least("one", "set"), F.greatest("one", "set")
     return both.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("set"))).select(
         a["name"].alias("a"),

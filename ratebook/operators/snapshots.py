@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import Lookup, join_lookup
@@ -47,7 +47,7 @@ class Snapshots:
             }
         )
 
-        def step(*fields):
+        def step(*fields: Column) -> Column:
             names = ("previous_date", self.date, "old", "new")
             return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
 
@@ -61,15 +61,19 @@ class Snapshots:
 
         ``valid_from`` is the run's first date, and ``valid_to`` the series' next date after it, if any.
         """
-        keys = [*self.series, *self.item, value]
+        keys = [*self.series, *self.item]
         history = Window.partitionBy(*keys).orderBy(self.date)
-        starts_run = ~F.lag(self.date).over(history).eqNullSafe(F.col("previous_date"))
+        continues = (F.lag(self.date).over(history) == F.col("previous_date")) & (F.lag(value).over(history) == F.col(value))
         return (
             self._with_neighbors()
-            .withColumn("_run", F.count_if(starts_run).over(history))
+            .withColumn("_run", F.count_if(~continues.eqNullSafe(True)).over(history))
             .groupBy(*keys, "_run")
-            .agg(F.min(self.date).alias("valid_from"), F.max_by("next_date", self.date).alias("valid_to"))
-            .select(*self.series, *self.item, "valid_from", "valid_to", value)
+            .agg(
+                F.min(self.date).alias("valid_from"),
+                F.max_by("next_date", self.date).alias("valid_to"),
+                F.min(value).alias(value),
+            )
+            .drop("_run")
         )
 
     def _with_neighbors(self) -> DataFrame:

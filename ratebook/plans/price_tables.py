@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_lookup, join_partners
-from ratebook.operators.prices import PRICE_KEY, by_reference, monthly_prices
+from ratebook.operators.prices import PRICE_KEY, MonthlyPrices, by_reference
 from ratebook.plans.warehouse import Warehouse
 from ratebook.schemas import CODE, PROVIDER_GROUP
 from ratebook.sources.tables import FolderTable
@@ -23,30 +23,30 @@ def upsert_current_rates(rates: DataFrame, providers: DataFrame, warehouse: Ware
     says whether the key was in its network's latest file.
     """
     table = FolderTable(warehouse.spark, warehouse.path("current_rates"), CURRENT_RATES)
-    stored = table.read().drop("is_current")
-    loads = monthly_prices(rates, providers)
-    arriving = loads.rows.withColumnRenamed("file_date", "as_of").withColumn("first_seen", F.col("as_of"))
-
-    newest_then_lowest = F.max(F.struct("as_of", (-F.col("negotiated_rate")).alias("negated")))
-    merged = (
-        stored.unionByName(arriving)
-        .groupBy("network", *PRICE_KEY)
-        .agg(
-            (-newest_then_lowest["negated"]).alias("negotiated_rate"),
-            F.max("as_of").alias("as_of"),
-            F.min("first_seen").alias("first_seen"),
-        )
+    stored, loads = table.read(), MonthlyPrices(rates, providers)
+    arriving = loads.snapshots.rows.groupBy("network_id", *PRICE_KEY).agg(
+        F.max_by("negotiated_rate", "file_date").alias("new_rate"),
+        F.max("file_date").alias("last_date"),
+        F.min("file_date").alias("first_date"),
     )
-    dates = stored.select("network", "as_of").union(loads.dates.select("network", "file_date"))
-    latest = dates.groupBy("network").agg(F.max("as_of").alias("latest"))
+    as_of = F.greatest("as_of", "last_date")
+    rate = F.least(
+        F.when(F.col("as_of") == as_of, F.col("negotiated_rate")), F.when(F.col("last_date") == as_of, F.col("new_rate"))
+    )
+    merged = stored.join(loads.named(arriving), ["network", *PRICE_KEY], "full").withColumns(
+        {"negotiated_rate": rate, "as_of": as_of, "first_seen": F.least("first_seen", "first_date")}
+    )
+
+    load_dates = loads.named(loads.snapshots.calendar.rows).select("network", "file_date")
+    latest = stored.select("network", "as_of").union(load_dates).groupBy("network").agg(F.max("as_of").alias("latest"))
     table.replace(join_lookup(merged, latest, ["network"]).withColumn("is_current", F.col("as_of") == F.col("latest")))
     return table.read()
 
 
 def build_rate_history(warehouse: Warehouse) -> DataFrame:
     """Publish each price of a network, TIN and code with the period in which it held."""
-    prices = monthly_prices(warehouse.rates.read(), warehouse.providers.read())
-    return warehouse.publish("rate_history", prices.periods("negotiated_rate"))
+    prices = MonthlyPrices(warehouse.rates.read(), warehouse.providers.read())
+    return warehouse.publish("rate_history", prices.named(prices.snapshots.periods("negotiated_rate")))
 
 
 def build_rates_by_provider(warehouse: Warehouse) -> DataFrame:

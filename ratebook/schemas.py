@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 # NPIs and TINs are published as strings, integers or floats. VARIANT keeps the three apart, where
@@ -91,5 +93,10 @@ PROVIDER_GROUP = ["source", "provider_reference"]
 PLAN_COLUMNS = ["plan_id", "plan_id_type", "plan_market_type", "employer", "entity_name", "entity_type"]
 
 
+@cache
+def parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def columns(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).fieldNames()
+    return parsed(schema).fieldNames()

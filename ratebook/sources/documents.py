@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from ratebook import schemas
 from ratebook.functions import elements
@@ -105,7 +105,7 @@ def read_allowed_amounts(files: DataFrame, keep: Mapping[str, Column] | None = N
 def _read(
     pieces: DataFrame, schema: str, keep: Mapping[str, Column] | None, totals: Mapping[str, Column], unsupported: Column
 ) -> Documents:
-    fields = StructType.fromDDL(schema).fields
+    fields = schemas.parsed(schema).fields
     header = [field.name for field in fields if not isinstance(field.dataType, ArrayType)]
     if keep is None:
         keep = {field.name: F.col(field.name) for field in fields if field.name not in header}

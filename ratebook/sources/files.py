@@ -27,9 +27,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import ratebook
+from ratebook import schemas
 from ratebook.functions.names import file_stem
 from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
@@ -125,7 +125,7 @@ def open_unzipped(file: dict) -> Iterator[BinaryIO]:
 
 def expand_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the tuples that ``work`` yields, in Arrow batches of bounded size."""
-    output = StructType.fromDDL(schema)
+    output = schemas.parsed(schema)
     arrow_schema = to_arrow_schema(output)
 
     def to_batch(results: list[tuple]) -> pa.RecordBatch:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratebook import schemas
 from ratebook.functions.hashing import fingerprint
 from ratebook.operators.joins import Lookup, join_lookup
 from ratebook.sources import storage
@@ -23,8 +24,9 @@ def new_load_name() -> str:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    fields = schemas.parsed(schema) if isinstance(schema, str) else schema
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 class Table(ABC):
@@ -32,7 +34,7 @@ class Table(ABC):
 
     def __init__(self, spark: SparkSession, schema: StructType | str):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schemas.parsed(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
 
     @abstractmethod

@@ -1,4 +1,4 @@
-"""Starting and awaiting streams."""
+"""Stream sources, and starting streams so that they can be continued."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratebook.functions.names import NAME_ENDINGS, last_segment
 from ratebook.plans.warehouse import Warehouse
 from ratebook.scratch import materialize
 from ratebook.sources import storage
 
 WriteBatch = Callable[[DataFrame, int], object]
 
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder that grows, or a single Parquet file, as a stream."""
@@ -24,6 +28,22 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path if storage.is_folder(path) else re.sub(r"(.)\Z", r"[\1]", path))
 
 
+def stream_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+    """The files, optionally of one kind, that appear in a folder, as a streaming file frame of paths.
+
+    Spark's source shows a name only once, and hides empty files and names that start with ``_``. The batch load
+    picks up those and repaired files; it shares the ledger with the streams, so it can run between them.
+    """
+    glob = f"*{NAME_ENDINGS[kind]}" if kind else "*"
+    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", glob).load(folder)
+    return listing.select(
+        last_segment("path").alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        "path",
+    )
+
+
 def start(
     stream: DataFrame,
     name: str,

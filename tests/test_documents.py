@@ -11,7 +11,7 @@ import pytest
 from ratebook import schemas
 from ratebook.operators.allowed_amounts import attach_plan_metadata, flatten_allowed_amounts
 from ratebook.operators.in_network import flatten_in_network_rates, flatten_provider_references
-from ratebook.operators.manifests import listed_urls, read_manifest
+from ratebook.operators.manifests import listed_urls, read_newest_manifests
 from ratebook.operators.toc import flatten_toc, one_plan_per_file
 from ratebook.queries import cleaning, loads
 from ratebook.sources.documents import read_allowed_amounts, read_in_network, read_toc
@@ -32,9 +32,9 @@ def test_listing_shows_empty_and_underscored_files_but_no_hidden_ones_or_folders
 
 def test_the_latest_manifest_is_chosen_by_its_stamp(spark, tmp_path):
     write_files(tmp_path, {"z_2024-04-01.txt": "old", "a_2024-05-01.txt": "tied", "b_2024-05-01": "u\r\n\n  \nu\n v"})
-    assert tuples(listed_urls(read_manifest(list_files(spark, str(tmp_path))))) == [(" v",), ("u",), ("u",)]
+    assert tuples(listed_urls(read_newest_manifests(spark, str(tmp_path), 2))) == [(" v",), ("u",), ("u",)]
     write_files(tmp_path, {"a_2024-06-01.txt": ""})
-    assert listed_urls(read_manifest(list_files(spark, str(tmp_path)))).isEmpty()
+    assert listed_urls(read_newest_manifests(spark, str(tmp_path), 2)).isEmpty()
 
 
 def test_table_of_contents(spark, tmp_path, routes):

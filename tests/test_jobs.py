@@ -11,13 +11,12 @@ import pytest
 
 from ratebook import cli, schemas
 from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK
-from ratebook.operators.manifests import read_manifest
+from ratebook.operators.manifests import read_newest_manifests
 from ratebook.operators.selection import DirectStorage
 from ratebook.plans import folders, loads, maintenance, price_tables, toc
 from ratebook.plans.refresh import monthly_refresh
 from ratebook.plans.warehouse import Inherited, Layout, Warehouse
 from ratebook.quality.documents import check_landing_integrity
-from ratebook.sources.files import list_files
 from ratebook.sources.hosts import Retries, WebHost
 from tests import samples
 from tests.samples import allowed_amounts_document, location, packed, simple_in_network, write_files
@@ -53,7 +52,7 @@ def insurer(tmp_path) -> Path:
 
 def refresh(insurer: Path, warehouse: Warehouse):
     host = WebHost(Retries(attempts=1), schemes=("file",))
-    lines = read_manifest(list_files(warehouse.spark, str(insurer / "manifests")))
+    lines = read_newest_manifests(warehouse.spark, str(insurer / "manifests"))
     return monthly_refresh(lines, host, host, warehouse, "Example", DirectStorage((insurer / "storage").as_uri()))
 
 

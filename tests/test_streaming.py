@@ -7,14 +7,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratebook.functions.names import IN_NETWORK
+from ratebook.plans.loads import ingest_new_files
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries import streams
 from ratebook.queries.dataset import INSURER, TABLES, lists_as_text, new_warehouse
 from ratebook.sources.tables import FolderTable
 from ratebook.streaming import loads, monitors
-from ratebook.streaming.runs import stream_table
+from ratebook.streaming.runs import stream_folder, stream_table
 from tests.brute_force import Expected
-from tests.support import Stopped, assert_same_rows, run_sql, stored, tuples
+from tests.samples import simple_in_network, write_files
+from tests.support import Stopped, assert_same_rows, run_sql, settings, stored, tuples
 
 
 @pytest.fixture
@@ -64,6 +67,21 @@ def test_allowed_amount_files(spark, odd_dir, run_with_a_stop):
     assert tuples(failed.select("file_name", "error")) == tuples(expected.bad_files())
 
 
+def test_a_landing_folder_is_streamed_by_path_and_shares_the_ledger_with_the_batch_load(spark, warehouse):
+    def rates_after_streaming(files: dict) -> list[float]:
+        folder = write_files(warehouse.landing_folder, files)
+        # With this limit, Spark fails if it reads any file's content itself.
+        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+            loads.stream_in_network(stream_folder(spark, folder, IN_NETWORK), warehouse).awaitTermination()
+        return [rate for (rate,) in tuples(warehouse.rates.read().select("negotiated_rate"))]
+
+    first = {"a %2B&+_in-network-rates.json.gz": simple_in_network(1), "a_allowed-amounts.json.gz": {}}
+    assert rates_after_streaming(first) == [1.0]
+    write_files(warehouse.landing_folder, {"b_in-network-rates.json.gz": simple_in_network(2)})
+    assert ingest_new_files(warehouse, INSURER).count() == 2
+    assert rates_after_streaming({"c_in-network-rates.json.gz": simple_in_network(3)}) == [1.0, 2.0, 3.0]
+
+
 @pytest.mark.parametrize(
     "table, start, result, statement",
     [
