@@ -10,7 +10,13 @@ from ratebook.functions.urls import location_kind, query_param, url_file_name
 from ratebook.operators.joins import join_lookup
 from ratebook.operators.ledger import completed_sources
 from ratebook.operators.manifests import newest_manifests
-from ratebook.operators.selection import distinct_locations, in_network_names, in_network_urls, price_file_urls, with_names
+from ratebook.operators.selection import (
+    distinct_locations,
+    in_network_names,
+    in_network_urls,
+    price_file_urls,
+    with_names,
+)
 from ratebook.operators.snapshots import Snapshots
 from ratebook.operators.toc import allowed_amount_entries, listed_sources, newest_plan, plan_metadata
 from ratebook.schemas import PLAN_COLUMNS
@@ -22,8 +28,10 @@ PLAN = ["employer", "plan_id", "plan_name"]
 def price_file_catalog(toc: DataFrame) -> DataFrame:
     """Each distinct location with its names, kind and use, and whether another file would get its local name."""
     by_location = toc.where(F.isnotnull("location")).groupBy("location")
-    locations = materialize(with_names(by_location.agg(F.count("*").alias("toc_rows"), F.count_distinct("employer").alias("employers"))))
-    conflicts = locations.groupBy("file_name").agg((F.min("remote_name") != F.max("remote_name")).alias("name_conflict"))
+    uses = by_location.agg(F.count("*").alias("toc_rows"), F.count_distinct("employer").alias("employers"))
+    locations = materialize(with_names(uses))
+    several_remotes = F.min("remote_name") != F.max("remote_name")
+    conflicts = locations.groupBy("file_name").agg(several_remotes.alias("name_conflict"))
     return join_lookup(locations, conflicts, ["file_name"]).select(
         "location",
         query_param("location", "fd").alias("folder"),

@@ -21,7 +21,11 @@ _FAMILY = ["billing_code_type", "family"]
 
 
 def score_ghost_rates(
-    rates: DataFrame, providers: DataFrame, amounts: DataFrame, services_per_npi: float = 50.0, market_weight: float = 2.0
+    rates: DataFrame,
+    providers: DataFrame,
+    amounts: DataFrame,
+    services_per_npi: float = 50.0,
+    market_weight: float = 2.0,
 ) -> DataFrame:
     """Per file, provider group and code: ``ghost_score``, the chance that nobody in the group performs the service.
 

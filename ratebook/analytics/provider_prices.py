@@ -49,7 +49,7 @@ def extract_code_rates(files: DataFrame, codes: Sequence[tuple[str, str]]) -> Da
 
 
 def employer_npi_prices(toc: DataFrame, rates: DataFrame, providers: DataFrame, employer: str) -> DataFrame:
-    """An employer's price list: each NPI's range of rates per code in the latest loaded file of each of its networks."""
+    """An employer's price list: each NPI's range of rates per code in its networks' latest loaded files."""
     listed = listed_sources(for_employer(toc, employer), [])
     loaded = with_publication(listed).join(rates.select("source").distinct(), "source", "left_semi")
     latest = Lookup(loaded.groupBy("network").agg(F.max(F.struct("file_date", "source"))["source"].alias("source")))
@@ -64,7 +64,11 @@ def employer_npi_prices(toc: DataFrame, rates: DataFrame, providers: DataFrame,
     return (
         join_partners(spread(ranges, *PROVIDER_GROUP, *CODE), npis, PROVIDER_GROUP)
         .groupBy("npi", *CODE)
-        .agg(F.min("low").alias("min_rate"), F.max("high").alias("max_rate"), F.count_distinct("source").alias("source_count"))
+        .agg(
+            F.min("low").alias("min_rate"),
+            F.max("high").alias("max_rate"),
+            F.count_distinct("source").alias("source_count"),
+        )
     )
 
 
@@ -78,9 +82,10 @@ def cheapest_providers_per_code(rates: DataFrame, providers: DataFrame, top: int
     rank = F.row_number().over(Window.partitionBy(*service).orderBy("price", "tin_value"))
     cheapest = prices.withColumn("price_rank", rank).where(F.col("price_rank") <= top)
     competitors = prices.groupBy(*service).agg(F.count("*").alias("tin_count"))
-    return join_groups(cheapest, competitors, service).select(
-        *service, "price_rank", "tin_value", F.col("price").alias("median_rate"), F.col("rows").alias("rate_rows"), "tin_count"
+    ranking = join_groups(cheapest, competitors, service).withColumnsRenamed(
+        {"price": "median_rate", "rows": "rate_rows"}
     )
+    return ranking.select(*service, "price_rank", "tin_value", "median_rate", "rate_rows", "tin_count")
 
 
 def provider_price_index(rates: DataFrame, providers: DataFrame, min_codes: int = 5) -> DataFrame:
@@ -93,7 +98,8 @@ def provider_price_index(rates: DataFrame, providers: DataFrame, min_codes: int
     return (
         index.where(F.col("rows") >= min_codes)
         .join(above, "tin_value")
-        .select("tin_value", F.col("rows").alias("code_count"), "price_index", (F.col("above") / F.col("rows")).alias("share_above"))
+        .withColumn("share_above", F.col("above") / F.col("rows"))
+        .select("tin_value", F.col("rows").alias("code_count"), "price_index", "share_above")
     )
 
 

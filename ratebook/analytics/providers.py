@@ -38,9 +38,12 @@ def npi_directory(providers: DataFrame, amounts: DataFrame) -> DataFrame:
         .groupBy("npi", "tin_value")
         .agg(F.count_distinct("source").alias("sources"))
         .groupBy("npi")
-        .agg(F.count("*").alias("tin_count"), F.min(F.struct(-F.col("sources"), "tin_value"))["tin_value"].alias("main_tin"))
+        .agg(
+            F.count("*").alias("tin_count"),
+            F.min(F.struct(-F.col("sources"), "tin_value"))["tin_value"].alias("main_tin"),
+        )
     )
-    payments = with_npi(amounts.select("fn", "npi_lst")).groupBy("npi").agg(F.count_distinct("fn").alias("out_of_network_files"))
+    payments = with_npi(amounts).groupBy("npi").agg(F.count_distinct("fn").alias("out_of_network_files"))
     return (
         networks.join(tins, "npi", "left")
         .join(payments, "npi", "full")
@@ -96,7 +99,8 @@ def approx_employer_provider_counts(toc: DataFrame, providers: DataFrame) -> Dat
 
 def provider_organizations(providers: DataFrame) -> DataFrame:
     """Group TINs that share NPIs, directly or through others; the least TIN names the ``organization``."""
-    listed = providers.where(is_usable_tin(F.col("tin_value"))).select("tin_value", F.explode_outer("npi_lst").alias("npi"))
+    usable = providers.where(is_usable_tin(F.col("tin_value")))
+    listed = usable.select("tin_value", F.explode_outer("npi_lst").alias("npi"))
     listings = materialize(listed.withColumn("npi", F.when(is_npi(F.col("npi")), F.col("npi"))).distinct())
     tins = Lookup(linked_groups(listings, "tin_value", "npi"))
 

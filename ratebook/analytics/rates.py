@@ -43,11 +43,12 @@ def rate_statistics_by_code(rates: DataFrame) -> DataFrame:
 
 
 def approx_rate_percentiles(rates: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """The 10th, 50th and 90th percentile per code and file date, in one pass, each within 1/``accuracy`` of its rank."""
+    """The 10th, 50th and 90th percentile per code and file date, each within 1/``accuracy`` of its rank."""
     by_month = dollar_rows(rates).groupBy(*CODE, file_date("source").alias("file_date"))
     shares = {"p10_rate": 0.1, "p50_rate": 0.5, "p90_rate": 0.9}
     estimates = F.percentile_approx("negotiated_rate", list(shares.values()), accuracy)
-    return by_month.agg(F.count("*").alias("rate_rows"), *(estimates[place].alias(name) for place, name in enumerate(shares)))
+    percentiles = (estimates[place].alias(name) for place, name in enumerate(shares))
+    return by_month.agg(F.count("*").alias("rate_rows"), *percentiles)
 
 
 def rate_outliers(rates: DataFrame, factor: float = 8.0, min_rows: int = 20) -> DataFrame:
@@ -75,7 +76,9 @@ def rates_by_place_of_service(rates: DataFrame) -> DataFrame:
     """The median dollar rate per code and place of service, and its ratio to the same code in an office."""
     tallies = dollar_rows(rates).groupBy(*CODE, "service_code", "negotiated_rate").count()
     places = tallies.withColumn("place", F.explode_outer(split_codes("service_code"))).fillna({"place": ""})
-    medians = materialize(exact_quantiles(places, [*CODE, "place"], "negotiated_rate", {"median_rate": MEDIAN}, weight="count"))
+    medians = materialize(
+        exact_quantiles(places, [*CODE, "place"], "negotiated_rate", {"median_rate": MEDIAN}, weight="count")
+    )
     office = medians.where(F.col("place") == OFFICE).select(*CODE, F.col("median_rate").alias("office_rate"))
     return join_lookup(medians, office, CODE, "left").select(
         *CODE,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import Lookup, join_lookup
@@ -33,12 +33,12 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
 
 def _components(edges: DataFrame, step: int) -> DataFrame:
     """``node`` and ``component`` for the nodes of the edges ``(a, b)``."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = materialize(ordered.distinct())
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
     if edges.count() <= ROWS_PER_TASK.of(edges.sparkSession):
         return edges.coalesce(1).mapInArrow(_union_find, "node STRING, component STRING")
 
-    def by_hash(name: str):
+    def by_hash(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("node"))
 
     neighbors = edges.union(edges.select("b", "a")).groupBy("a")

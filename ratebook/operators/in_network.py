@@ -82,7 +82,14 @@ def split_records(parts: DataFrame) -> DataFrame:
     references = section("provider_references", "provider_group_id", "provider_groups")
     items = section("in_network", "billing_code", "negotiated_rates")
     return references.unionByName(items, allowMissingColumns=True).select(
-        "source", "section", "position", "reporting_entity_name", "provider_group_id", "billing_code", "children", "record"
+        "source",
+        "section",
+        "position",
+        "reporting_entity_name",
+        "provider_group_id",
+        "billing_code",
+        "children",
+        "record",
     )
 
 

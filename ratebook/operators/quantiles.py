@@ -74,8 +74,9 @@ def medians_of_many_groups(rows: DataFrame, keys: Sequence[str], value: str, nam
     large = Lookup(hashed.groupBy("_group").count().where(F.col("count") > ROWS_PER_TASK.of(rows.sparkSession)))
     if large.rows.isEmpty():
         return _medians_by_sorting(hashed, keys, value, name)
-    banded = exact_quantiles(join_lookup(hashed, large, ["_group"], "left_semi"), keys, value, {name: MEDIAN})
-    return banded.unionByName(_medians_by_sorting(join_lookup(hashed, large, ["_group"], "left_anti"), keys, value, name))
+    of_large, of_small = (join_lookup(hashed, large, ["_group"], how) for how in ("left_semi", "left_anti"))
+    banded = exact_quantiles(of_large, keys, value, {name: MEDIAN})
+    return banded.unionByName(_medians_by_sorting(of_small, keys, value, name))
 
 
 def _medians_by_sorting(hashed: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -63,7 +63,8 @@ class Snapshots:
         """
         keys = [*self.series, *self.item]
         history = Window.partitionBy(*keys).orderBy(self.date)
-        continues = (F.lag(self.date).over(history) == F.col("previous_date")) & (F.lag(value).over(history) == F.col(value))
+        carried_over = F.lag(self.date).over(history) == F.col("previous_date")
+        continues = carried_over & (F.lag(value).over(history) == F.col(value))
         return (
             self._with_neighbors()
             .withColumn("_run", F.count_if(~continues.eqNullSafe(True)).over(history))

@@ -21,7 +21,8 @@ def backfill_plan_metadata(warehouse: Warehouse) -> DataFrame:
     amounts = warehouse.amounts.read()
     is_bare = F.coalesce(*PLAN_COLUMNS).isNull()
     plans = one_plan_per_file(warehouse.toc.read()).select("fn", F.struct(*PLAN_COLUMNS).alias("plan"))
-    bare_files = Lookup(amounts.where(is_bare).groupBy("fn").agg(F.count("*").alias("bare_rows")).join(plans, "fn", "left"))
+    bare_rows = amounts.where(is_bare).groupBy("fn").agg(F.count("*").alias("bare_rows"))
+    bare_files = Lookup(bare_rows.join(plans, "fn", "left"))
 
     filled = {name: F.when(is_bare, F.col("plan")[name]).otherwise(F.col(name)) for name in PLAN_COLUMNS}
     warehouse.amounts.replace(join_lookup(amounts, bare_files, ["fn"], "left").withColumns(filled))

@@ -31,7 +31,8 @@ def upsert_current_rates(rates: DataFrame, providers: DataFrame, warehouse: Ware
     )
     as_of = F.greatest("as_of", "last_date")
     rate = F.least(
-        F.when(F.col("as_of") == as_of, F.col("negotiated_rate")), F.when(F.col("last_date") == as_of, F.col("new_rate"))
+        F.when(F.col("as_of") == as_of, F.col("negotiated_rate")),
+        F.when(F.col("last_date") == as_of, F.col("new_rate")),
     )
     merged = stored.join(loads.named(arriving), ["network", *PRICE_KEY], "full").withColumns(
         {"negotiated_rate": rate, "as_of": as_of, "first_seen": F.least("first_seen", "first_date")}

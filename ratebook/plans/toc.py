@@ -41,7 +41,7 @@ class LoadedTocs(NamedTuple):
 def read_listed_tocs(manifest_lines: DataFrame, site: Site, keep: Mapping[str, Column] | None = None) -> ListedTocs:
     """Read each distinct URL of the latest manifest once."""
     urls = materialize(listed_urls(manifest_lines).groupBy("url").agg(F.count("*").alias("times_listed")))
-    found = site.select("url", "body").join(urls, "url", "left_semi") if isinstance(site, DataFrame) else _fetch(urls, site)
+    found = site.join(urls, "url", "left_semi") if isinstance(site, DataFrame) else _fetch(urls, site)
     documents = read_toc(found.withColumnRenamed("url", "file_name"), keep)
     statuses = documents.files.select("file_name", "status")
     outcomes = urls.withColumnRenamed("url", "file_name").join(statuses, "file_name", "left")

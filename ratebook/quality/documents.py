@@ -28,7 +28,9 @@ def validate_toc_documents(manifest_lines: DataFrame, site: Site) -> DataFrame:
         "structures": list_length("reporting_structure"),
         "plan_file_rows": sum_over("reporting_structure", elements.plan_file_rows),
         "plans_without_id": sum_over("reporting_structure", lambda one: lacking(one["reporting_plans"], "plan_id")),
-        "files_without_location": sum_over("reporting_structure", lambda one: lacking(elements.files_of(one), "location")),
+        "files_without_location": sum_over(
+            "reporting_structure", lambda one: lacking(elements.files_of(one), "location")
+        ),
     }
     documents, outcomes = read_listed_tocs(manifest_lines, site, keep=counts)
     totals = documents.parts().groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts))
@@ -41,7 +43,8 @@ def validate_in_network_documents(files: DataFrame) -> DataFrame:
     """Per in-network file: whether it can be loaded, how many rows it would give, and what would not resolve."""
 
     def unreferenced(rate: Column) -> Column:
-        return F.when(list_length(rate["provider_references"]) == 0, list_length(rate["negotiated_prices"])).otherwise(0)
+        has_no_provider = list_length(rate["provider_references"]) == 0
+        return F.when(has_no_provider, list_length(rate["negotiated_prices"])).otherwise(0)
 
     rates = F.flatten(F.array_compact("in_network.negotiated_rates"))
     summary = {
@@ -60,7 +63,8 @@ def validate_in_network_documents(files: DataFrame) -> DataFrame:
     )
     used = parts.select("file_name", F.explode(F.array_except("used", "defined")).alias("id")).distinct()
     defined = parts.select("file_name", F.explode("defined").alias("id"))
-    undefined = used.join(defined, ["file_name", "id"], "left_anti").groupBy("file_name").agg(F.count("id").alias("ids"))
+    unresolved = used.join(defined, ["file_name", "id"], "left_anti")
+    undefined = unresolved.groupBy("file_name").agg(F.count("id").alias("ids"))
     return (
         documents.files.join(totals, "file_name", "left")
         .join(undefined, "file_name", "left")
@@ -95,7 +99,8 @@ def check_load_drift(files: DataFrame, rates: DataFrame, providers: DataFrame, f
         F.zeroifnull("count").alias("previous_provider_rows"),
     )
     timeline = union_batches(with_publication(new), with_publication(stored).withColumn("candidate", candidate))
-    earlier = Window.partitionBy("network").orderBy(F.unix_date("file_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("network").orderBy(F.unix_date("file_date"))
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
     previous = timeline.select("file_name", F.max("candidate").over(earlier).alias("previous"))
 
     now, before = F.col("price_rows"), F.col("previous.previous_rate_rows")

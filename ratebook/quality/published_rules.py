@@ -76,8 +76,18 @@ _FILE = _object(description=_TEXT, location=_URL)
 
 _ENTITY = {"reporting_entity_name": _TEXT, "reporting_entity_type": _TEXT}
 _PLAN = {"plan_name": _TEXT, "plan_id_type": _PLAN_ID_TYPE, "plan_id": _TEXT, "plan_market_type": _MARKET_TYPE}
-_CODE = {"billing_code_type": _CODE_TYPE, "billing_code_type_version": _TEXT, "billing_code": _TEXT, "description": _TEXT}
-_PRICE_FILE = {**_ENTITY, **{key: _optional(rule) for key, rule in _PLAN.items()}, "last_updated_on": _DATE, "version": _TEXT}
+_CODE = {
+    "billing_code_type": _CODE_TYPE,
+    "billing_code_type_version": _TEXT,
+    "billing_code": _TEXT,
+    "description": _TEXT,
+}
+_PRICE_FILE = {
+    **_ENTITY,
+    **{key: _optional(rule) for key, rule in _PLAN.items()},
+    "last_updated_on": _DATE,
+    "version": _TEXT,
+}
 
 _REPORTING_STRUCTURE = _object(
     any_of=("in_network_files", "allowed_amount_file"),

@@ -53,7 +53,9 @@ def provider_reference_integrity(rates: DataFrame, providers: DataFrame) -> Data
         rates.select(*PROVIDER_GROUP, F.lit(True).alias("is_use")),
         by_reference(providers).select(*PROVIDER_GROUP, F.lit(False).alias("is_use")),
     )
-    ids = mentions.groupBy(*PROVIDER_GROUP).agg(F.count_if("is_use").alias("uses"), (~F.every("is_use")).alias("defined"))
+    ids = mentions.groupBy(*PROVIDER_GROUP).agg(
+        F.count_if("is_use").alias("uses"), (~F.every("is_use")).alias("defined")
+    )
     has_id = F.isnotnull("provider_reference")
     dangling, defined = has_id & ~F.col("defined"), has_id & F.col("defined")
     return ids.groupBy("source").agg(
@@ -69,8 +71,8 @@ def provider_reference_integrity(rates: DataFrame, providers: DataFrame) -> Data
 def identifier_quality(providers: DataFrame, amounts: DataFrame) -> DataFrame:
     """Per loaded file: its malformed TINs, and its NPIs by whether they are malformed, mistyped or valid."""
     rows = union_batches(
-        providers.select(F.lit(IN_NETWORK).alias("kind"), F.col("source").alias("file_key"), "tin_value", "tin_type", "npi_lst"),
-        amounts.select(F.lit(ALLOWED_AMOUNTS).alias("kind"), F.col("fn").alias("file_key"), "tin_value", "tin_type", "npi_lst"),
+        providers.withColumns({"kind": F.lit(IN_NETWORK), "file_key": F.col("source")}),
+        amounts.withColumns({"kind": F.lit(ALLOWED_AMOUNTS), "file_key": F.col("fn")}),
     )
     npis = (
         rows.withColumn("good_tin", is_well_formed_tin(F.col("tin_value"), F.col("tin_type")))

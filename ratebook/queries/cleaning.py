@@ -68,7 +68,8 @@ FILE_KEY_SQL = f"SELECT location, {sql.file_key('location')} AS file_key FROM {_
 
 def ascii_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name on the insurer's host without its non-ASCII characters."""
-    return table(spark, data_dir, "payer_files").select("remote_name", names.ascii_name("remote_name").alias("ascii_name"))
+    hosted = table(spark, data_dir, "payer_files")
+    return hosted.select("remote_name", names.ascii_name("remote_name").alias("ascii_name"))
 
 
 ASCII_NAME_SQL = f"SELECT remote_name, {sql.ascii_only('remote_name')} AS ascii_name FROM payer_files"
@@ -76,7 +77,8 @@ ASCII_NAME_SQL = f"SELECT remote_name, {sql.ascii_only('remote_name')} AS ascii_
 
 def percent_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name on the insurer's host as it is written in a storage URL."""
-    return table(spark, data_dir, "payer_files").select("remote_name", urls.percent_encode("remote_name").alias("encoded"))
+    hosted = table(spark, data_dir, "payer_files")
+    return hosted.select("remote_name", urls.percent_encode("remote_name").alias("encoded"))
 
 
 PERCENT_ENCODE_SQL = f"SELECT remote_name, {sql.percent_encoded('remote_name')} AS encoded FROM payer_files"
@@ -123,7 +125,8 @@ def clean_tin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_npis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NPIs of every out-of-network provider, as published and as stored."""
-    providers = _allowed_amounts(spark, data_dir).select("source", F.inline("payments")).select("source", F.inline("providers"))
+    payments = _allowed_amounts(spark, data_dir).select("source", F.inline("payments"))
+    providers = payments.select("source", F.inline("providers"))
     npis = identifiers.clean_npis("npi").alias("npi_lst")
     return lists_as_text(providers.select("source", F.to_json("npi").alias("published"), npis))
 
@@ -148,7 +151,8 @@ FIRST_OR_NULL_SQL = "SELECT fn, npi_lst[1] AS npi, service_code_lst[1] AS servic
 
 def join_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of service of every stored payment, spelled as in the rate table."""
-    return table(spark, data_dir, "stored_amounts").select("fn", fields.join_codes("service_code_lst").alias("service_code"))
+    places = fields.join_codes("service_code_lst").alias("service_code")
+    return table(spark, data_dir, "stored_amounts").select("fn", places)
 
 
 JOIN_CODES_SQL = f"SELECT fn, {sql.joined('service_code_lst')} AS service_code FROM stored_amounts"

@@ -55,7 +55,8 @@ def download_allowed_amount_files(spark: SparkSession, data_dir: str) -> DataFra
 
 _DOWNLOAD_OUTCOMES = """
     SELECT file_name, url,
-           CASE WHEN len(remote_names) > 1 THEN 'conflict' WHEN content IS NULL THEN 'failed' ELSE 'downloaded' END AS status,
+           CASE WHEN len(remote_names) > 1 THEN 'conflict' WHEN content IS NULL THEN 'failed'
+                ELSE 'downloaded' END AS status,
            octet_length(content)::BIGINT AS size_bytes, sha256(content) AS sha256
     FROM pending LEFT JOIN (SELECT * FROM payer_files WHERE http_status = 200 AND octet_length(content) > 0)
          ON remote_names = [remote_name]"""
@@ -116,7 +117,9 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_in_network_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped in-network load; return what was done with each file and its rows in the final tables."""
-    warehouse = new_warehouse(spark, data_dir, "in_network_documents", "ingest_ledger", "stored_rates", "stored_providers")
+    warehouse = new_warehouse(
+        spark, data_dir, "in_network_documents", "ingest_ledger", "stored_rates", "stored_providers"
+    )
     files = warehouse.unzipped_files()
     outcomes = loads.ingest_in_network(files, warehouse)
     rates = warehouse.rates.read().groupBy("source").agg(F.count("*").alias("rate_rows"))

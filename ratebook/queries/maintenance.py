@@ -60,7 +60,8 @@ def backfill_plan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_PLAN_METADATA_SQL = f"""
     SELECT bare.fn, bare_rows, plans.fn IS NOT NULL AS matched, {sql.PLAN_COLUMNS}
-    FROM (SELECT fn, count(*) AS bare_rows FROM stored_amounts WHERE coalesce({sql.PLAN_COLUMNS}) IS NULL GROUP BY fn) bare
+    FROM (SELECT fn, count(*) AS bare_rows FROM stored_amounts
+          WHERE coalesce({sql.PLAN_COLUMNS}) IS NULL GROUP BY fn) bare
     LEFT JOIN ({sql.FILE_PLANS}) plans ON bare.fn = plans.fn"""
 
 

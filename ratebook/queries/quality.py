@@ -80,11 +80,13 @@ def _files_by_kind(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def check_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag new in-network files that are far smaller or larger than their network's last stored file."""
-    return documents.check_load_drift(*tables(spark, data_dir, "in_network_documents", "stored_rates", "stored_providers"))
+    inputs = tables(spark, data_dir, "in_network_documents", "stored_rates", "stored_providers")
+    return documents.check_load_drift(*inputs)
 
 
 CHECK_LOAD_DRIFT_SQL = f"""
-    WITH fresh AS (SELECT source, rate_rows, provider_rows FROM ({VALIDATE_IN_NETWORK_DOCUMENTS_SQL}) WHERE status = 'ok'),
+    WITH fresh AS (
+        SELECT source, rate_rows, provider_rows FROM ({VALIDATE_IN_NETWORK_DOCUMENTS_SQL}) WHERE status = 'ok'),
     earlier AS (
         SELECT source AS previous_source, count(*) AS previous_rate_rows,
                (SELECT count(*) FROM stored_providers p WHERE p.source = r.source) AS previous_provider_rows
@@ -149,12 +151,14 @@ IDENTIFIER_QUALITY_SQL = f"""
         UNION ALL SELECT 'allowed_amounts', fn, tin_type, tin_value, npi_lst FROM stored_amounts),
     checked AS (
         SELECT *, coalesce(len(npi_lst), 0) AS npis,
-               coalesce([list_sum([d // 10 + d % 10 FOR d IN [('80840' || npi)[i]::INT * (2 - i % 2) FOR i IN range(1, 16)]])
+               coalesce([list_sum([d // 10 + d % 10
+                                   FOR d IN [('80840' || npi)[i]::INT * (2 - i % 2) FOR i IN range(1, 16)]])
                          FOR npi IN npi_lst IF {sql.IS_NPI}], []) AS sums
         FROM pooled)
     SELECT kind, file_key, count(*) AS row_count,
            count(*) FILTER (NOT coalesce(regexp_full_match(tin_value,
-               CASE WHEN lower(tin_type) = 'npi' THEN '[0-9]{{10}}' ELSE '[0-9]{{2}}-?[0-9]{{7}}' END), false)) AS bad_tin_rows,
+               CASE WHEN lower(tin_type) = 'npi' THEN '[0-9]{{10}}'
+                    ELSE '[0-9]{{2}}-?[0-9]{{7}}' END), false)) AS bad_tin_rows,
            count(*) FILTER (npis = 0) AS rows_without_npi, sum(npis - len(sums))::BIGINT AS malformed_npis,
            sum(len([s FOR s IN sums IF s % 10 <> 0]))::BIGINT AS bad_check_npis,
            sum(len([s FOR s IN sums IF s % 10 = 0]))::BIGINT AS valid_npis
@@ -185,7 +189,8 @@ IDENTICAL_RATE_FILES_SQL = f"""
     SELECT source, len(content) AS distinct_rows, min(source) OVER same AS canonical_source,
            count(*) OVER same AS group_size
     FROM (SELECT source, list_sort(list(DISTINCT json_array({sql.CODE}, billing_class, service_code,
-                     billing_code_modifier, negotiated_type, negotiated_rate + 0.0, provider_reference)::VARCHAR)) AS content
+                     billing_code_modifier, negotiated_type, negotiated_rate + 0.0, provider_reference)::VARCHAR
+                 )) AS content
           FROM stored_rates GROUP BY source)
     WINDOW same AS (PARTITION BY content)"""
 

@@ -64,7 +64,8 @@ def ranked(value: str, numerator: int = 1, denominator: int = 2) -> str:
 
 
 def id_text(value: str) -> str:
-    return f"CASE json_type({value}) WHEN 'DOUBLE' THEN trunc(({value})::DOUBLE)::HUGEINT::VARCHAR ELSE ({value}) ->> '$' END"
+    digits = f"trunc(({value})::DOUBLE)::HUGEINT::VARCHAR"
+    return f"CASE json_type({value}) WHEN 'DOUBLE' THEN {digits} ELSE ({value}) ->> '$' END"
 
 
 def joined(values: str) -> str:
@@ -89,9 +90,8 @@ PLAN_COLUMNS = "plan_id, plan_id_type, plan_market_type, employer, entity_name,
 HAS_CODE = "billing_code_type IS NOT NULL AND billing_code IS NOT NULL"
 USABLE_TIN = "tin_value NOT IN ('', 'None')"
 IS_NPI = "regexp_full_match(npi, '[0-9]{10}')"
-IS_DOLLAR_ROW = (
-    f"{HAS_CODE} AND isfinite(negotiated_rate) AND negotiated_rate > 0 AND negotiated_type IS DISTINCT FROM 'percentage'"
-)
+IS_DOLLAR_ROW = f"""{HAS_CODE} AND isfinite(negotiated_rate) AND negotiated_rate > 0
+    AND negotiated_type IS DISTINCT FROM 'percentage' """
 LOCATION_KIND = """CASE WHEN contains(location, '_in-network-rates.json.gz') THEN 'in_network'
     WHEN contains(location, '_allowed-amounts.json.gz') THEN 'allowed_amounts' ELSE 'other' END"""
 FILE_KIND = """CASE WHEN ends_with(file_name, 'in-network-rates.json.gz') THEN 'in_network'

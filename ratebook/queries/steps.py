@@ -140,7 +140,8 @@ def pending_in_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the in-network download would request."""
     warehouse = new_warehouse(spark, data_dir, "stored_toc", "landing_files", "in_network_documents", "ingest_ledger")
     held = held_sources(warehouse)
-    return selection.pending_in_network(warehouse.toc.read(), warehouse.landed_files(), held, STORAGE).select("url", "file_name")
+    requests = selection.pending_in_network(warehouse.toc.read(), warehouse.landed_files(), held, STORAGE)
+    return requests.select("url", "file_name")
 
 
 PENDING_IN_NETWORK_SQL = f"SELECT url, file_name FROM ({sql.PENDING_IN_NETWORK})"
@@ -150,7 +151,8 @@ def pending_allowed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the allowed-amount download would request."""
     warehouse = new_warehouse(spark, data_dir, "stored_toc", "landing_files", "ingest_ledger")
     held = ledger.completed_sources(warehouse.ledger.read())
-    return selection.pending_allowed_amounts(warehouse.toc.read(), warehouse.landed_files(), held, STORAGE).select("url", "file_name")
+    requests = selection.pending_allowed_amounts(warehouse.toc.read(), warehouse.landed_files(), held, STORAGE)
+    return requests.select("url", "file_name")
 
 
 PENDING_ALLOWED_AMOUNTS_SQL = f"SELECT url, file_name FROM ({sql.PENDING_ALLOWED_AMOUNTS})"

@@ -23,12 +23,10 @@ from functools import reduce
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import ratebook
 from ratebook import schemas
 from ratebook.functions.names import file_stem
 from ratebook.operators.partitioning import spread
@@ -46,9 +44,6 @@ _PAYLOAD_TYPES = {"path": "string", "content": "binary", "body": "string"}
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 64
 
-# Task code travels with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(ratebook)
-
 
 class NotGzip(gzip.BadGzipFile):
     """The file does not even start like gzip."""

@@ -94,7 +94,8 @@ def _take_lists(blocks: Iterable[bytes], outline: bytearray, longest_element: fl
             if open_list is None:
                 outline += block[start:end]
             else:
-                yield from open_list.feed(block[start:end], (commas[(commas >= start) & (commas < end)] - start).tolist())
+                own_commas = commas[(commas >= start) & (commas < end)] - start
+                yield from open_list.feed(block[start:end], own_commas.tolist())
                 if bracket:
                     yield from open_list.close()
             start = end + 1

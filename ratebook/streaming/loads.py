@@ -16,7 +16,9 @@ from ratebook.sources.tables import FolderTable
 from ratebook.streaming.runs import start
 
 
-def stream_toc(documents: DataFrame, warehouse: Warehouse, every: str | None = None, name: str = "toc") -> StreamingQuery:
+def stream_toc(
+    documents: DataFrame, warehouse: Warehouse, every: str | None = None, name: str = "toc"
+) -> StreamingQuery:
     """Append a stream of ``url`` and ``body`` to the table of contents, and report the damaged documents.
 
     Loads are named after the stream and batch, so a replayed batch finds its work done. A stream that
@@ -38,7 +40,13 @@ def stream_in_network(files: DataFrame, warehouse: Warehouse, every: str | None
     return start(files, "in_network", warehouse, lambda batch, _: ingest_in_network(batch, warehouse), every)
 
 
-def stream_allowed_amounts(files: DataFrame, warehouse: Warehouse, insurer: str, every: str | None = None) -> StreamingQuery:
+def stream_allowed_amounts(
+    files: DataFrame, warehouse: Warehouse, insurer: str, every: str | None = None
+) -> StreamingQuery:
     """Load the allowed-amount files of a streaming file frame, each batch with the plans known by then."""
     wanted = files.where(F.col("file_name").endswith(NAME_ENDINGS[ALLOWED_AMOUNTS]))
-    return start(wanted, "allowed_amounts", warehouse, lambda batch, _: ingest_allowed_amounts(batch, warehouse, insurer), every)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        ingest_allowed_amounts(batch, warehouse, insurer)
+
+    return start(wanted, "allowed_amounts", warehouse, write_batch, every)

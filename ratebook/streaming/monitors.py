@@ -38,13 +38,14 @@ def hourly_arrivals(warehouse: Warehouse) -> KeyedTable:
 
 def stream_download_queue(toc: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each price file to :func:`download_queue` in the batch that first lists it, unless it is loaded."""
-    first_listings = with_names(price_file_urls(toc)).select("kind", "remote_name", "file_name", "source")
+    listings = with_names(price_file_urls(toc)).select("kind", "remote_name", "file_name", "source")
+    first_listings = listings.dropDuplicates(["kind", "remote_name"])
     queue = download_queue(warehouse)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         queue.append(batch.join(completed_sources(warehouse.ledger.read()), "source", "left_anti"), f"batch-{batch_id}")
 
-    return start_stateful(first_listings.dropDuplicates(["kind", "remote_name"]), "download_queue", warehouse, write_batch, every)
+    return start_stateful(first_listings, "download_queue", warehouse, write_batch, every)
 
 
 def stream_file_states(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

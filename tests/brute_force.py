@@ -254,10 +254,13 @@ class Expected:
             yield fn, actions.get(fn, "kept"), len(rows), sum(row["employer"] is not None for row in rows), total
 
     def monthly_refresh(self):
-        served = {row["remote_name"]: row["content"] for row in stored(self._dir, "payer_files") if row["http_status"] == 200}
+        served = {
+            row["remote_name"]: row["content"] for row in stored(self._dir, "payer_files") if row["http_status"] == 200
+        }
         for file in self._sql(f"""
-                SELECT {sql.LOCATION_KIND} AS kind, {sql.local_name("location")} AS name, {sql.file_key("location")} AS key,
-                       count(*) AS toc_rows, list(DISTINCT {sql.remote_name("location")}) AS remote
+                SELECT {sql.LOCATION_KIND} AS kind, {sql.local_name("location")} AS name,
+                       {sql.file_key("location")} AS key, count(*) AS toc_rows,
+                       list(DISTINCT {sql.remote_name("location")}) AS remote
                 FROM ({INGEST_TOC_SQL}) WHERE kind <> 'other' GROUP BY ALL"""):
             download = served.get(file["remote"][0]) if len(file["remote"]) == 1 else None
             content = self._unzipped.get(file["key"], self._landed.get(file["name"]) or download or None)

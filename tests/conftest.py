@@ -10,12 +10,14 @@ from tests.support import CLUSTER_LIKE, dataset, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # All cores, and a second attempt for a failed task, as on a cluster.
     session = local_session(
+        "*,2",
         settings={
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        }
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -93,7 +93,9 @@ def _toc_bodies() -> dict[str, str | None]:
 
 def _in_network_bodies() -> dict[str, str]:
     groups = {1: [group(12345678.0, 1.234567893e9, "123456789399", None), {}], 2**40: [group("12.0")], 3: []}
-    tricky = item("90417", rate([1, 1, 9, 2**40], price(5, service_code=[11, None, ""]), price(None)), rate([], price(1)))
+    tricky = item(
+        "90417", rate([1, 1, 9, 2**40], price(5, service_code=[11, None, ""]), price(None)), rate([], price(1))
+    )
     tricky["description"] = 'ends in \\", holds ]}, and [{ and \\'
     wide = item("90417", *(rate([1, 3], price(number + 0.5)) for number in range(40)))
     sound = in_network_document(tricky, wide, {}, tricky, groups=groups)
@@ -116,7 +118,11 @@ def _in_network_bodies() -> dict[str, str]:
 def _landed_contents() -> dict[str, bytes]:
     document = samples.allowed_amounts_document(*range(30))
     document["out_of_network"][0]["allowed_amounts"] += [
-        {"tin": {"value": "12.0.0"}, "service_code": [None, "11"], "payments": [{"providers": [{"npi": [None, 1.5]}, {}]}]}
+        {
+            "tin": {"value": "12.0.0"},
+            "service_code": [None, "11"],
+            "payments": [{"providers": [{"npi": [None, 1.5]}, {}]}],
+        }
     ]
     text, whole = json.dumps(document), packed(document)
     return {
@@ -170,7 +176,9 @@ ODD_ROWS = {
         {"file_name": name, "content": content, "size_bytes": len(content), "modified_at": NOW}
         for name, content in _landed_contents().items()
     ],
-    "in_network_documents": lambda _: [{"file_name": name, "body": body} for name, body in _in_network_bodies().items()],
+    "in_network_documents": lambda _: [
+        {"file_name": name, "body": body} for name, body in _in_network_bodies().items()
+    ],
     "ingest_ledger": lambda _: [
         {"entry_id": 10**6 + number, "fn": SOURCES[1], "status": status, "error": error, "logged_at": NOW}
         for number, (status, error) in enumerate([("completed", None), ("failed", "disk full"), ("STARTED", None)])

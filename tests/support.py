@@ -50,7 +50,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """A table from tuples, or from dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

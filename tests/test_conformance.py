@@ -21,7 +21,11 @@ def test_every_violation_is_found_once_and_valid_files_pass(spark, routes):
     toc["reporting_structure"].append({"reporting_plans": []})
     prices = [price("12.5"), price(0), price(-1, expiration_date="2024-02-30"), price(1, billing_class="professional")]
     in_network = in_network_document(
-        item("1", rate([1, 1], *prices), {"negotiated_prices": [price(1, negotiated_type="Negotiated", service_code=["1"])]}),
+        item(
+            "1",
+            rate([1, 1], *prices),
+            {"negotiated_prices": [price(1, negotiated_type="Negotiated", service_code=["1"])]},
+        ),
         {**item("2", rate([1], price(1))), "name": None, "unlisted": [{"is": "allowed"}]},
         groups={1: [group(12345678, 123, "1234567893")]},
     )
@@ -30,11 +34,19 @@ def test_every_violation_is_found_once_and_valid_files_pass(spark, routes):
     del amounts["out_of_network"][0]["allowed_amounts"][0]["tin"]["type"]
     documents = {
         TOC: {"valid": samples.toc_document(["1"], ["https://h.example/a"], "https://h.example/b"), "broken": toc},
-        IN_NETWORK: {"valid": samples.simple_in_network(*range(1, 30)), "broken": in_network, "cut": json.dumps(in_network)[:-1]},
+        IN_NETWORK: {
+            "valid": samples.simple_in_network(*range(1, 30)),
+            "broken": in_network,
+            "cut": json.dumps(in_network)[:-1],
+        },
         ALLOWED_AMOUNTS: {"valid": samples.allowed_amounts_document(*range(1, 30)), "broken": amounts, "cut": "[]"},
     }
     files = {
-        kind: frame(spark, "file_name STRING, body STRING", [(name, one if name == "cut" else json.dumps(one)) for name, one in bodies.items()])
+        kind: frame(
+            spark,
+            "file_name STRING, body STRING",
+            [(name, one if name == "cut" else json.dumps(one)) for name, one in bodies.items()],
+        )
         for kind, bodies in documents.items()
     }
 

@@ -87,18 +87,31 @@ def test_in_network_file(spark, tmp_path, routes, name):
 def test_allowed_amount_file(spark, tmp_path, routes):
     providers = [{"billed_charge": 100.0, "npi": [1111111111.0, "333333333399"]}, {"billed_charge": 110}]
     amounts = [
-        {"tin": {"value": 123456789.0}, "service_code": ["22", "11"], "payments": [{"allowed_amount": 60.25, "providers": providers}]},
-        {"tin": {"value": "012345678.0"}, "payments": [{"allowed_amount": 70, "providers": [{"npi": [2]}]}, {"providers": []}]},
+        {
+            "tin": {"value": 123456789.0},
+            "service_code": ["22", "11"],
+            "payments": [{"allowed_amount": 60.25, "providers": providers}],
+        },
+        {
+            "tin": {"value": "012345678.0"},
+            "payments": [{"allowed_amount": 70, "providers": [{"npi": [2]}]}, {"providers": []}],
+        },
     ]
     document = {"out_of_network": [{"allowed_amounts": amounts}, {"name": "Unused"}], "last_updated_on": "2024-5-1"}
     folder = write_files(tmp_path, {"CAF_allowed-amounts.json.gz": packed(json.dumps(document, indent=4))})
-    listing = {"filename": "f", "description": "allowed amount file", "location": location("CAFÉ_allowed-amounts.json.gz")}
+    listing = {
+        "filename": "f",
+        "description": "allowed amount file",
+        "location": location("CAFÉ_allowed-amounts.json.gz"),
+    }
     toc = frame(spark, schemas.TOC, [{**listing, "plan_id": plan} for plan in ("011", "022", None)])
 
     flat = flatten_allowed_amounts(read_allowed_amounts(list_files(spark, folder)).parts(), "Insurer")
     rows = attach_plan_metadata(flat, one_plan_per_file(toc))
     assert_same_rows(
-        rows.select("npi", "tin_value", "billed_charge", "allowed_amount", "service_code", "npi_lst", "service_code_lst"),
+        rows.select(
+            "npi", "tin_value", "billed_charge", "allowed_amount", "service_code", "npi_lst", "service_code_lst"
+        ),
         [
             ("1111111111", "123456789", 100.0, 60.25, "22", ["1111111111", "333333333399"], ["22", "11"]),
             (None, "123456789", 110.0, 60.25, "22", [], ["22", "11"]),
@@ -137,7 +150,8 @@ def test_damage_anywhere_excludes_the_whole_file_and_only_that(spark, tmp_path,
 
     expected = {name: name.split("-")[0].split(".")[0] for name in files}
     assert dict(tuples(documents.files.select("file_name", "status"))) == expected
-    assert sorted(count for _, count in tuples(flatten_in_network_rates(documents.parts()).groupBy("source").count())) == [20] * 4
+    rows_per_file = flatten_in_network_rates(documents.parts()).groupBy("source").count()
+    assert [count for _, count in tuples(rows_per_file)] == [20] * 4
 
 
 def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):
@@ -150,7 +164,9 @@ def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):
             ("provider_references", "provider_group_id", "provider_groups"),
             ("in_network", "billing_code", "negotiated_rates"),
         ]:
-            found = [record for record in split if (record["source"], record["section"]) == (file["file_name"], section)]
+            found = [
+                record for record in split if (record["source"], record["section"]) == (file["file_name"], section)
+            ]
             assert [(one["position"], one[label], one["children"], one["reporting_entity_name"]) for one in found] == [
                 (position, one.get(label), len(one.get(children) or []), document.get("reporting_entity_name"))
                 for position, one in enumerate(rebuilt.get(section, []))
@@ -164,10 +180,18 @@ def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):
 @pytest.mark.parametrize(
     "query, column, rule",
     [
-        (cleaning.truncate_npis, "npi_lst", lambda ids: ";".join(brute_force.id_text(one)[:10] for one in ids if one is not None)),
+        (
+            cleaning.truncate_npis,
+            "npi_lst",
+            lambda ids: ";".join(brute_force.id_text(one)[:10] for one in ids if one is not None),
+        ),
         (cleaning.clean_npis, "npi_lst", lambda ids: brute_force.joined(list(map(brute_force.id_text, ids)))),
         (cleaning.tin_fields, "tin_value", lambda tin: brute_force.id_text(tin.get("value"))),
-        (cleaning.clean_tin, "tin_value", lambda tin: (text := brute_force.id_text(tin.get("value"))) and text.removesuffix(".0")),
+        (
+            cleaning.clean_tin,
+            "tin_value",
+            lambda tin: (text := brute_force.id_text(tin.get("value"))) and text.removesuffix(".0"),
+        ),
     ],
 )
 def test_stored_identifiers_follow_from_the_published_ones(spark, odd_dir, query, column, rule):

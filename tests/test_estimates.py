@@ -33,7 +33,8 @@ def tin_prices(data_dir: str) -> pd.DataFrame:
 
 
 def test_approximate_percentiles_are_within_two_percent_of_their_rank(spark, data_dir):
-    statement = f"SELECT {sql.CODE}, {sql.file_date('source')}, list(negotiated_rate) FROM ({sql.DOLLAR_ROWS}) GROUP BY ALL"
+    statement = f"""
+        SELECT {sql.CODE}, {sql.file_date("source")}, list(negotiated_rate) FROM ({sql.DOLLAR_ROWS}) GROUP BY ALL"""
     groups = {row[:3]: np.array(row[3]) for row in tuples(run_sql(data_dir, statement))}
     result = tuples(prices.approx_rate_percentiles(spark, data_dir))
     assert {row[:4] for row in result} == {(*key, len(rates)) for key, rates in groups.items()}
@@ -49,7 +50,8 @@ def test_provider_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         SELECT employer, date, count(DISTINCT source), count(DISTINCT npi) FILTER ({sql.IS_NPI})
         FROM (SELECT DISTINCT employer, date, source FROM ({sql.LISTINGS}) WHERE employer IS NOT NULL)
-        JOIN (SELECT source, unnest(list_append(npi_lst, '')) AS npi FROM stored_providers) USING (source) GROUP BY ALL"""
+        JOIN (SELECT source, unnest(list_append(npi_lst, '')) AS npi FROM stored_providers) USING (source)
+        GROUP BY ALL"""
     exact = {row[:3]: row[3] for row in tuples(run_sql(data_dir, statement))}
     estimates = {row[:3]: row[3] for row in tuples(providers.approx_employer_provider_counts(spark, data_dir))}
     assert estimates == pytest.approx(exact, rel=0.05)
@@ -85,7 +87,8 @@ def test_adjusted_price_levels_are_within_one_percent_of_the_exact_fit(spark, da
 
 def test_predicted_amounts_beat_a_fixed_share_of_the_bill(spark):
     data_dir = dataset("sf0.01")
-    bills = run_sql(data_dir, f"SELECT *, {sql.file_date('fn')} < '{CUTOFF}' AS early FROM ({sql.PAID_ROWS})").to_pandas()
+    statement = f"SELECT *, {sql.file_date('fn')} < '{CUTOFF}' AS early FROM ({sql.PAID_ROWS})"
+    bills = run_sql(data_dir, statement).to_pandas()
     shares = np.log(bills.allowed_amount / bills.billed_charge).groupby(bills.early)
     baseline = (shares.get_group(False) - shares.get_group(True).mean()).abs()
 
@@ -107,8 +110,12 @@ def test_predictions_never_see_the_amounts_that_they_predict(spark, odd_dir):
 def test_predictions_from_next_to_no_training_rows(spark, training, low, high):
     bill = {"billing_code_type": "CPT", "billing_code": "1", "billed_charge": 100.0}
     rows = [{**bill, "fn": "2024-03-01_a", "allowed_amount": allowed} for allowed in training]
-    rows += [{**bill, "fn": name, "billed_charge": 200.0, "allowed_amount": 1.0} for name in ("2024-04-01_a", "undated")]
-    [(predicted,)] = tuples(predict_allowed_amount(frame(spark, schemas.AMOUNTS, rows), CUTOFF).select("predicted_amount"))
+    rows += [
+        {**bill, "fn": name, "billed_charge": 200.0, "allowed_amount": 1.0} for name in ("2024-04-01_a", "undated")
+    ]
+    [(predicted,)] = tuples(
+        predict_allowed_amount(frame(spark, schemas.AMOUNTS, rows), CUTOFF).select("predicted_amount")
+    )
     assert predicted is None if low is None else low <= round(predicted, 6) <= high
 
 
@@ -120,7 +127,9 @@ def test_estimated_rates_beat_the_median_of_their_code(spark):
 
     result = models.estimate_negotiated_rates(spark, data_dir).toPandas().merge(known[held_out], how="outer")
     assert (result.actual_rate == result.price).all() and (result.estimated_rate > 0).all()
-    support = np.minimum(result.tin_value.map(training.tin_value.value_counts()), result.code.map(training.code.value_counts()))
+    support = np.minimum(
+        result.tin_value.map(training.tin_value.value_counts()), result.code.map(training.code.value_counts())
+    )
     judged = result[support >= 5]
     error = np.log(judged.estimated_rate / judged.price).abs().median()
     baseline = (judged.code.map(training.groupby("code").y.median()) - judged.y).abs().median()
@@ -151,7 +160,10 @@ def test_price_tiers_are_a_k_means_solution(spark, data_dir):
     assert distances.min(axis=1).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
-@pytest.mark.parametrize("levels, expected", [([], []), ([2.0] * 3, [1] * 3), ([3.0, 0.5], [2, 1]), ([1.0] * 7 + [1.001, 9.0], [1] * 7 + [2, 3])])
+@pytest.mark.parametrize(
+    "levels, expected",
+    [([], []), ([2.0] * 3, [1] * 3), ([3.0, 0.5], [2, 1]), ([1.0] * 7 + [1.001, 9.0], [1] * 7 + [2, 3])],
+)
 def test_there_are_as_many_tiers_as_the_distinct_points_allow(spark, levels, expected):
     rows = [(str(number), level, 0.5) for number, level in enumerate(levels)]
     tiers = price_tiers(frame(spark, "tin_value STRING, price_index DOUBLE, share_above DOUBLE", rows))
@@ -167,7 +179,11 @@ def test_ghost_scores_follow_what_providers_have_billed(spark, routes):
     rates = frame(
         spark,
         schemas.RATES,
-        [{"source": "s", "provider_reference": tin, "billing_code_type": "CPT", "billing_code": code} for tin in range(62) for code in codes],
+        [
+            {"source": "s", "provider_reference": tin, "billing_code_type": "CPT", "billing_code": code}
+            for tin in range(62)
+            for code in codes
+        ],
     )
     scores = ghost_rates.score_ghost_rates(
         rates, frame(spark, schemas.PROVIDERS, members), frame(spark, schemas.AMOUNTS, amounts), services_per_npi=10
@@ -182,6 +198,8 @@ def test_ghost_scores_follow_what_providers_have_billed(spark, routes):
 
 def test_every_coded_rate_gets_one_ghost_score(spark, odd_dir):
     scores = models.detect_ghost_rates(spark, odd_dir)
-    statement = f"SELECT source, provider_reference, {sql.CODE}, count(*) AS rate_rows FROM stored_rates WHERE {sql.HAS_CODE} GROUP BY ALL"
+    statement = f"""
+        SELECT source, provider_reference, {sql.CODE}, count(*) AS rate_rows
+        FROM stored_rates WHERE {sql.HAS_CODE} GROUP BY ALL"""
     in_range = scores.where(F.col("ghost_score").between(0, 1))
     assert_same_rows(in_range.select("source", "provider_reference", *CODE, "rate_rows"), run_sql(odd_dir, statement))

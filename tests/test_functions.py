@@ -57,7 +57,11 @@ CASES = {
     ),
     "file_key": (
         urls.file_key,
-        {"https://h/dl?fd=1&fn=a%20b.json.gz&x=1": "a b.json", "https://h/d/a%20É.json.gz": "a%20.json", "?fn=..%2Fa.gz": "a"},
+        {
+            "https://h/dl?fd=1&fn=a%20b.json.gz&x=1": "a b.json",
+            "https://h/d/a%20É.json.gz": "a%20.json",
+            "?fn=..%2Fa.gz": "a",
+        },
     ),
     "direct_url_always": (
         lambda url: urls.direct_url(url, "https://s/", "k=1", always=True),

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pathlib import Path
 from urllib.error import HTTPError
 
+from ratebook.sources.files import list_files
 from ratebook.sources.hosts import Retries, WebHost, fetch_files
 from tests.samples import write_files
-from tests.support import frame, records
+from tests.support import frame, records, tuples
 
 NO_PAUSE = Retries(pause_seconds=0)
 
@@ -41,6 +42,8 @@ class ScriptedHost:
                 words = request["url"].split()
                 word = words[min(noted.tell(), len(words) - 1)]
                 noted.write(b".")
+            if word == "crash":
+                return type("Fatal", (io.BytesIO,), {"read": lambda *_: os._exit(1)})()
             if word.isdigit():
                 raise HTTPError(request["url"], int(word), "scripted", None, None)
             response = type("Response", (io.BytesIO,), {"headers": {"Content-Length": "5"}})
@@ -85,3 +88,14 @@ def test_passing_failures_are_retried_a_bounded_number_of_times(spark, tmp_path)
     requests = {file.name: file.stat().st_size for file in log.iterdir()}
     assert requests == {"recovers": 4, "always-short": 5, "always-down": 5, "gone": 1}
     assert {file.name: file.read_bytes() for file in (tmp_path / "landing").iterdir()} == {"recovers": b"whole"}
+
+
+def test_a_worker_lost_in_the_middle_of_a_file_costs_only_that_attempt(spark, tmp_path):
+    log, landing = Path(write_files(tmp_path / "log", {})), tmp_path / "landing"
+    scripts = {f"file{number}": "whole" for number in range(40)} | {"file20": "crash whole"}
+
+    outcomes = fetch(spark, landing, ScriptedHost(log), scripts)
+
+    assert statuses(outcomes) == dict.fromkeys(scripts, "downloaded")
+    assert sum(file.stat().st_size for file in log.iterdir()) == len(scripts) + 1
+    assert dict(tuples(list_files(spark, str(landing)).select("file_name", "size_bytes"))) == dict.fromkeys(scripts, 5)

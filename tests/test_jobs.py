@@ -22,7 +22,9 @@ from tests import samples
 from tests.samples import allowed_amounts_document, location, packed, simple_in_network, write_files
 from tests.support import Stopped, assert_same_rows, frame, stopping_before_write, tuples
 
-RATES_A, RATES_B, BROKEN, DEAD = (f"2024-05-01_{name}_in-network-rates.json.gz" for name in ("A", "B", "BROKEN", "DEAD"))
+RATES_A, RATES_B, BROKEN, DEAD = (
+    f"2024-05-01_{name}_in-network-rates.json.gz" for name in ("A", "B", "BROKEN", "DEAD")
+)
 AMOUNTS, LOCAL_AMOUNTS = "2024-05-01_CAFÉ_allowed-amounts.json.gz", "2024-05-01_CAF_allowed-amounts.json.gz"
 
 REFRESH_REPORT = [
@@ -41,12 +43,16 @@ def insurer(tmp_path) -> Path:
     price_files = {RATES_A: simple_in_network(1, 2), RATES_B: simple_in_network(3), BROKEN: b"<html>"}
     write_files(root / "storage" / "2024-05-01", price_files | {AMOUNTS: allowed_amounts_document(4, 5)})
     documents = {
-        "2024-05-01_ACME_index.json": samples.toc_document(["1", "2"], map(location, [RATES_A, BROKEN, DEAD]), location(AMOUNTS)),
+        "2024-05-01_ACME_index.json": samples.toc_document(
+            ["1", "2"], map(location, [RATES_A, BROKEN, DEAD]), location(AMOUNTS)
+        ),
         "2024-05-01_ZETA_index.json.gz": samples.toc_document(["3"], map(location, [RATES_A, RATES_B])),
         "2024-05-01_CUT_index.json": "{",
     }
     site = write_files(root / "site", documents)
-    write_files(root / "manifests", {"urls_2024-05-01.txt": "\n".join(f"file://{site}/{name}" for name in [*documents, "gone"])})
+    write_files(
+        root / "manifests", {"urls_2024-05-01.txt": "\n".join(f"file://{site}/{name}" for name in [*documents, "gone"])}
+    )
     return root
 
 
@@ -104,7 +110,8 @@ def test_the_commands_one_by_one_do_what_a_refresh_does(insurer, warehouse, caps
 
     web = "--schemes", "file", "--attempts", "1"
     download = "download", "--storage-url", (insurer / "storage").as_uri(), *web
-    assert run("load-toc", "--manifests", str(insurer / "manifests"), *web) == {"ok": 2, "bad_document": 1, "missing": 1}
+    manifests = str(insurer / "manifests")
+    assert run("load-toc", "--manifests", manifests, *web) == {"ok": 2, "bad_document": 1, "missing": 1}
     assert run(*download) == {"downloaded": 4, "failed": 1}
     assert run(*download) == {"failed": 1}
     assert run("ingest-employer", "--employer", "CM") == {"ok": 1, "bad_gzip": 1}
@@ -150,14 +157,23 @@ def test_a_full_load_after_a_provider_load_adds_only_the_rates(warehouse):
 
 
 def test_resuming_another_systems_load_replaces_or_removes_its_leftovers(spark, tmp_path):
-    leftovers = [{"source": f"{name}.json", "negotiated_rate": 9.0} for name in ("done", "done", "half", "bad", "absent")]
+    leftovers = [
+        {"source": f"{name}.json", "negotiated_rate": 9.0} for name in ("done", "done", "half", "bad", "absent")
+    ]
     inherited = Inherited(
         rates=frame(spark, schemas.RATES, leftovers),
         providers=frame(spark, schemas.PROVIDERS, leftovers),
-        ledger=frame(spark, schemas.LEDGER_ENTRIES, [(7, "done.json", IN_NETWORK, "completed"), (8, "half.json", IN_NETWORK, "started")]),
+        ledger=frame(
+            spark,
+            schemas.LEDGER_ENTRIES,
+            [(7, "done.json", IN_NETWORK, "completed"), (8, "half.json", IN_NETWORK, "started")],
+        ),
     )
     warehouse = Warehouse(spark, str(tmp_path), inherited=inherited)
-    write_files(warehouse.unzipped_folder, {"done.json": simple_in_network(1), "half.json": simple_in_network(2), "bad.json": "{"})
+    write_files(
+        warehouse.unzipped_folder,
+        {"done.json": simple_in_network(1), "half.json": simple_in_network(2), "bad.json": "{"},
+    )
 
     def resume() -> list[tuple]:
         loads.ingest_in_network(warehouse.unzipped_files(), warehouse)
@@ -208,7 +224,13 @@ def test_archiving_copies_each_sound_file_once_and_leaves_the_landing_folder(war
 
 
 def test_backfill_changes_only_bare_rows(spark, tmp_path):
-    listing = {"filename": "f", "description": "allowed amount file", "location": "h/a.gz", "plan_id": "7", "employer": "E"}
+    listing = {
+        "filename": "f",
+        "description": "allowed amount file",
+        "location": "h/a.gz",
+        "plan_id": "7",
+        "employer": "E",
+    }
     amounts = [{"fn": "a"}, {"fn": "a"}, {"fn": "a", "entity_type": ""}, {"fn": "unlisted"}]
     inherited = Inherited(toc=frame(spark, schemas.TOC, [listing]), amounts=frame(spark, schemas.AMOUNTS, amounts))
     warehouse = Warehouse(spark, str(tmp_path), inherited=inherited)
@@ -224,7 +246,9 @@ def test_repairing_twice_changes_nothing_and_the_hopeless_are_quarantined(spark,
     providers = spark.read.parquet(f"{odd_dir}/stored_providers.parquet")
     warehouse = Warehouse(spark, str(tmp_path), inherited=Inherited(providers=providers))
     repaired = maintenance.repair_provider_identifiers(warehouse)
-    assert_same_rows(maintenance.repair_identifiers(repaired).select(providers.columns), repaired.select(providers.columns))
+    assert_same_rows(
+        maintenance.repair_identifiers(repaired).select(providers.columns), repaired.select(providers.columns)
+    )
     quarantined = spark.read.parquet(warehouse.path("quarantined_providers")).select(repaired.columns)
     assert not quarantined.isEmpty()
     assert_same_rows(quarantined, repaired.where("tin_value IS NULL"))
@@ -235,7 +259,13 @@ def test_current_rates_do_not_depend_on_the_order_or_repetition_of_loads(spark,
     for month in (3, 4, 2, 3):
         source = f"2024-0{month}-01_N"
         rates = [
-            {"source": source, "provider_reference": month, "billing_code_type": "CPT", "billing_code": code, "negotiated_rate": rate}
+            {
+                "source": source,
+                "provider_reference": month,
+                "billing_code_type": "CPT",
+                "billing_code": code,
+                "negotiated_rate": rate,
+            }
             for code, offered in months[month].items()
             for rate in offered
         ]
@@ -245,5 +275,9 @@ def test_current_rates_do_not_depend_on_the_order_or_repetition_of_loads(spark,
     february, april = date(2024, 2, 1), date(2024, 4, 1)
     assert_same_rows(
         current.drop("network", "tin_value", "billing_code_type"),
-        [("kept", 12.0, april, february, True), ("dropped", 5.0, february, february, False), ("new", 1.0, april, april, True)],
+        [
+            ("kept", 12.0, april, february, True),
+            ("dropped", 5.0, february, february, False),
+            ("new", 1.0, april, april, True),
+        ],
     )

@@ -51,7 +51,9 @@ def test_pieces_put_together_give_the_document(document, size, indent, escaped):
 
 
 @thorough
-@given(DOCUMENTS, PIECE_SIZES, st.integers(1, 200), st.integers(0, 3), st.sampled_from(["", *'",[]{}\\']), st.booleans())
+@given(
+    DOCUMENTS, PIECE_SIZES, st.integers(1, 200), st.integers(0, 3), st.sampled_from(["", *'",[]{}\\']), st.booleans()
+)
 def test_a_document_is_valid_exactly_if_all_its_pieces_are(document, size, place, removed, inserted, whole_elements):
     # The corruption is made up for the test.
     text = json.dumps(document)
@@ -89,8 +91,12 @@ def test_memory_does_not_grow_with_an_oversized_element():
 def test_an_oversized_element_is_divided_and_keeps_its_fields():
     rates = [rate([number], price(number)) for number in range(300)]
     fields_last = dict(reversed(item("00100", *rates).items()))
-    pieces = cut(json.dumps(in_network_document(item("1"), fields_last, item("2"))).encode(), 1_000, whole_elements=False)
+    pieces = cut(
+        json.dumps(in_network_document(item("1"), fields_last, item("2"))).encode(), 1_000, whole_elements=False
+    )
 
     assert max(len(text) for _, text in pieces) < 3_000
-    shares = [one for _, text in pieces for one in json.loads(text).get("in_network", []) if one["billing_code"] == "00100"]
+    shares = [
+        one for _, text in pieces for one in json.loads(text).get("in_network", []) if one["billing_code"] == "00100"
+    ]
     assert [one for share in shares for one in share["negotiated_rates"]] == rates

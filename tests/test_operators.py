@@ -28,7 +28,10 @@ def chance() -> random.Random:
 def test_quantiles(spark, chance):
     values = [0.0, 5e-324, 1.0, 2.0, 1e300, *(100 + cents / 100 for cents in range(400))]
     keys = ["hot"] * 30 + [None, *map(str, range(60))]
-    rows = [(chance.choice(keys), chance.choice(chance.choice([values, values[:5]])), chance.randint(1, 3)) for _ in range(900)]
+    rows = [
+        (chance.choice(keys), chance.choice(chance.choice([values, values[:5]])), chance.randint(1, 3))
+        for _ in range(900)
+    ]
     shares = {"least": Fraction(0), "p14": Fraction(7, 50), "median": Fraction(1, 2), "greatest": Fraction(1)}
 
     groups = defaultdict(list)
@@ -43,7 +46,9 @@ def test_quantiles(spark, chance):
 
 
 def test_medians_of_small_and_large_groups(spark, chance, routes):
-    rows = [(chance.choice(["hot"] * 40 + [None, *map(str, range(80))]), float(chance.randint(1, 30))) for _ in range(400)]
+    rows = [
+        (chance.choice(["hot"] * 40 + [None, *map(str, range(80))]), float(chance.randint(1, 30))) for _ in range(400)
+    ]
     groups = {key: [value for other, value in rows if other == key] for key, _ in rows}
     medians = medians_of_many_groups(frame(spark, "key STRING, value DOUBLE", rows), ["key"], "value", "median")
     assert_same_rows(medians, [(key, len(values), median_low(values)) for key, values in groups.items()])
@@ -53,7 +58,9 @@ def test_medians_of_small_and_large_groups(spark, chance, routes):
 def test_partner_join_equals_a_plain_join(spark, chance, routes, how):
     keys = [0] * 5 + [None, *range(1, 12)]
     facts = frame(spark, "key INT, fact INT", [(chance.choice(keys), chance.randint(0, 3)) for _ in range(80)])
-    side = frame(spark, "key INT, partner INT", [(chance.choice(keys[:-3]), chance.choice([None, 1, 2])) for _ in range(40)])
+    side = frame(
+        spark, "key INT, partner INT", [(chance.choice(keys[:-3]), chance.choice([None, 1, 2])) for _ in range(40)]
+    )
     assert_same_rows(join_partners(facts, side, ["key"], how), facts.join(side, "key", how))
 
 
@@ -75,7 +82,9 @@ def test_linked_groups_follow_long_chains_and_large_stars(spark, chance, routes)
 def test_similar_sets_miss_nothing(spark, chance, routes, threshold):
     models = [set(chance.sample(range(1, 60), chance.randint(0, 14))) | {0} for _ in range(15)]
     sets = {
-        f"s{number}": {one for one in chance.choice(models) if one == 0 or chance.random() < 0.9} for number in range(70)
+        f"s{number}": {one for one in chance.choice(models) if one == 0 or chance.random() < 0.9} for number in range(
+            70
+        )
     }
     expected = [
         (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -89,7 +98,9 @@ def test_similar_sets_miss_nothing(spark, chance, routes, threshold):
 
 def test_ridge_effects_are_within_the_tolerance_of_a_direct_solution(spark, chance):
     # Rows overlap only with their neighbors, which is the slow case for an iteration.
-    cells = [(row, row + step, row / 3 + chance.gauss(0, 1)) for row in range(25) for step in range(chance.randint(1, 6))]
+    cells = [
+        (row, row + step, row / 3 + chance.gauss(0, 1)) for row in range(25) for step in range(chance.randint(1, 6))
+    ]
     design = np.zeros((len(cells) + 25, 25 + 31))
     for equation, (row, column, _) in enumerate(cells):
         design[equation, [row, 25 + column]] = 1

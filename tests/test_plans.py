@@ -34,7 +34,12 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize(
     "query",
-    [steps.flatten_toc, steps.flatten_provider_references, steps.flatten_in_network_rates, steps.flatten_allowed_amounts],
+    [
+        steps.flatten_toc,
+        steps.flatten_provider_references,
+        steps.flatten_in_network_rates,
+        steps.flatten_allowed_amounts,
+    ],
 )
 def test_flattening_needs_neither_python_nor_a_shuffle(spark, plan_of, query):
     plan = plan_of(query(spark, dataset("sf0.001")))
@@ -51,7 +56,9 @@ def test_scans_read_only_what_they_need(spark, plan_of):
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(prices.cheapest_providers_per_code(spark, dataset("sf0.001"))))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", plan_of(prices.cheapest_providers_per_code(spark, dataset("sf0.001")))
+    )
 
 
 def test_a_side_is_broadcast_by_its_real_size_and_not_by_its_estimate(spark, plan_of):
@@ -63,7 +70,9 @@ def test_a_side_is_broadcast_by_its_real_size_and_not_by_its_estimate(spark, pla
 
 @pytest.mark.parametrize("join", [join_lookup, join_partners])
 def test_a_hot_key_is_split_when_the_side_is_too_large_to_broadcast(spark, plan_of, join):
-    facts = spark.range(0, 90_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), F.md5(F.hex("id")))
+    facts = spark.range(0, 90_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), F.md5(F.hex("id"))
+    )
     limits = {
         "spark.ratebook.broadcastBytes": "1000",
         "spark.sql.shuffle.partitions": "32",

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
+from ratebook.queries.dataset import TABLES
 from ratebook.queries.registry import all_queries, reference_sql
 from tests.brute_force import Expected
-from tests.support import CLUSTER_LIKE, assert_same_rows, dataset, run_sql, settings
+from tests.support import CLUSTER_LIKE, arrow_table, assert_same_rows, dataset, run_sql, settings, tuples
 
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if reference_sql(query) or hasattr(Expected, name)]
@@ -22,7 +24,7 @@ EXACT = [name for name, query in QUERIES.items() if reference_sql(query) or hasa
 def run(request, spark, odd_dir):
     """A dataset and the selected queries' results. Small jobs mostly wait, so several run at once."""
     data_dir, limits = (dataset("sf0.01"), {}) if request.param == "usual" else (odd_dir, CLUSTER_LIKE)
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in request.session.items if test.function is test_result]
     names = [case["name"] for case in cases if case["run"] == request.param]
     with settings(spark, limits), ThreadPoolExecutor(4) as pool:
         results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
@@ -37,3 +39,11 @@ def test_result(run, name):
     actual = results[name].result()
     assert actual.num_rows > 0
     assert_same_rows(actual, expected)
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for table, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
+    with ThreadPoolExecutor(4) as pool:
+        results = dict(zip(QUERIES, pool.map(lambda query: tuples(query(spark, str(tmp_path))), QUERIES.values())))
+    assert {name: rows for name, rows in results.items() if rows} == {"pending_count": [(0,)]}

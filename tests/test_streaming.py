@@ -36,7 +36,8 @@ def run_with_a_stop(spark, odd_dir):
             write(*arguments)
             raise Stopped
 
-        with patch.object(FolderTable, "_write", write_and_stop), pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with patch.object(FolderTable, "_write", write_and_stop), stopped:
             to_the_end()
         assert [progress.batchId for progress in to_the_end().recentProgress] == [0, 1]
 

@@ -37,7 +37,9 @@ def test_a_named_load_is_appended_once(spark, table):
 
 def test_unfinished_writes_are_never_seen(spark, table):
     table.append(frame(spark, SCHEMA, [("a", 1)]))
-    unmarked = frame(spark, SCHEMA, [("b", 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = frame(spark, SCHEMA, [("b", 2)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(f"{table.path}/version=1/load=stopped.0")
     unmarked.parquet(f"{table.path}/version=2/load=stopped.0")
     assert tuples(table.read()) == [("a", 1)]
