@@ -93,7 +93,10 @@ def _status(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
 
 
 def _manifests(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return read_newest_manifests(warehouse.spark, options.manifests)
+    try:
+        return read_newest_manifests(warehouse.spark, options.manifests)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from None
 
 
 def _host(options: argparse.Namespace) -> WebHost:

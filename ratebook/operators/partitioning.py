@@ -10,14 +10,14 @@ from ratebook.session import ROWS_PER_TASK
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Distribute rows over the whole cluster by ``keys``.
+    """Distribute rows over the whole cluster by ``keys``: one task per core, or per configured shuffle partition.
 
     A row that names a file is tiny but stands for minutes of work. The partition count is explicit
     because adaptive execution would judge by bytes and merge all such rows into one task.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def spread_pairings(rows: DataFrame, sliced: str, whole: str) -> DataFrame:

@@ -131,15 +131,16 @@ def check_landing_integrity(warehouse: Warehouse) -> DataFrame:
 
 
 def _test_gzip(file: dict) -> Iterator[tuple]:
+    packed_bytes = file["size_bytes"] if file["content"] is None else len(file["content"])
     status, unzipped_bytes = OK, None
     try:
         with open_unzipped(file) as text:
             unzipped_bytes = sum(map(len, storage.blocks(text)))
     except NotGzip:
-        status = "not_gzip" if file["size_bytes"] else "empty"
+        status = "not_gzip" if packed_bytes else "empty"
     except GZIP_ERRORS:
         status = "corrupt"
-    yield file["file_name"], status, file["size_bytes"], unzipped_bytes
+    yield file["file_name"], status, packed_bytes, unzipped_bytes
 
 
 def _verdict(ok_as: str) -> Column:

@@ -14,6 +14,7 @@ from ratebook.functions.names import IN_NETWORK, NAME_ENDINGS, TOC
 from ratebook.operators.selection import DirectStorage
 from ratebook.plans.warehouse import Inherited, Warehouse
 from ratebook.scratch import new_folder
+from ratebook.sources.storage import literal
 from ratebook.streaming.runs import stream_table
 
 # The parameters with which the ready-made queries call the jobs.
@@ -46,7 +47,7 @@ _WAREHOUSE_PARTS = {
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(literal(_path(data_dir, name)))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -47,8 +47,9 @@ def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
         return spread(streamed(files), "file_name", "piece")
 
     ready = F.coalesce(F.octet_length("body") <= piece_bytes, F.lit(False))
+    text = F.ltrim("body", F.lit(codecs.BOM_UTF8.decode()))
     small_texts = files.where(ready).select(
-        "file_name", "source", F.lit(0).alias("piece"), F.col("body").alias("text"), F.lit(False).alias("bad_gzip")
+        "file_name", "source", F.lit(0).alias("piece"), text.alias("text"), F.lit(False).alias("bad_gzip")
     )
     pieces = streamed(files.where(~ready)).unionByName(small_texts, allowMissingColumns=True)
     return spread(pieces, "file_name", "piece")

@@ -42,6 +42,11 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def literal(uri: str) -> str:
+    """The URI for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
+
+
 def entries(folder: str) -> list[fs.FileInfo]:
     """What lies directly in a folder; nothing if the folder does not exist yet."""
     system, path = resolve(folder)

@@ -141,7 +141,7 @@ class FolderTable(Table):
         if not finished and self._inherited is not None:
             padded = no_rows(self.spark, self.schema).unionByName(self._inherited, allowMissingColumns=True)
             return padded.select(*self.columns)
-        folders = [folder for name, folder in finished.items() if name not in loads]
+        folders = [storage.literal(folder) for name, folder in finished.items() if name not in loads]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
 
     def _write(self, rows: DataFrame, version: int, load: str) -> None:

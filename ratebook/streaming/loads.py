@@ -28,7 +28,7 @@ def stream_toc(
         raise ValueError("Streaming the table of contents needs folder tables, which recognize a replayed batch.")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        read = read_toc(batch.select(F.col("url").alias("file_name"), "body"))
+        read = read_toc(_each_once(batch.select(F.col("url").alias("file_name"), "body")))
         warehouse.toc.append(flatten_toc(read.parts(), read.fans_out), f"{name}-{batch_id}")
         warehouse.reject("stream_toc", bad_files(read.files), f"{name}-{batch_id}")
 
@@ -37,7 +37,11 @@ def stream_toc(
 
 def stream_in_network(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Feed the rate and provider tables from a streaming file frame; the ledger gets every file's outcome."""
-    return start(files, "in_network", warehouse, lambda batch, _: ingest_in_network(batch, warehouse), every)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        ingest_in_network(_each_once(batch), warehouse)
+
+    return start(files, "in_network", warehouse, write_batch, every)
 
 
 def stream_allowed_amounts(
@@ -47,6 +51,11 @@ def stream_allowed_amounts(
     wanted = files.where(F.col("file_name").endswith(NAME_ENDINGS[ALLOWED_AMOUNTS]))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        ingest_allowed_amounts(batch, warehouse, insurer)
+        ingest_allowed_amounts(_each_once(batch), warehouse, insurer)
 
     return start(wanted, "allowed_amounts", warehouse, write_batch, every)
+
+
+def _each_once(batch: DataFrame) -> DataFrame:
+    """A batch's distinct files. Spark's file source repeats a whole batch if one path in it looks like a pattern."""
+    return batch.dropDuplicates(["file_name"])

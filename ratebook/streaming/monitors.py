@@ -68,7 +68,8 @@ def stream_file_states(entries: DataFrame, warehouse: Warehouse, every: str | No
 def stream_arrivals(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :func:`hourly_arrivals` up to date with the files and bytes that landed in each UTC hour."""
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("modified_at") / 3600) * 3600)
-    totals = files.groupBy(file_kind(F.col("file_name")).alias("kind"), hour_start.alias("hour_start")).agg(
+    arrivals = files.select("file_name", "modified_at", "size_bytes").distinct()
+    totals = arrivals.groupBy(file_kind(F.col("file_name")).alias("kind"), hour_start.alias("hour_start")).agg(
         F.count("*").alias("files"),
         F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
         F.sum("size_bytes").alias("total_bytes"),

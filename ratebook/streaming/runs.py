@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,8 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
-    return reader.parquet(path if storage.is_folder(path) else re.sub(r"(.)\Z", r"[\1]", path))
+    pattern = storage.literal(path) if storage.is_folder(path) else f"{storage.literal(path[:-1])}[{path[-1]}]"
+    return reader.parquet(pattern)
 
 
 def stream_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
@@ -35,8 +35,8 @@ def stream_folder(spark: SparkSession, folder: str, kind: str | None = None) ->
     picks up those and repaired files; it shares the ledger with the streams, so it can run between them.
     """
     glob = f"*{NAME_ENDINGS[kind]}" if kind else "*"
-    listing = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", glob).load(folder)
-    return listing.select(
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", glob)
+    return reader.load(storage.literal(folder)).select(
         last_segment("path").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),

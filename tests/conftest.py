@@ -24,13 +24,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_dataset(dataset("sf0.001"), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """An empty warehouse, at a path that would go wrong as a pattern or as a URL."""
+    return Warehouse(spark, str(tmp_path / "ware house [100%]"))
 
 
 @pytest.fixture(params=["small_data_routes", "large_data_routes"])

@@ -18,6 +18,7 @@ from ratebook.plans.refresh import monthly_refresh
 from ratebook.plans.warehouse import Inherited, Layout, Warehouse
 from ratebook.quality.documents import check_landing_integrity
 from ratebook.sources.hosts import Retries, WebHost
+from ratebook.sources.storage import literal
 from tests import samples
 from tests.samples import allowed_amounts_document, location, packed, simple_in_network, write_files
 from tests.support import Stopped, assert_same_rows, frame, stopping_before_write, tuples
@@ -138,7 +139,7 @@ def test_a_bad_file_is_tried_again_once_it_is_repaired(warehouse):
     write_files(warehouse.landing_folder, {RATES_A: simple_in_network(1), BROKEN: packed(simple_in_network(2))[:-9]})
     loads.ingest_new_files(warehouse, "Example")
     check_landing_integrity(warehouse)
-    again = warehouse.spark.read.parquet(warehouse.path("files_to_fetch_again"))
+    again = warehouse.spark.read.parquet(literal(warehouse.path("files_to_fetch_again")))
     assert tuples(again.select("file_name", "status")) == [(BROKEN, "corrupt")]
 
     write_files(warehouse.landing_folder, {BROKEN: simple_in_network(2)})
