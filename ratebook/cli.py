@@ -100,7 +100,7 @@ def _manifests(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _host(options: argparse.Namespace) -> WebHost:
-    return WebHost(Retries(attempts=options.attempts), schemes=tuple(options.schemes.split(",")))
+    return WebHost(Retries(attempts=options.attempts), options.connections, schemes=tuple(options.schemes.split(",")))
 
 
 def _storage(url: str) -> DirectStorage:
@@ -117,9 +117,10 @@ _OPTIONS = {
     "employer": {"required": True, "help": "text that the employer's name contains"},
     "storage-url": {"type": _storage, "help": "the insurer's file storage, with its access query if it needs one"},
     "attempts": {"type": int, "default": Retries.attempts, "help": "most requests per file (default: %(default)s)"},
+    "connections": {"type": int, "default": WebHost.connections, "help": "requests at a time (default: %(default)s)"},
     "schemes": {"default": ",".join(WebHost.schemes), "help": "URL schemes to fetch (default: %(default)s)"},
 }
-_WEB = "attempts", "schemes"
+_WEB = "attempts", "connections", "schemes"
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "refresh": (_refresh, ["manifests", "insurer", "storage-url", *_WEB]),
     "load-toc": (_load_toc, ["manifests", *_WEB]),

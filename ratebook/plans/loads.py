@@ -8,7 +8,9 @@ stored rows; a restart looks only at those loads.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,13 @@ from ratebook.operators.ledger import bad_files, ledger_entries, unfinished_file
 from ratebook.operators.selection import employer_files
 from ratebook.operators.toc import one_plan_per_file
 from ratebook.plans.warehouse import Warehouse
+from ratebook.session import LOAD_BYTES
 from ratebook.sources.documents import DAMAGED, MISSING, Documents, read_allowed_amounts, read_in_network
-from ratebook.sources.files import union_batches
+from ratebook.sources.files import union_batches, with_lineage
 from ratebook.sources.tables import Table, new_load_name
 
+log = logging.getLogger(__name__)
+
 
 def ingest_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the in-network files that the ledger does not list as completed; return their outcomes.
@@ -56,7 +61,7 @@ def ingest_new_files(warehouse: Warehouse, insurer: str) -> DataFrame:
         ingest_in_network(warehouse.landed_files(IN_NETWORK), warehouse),
         ingest_allowed_amounts(warehouse.landed_files(ALLOWED_AMOUNTS), warehouse, insurer),
     )
-    return outcomes.select("file_name", "status", "price_rows", "provider_rows")
+    return outcomes.drop("source")
 
 
 def ingest_employer_rates(employer: str, warehouse: Warehouse) -> DataFrame:
@@ -83,22 +88,26 @@ def ingest_provider_references(files: DataFrame, warehouse: Warehouse) -> DataFr
 
 def load_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load files that are known to be unfinished into the provider and rate tables, reading them once."""
-    documents = read_in_network(files)
-    parts = documents.parts()
-    outputs = [
-        (warehouse.providers, flatten_provider_references(parts)),
-        (warehouse.rates, flatten_in_network_rates(parts, documents.fans_out)),
-    ]
-    return _store(documents, IN_NETWORK, outputs, "source", warehouse.ledger)
+    outcomes = []
+    for documents in map(read_in_network, _installments(files)):
+        parts = documents.parts()
+        outputs = {
+            warehouse.providers: flatten_provider_references(parts),
+            warehouse.rates: flatten_in_network_rates(parts, documents.fans_out),
+        }
+        outcomes.append(_store(documents, IN_NETWORK, outputs, "source", warehouse.ledger))
+    return union_batches(*outcomes)
 
 
 def load_allowed_amounts(files: DataFrame, toc: DataFrame, warehouse: Warehouse, insurer: str) -> DataFrame:
     """Load files that are known to be unfinished into the allowed-amount table, with their plan from ``toc``."""
-    documents = read_allowed_amounts(files)
-    names = documents.files.select(F.col("source").alias("fn"))
-    plans = one_plan_per_file(toc).join(names, "fn", "left_semi")
-    amounts = attach_plan_metadata(flatten_allowed_amounts(documents.parts(), insurer), plans)
-    return _store(documents, ALLOWED_AMOUNTS, [(warehouse.amounts, amounts)], "fn", warehouse.ledger)
+    outcomes = []
+    for documents in map(read_allowed_amounts, _installments(files)):
+        names = documents.files.select(F.col("source").alias("fn"))
+        plans = one_plan_per_file(toc).join(names, "fn", "left_semi")
+        amounts = attach_plan_metadata(flatten_allowed_amounts(documents.parts(), insurer), plans)
+        outcomes.append(_store(documents, ALLOWED_AMOUNTS, {warehouse.amounts: amounts}, "fn", warehouse.ledger))
+    return union_batches(*outcomes)
 
 
 def recover_inline_provider_rates(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -114,11 +123,21 @@ def split_in_network_documents(files: DataFrame, warehouse: Warehouse) -> DataFr
     return warehouse.publish("in_network_records", split_records(documents.parts(with_unsupported=True)))
 
 
-def _store(
-    documents: Documents, kind: str, outputs: Iterable[tuple[Table, DataFrame]], key: str, ledger: Table
-) -> DataFrame:
+def _installments(files: DataFrame) -> list[DataFrame]:
+    """All files, dealt into loads of limited size. That bounds the scratch space, and the work that a stop undoes."""
+    stored_bytes = files.agg(F.sum("size_bytes")).collect()[0][0] if "size_bytes" in files.columns else None
+    count = math.ceil((stored_bytes or 0) / LOAD_BYTES.of(files.sparkSession))
+    if count <= 1:
+        return [files]
+    turn = F.pmod(F.xxhash64("source"), F.lit(count))
+    return [with_lineage(files).where(turn == number) for number in range(count)]
+
+
+def _store(documents: Documents, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table) -> DataFrame:
+    """Write each table's rows and then the ledger; ``key`` is the tables' file key column."""
     load, settled = new_load_name(), ledger.loads()
-    for table, rows in outputs:
+    for table, rows in outputs.items():
         table.put_files(rows, documents.files.select(F.col("source").alias(key)), load, settled)
     ledger.append(ledger_entries(documents.files.withColumn("kind", F.lit(kind)), ledger.read()), load)
-    return documents.files
+    log.info("finished load %s of %s files", load, kind)
+    return documents.files.select("file_name", "source", "status", "price_rows", "provider_rows")

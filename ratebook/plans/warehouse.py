@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.functions.names import NAME_ENDINGS
 from ratebook.sources.files import list_files, union_batches
-from ratebook.sources.tables import CatalogTable, FolderTable, Table
+from ratebook.sources.tables import CatalogTable, FolderTable, Table, read_table
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The latest version of a derived table."""
+        return read_table(self.spark, self.path(name))
+
     def reject(self, job: str, files: DataFrame, load: str | None = None) -> None:
         """Report the ``file_name`` and ``status`` of files that a job had to leave out."""
         report = files.select(

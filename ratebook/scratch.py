@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="ratebook-")
+        folder = _own_temporary_folder()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -33,3 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, into the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+def _own_temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="ratebook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -40,6 +40,8 @@ GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 
 LISTING = "file_name STRING, modified_at TIMESTAMP, size_bytes BIGINT, path STRING"
 
+RowWork = Callable[[dict], Iterable[tuple]]
+
 _PAYLOAD_TYPES = {"path": "string", "content": "binary", "body": "string"}
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 64
@@ -91,14 +93,14 @@ def is_packed(files: DataFrame) -> Column:
     return F.coalesce(~stored_name.endswith(".json"), F.lit(False))
 
 
-def for_each_file(files: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+def for_each_file(files: DataFrame, work: RowWork, schema: str, max_tasks: int | None = None) -> DataFrame:
     """Spread files over the cluster and run ``work`` on each, for the byte handling that SQL lacks.
 
     ``work`` gets the file's row, to pass to :func:`open_stored` or :func:`open_unzipped`.
     """
     inline_bytes = F.coalesce(payload(files, "body").cast("binary"), payload(files, "content"))
     uniform = files.withColumns({"content": inline_bytes, "path": payload(files, "path")}).drop("body")
-    return expand_rows(spread(uniform, "file_name"), work, schema)
+    return expand_rows(spread(uniform, "file_name", max_tasks=max_tasks), work, schema)
 
 
 def open_stored(file: dict) -> BinaryIO:
@@ -118,7 +120,7 @@ def open_unzipped(file: dict) -> Iterator[BinaryIO]:
             yield text
 
 
-def expand_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+def expand_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:
     """Replace each row by the tuples that ``work`` yields, in Arrow batches of bounded size."""
     output = schemas.parsed(schema)
     arrow_schema = to_arrow_schema(output)

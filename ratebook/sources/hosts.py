@@ -47,6 +47,8 @@ class Host(Protocol):
     """Where files are downloaded from."""
 
     retries: Retries
+    # The most requests at a time, however large the cluster is.
+    connections: int | None
 
     def connect(self, requests: DataFrame) -> tuple[DataFrame, Opener]:
         """The requests with whatever the opener needs, and the function that opens one in a task."""
@@ -57,6 +59,7 @@ class WebHost:
     """The live web. Certificates are verified, and URLs, which come from data, must use one of ``schemes``."""
 
     retries: Retries = Retries()
+    connections: int | None = 256
     timeout_seconds: float = 120.0
     schemes: tuple[str, ...] = ("https", "http")
 
@@ -76,6 +79,7 @@ class RecordedHost:
 
     responses: DataFrame
     retries: Retries = Retries(pause_seconds=0.0)
+    connections: int | None = None
 
     def connect(self, requests: DataFrame) -> tuple[DataFrame, Opener]:
         return requests.join(self.responses.hint("merge"), "remote_name", "left"), _replay
@@ -90,13 +94,14 @@ def fetch_files(requests: DataFrame, folder: str, host: Host) -> DataFrame:
     """
     prepared, opener = host.connect(requests)
     fetch = partial(_fetch, folder=folder, opener=opener, retries=host.retries)
-    return materialize(for_each_file(prepared, fetch, schemas.DOWNLOADS))
+    return materialize(for_each_file(prepared, fetch, schemas.DOWNLOADS, host.connections))
 
 
 def downloaded_files(outcomes: DataFrame, folder: str) -> DataFrame:
     """The successful outcomes of :func:`fetch_files` as a file frame."""
     path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name")
-    return outcomes.where(F.col("status") == DOWNLOADED).select("kind", "file_name", "url", path.alias("path"))
+    saved = outcomes.where(F.col("status") == DOWNLOADED)
+    return saved.select("kind", "file_name", "url", "size_bytes", path.alias("path"))
 
 
 class _WholeResponse(io.RawIOBase):

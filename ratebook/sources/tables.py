@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ class Table(ABC):
         self.schema = schemas.parsed(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
+        rows = self._read_except(())
+        return no_rows(self.spark, self.schema) if rows is None else rows
 
     @abstractmethod
     def append(self, rows: DataFrame, load: str | None = None) -> None:
@@ -108,25 +110,21 @@ class FolderTable(Table):
     @property
     def location(self) -> str:
         """The folder of the current version, for other Parquet readers. Older ones may be removed."""
-        return self._version_folder(self._current()[0])
-
-    def read(self) -> DataFrame:
-        rows = self._read_except(())
-        return no_rows(self.spark, self.schema) if rows is None else rows
+        return _version_folder(self.path, _current(self.path).number)
 
     def loads(self) -> set[str]:
-        return set(self._current()[1])
+        return set(_current(self.path).loads)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, unless a load of this name has already finished."""
-        version, loads = self._current()
+        version, loads = _current(self.path)
         if not loads and self._inherited is not None:
             self.replace(self.read())
         if load not in loads:
             self._write(rows, max(version, 1), load or new_load_name())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self._current()[0] + 1, new_load_name())
+        self._write(rows, _current(self.path).number + 1, new_load_name())
 
     def put_files(
         self, rows: DataFrame, files: DataFrame, load: str | None = None, settled: Collection[str] = ()
@@ -137,7 +135,7 @@ class FolderTable(Table):
             super().put_files(rows, files, load, settled)
 
     def _read_except(self, loads: Collection[str]) -> DataFrame | None:
-        finished = self._current()[1]
+        finished = _current(self.path).loads
         if not finished and self._inherited is not None:
             padded = no_rows(self.spark, self.schema).unionByName(self._inherited, allowMissingColumns=True)
             return padded.select(*self.columns)
@@ -146,21 +144,7 @@ class FolderTable(Table):
 
     def _write(self, rows: DataFrame, version: int, load: str) -> None:
         writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._version_folder(version)}/load={load}.{uuid.uuid4().hex[:8]}")
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The latest version that has a finished load, and the folders of its finished loads by name."""
-        for version in sorted(map(int, _values_of("version", self.path)), reverse=True):
-            folder = self._version_folder(version)
-            attempts = _values_of("load", folder)
-            markers = storage.file_sizes(folder, [f"load={attempt}/{_SUCCESS_MARKER}" for attempt in attempts])
-            finished = [attempt for attempt, marker in zip(attempts, markers) if marker is not None]
-            if finished:
-                return version, {attempt.rpartition(".")[0]: f"{folder}/load={attempt}" for attempt in finished}
-        return 0, {}
+        writer.parquet(f"{_version_folder(self.path, version)}/load={load}.{uuid.uuid4().hex[:8]}")
 
 
 class CatalogTable(Table):
@@ -174,10 +158,6 @@ class CatalogTable(Table):
         self.name = name
         self._format = table_format
 
-    def read(self) -> DataFrame:
-        rows = self._read_except(())
-        return no_rows(self.spark, self.schema) if rows is None else rows
-
     def loads(self) -> set[str]:
         return set()
 
@@ -220,6 +200,36 @@ class KeyedTable:
         return self._changes.read().groupBy(*self._keys).agg(newest).select("newest.*")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any folder table, with the schema that they were written with."""
+    loads = _current(path).loads
+    if not loads:
+        raise FileNotFoundError(f"There is no finished table at {path}.")
+    return spark.read.parquet(*map(storage.literal, loads.values()))
+
+
+class _Version(NamedTuple):
+    number: int
+    # The folders of its finished loads, by load name.
+    loads: dict[str, str]
+
+
+def _current(path: str) -> _Version:
+    """The latest version of a folder table that has a finished load."""
+    for number in sorted(map(int, _values_of("version", path)), reverse=True):
+        folder = _version_folder(path, number)
+        attempts = _values_of("load", folder)
+        markers = storage.file_sizes(folder, [f"load={attempt}/{_SUCCESS_MARKER}" for attempt in attempts])
+        finished = [attempt for attempt, marker in zip(attempts, markers) if marker is not None]
+        if finished:
+            return _Version(number, {attempt.rpartition(".")[0]: f"{folder}/load={attempt}" for attempt in finished})
+    return _Version(0, {})
+
+
+def _version_folder(path: str, number: int) -> str:
+    return f"{path}/version={number}"
+
+
 def _values_of(name: str, folder: str) -> list[str]:
     """The values of the subfolders called ``<name>=<value>``."""
     subfolders = (info.base_name.partition("=") for info in storage.entries(folder) if not info.is_file)

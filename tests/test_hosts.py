@@ -33,6 +33,7 @@ class ScriptedHost:
 
     log: Path
     retries: Retries = NO_PAUSE
+    connections: int = 3
 
     def connect(self, requests):
         log = self.log

@@ -18,10 +18,9 @@ from ratebook.plans.refresh import monthly_refresh
 from ratebook.plans.warehouse import Inherited, Layout, Warehouse
 from ratebook.quality.documents import check_landing_integrity
 from ratebook.sources.hosts import Retries, WebHost
-from ratebook.sources.storage import literal
 from tests import samples
 from tests.samples import allowed_amounts_document, location, packed, simple_in_network, write_files
-from tests.support import Stopped, assert_same_rows, frame, stopping_before_write, tuples
+from tests.support import Stopped, assert_same_rows, frame, settings, stopping_before_write, tuples
 
 RATES_A, RATES_B, BROKEN, DEAD = (
     f"2024-05-01_{name}_in-network-rates.json.gz" for name in ("A", "B", "BROKEN", "DEAD")
@@ -139,8 +138,7 @@ def test_a_bad_file_is_tried_again_once_it_is_repaired(warehouse):
     write_files(warehouse.landing_folder, {RATES_A: simple_in_network(1), BROKEN: packed(simple_in_network(2))[:-9]})
     loads.ingest_new_files(warehouse, "Example")
     check_landing_integrity(warehouse)
-    again = warehouse.spark.read.parquet(literal(warehouse.path("files_to_fetch_again")))
-    assert tuples(again.select("file_name", "status")) == [(BROKEN, "corrupt")]
+    assert tuples(warehouse.published("files_to_fetch_again")) == [(BROKEN, "corrupt")]
 
     write_files(warehouse.landing_folder, {BROKEN: simple_in_network(2)})
     assert tuples(loads.ingest_new_files(warehouse, "Example")) == [(BROKEN, "ok", 1, 1)]
@@ -148,6 +146,18 @@ def test_a_bad_file_is_tried_again_once_it_is_repaired(warehouse):
     assert [(entry.status, entry.error) for entry in history.collect()] == [("failed", "bad_gzip"), ("completed", None)]
 
 
+def test_a_large_backlog_is_committed_in_installments(spark, warehouse):
+    files = {f"{number}_in-network-rates.json.gz": packed(simple_in_network(number)) for number in range(12)}
+    write_files(warehouse.landing_folder, files)
+    half = {"spark.ratebook.loadBytes": str(sum(map(len, files.values())) // 2 + 1)}
+    with settings(spark, half), stopping_before_write(warehouse.rates.path, 1), pytest.raises(Stopped):
+        loads.ingest_in_network(warehouse.landed_files(), warehouse)
+
+    assert 0 < loads.ingest_in_network(warehouse.landed_files(), warehouse).count() < len(files)
+    assert_same_rows(warehouse.rates.read().select("negotiated_rate"), [(float(number),) for number in range(12)])
+    assert warehouse.providers.read().count() == len(files)
+
+
 def test_a_full_load_after_a_provider_load_adds_only_the_rates(warehouse):
     write_files(warehouse.landing_folder, {RATES_A: simple_in_network(1, 2), BROKEN: b""})
     for job in (loads.ingest_provider_references, loads.ingest_provider_references, loads.ingest_in_network):
@@ -250,7 +260,7 @@ def test_repairing_twice_changes_nothing_and_the_hopeless_are_quarantined(spark,
     assert_same_rows(
         maintenance.repair_identifiers(repaired).select(providers.columns), repaired.select(providers.columns)
     )
-    quarantined = spark.read.parquet(warehouse.path("quarantined_providers")).select(repaired.columns)
+    quarantined = warehouse.published("quarantined_providers")
     assert not quarantined.isEmpty()
     assert_same_rows(quarantined, repaired.where("tin_value IS NULL"))
 
