@@ -19,6 +19,9 @@ from ratebook.schemas import CODE
 from ratebook.scratch import materialize
 
 _BILL = ["fn", "reporting_entity_name", "tin_value", *CODE, "billing_class", "billed_charge", "allowed_amount"]
+_BILL_GROUPS = {"entity": ["reporting_entity_name"], "tin": ["tin_value"], "code": CODE}
+# A group's mean is drawn toward the overall mean as if it had this many more average bills.
+_PRIOR_BILLS = {"entity": 5.0, "tin": 2.0, "code": 0.5}
 # A log price further than this from its estimate pulls no harder, which disarms filler rates.
 _RESIDUAL_LIMIT = 0.5
 _LARGEST_LOGARITHM = 700.0
@@ -44,7 +47,7 @@ def predict_allowed_amount(amounts: DataFrame, cutoff: date) -> DataFrame:
 
     training = training.withColumn("share", F.col("share") - usual_share)
     known = training
-    for name, keys in {"entity": ["reporting_entity_name"], "tin": ["tin_value"], "code": CODE}.items():
+    for name, keys in _BILL_GROUPS.items():
         sums = F.struct(F.count("*").alias("bills"), F.sum("share").alias("share"), F.sum("billed").alias("billed"))
         history = Lookup(training.groupBy(*keys).agg(sums.alias(name)))
         known, scored = (join_lookup(rows, history, keys, "left", nulls_match=True) for rows in (known, scored))
@@ -74,12 +77,11 @@ def _bill_features(own_weight: int) -> list[Column]:
     def total(group: str, name: str) -> Column:
         return F.zeroifnull(F.col(group)[name]) - own_weight * F.col(name)
 
-    return [
-        total("entity", "share") / (others("entity") + 5),
-        total("tin", "share") / (others("tin") + 2),
-        total("code", "share") / (others("code") + 0.5),
-        (total("code", "billed") - others("code") * F.col("billed")) / (others("code") + 0.5),
-    ]
+    def shrunk(group: str, value: Column) -> Column:
+        return value / (others(group) + _PRIOR_BILLS[group])
+
+    below_usual_bill = total("code", "billed") - others("code") * F.col("billed")
+    return [*(shrunk(group, total(group, "share")) for group in _BILL_GROUPS), shrunk("code", below_usual_bill)]
 
 
 def estimate_prices(known: DataFrame, wanted: DataFrame, sweeps: int = 2) -> DataFrame:

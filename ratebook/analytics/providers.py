@@ -17,8 +17,8 @@ from ratebook.operators.snapshots import Snapshots
 from ratebook.operators.toc import listed_sources
 from ratebook.scratch import materialize
 
-# Sketches of 2^14 registers take at most 8 KB and have a standard error of 0.8%.
-_SKETCH_BITS = 14
+# Sketches of 2^13 registers take about 4 KB at most and have a standard error of 1.2%.
+_SKETCH_BITS = 13
 
 
 def npi_directory(providers: DataFrame, amounts: DataFrame) -> DataFrame:

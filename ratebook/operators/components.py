@@ -1,6 +1,6 @@
 """Connected components, for grouping names that are linked through chains of any length.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges
+The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges
 into the neighbor with the lowest hash. That removes a constant share of the nodes in each step, for
 long chains and for large stars alike, and needs only aggregations and joins.
 """

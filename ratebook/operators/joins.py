@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.hashing import row_hash
+from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
 from ratebook.session import BROADCAST_BYTES, PARTNERS_PER_TASK
 
@@ -66,16 +67,28 @@ def join_lookup(
 def join_partners(facts: DataFrame, side: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``facts`` with a side that may have very many rows per key.
 
-    Adaptive execution sees only input sizes, so it misses a key that is hot because of what it
-    expands to. When the side has to be shuffled, such a key's partners are dealt into slices, and its
-    facts meet each slice in a different task.
+    Adaptive execution sees only input sizes, so it misses a key that is hot because of what it expands to.
+    If there is such a key and the side can be broadcast, the facts are first spread evenly. If it cannot, the
+    key's partners are dealt into slices, and its facts meet each slice in a different task.
     """
     lookup = _as_lookup(side)
-    if lookup.small:
+    needed = F.ceil(F.count("*") / PARTNERS_PER_TASK.of(facts.sparkSession))
+    wide = lookup.rows.groupBy(*keys).agg(needed.alias("_slices")).where(F.col("_slices") > 1)
+    if wide.isEmpty():
         return join_lookup(facts, lookup, keys, how)
+    if lookup.small:
+        return join_lookup(spread(facts, *facts.columns), lookup, keys, how)
+    return _join_by_slice(facts, lookup, Lookup(wide), keys, how)
 
-    needed = F.ceil(F.count("*") / PARTNERS_PER_TASK.of(facts.sparkSession))
-    wide_keys = Lookup(lookup.rows.groupBy(*keys).agg(needed.alias("_slices")).where(F.col("_slices") > 1))
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join on grouping keys, among which null is a value like any other."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def _join_by_slice(facts: DataFrame, lookup: Lookup, wide_keys: Lookup, keys: Sequence[str], how: str) -> DataFrame:
     slices = F.coalesce("_slices", F.lit(1))
     partners = join_lookup(lookup.rows, wide_keys, keys, "left").select(
         *lookup.rows.columns,
@@ -91,13 +104,6 @@ def join_partners(facts: DataFrame, side: DataFrame | Lookup, keys: Sequence[str
     )
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on grouping keys, among which null is a value like any other."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
-
-
 def _with_sort_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hash of the keys to sort by first. File names are long and begin alike, so they sort slowly."""
     # As text, equal keys hash alike even if the two sides' integer types differ.

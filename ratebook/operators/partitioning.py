@@ -13,7 +13,7 @@ def spread(rows: DataFrame, *keys: Column | str, max_tasks: int | None = None) -
     """Distribute rows over the whole cluster by ``keys``: one task per core, or per configured shuffle partition.
 
     A row that names a file is tiny but stands for minutes of work. The partition count is explicit
-    because adaptive execution would judge by bytes and merge all such rows into one task.
+    because adaptive execution goes by bytes and would merge all such rows into one task.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

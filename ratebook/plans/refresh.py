@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK
-from ratebook.operators.joins import Lookup, join_lookup
+from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, file_stem
+from ratebook.operators.joins import join_lookup
 from ratebook.operators.ledger import COMPLETED, ledger_entries
 from ratebook.operators.selection import DirectStorage, download_requests, price_file_urls
 from ratebook.plans.downloads import download
@@ -47,11 +47,11 @@ def monthly_refresh(
     not_fetched = downloads.where(F.col("status") != DOWNLOADED).join(listed, ["kind", "file_name"])
     warehouse.ledger.append(ledger_entries(not_fetched, warehouse.ledger.read()))
 
-    unzipped_names = found_in("unzipped").select("kind", F.col("source").alias("file_name")).distinct()
+    unzipped_names = found_in("unzipped").select("kind", "source", F.col("source").alias("file_name")).distinct()
     files = union_batches(
-        join_lookup(unzipped, Lookup(unzipped_names), ["file_name"]),
-        join_lookup(landed, Lookup(found_in("landing").select("kind", "file_name")), ["file_name"]),
-        downloaded_files(downloads, warehouse.landing_folder),
+        join_lookup(unzipped, unzipped_names, ["file_name"]),
+        join_lookup(landed, found_in("landing").select("kind", "source", "file_name"), ["file_name"]),
+        downloaded_files(downloads, warehouse.landing_folder).withColumn("source", file_stem("file_name")),
     )
     load_in_network(files.where(F.col("kind") == IN_NETWORK), warehouse)
     load_allowed_amounts(files.where(F.col("kind") == ALLOWED_AMOUNTS), toc, warehouse, insurer)

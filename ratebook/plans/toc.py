@@ -73,12 +73,11 @@ def merge_republished_toc(manifest_lines: DataFrame, site: Site, warehouse: Ware
 def _fetch(urls: DataFrame, host: Host) -> DataFrame:
     """Download into a new folder, since a URL's content may change, under names that cannot collide."""
     folder = new_folder(urls.sparkSession, TOC)
-    name = url_file_name("url")
     requests = urls.select(
         F.lit(TOC).alias("kind"),
-        F.concat(F.sha2("url", 256), F.when(name.endswith(".gz"), ".gz").otherwise(".json")).alias("file_name"),
+        F.concat(F.sha2("url", 256), F.lit(".json")).alias("file_name"),
         "url",
-        name.alias("remote_name"),
+        url_file_name("url").alias("remote_name"),
         F.lit(False).alias("conflict"),
     )
     return downloaded_files(fetch_files(requests, folder, host), folder).select("url", "path")

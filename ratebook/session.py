@@ -45,8 +45,8 @@ PIECE_BYTES = Setting("spark.ratebook.pieceBytes", 2 << 20)
 LOAD_BYTES = Setting("spark.ratebook.loadBytes", 1 << 40)
 # A join side is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.ratebook.broadcastBytes", 64 << 20)
-# In a shuffled many-to-many join, a key with more partners than this is split over several tasks.
-PARTNERS_PER_TASK = Setting("spark.ratebook.partnersPerTask", 2_000)
+# In a many-to-many join, a key with more partners than this is split over several tasks.
+PARTNERS_PER_TASK = Setting("spark.ratebook.partnersPerTask", 250)
 # The most rows of one group, one row's expansion or one graph that a single task handles.
 ROWS_PER_TASK = Setting("spark.ratebook.rowsPerTask", 500_000)
 

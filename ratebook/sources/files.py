@@ -77,7 +77,9 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 
 def with_lineage(files: DataFrame) -> DataFrame:
-    """Add ``source``, the file key that every row loaded from a file carries."""
+    """Add ``source``, the file key that every row loaded from a file carries, unless the frame has it."""
+    if "source" in files.columns:
+        return files
     key = F.when(is_packed(files), file_stem("file_name")).otherwise(F.col("file_name"))
     return files.withColumn("source", key)
 
@@ -88,7 +90,7 @@ def payload(files: DataFrame, name: str) -> Column:
 
 
 def is_packed(files: DataFrame) -> Column:
-    """Whether a file should be gzip: all are, but for unzipped text and names that end in ``.json``."""
+    """Whether a file must be gzip: all must, but for unzipped text and names that end in ``.json``."""
     stored_name = F.coalesce(payload(files, "path"), F.when(payload(files, "content").isNotNull(), F.col("file_name")))
     return F.coalesce(~stored_name.endswith(".json"), F.lit(False))
 
@@ -111,13 +113,16 @@ def open_stored(file: dict) -> BinaryIO:
 
 
 @contextmanager
-def open_unzipped(file: dict) -> Iterator[BinaryIO]:
+def open_unzipped(file: dict, may_be_plain: bool = False) -> Iterator[BinaryIO]:
     """The text of all gzip members of a file's row. Damage raises one of ``GZIP_ERRORS``."""
     with io.BufferedReader(open_stored(file), storage.COPY_BYTES) as stored:
-        if not stored.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
+        if stored.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC):
+            with gzip.GzipFile(fileobj=stored, mode="rb") as text:
+                yield text
+        elif may_be_plain:
+            yield stored
+        else:
             raise NotGzip(file["file_name"])
-        with gzip.GzipFile(fileobj=stored, mode="rb") as text:
-            yield text
 
 
 def expand_rows(rows: DataFrame, work: RowWork, schema: str) -> DataFrame:

@@ -12,12 +12,12 @@ from http.client import HTTPException
 from typing import BinaryIO, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook import schemas
+from ratebook import __version__, schemas
 from ratebook.scratch import materialize
 from ratebook.sources import storage
 from ratebook.sources.files import for_each_file, open_stored
@@ -31,6 +31,7 @@ CONFLICT = "conflict"
 _TRANSIENT_CLIENT_ERRORS = {HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS}
 # The characters that URL syntax reserves, and the escape sign.
 _URL_SYNTAX = ":/?#[]@!$&'()*+,;=%"
+_HEADERS = {"User-Agent": f"ratebook/{__version__}"}
 
 Opener = Callable[[dict], BinaryIO]
 
@@ -70,7 +71,7 @@ class WebHost:
         url = quote(request["url"].strip(), safe=_URL_SYNTAX)
         if urlsplit(url).scheme not in self.schemes:
             raise ValueError(f"only {', '.join(self.schemes)} URLs are fetched")
-        return urlopen(url, timeout=self.timeout_seconds)
+        return urlopen(Request(url, headers=_HEADERS), timeout=self.timeout_seconds)
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,11 @@ def downloaded_files(outcomes: DataFrame, folder: str) -> DataFrame:
 
 
 class _WholeResponse(io.RawIOBase):
-    """A response that raises at its end if it was empty or shorter than announced."""
+    """A response that raises if it is partial, empty or shorter than announced."""
 
     def __init__(self, response: BinaryIO):
+        if getattr(response, "status", None) not in (None, HTTPStatus.OK):
+            raise ConnectionError(f"the response had status {response.status}")
         announced = getattr(response, "headers", {}).get("Content-Length", "")
         self._response = response
         self._missing = max(int(announced) if announced.isdigit() else 0, 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.partitioning import spread
 from ratebook.session import PIECE_BYTES
-from ratebook.sources.files import GZIP_ERRORS, for_each_file, is_packed, open_stored, open_unzipped, with_lineage
+from ratebook.sources.files import GZIP_ERRORS, for_each_file, is_packed, open_unzipped, with_lineage
 from ratebook.sources.json_cuts import cut_object, starts_object
 from ratebook.sources.storage import blocks
 
@@ -66,7 +66,7 @@ def _cut_file(file: dict, piece_bytes: int, whole_elements: bool) -> Iterator[tu
 
 def _pieces(file: dict, piece_bytes: int, whole_elements: bool) -> Iterable[tuple[int | None, bytes]]:
     def read_blocks() -> Iterator[bytes]:
-        with open_unzipped(file) if file["packed"] else open_stored(file) as stream:
+        with open_unzipped(file, may_be_plain=not file["packed"]) as stream:
             yield stream.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
             yield from blocks(stream, piece_bytes)
 

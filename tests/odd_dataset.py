@@ -50,6 +50,8 @@ LOCATIONS = [
     location("2024-05-01_ZIP_in-network-rates.json.zip"),
     location("2024-05-01_ZIP_in-network-rates.json.gzip"),
     location("x_allowed-amounts.json.gz_in-network-rates.json.gz"),
+    location("ELSEWHERE.json", folder="a_in-network-rates.json.gz"),
+    "https://payer.example/FOLDER_in-network-rates.json.gz/",
     "https://payer.example/dl?xfn=no&fn=&fn=LATE_allowed-amounts.json.gz&fn=never",
     "https://payer.example/a&fn=b/PATH_in-network-rates.json.gz?next=/c",
     "",
@@ -135,6 +137,7 @@ def _landed_contents() -> dict[str, bytes]:
         "BYTE_allowed-amounts.json.gz": whole[:1],
         "TAIL_allowed-amounts.json.gz": whole + b"tail",
         "PLAIN_allowed-amounts.json.gz": text.encode(),
+        "ELSEWHERE.json": packed(samples.simple_in_network(5)),
         "NULL_allowed-amounts.json.gz": packed("null"),
         "2024-05-01_ZIP_in-network-rates.json.gz": packed(samples.simple_in_network(1, 2, 3)),
         "2024-05-01_ZIP_in-network-rates.json.zip": b"PK\x03\x04",

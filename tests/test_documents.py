@@ -129,6 +129,7 @@ def test_damage_anywhere_excludes_the_whole_file_and_only_that(spark, tmp_path,
     files = {
         "ok.gz": packed(text),
         "ok-two-members.gz": packed(text[:999]) + packed(text[999:]),
+        "ok-served-with-gzip-encoding.json": packed(text),
         "ok-byte-order-mark.json": codecs.BOM_UTF8 + text.encode(),
         "ok-padded.json": " " * 3_000 + text + "\n" * 3_000,
         "bad_gzip-empty.gz": b"",
@@ -151,7 +152,7 @@ def test_damage_anywhere_excludes_the_whole_file_and_only_that(spark, tmp_path,
     expected = {name: name.split("-")[0].split(".")[0] for name in files}
     assert dict(tuples(documents.files.select("file_name", "status"))) == expected
     rows_per_file = flatten_in_network_rates(documents.parts()).groupBy("source").count()
-    assert [count for _, count in tuples(rows_per_file)] == [20] * 4
+    assert [count for _, count in tuples(rows_per_file)] == [20] * 5
 
 
 def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):

@@ -6,7 +6,9 @@ import hashlib
 import io
 import os
 from dataclasses import dataclass
+from http.client import HTTPResponse
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 from ratebook.sources.files import list_files
@@ -16,6 +18,14 @@ from tests.support import frame, records, tuples
 
 NO_PAUSE = Retries(pause_seconds=0)
 
+# Made-up answers as they would come over the wire.
+WIRE_ANSWERS = {
+    "whole": b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nwhole",
+    "short": b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nwh",
+    "torn": b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nwh\r\n",
+    "partial": b"HTTP/1.1 206 Partial Content\r\nContent-Length: 2\r\n\r\nwh",
+}
+
 
 def fetch(spark, folder: Path, host, urls: dict[str, str], conflicts=()) -> dict[str, dict]:
     schema = "kind STRING, file_name STRING, url STRING, remote_name STRING, conflict BOOLEAN"
@@ -47,8 +57,9 @@ class ScriptedHost:
                 return type("Fatal", (io.BytesIO,), {"read": lambda *_: os._exit(1)})()
             if word.isdigit():
                 raise HTTPError(request["url"], int(word), "scripted", None, None)
-            response = type("Response", (io.BytesIO,), {"headers": {"Content-Length": "5"}})
-            return response(b"whole" if word == "whole" else b"wh")
+            response = HTTPResponse(SimpleNamespace(makefile=lambda _: io.BytesIO(WIRE_ANSWERS[word])))
+            response.begin()
+            return response
 
         return requests, answer
 
@@ -81,7 +92,12 @@ def test_a_published_url_cannot_read_local_files(spark, tmp_path):
 
 def test_passing_failures_are_retried_a_bounded_number_of_times(spark, tmp_path):
     log = Path(write_files(tmp_path / "log", {}))
-    scripts = {"recovers": "503 429 short whole", "always-short": "short", "always-down": "500", "gone": "404 whole"}
+    scripts = {
+        "recovers": "503 429 short whole",
+        "always-short": "torn partial short",
+        "always-down": "500",
+        "gone": "404 whole",
+    }
 
     outcomes = fetch(spark, tmp_path / "landing", ScriptedHost(log), scripts)
 

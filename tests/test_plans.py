@@ -85,16 +85,17 @@ def test_a_hot_key_is_split_when_the_side_is_too_large_to_broadcast(spark, plan_
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_with_many_partners_is_shared_among_tasks(spark):
+@pytest.mark.parametrize("broadcast_bytes, facts", [(1_000, 3), (10**7, 200)], ids=["shuffled", "broadcast"])
+def test_a_key_with_many_partners_is_shared_among_tasks(spark, broadcast_bytes, facts):
     side = spark.range(20_000).select(F.lit("hot").alias("key"), "id")
-    facts = spark.range(10).select(F.lit("hot").alias("key"))
+    in_one_task = spark.range(facts, numPartitions=1).select(F.lit("hot").alias("key"), F.col("id").alias("fact"))
     limits = {
-        "spark.ratebook.broadcastBytes": "1000",
+        "spark.ratebook.broadcastBytes": str(broadcast_bytes),
         "spark.ratebook.partnersPerTask": "200",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, limits):
-        assert largest_share(join_partners(facts, side, ["key"])) < 0.25
+        assert largest_share(join_partners(in_one_task, side, ["key"])) < 0.25
 
 
 @pytest.mark.parametrize(
