@@ -54,12 +54,18 @@ def validate_in_network_documents(files: DataFrame) -> DataFrame:
         "used": F.array_distinct(F.flatten(F.array_compact(rates["provider_references"]))),
         "defined": field_or_default("provider_references.provider_group_id", []),
     }
-    documents = read_in_network(files, keep=summary, whole_elements=True)
+    documents = read_in_network(files, keep=summary)
     parts = documents.parts()
-    totals = parts.groupBy("file_name").agg(
+    # The parts of one oversized item share a position, and together are one item.
+    by_position = parts.groupBy("file_name", "position").agg(
+        F.max("items").alias("items"),
+        F.sum("largest_item_rows").alias("item_rows"),
+        F.sum("unreferenced_prices").alias("unreferenced"),
+    )
+    totals = by_position.groupBy("file_name").agg(
         F.sum("items").alias("items"),
-        F.max("largest_item_rows").alias("largest_item_rows"),
-        F.sum("unreferenced_prices").alias("unreferenced_prices"),
+        F.max("item_rows").alias("largest_item_rows"),
+        F.sum("unreferenced").alias("unreferenced_prices"),
     )
     used = parts.select("file_name", F.explode(F.array_except("used", "defined")).alias("id")).distinct()
     defined = parts.select("file_name", F.explode("defined").alias("id"))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.analytics import ghost_rates
 from ratebook.analytics.models import evaluate_price_estimates, predict_allowed_amount, price_tiers
+from ratebook.operators.prices import group_tins
 from ratebook.quality.tables import sample_rates_for_audit
 from ratebook.queries import models, prices, providers
 from ratebook.queries import sql_fragments as sql
-from ratebook.queries.dataset import table
-from ratebook.schemas import CODE
+from ratebook.queries.dataset import table, tables
+from ratebook.schemas import CODE, PROVIDER_GROUP
 from tests.support import assert_same_rows, dataset, frame, records, run_sql, tuples
 
 CUTOFF = date(2024, 4, 1)
@@ -196,6 +197,17 @@ def test_ghost_scores_follow_what_providers_have_billed(spark, routes):
     assert ghost_rates.without_ghost_rates(rates, scores, max_score=0.9).count() == 660
 
 
+def test_services_that_are_billed_later_get_lower_ghost_scores(spark):
+    rates, members, amounts = tables(spark, dataset("sf0.01"), "stored_rates", "stored_providers", "stored_amounts")
+    is_later = F.col("fn") >= "2024-04"
+    scores = ghost_rates.score_ghost_rates(rates, members, amounts.where(~is_later))
+    performed = amounts.where(is_later).join(group_tins(members), "tin_value").select(*PROVIDER_GROUP, *CODE).distinct()
+
+    unknown = scores.where(~F.col("evidence").isin("billed_service", "no_providers"))
+    labeled = unknown.join(performed.withColumn("real", F.lit(1)), performed.columns, "left").toPandas()
+    assert labeled.ghost_score.rank(pct=True)[labeled.real == 1].mean() < 0.3
+
+
 def test_every_coded_rate_gets_one_ghost_score(spark, odd_dir):
     scores = models.detect_ghost_rates(spark, odd_dir)
     statement = f"""
