@@ -91,11 +91,17 @@ def identifier_quality(providers: DataFrame, amounts: DataFrame) -> DataFrame:
 
 
 def conflicting_rates(rates: DataFrame) -> DataFrame:
-    """The services for which one file gives one provider group several prices. Code lists are compared as sets."""
+    """The services for which one file gives one provider group several prices; code lists are compared as sets.
+
+    Few services conflict. They are first narrowed down by a hash, so that only their rows are counted in full.
+    """
     as_sets = {name: join_codes(F.sort_array(split_codes(name))) for name in ("service_code", "billing_code_modifier")}
     service = [*PROVIDER_GROUP, *CODE, *PRICE_TERMS]
     prices = dollar_rows(rates).where(F.isnotnull("provider_reference")).withColumns(as_sets)
-    spans = prices.groupBy(*service).agg(
+    hashed = prices.select(*service, "negotiated_rate", F.xxhash64(*service).alias("hash"))
+    ranges = hashed.groupBy("hash").agg((F.min("negotiated_rate") < F.max("negotiated_rate")).alias("varies"))
+    suspects = join_lookup(hashed, ranges.where("varies").select("hash"), ["hash"])
+    spans = suspects.groupBy(*service).agg(
         F.count_distinct("negotiated_rate").alias("distinct_rates"),
         F.min("negotiated_rate").alias("min_rate"),
         F.max("negotiated_rate").alias("max_rate"),
@@ -106,7 +112,8 @@ def conflicting_rates(rates: DataFrame) -> DataFrame:
 def identical_rate_files(rates: DataFrame) -> DataFrame:
     """Group the files that hold the same set of prices; the least name stands for each group."""
     price = [*CODE, *PRICE_TERMS, "negotiated_rate", "provider_reference"]
-    groups = equal_sets(rates.select("source", *price).distinct(), "source", price)
+    digest = {"high": row_hash(price, seed=1), "low": row_hash(price, seed=2)}
+    groups = equal_sets(rates.withColumns(digest).select("source", *digest).distinct(), "source", list(digest))
     return groups.toDF("source", "distinct_rows", "canonical_source", "group_size")
 
 
