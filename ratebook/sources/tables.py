@@ -150,7 +150,8 @@ class FolderTable(Table):
 class CatalogTable(Table):
     """An append-only table of a Spark catalog.
 
-    Restarts are safe if its format commits appends atomically, as Delta Lake and Iceberg do.
+    Restarts are safe if its format commits appends atomically, as Delta Lake and Iceberg do. It does not track
+    loads, so every load first scans its file key column.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType | str, table_format: str = "parquet"):

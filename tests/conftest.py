@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hypothesis
 import pytest
 
 from ratebook.plans.warehouse import Warehouse
@@ -7,6 +8,16 @@ from ratebook.session import local_session
 from tests.odd_dataset import write_odd_dataset
 from tests.support import CLUSTER_LIKE, dataset, settings
 
+# The same examples in every run, and no verdicts that depend on the speed of the machine.
+hypothesis.settings.register_profile(
+    "repeatable",
+    derandomize=True,
+    database=None,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

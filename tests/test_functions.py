@@ -107,7 +107,7 @@ def test_edge_cases(spark, name):
     assert dict(zip(expected, apply(spark, function, expected))) == expected
 
 
-@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.text(st.sampled_from("%+*~ ?=/:&#2FA") | st.characters(codec="utf-8"), min_size=1), min_size=20))
 def test_url_coding_agrees_with_the_standard_library(spark, texts):
     assert apply(spark, urls.percent_encode, texts) == [quote(text, safe=urls.KEPT_IN_URLS) for text in texts]

@@ -22,7 +22,7 @@ VALUES = st.recursive(
 )
 DOCUMENTS = st.dictionaries(TEXTS, VALUES | st.lists(VALUES, max_size=6), max_size=4)
 PIECE_SIZES = st.integers(1, 60)
-thorough = settings(max_examples=400, deadline=None, derandomize=True, database=None)
+thorough = settings(max_examples=400)
 
 
 def cut(text: bytes, size: int, whole_elements: bool = True) -> list[tuple[int | None, bytes]]:

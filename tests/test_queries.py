@@ -6,7 +6,8 @@ documents are cut into pieces, nothing is broadcast and hot keys are split.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,15 +21,25 @@ QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if reference_sql(query) or hasattr(Expected, name)]
 
 
+def run_all(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """The finished results. Small jobs mostly wait, so several run at once; the streams take turns."""
+    with ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name.startswith("stream_") else batch).submit(
+                lambda query: query(spark, data_dir).toArrow(), QUERIES[name]
+            )
+            for name in names
+        }
+
+
 @pytest.fixture(scope="module", params=["usual", "odd"])
 def run(request, spark, odd_dir):
-    """A dataset and the selected queries' results. Small jobs mostly wait, so several run at once."""
+    """A dataset and the selected queries' results."""
     data_dir, limits = (dataset("sf0.01"), {}) if request.param == "usual" else (odd_dir, CLUSTER_LIKE)
     cases = [test.callspec.params for test in request.session.items if test.function is test_result]
     names = [case["name"] for case in cases if case["run"] == request.param]
-    with settings(spark, limits), ThreadPoolExecutor(4) as pool:
-        results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-    return data_dir, results
+    with settings(spark, limits):
+        return data_dir, run_all(spark, data_dir, names)
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -44,6 +55,5 @@ def test_result(run, name):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     for table, schema in TABLES.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
-    with ThreadPoolExecutor(4) as pool:
-        results = dict(zip(QUERIES, pool.map(lambda query: tuples(query(spark, str(tmp_path))), QUERIES.values())))
+    results = {name: tuples(done.result()) for name, done in run_all(spark, str(tmp_path), QUERIES).items()}
     assert {name: rows for name, rows in results.items() if rows} == {"pending_count": [(0,)]}
