@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.sources.files import expand_rows, union_batches
-from ratebook.sources.pieces import cut_documents
+from ratebook.sources.pieces import UNCUTTABLE, cut_documents
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 _TALLY = "kind STRING, file_name STRING, path STRING, depth INT, json_type STRING, occurrences BIGINT"
@@ -36,7 +36,7 @@ def tally_values(
     )
     schema = f"{_TALLY}, {description}" if describe else _TALLY
     tally = partial(_tally_piece, describe=describe, width=len(schemas.columns(schema)))
-    return expand_rows(pieces.select("kind", "file_name", "position", F.col("text").cast("binary")), tally, schema)
+    return expand_rows(pieces.withColumn("text", F.col("text").cast("binary")), tally, schema)
 
 
 def printable(text: str) -> str:
@@ -46,6 +46,8 @@ def printable(text: str) -> str:
 
 def _tally_piece(piece: dict, describe: Callable[[object], tuple] | None, width: int) -> Iterator[tuple]:
     file = piece["kind"], piece["file_name"]
+    if piece["fault"] == UNCUTTABLE:
+        raise ValueError(f"{piece['file_name']} has an element that is too large to be tallied.")
     try:
         # int() refuses NaN and Infinity, which are not JSON.
         root = json.loads(piece["text"] or b"", parse_constant=int)

@@ -15,8 +15,9 @@ from ratebook.operators.selection import employer_files
 from ratebook.plans.warehouse import Warehouse
 from ratebook.scratch import materialize
 from ratebook.sources import storage
-from ratebook.sources.documents import BAD_GZIP, MISSING, read_allowed_amounts
+from ratebook.sources.documents import MISSING, read_allowed_amounts
 from ratebook.sources.files import GZIP_ERRORS, for_each_file, open_stored, open_unzipped
+from ratebook.sources.pieces import BAD_GZIP
 
 UNZIPPED = "unzipped"
 ARCHIVED = "archived"

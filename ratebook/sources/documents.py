@@ -18,20 +18,19 @@ from ratebook.functions.fields import sum_over
 from ratebook.operators.joins import Lookup, join_lookup
 from ratebook.scratch import materialize
 from ratebook.session import ROWS_PER_TASK
-from ratebook.sources.pieces import cut_documents
+from ratebook.sources.pieces import BAD_GZIP, UNCUTTABLE, cut_documents
 
 OK = "ok"
 # Sound, but with providers listed inline or in another file, whose prices a load would lose.
 UNSUPPORTED = "unsupported"
 # Not one JSON object, or with a value of the wrong type.
 BAD_DOCUMENT = "bad_document"
-BAD_GZIP = "bad_gzip"
 # Listed, but nowhere to be found.
 MISSING = "missing"
 
-DAMAGED = [BAD_DOCUMENT, BAD_GZIP]
+DAMAGED = [BAD_DOCUMENT, UNCUTTABLE, BAD_GZIP]
 
-_BY_SEVERITY = [OK, UNSUPPORTED, BAD_DOCUMENT, BAD_GZIP]
+_BY_SEVERITY = [OK, UNSUPPORTED, *DAMAGED]
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNREADABLE,
@@ -111,12 +110,13 @@ def _read(
         keep = {field.name: F.col(field.name) for field in fields if field.name not in header}
 
     document = F.from_json("text", f"{schema}, {_UNREADABLE} STRING", _STRICT_JSON)
-    severity = (
-        F.when(F.col("bad_gzip"), _BY_SEVERITY.index(BAD_GZIP))
-        .when(F.isnull("document") | F.isnotnull(_UNREADABLE), _BY_SEVERITY.index(BAD_DOCUMENT))
-        .when(unsupported, _BY_SEVERITY.index(UNSUPPORTED))
-        .otherwise(_BY_SEVERITY.index(OK))
+    verdict = (
+        F.when(F.isnotnull("fault"), F.col("fault"))
+        .when(F.isnull("document") | F.isnotnull(_UNREADABLE), BAD_DOCUMENT)
+        .when(unsupported, UNSUPPORTED)
+        .otherwise(OK)
     )
+    severity = F.array_position(F.lit(_BY_SEVERITY), verdict).cast("int")
     derived = {"position": F.zeroifnull("position"), "severity": severity, **totals, **keep}
     parsed = materialize(
         pieces.withColumn("document", document)
@@ -124,7 +124,7 @@ def _read(
         .select("file_name", "source", *header, *(column.alias(name) for name, column in derived.items()))
     )
 
-    status = F.get(F.lit(_BY_SEVERITY), F.max("severity"))
+    status = F.element_at(F.lit(_BY_SEVERITY), F.max("severity"))
     files = parsed.groupBy("file_name", "source").agg(
         status.alias("status"),
         *(F.max(name).alias(name) for name in header),

@@ -18,12 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Spark could not hold a longer piece in one row together with what it parses to.
+LARGEST_PIECE_BYTES = 1 << 30
+
 _WHITE_SPACE = b" \t\r\n"
 _BRACKET_TO_BRACE = ord("[") ^ ord("{")
 _DEPTH_CHANGE = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int32)
 _LIST_OPENING = re.compile(rb'"(?:[^"\\]|\\.)*"\s*:\s*\[\Z', re.DOTALL)
 
 
+class Uncuttable(Exception):
+    """Too much text went by without a place to cut, as when damage hides the structure of a huge file."""
+
+
 class _Run(NamedTuple):
     """Consecutive elements of a list: their text or, for one oversized element, its place in the stream."""
 
@@ -103,6 +110,7 @@ def _take_lists(blocks: Iterable[bytes], outline: bytearray, longest_element: fl
                 outline += bracket
                 open_list = _OpenList(block_offset + start, len(outline), longest_element) if bracket == b"[" else None
         block_offset += len(block)
+        _check_size(outline)
 
 
 class _OpenList:
@@ -134,6 +142,7 @@ class _OpenList:
         self._end += len(text)
         if self._held is not None:
             self._held += text
+            _check_size(self._held)
 
     def _release(self, elements: int) -> _Run:
         # Where an element is missing next to a comma, the comma is kept so that it stays a syntax error.
@@ -145,6 +154,11 @@ class _OpenList:
         return run
 
 
+def _check_size(text: bytearray) -> None:
+    if len(text) > LARGEST_PIECE_BYTES:
+        raise Uncuttable
+
+
 def _list_marks(blocks: Iterable[bytes]) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
     """Each block, with the offsets of the brackets of the object's own lists and of the commas in them."""
     depth, in_string, escaping = 0, False, False

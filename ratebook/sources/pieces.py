@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 from ratebook.operators.partitioning import spread
 from ratebook.session import PIECE_BYTES
 from ratebook.sources.files import GZIP_ERRORS, for_each_file, is_packed, open_unzipped, with_lineage
-from ratebook.sources.json_cuts import cut_object, starts_object
+from ratebook.sources.json_cuts import Uncuttable, cut_object, starts_object
 from ratebook.sources.storage import blocks
 
+BAD_GZIP = "bad_gzip"
+UNCUTTABLE = "uncuttable"
+
 # ``position`` is the index, in its list, of a list piece's first element. It is null for the outline, the one
-# piece that has the header fields. A small document is its own outline, unchanged.
-PIECES = "file_name STRING, source STRING, piece INT, position BIGINT, text BINARY, bad_gzip BOOLEAN"
+# piece that has the header fields. A small document is its own outline, unchanged. A file that cannot be read to
+# its end also gets a row without text that names the ``fault``.
+PIECES = "file_name STRING, source STRING, piece INT, position BIGINT, text BINARY, fault STRING"
 
 # An element is oversized if it is longer than this many pieces.
 _PIECES_PER_ELEMENT = 2
@@ -48,9 +52,7 @@ def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
 
     ready = F.coalesce(F.octet_length("body") <= piece_bytes, F.lit(False))
     text = F.ltrim("body", F.lit(codecs.BOM_UTF8.decode()))
-    small_texts = files.where(ready).select(
-        "file_name", "source", F.lit(0).alias("piece"), text.alias("text"), F.lit(False).alias("bad_gzip")
-    )
+    small_texts = files.where(ready).select("file_name", "source", F.lit(0).alias("piece"), text.alias("text"))
     pieces = streamed(files.where(~ready)).unionByName(small_texts, allowMissingColumns=True)
     return spread(pieces, "file_name", "piece")
 
@@ -59,9 +61,11 @@ def _cut_file(file: dict, piece_bytes: int, whole_elements: bool) -> Iterator[tu
     names = file["file_name"], file["source"]
     try:
         for number, (position, text) in enumerate(_pieces(file, piece_bytes, whole_elements)):
-            yield *names, number, position, text, False
+            yield *names, number, position, text, None
     except GZIP_ERRORS:
-        yield *names, -1, None, None, True
+        yield *names, -1, None, None, BAD_GZIP
+    except Uncuttable:
+        yield *names, -1, None, None, UNCUTTABLE
 
 
 def _pieces(file: dict, piece_bytes: int, whole_elements: bool) -> Iterable[tuple[int | None, bytes]]:

@@ -14,11 +14,12 @@ from ratebook.operators.in_network import flatten_in_network_rates, flatten_prov
 from ratebook.operators.manifests import listed_urls, read_newest_manifests
 from ratebook.operators.toc import flatten_toc, one_plan_per_file
 from ratebook.queries import cleaning, loads
+from ratebook.sources import json_cuts
 from ratebook.sources.documents import read_allowed_amounts, read_in_network, read_toc
 from ratebook.sources.files import list_files
 from tests import brute_force, samples
 from tests.samples import group, in_network_document, item, location, packed, price, rate, write_files
-from tests.support import assert_same_rows, frame, records, stored, tuples
+from tests.support import assert_same_rows, frame, records, settings, stored, tuples
 
 
 def test_listing_shows_empty_and_underscored_files_but_no_hidden_ones_or_folders(spark, tmp_path):
@@ -155,6 +156,15 @@ def test_damage_anywhere_excludes_the_whole_file_and_only_that(spark, tmp_path,
     assert [count for _, count in tuples(rows_per_file)] == [20] * 5
 
 
+def test_a_file_without_a_place_to_cut_is_reported_before_it_exhausts_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_cuts, "LARGEST_PIECE_BYTES", 10_000)
+    large_item = item("1", *(rate([1], price(number)) for number in range(500)))
+    files = {"divisible.gz": in_network_document(large_item), "solid.gz": {"in_network": large_item}}
+    with settings(spark, {"spark.ratebook.pieceBytes": "1000"}):
+        outcomes = read_in_network(list_files(spark, write_files(tmp_path, files))).files
+    assert tuples(outcomes.select("status", "price_rows")) == [("ok", 500), ("uncuttable", None)]
+
+
 def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):
     split = sorted(records(loads.split_in_network_documents(spark, odd_dir)), key=lambda record: record["position"])
     for file in stored(odd_dir, "in_network_documents"):
