@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -25,7 +26,11 @@ Job = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and options.employer is not None:
+        if "employer" not in inspect.signature(all_queries()[options.name]).parameters:
+            parser.error(f"{options.name} takes no --employer")
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name:42}{query.__doc__.splitlines()[0]}")
@@ -43,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data_dir)
+    parameters = {} if options.employer is None else {"employer": options.employer}
+    result = all_queries()[options.name](spark, options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -146,8 +152,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
     commands.add_parser("list", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query on a dataset.")
+    query = commands.add_parser("query", help="Run a named query on a dataset or a warehouse.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("data_dir", metavar="DATA_DIR")
+    query.add_argument("--employer", help="for the queries about one employer: text that its name contains")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
     return parser

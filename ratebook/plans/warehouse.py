@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions.names import NAME_ENDINGS
+from ratebook.sources import storage
 from ratebook.sources.files import list_files, union_batches
 from ratebook.sources.tables import CatalogTable, FolderTable, Table, read_table
 
@@ -80,6 +81,11 @@ class Warehouse:
     def unzipped_files(self) -> DataFrame:
         return self._files(self.unzipped_folder, self._inherited.unzipped)
 
+    def part(self, name: str) -> DataFrame:
+        """A table's rows or a folder's files, by its name in :class:`Inherited`."""
+        folders = {"landed": self.landed_files, "unzipped": self.unzipped_files}
+        return folders[name]() if name in folders else getattr(self, name).read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new version of a derived table, and return its rows as stored."""
         table = FolderTable(self.spark, self.path(name), rows.schema)
@@ -110,3 +116,8 @@ class Warehouse:
     def _files(self, folder: str, inherited: DataFrame | None) -> DataFrame:
         own = list_files(self.spark, folder)
         return own if inherited is None else union_batches(own, inherited.join(own, "file_name", "left_anti"))
+
+
+def is_warehouse(root: str) -> bool:
+    """Whether something has been loaded under this root with the default layout."""
+    return any(storage.is_folder(storage.child(root, name)) for name in (Layout.toc, Layout.ledger))

@@ -1,6 +1,7 @@
 """A dataset: one insurer's sites, folders and stored tables, captured as ``<data_dir>/<name>.parquet``.
 
-A dataset is only read. Jobs that write get a new warehouse in the shared folder.
+The root of a warehouse with the default layout also serves, for the batch queries that need no captured site.
+Either is only read. Jobs that write get a new warehouse in the shared folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from ratebook import schemas
 from ratebook.functions.fields import join_codes
 from ratebook.functions.names import IN_NETWORK, NAME_ENDINGS, TOC
 from ratebook.operators.selection import DirectStorage
-from ratebook.plans.warehouse import Inherited, Warehouse
+from ratebook.plans.warehouse import Inherited, Warehouse, is_warehouse
 from ratebook.scratch import new_folder
 from ratebook.sources.storage import literal
 from ratebook.streaming.runs import stream_table
@@ -47,6 +48,8 @@ _WAREHOUSE_PARTS = {
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in _WAREHOUSE_PARTS and is_warehouse(str(data_dir)):
+        return Warehouse(spark, str(data_dir)).part(_WAREHOUSE_PARTS[name])
     return spark.read.schema(TABLES[name]).parquet(literal(_path(data_dir, name)))
 
 

@@ -126,6 +126,9 @@ def test_the_commands_one_by_one_do_what_a_refresh_does(insurer, warehouse, caps
     assert run("archive") == {"archived": 1}
     assert run("status") == {"loaded": 3, "waiting": 1, "not_downloaded": 1}
 
+    cli.main(["query", "employer_npi_prices", warehouse.root, "--employer", "ZETA"])
+    assert "|1234567893|CPT|00100|1.0|3.0|2|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_a_named_query_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
