@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "query":
         _run_query(spark, options)
     else:
-        layout = Layout(catalog_schema=options.catalog_schema, table_format=options.table_format)
+        layout = Layout(**{field.name: getattr(options, field.name) for field in dataclasses.fields(Layout)})
         outcomes = options.job(Warehouse(spark, options.warehouse, layout), options)
         outcomes.groupBy("status").count().orderBy("status").show(truncate=False)
 
@@ -83,6 +84,11 @@ def _ingest_employer(warehouse: Warehouse, options: argparse.Namespace) -> DataF
     return loads.ingest_employer_rates(options.employer, warehouse)
 
 
+def _ingest_unzipped(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Load the in-network files of the unzipped folder."""
+    return loads.ingest_in_network(warehouse.unzipped_files(), warehouse)
+
+
 def _unzip(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Decompress one employer's landed in-network files."""
     return folders.unzip_employer_files(options.employer, warehouse)
@@ -116,8 +122,6 @@ def _storage(url: str) -> DirectStorage:
 
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the insurer's tables and files"},
-    "catalog-schema": {"help": "keep the tables in this catalog schema instead of under the root"},
-    "table-format": {"default": Layout.table_format, "help": "format of catalog tables (default: %(default)s)"},
     "manifests": {"required": True, "help": "folder of text files that list table-of-contents URLs"},
     "insurer": {"required": True, "help": "name stored as the parent of every allowed amount"},
     "employer": {"required": True, "help": "text that the employer's name contains"},
@@ -133,6 +137,7 @@ _JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "download": (_download, ["storage-url", *_WEB]),
     "ingest": (_ingest, ["insurer"]),
     "ingest-employer": (_ingest_employer, ["employer"]),
+    "ingest-unzipped": (_ingest_unzipped, []),
     "unzip": (_unzip, ["employer"]),
     "archive": (_archive, []),
     "status": (_status, []),
@@ -148,8 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, own_options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ["warehouse", *own_options, "catalog-schema", "table-format"]:
+        for option in ["warehouse", *own_options]:
             command.add_argument(f"--{option}", **_OPTIONS[option])
+        layout = command.add_argument_group("layout", Layout.__doc__.replace("``", ""))
+        for field in dataclasses.fields(Layout):
+            flag = f"--{field.name.replace('_', '-')}"
+            layout.add_argument(flag, default=field.default, metavar="NAME", help="default: %(default)s")
 
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query on a dataset or a warehouse.")

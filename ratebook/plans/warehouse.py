@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions.names import NAME_ENDINGS
+from ratebook.session import qualified
 from ratebook.sources import storage
 from ratebook.sources.files import list_files, union_batches
 from ratebook.sources.tables import CatalogTable, FolderTable, Table, read_table
@@ -71,7 +72,8 @@ class Warehouse:
         self.archive_folder = self.path(layout.archive_folder)
 
     def path(self, name: str) -> str:
-        return name.rstrip("/") if name.startswith("/") or ":/" in name else f"{self.root}/{name}"
+        is_absolute = name.startswith("/") or ":/" in name
+        return qualified(self.spark, name.rstrip("/") if is_absolute else f"{self.root}/{name}")
 
     def landed_files(self, kind: str | None = None) -> DataFrame:
         """A file frame of the downloads, optionally of one kind, from a single listing."""
@@ -118,6 +120,6 @@ class Warehouse:
         return own if inherited is None else union_batches(own, inherited.join(own, "file_name", "left_anti"))
 
 
-def is_warehouse(root: str) -> bool:
+def is_warehouse(spark: SparkSession, root: str) -> bool:
     """Whether something has been loaded under this root with the default layout."""
-    return any(storage.is_folder(storage.child(root, name)) for name in (Layout.toc, Layout.ledger))
+    return any(storage.is_folder(storage.child(qualified(spark, root), name)) for name in (Layout.toc, Layout.ledger))

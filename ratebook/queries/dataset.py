@@ -48,7 +48,7 @@ _WAREHOUSE_PARTS = {
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name in _WAREHOUSE_PARTS and is_warehouse(str(data_dir)):
+    if name in _WAREHOUSE_PARTS and is_warehouse(spark, str(data_dir)):
         return Warehouse(spark, str(data_dir)).part(_WAREHOUSE_PARTS[name])
     return spark.read.schema(TABLES[name]).parquet(literal(_path(data_dir, name)))
 

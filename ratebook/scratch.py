@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.session import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return qualified(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

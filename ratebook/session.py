@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a single-machine session that also spreads small tables over the cores."""
     return build_session(f"local[{cores}]", {**LOCAL_DEFAULTS, **(settings or {})})
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it. Without a scheme it lies on the default file system, which may not be local."""
+    if ":/" in path or _default_file_system(spark).startswith("file:"):
+        return path
+    if not path.startswith("/"):
+        raise ValueError(f"{path!r} must be an absolute path or a URI.")
+    return _default_file_system(spark).rstrip("/") + path
+
+
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"]

@@ -31,6 +31,7 @@ from ratebook import schemas
 from ratebook.functions.names import file_stem
 from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
+from ratebook.session import qualified
 from ratebook.sources import storage
 from ratebook.sources.tables import no_rows
 
@@ -57,6 +58,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     Spark's file sources hide empty files and names that start with ``_``. Both occur among downloads
     and must be accounted for, so this lists them; only names that start with a dot are left out.
     """
+    folder = qualified(spark, folder)
 
     def listing(row: dict) -> Iterator[tuple]:
         for info in storage.entries(row["folder"]):

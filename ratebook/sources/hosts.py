@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratebook import __version__, schemas
 from ratebook.scratch import materialize
+from ratebook.session import qualified
 from ratebook.sources import storage
 from ratebook.sources.files import for_each_file, open_stored
 
@@ -94,13 +95,14 @@ def fetch_files(requests: DataFrame, folder: str, host: Host) -> DataFrame:
     and a failure concerns only its own row.
     """
     prepared, opener = host.connect(requests)
+    folder = qualified(requests.sparkSession, folder)
     fetch = partial(_fetch, folder=folder, opener=opener, retries=host.retries)
     return materialize(for_each_file(prepared, fetch, schemas.DOWNLOADS, host.connections))
 
 
 def downloaded_files(outcomes: DataFrame, folder: str) -> DataFrame:
     """The successful outcomes of :func:`fetch_files` as a file frame."""
-    path = F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name")
+    path = F.concat(F.lit(qualified(outcomes.sparkSession, f"{folder.rstrip('/')}/")), "file_name")
     saved = outcomes.where(F.col("status") == DOWNLOADED)
     return saved.select("kind", "file_name", "url", "size_bytes", path.alias("path"))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ratebook import schemas
 from ratebook.functions.hashing import fingerprint
 from ratebook.operators.joins import Lookup, join_lookup
+from ratebook.session import qualified
 from ratebook.sources import storage
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -104,7 +105,7 @@ class FolderTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, inherited: DataFrame | None = None):
         super().__init__(spark, schema)
-        self.path = path.rstrip("/")
+        self.path = qualified(spark, path.rstrip("/"))
         self._inherited = inherited
 
     @property
@@ -203,7 +204,7 @@ class KeyedTable:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any folder table, with the schema that they were written with."""
-    loads = _current(path).loads
+    loads = _current(qualified(spark, path)).loads
     if not loads:
         raise FileNotFoundError(f"There is no finished table at {path}.")
     return spark.read.parquet(*map(storage.literal, loads.values()))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratebook.functions.names import NAME_ENDINGS, last_segment
 from ratebook.plans.warehouse import Warehouse
 from ratebook.scratch import materialize
+from ratebook.session import qualified
 from ratebook.sources import storage
 
 WriteBatch = Callable[[DataFrame, int], object]
@@ -20,6 +21,7 @@ _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder that grows, or a single Parquet file, as a stream."""
+    path = qualified(spark, path)
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -123,6 +123,9 @@ def test_the_commands_one_by_one_do_what_a_refresh_does(insurer, warehouse, caps
         assert run("unzip", "--employer", "ACME") == {"unzipped": 1, "bad_gzip": 1, "missing": 1}
     landed = contents(warehouse.landing_folder)
     assert contents(warehouse.unzipped_folder) == {RATES_A.removesuffix(".gz"): gzip.decompress(landed[RATES_A])}
+    assert run("ingest-unzipped") == {}
+    elsewhere = "--ledger", "other_ledger", "--rates", "other_rates", "--providers", "other_providers"
+    assert run("ingest-unzipped", *elsewhere) == {"ok": 1}
     assert run("archive") == {"archived": 1}
     assert run("status") == {"loaded": 3, "waiting": 1, "not_downloaded": 1}
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratebook import scratch
 from ratebook.operators.in_network import flatten_in_network_rates
 from ratebook.operators.joins import join_lookup, join_partners
+from ratebook.plans.warehouse import Layout, Warehouse
 from ratebook.queries import catalog, prices, quality, steps
 from ratebook.sources.documents import read_in_network
 from ratebook.sources.files import list_files
@@ -118,3 +119,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_a_path_without_a_scheme_is_not_taken_for_local_on_a_cluster(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("fs.defaultFS", "hdfs://namenode.example:8020")
+    warehouse = Warehouse(cluster, "/prices", Layout(archive_folder="s3a://bucket/archive"))
+    assert warehouse.landing_folder == "hdfs://namenode.example:8020/prices/landing"
+    assert warehouse.rates.path == "hdfs://namenode.example:8020/prices/in_network_rates"
+    assert warehouse.archive_folder == "s3a://bucket/archive"
+    assert Warehouse(spark, "/prices").landing_folder == "/prices/landing"
