@@ -27,13 +27,16 @@ def ridge_row_effects(
     start = _deviations(cells, row, column).withColumnRenamed("deviation", "residual")
     state = start.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
     residual = F.col("residual")
-    scaled = residual / (F.col("cells") + 1)
+    per_cell = residual / (F.col("cells") + 1)
     last_norm = length = None
     for _ in range(max_steps):
         current = Lookup(state)
-        if current.rows.where(F.abs(residual) > tolerance).isEmpty():
+        worst, center = current.rows.agg(F.max(F.abs(residual)), F.avg(per_cell)).first()
+        if worst is None or worst <= tolerance:
             return current.rows.select(row, "cells", "effect")
 
+        # The effects sum to zero at the minimum. Keeping every step so spares the slowest part of the search.
+        scaled = per_cell - center
         by_cell = join_lookup(cells.drop("y"), current.narrowed(row, scaled.alias("y")), [row])
         state = materialize(current.rows.join(_deviations(by_cell, row, column).drop("cells"), row))
         product = scaled + F.col("deviation")
