@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from ratebook.plans.warehouse import Warehouse
 from ratebook.session import LOAD_BYTES
 from ratebook.sources.documents import DAMAGED, MISSING, Documents, read_allowed_amounts, read_in_network
 from ratebook.sources.files import union_batches, with_lineage
-from ratebook.sources.tables import Table, new_load_name
+from ratebook.sources.tables import Table, new_load_name, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def ingest_provider_references(files: DataFrame, warehouse: Warehouse) -> DataFr
 def load_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load files that are known to be unfinished into the provider and rate tables, reading them once."""
     outcomes = []
-    for documents in map(read_in_network, _installments(files)):
+    for documents in map(read_in_network, _installments(files, [warehouse.providers, warehouse.rates], "source")):
         parts = documents.parts()
         outputs = {
             warehouse.providers: flatten_provider_references(parts),
@@ -102,7 +102,7 @@ def load_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_allowed_amounts(files: DataFrame, toc: DataFrame, warehouse: Warehouse, insurer: str) -> DataFrame:
     """Load files that are known to be unfinished into the allowed-amount table, with their plan from ``toc``."""
     outcomes = []
-    for documents in map(read_allowed_amounts, _installments(files)):
+    for documents in map(read_allowed_amounts, _installments(files, [warehouse.amounts], "fn")):
         names = documents.files.select(F.col("source").alias("fn"))
         plans = one_plan_per_file(toc).join(names, "fn", "left_semi")
         amounts = attach_plan_metadata(flatten_allowed_amounts(documents.parts(), insurer), plans)
@@ -123,14 +123,22 @@ def split_in_network_documents(files: DataFrame, warehouse: Warehouse) -> DataFr
     return warehouse.publish("in_network_records", split_records(documents.parts(with_unsupported=True)))
 
 
-def _installments(files: DataFrame) -> list[DataFrame]:
-    """All files, dealt into loads of limited size. That bounds the scratch space, and the work that a stop undoes."""
+def _installments(files: DataFrame, targets: Iterable[Table], key: str) -> list[DataFrame]:
+    """All files, dealt into loads of limited size. That bounds the scratch space, and the work that a stop undoes.
+
+    If there are several, inherited targets are first copied without any of the files, so that they are rewritten
+    once and not by every load.
+    """
     stored_bytes = files.agg(F.sum("size_bytes")).collect()[0][0] if "size_bytes" in files.columns else None
     count = math.ceil((stored_bytes or 0) / LOAD_BYTES.of(files.sparkSession))
     if count <= 1:
         return [files]
+    keyed = with_lineage(files)
+    for table in targets:
+        if table.is_only_inherited():
+            table.put_files(no_rows(table.spark, table.schema), keyed.select(F.col("source").alias(key)))
     turn = F.pmod(F.xxhash64("source"), F.lit(count))
-    return [with_lineage(files).where(turn == number) for number in range(count)]
+    return [keyed.where(turn == number) for number in range(count)]
 
 
 def _store(documents: Documents, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table) -> DataFrame:

@@ -44,6 +44,10 @@ class Table(ABC):
         rows = self._read_except(())
         return no_rows(self.spark, self.schema) if rows is None else rows
 
+    def is_only_inherited(self) -> bool:
+        """Whether the table's rows are still kept elsewhere, so that the next write has to copy them anyway."""
+        return False
+
     @abstractmethod
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -69,6 +73,10 @@ class Table(ABC):
         repeating the call changes nothing. The table is rewritten only if it holds other rows for one of
         the files. ``settled`` names loads known to hold none of them, which are then not even opened.
         """
+        if self.is_only_inherited():
+            self._rewrite_files(rows, Lookup(files.distinct()))
+            return
+
         keys = files.columns
         suspects = self._read_except(settled)
         if suspects is None:
@@ -118,22 +126,17 @@ class FolderTable(Table):
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, unless a load of this name has already finished."""
-        version, loads = _current(self.path)
-        if not loads and self._inherited is not None:
+        if self.is_only_inherited():
             self.replace(self.read())
+        version, loads = _current(self.path)
         if load not in loads:
             self._write(rows, max(version, 1), load or new_load_name())
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, _current(self.path).number + 1, new_load_name())
 
-    def put_files(
-        self, rows: DataFrame, files: DataFrame, load: str | None = None, settled: Collection[str] = ()
-    ) -> None:
-        if self._inherited is not None and not self.loads():
-            self._rewrite_files(rows, Lookup(files.distinct()))
-        else:
-            super().put_files(rows, files, load, settled)
+    def is_only_inherited(self) -> bool:
+        return self._inherited is not None and not self.loads()
 
     def _read_except(self, loads: Collection[str]) -> DataFrame | None:
         finished = _current(self.path).loads

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import json
+from collections.abc import Iterator
 from datetime import date
 
 import pytest
@@ -156,6 +157,48 @@ def test_damage_anywhere_excludes_the_whole_file_and_only_that(spark, tmp_path,
     assert [count for _, count in tuples(rows_per_file)] == [20] * 5
 
 
+def with_one_value_replaced(value: object, path: str = "") -> Iterator[tuple[str, object, object]]:
+    """Every way to put a value of each JSON type somewhere inside ``value``: its path, the value and the result."""
+    places = value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else []
+    for place in places:
+        inner = f"{path}[]" if isinstance(place, int) else f"{path}.{place}".lstrip(".")
+        direct = [(inner, other, other) for other in ({}, [], "", "1", 1, 1.5, True, None)]
+        for changed_path, other, changed in [*direct, *with_one_value_replaced(value[place], inner)]:
+            result = value.copy()
+            result[place] = changed
+            yield changed_path, other, result
+
+
+@pytest.mark.parametrize(
+    "kind, read, document",
+    [
+        ("in_network", read_in_network, in_network_document(item("1", rate([1], price(1, service_code=["11"]))))),
+        ("allowed_amounts", read_allowed_amounts, samples.allowed_amounts_document(1)),
+    ],
+    ids=["in_network", "allowed_amounts"],
+)
+def test_every_wrong_type_in_every_place_is_damage(spark, kind, read, document):
+    def is_left_to_spark(path: str, other: object) -> bool:
+        takes_text = str in brute_force.LEAF_TYPES[kind].get(path, ())
+        return takes_text or (other is None and path.endswith("[]"))
+
+    variants = {
+        f"{path} = {other!r}": changed
+        for path, other, changed in with_one_value_replaced(document)
+        if not is_left_to_spark(path, other)
+    }
+    bodies = [(name, json.dumps(changed)) for name, changed in variants.items()]
+    found = read(frame(spark, "file_name STRING, body STRING", bodies)).files.select("file_name", "status")
+    assert dict(tuples(found)) == {name: brute_force.status(changed, kind) for name, changed in variants.items()}
+
+
+def test_a_document_cut_off_at_any_point_is_damage(spark):
+    inline = {"provider_groups": [group("1", 2.5)]}
+    text = json.dumps(in_network_document(item("1", rate([1], price(1.5, service_code=["11"])), inline)))
+    files = frame(spark, "file_name STRING, body STRING", [(str(end), text[:end]) for end in range(len(text))])
+    assert tuples(read_in_network(files).files.groupBy("status").count()) == [("bad_document", len(text))]
+
+
 def test_a_file_without_a_place_to_cut_is_reported_before_it_exhausts_memory(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(json_cuts, "LARGEST_PIECE_BYTES", 10_000)
     large_item = item("1", *(rate([1], price(number)) for number in range(500)))

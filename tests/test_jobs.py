@@ -152,8 +152,10 @@ def test_a_bad_file_is_tried_again_once_it_is_repaired(warehouse):
     assert [(entry.status, entry.error) for entry in history.collect()] == [("failed", "bad_gzip"), ("completed", None)]
 
 
-def test_a_large_backlog_is_committed_in_installments(spark, warehouse):
+def test_a_large_backlog_is_committed_in_installments(spark, tmp_path):
     files = {f"{number}_in-network-rates.json.gz": packed(simple_in_network(number)) for number in range(12)}
+    leftovers = frame(spark, schemas.PROVIDERS, [{"source": name.removesuffix(".gz")} for name in files])
+    warehouse = Warehouse(spark, str(tmp_path), inherited=Inherited(providers=leftovers))
     write_files(warehouse.landing_folder, files)
     half = {"spark.ratebook.loadBytes": str(sum(map(len, files.values())) // 2 + 1)}
     with settings(spark, half), stopping_before_write(warehouse.rates.path, 1), pytest.raises(Stopped):
@@ -161,7 +163,8 @@ def test_a_large_backlog_is_committed_in_installments(spark, warehouse):
 
     assert 0 < loads.ingest_in_network(warehouse.landed_files(), warehouse).count() < len(files)
     assert_same_rows(warehouse.rates.read().select("negotiated_rate"), [(float(number),) for number in range(12)])
-    assert warehouse.providers.read().count() == len(files)
+    assert tuples(warehouse.providers.read().select("tin_value")) == [("012345678",)] * len(files)
+    assert Path(warehouse.providers.location).name == "version=1"
 
 
 def test_a_full_load_after_a_provider_load_adds_only_the_rates(warehouse):
