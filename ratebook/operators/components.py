@@ -7,7 +7,7 @@ long chains and for large stars alike, and needs only aggregations and joins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,17 +26,18 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     spans = memberships.groupBy(link).agg(F.min(node).alias("b"), F.max(node).alias("last"))
     anchors = spans.where(F.isnotnull(link) & (F.col("b") != F.col("last"))).drop("last")
     edges = join_lookup(memberships, anchors, [link]).select(F.col(node).alias("a"), "b")
-    labels = _components(edges, step=0).withColumnRenamed("node", node)
+    labels = connected_components(edges).withColumnRenamed("node", node)
     nodes = memberships.select(node).distinct()
     return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _components(edges: DataFrame, step: int) -> DataFrame:
-    """``node`` and ``component`` for the nodes of the edges ``(a, b)``."""
+def connected_components(edges: DataFrame, step: int = 0) -> DataFrame:
+    """Each ``node`` that the edges ``(a, b)`` link to another, with a member of its group as ``component``."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
     if edges.count() <= ROWS_PER_TASK.of(edges.sparkSession):
-        return edges.coalesce(1).mapInArrow(_union_find, "node STRING, component STRING")
+        kind = edges.schema["a"].dataType.simpleString()
+        return edges.coalesce(1).mapInArrow(_union_find, f"node {kind}, component {kind}")
 
     def by_hash(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("node"))
@@ -46,16 +47,16 @@ def _components(edges: DataFrame, step: int) -> DataFrame:
     half_merged = join_lookup(edges, leaders, ["a"]).select(F.col("b").alias("a"), F.col("leader").alias("b"))
     merged = join_lookup(half_merged, leaders, ["a"]).select(F.col("leader").alias("a"), "b")
 
-    of_leaders = _components(merged, step + 1).withColumnRenamed("node", "leader")
+    of_leaders = connected_components(merged, step + 1).withColumnRenamed("node", "leader")
     labeled = join_lookup(leaders.rows, of_leaders, ["leader"], "left")
     return labeled.select(F.col("a").alias("node"), F.coalesce("component", "leader").alias("component"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Finish a graph that has been counted and found small, in place of many more tiny steps."""
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = node = parents[parent]
         return node
@@ -63,5 +64,6 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             parents[root(a)] = root(b)
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
+    if nodes := list(parents):
+        kind = batch["a"].type
+        yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
