@@ -37,6 +37,8 @@ from ratebook.scratch import materialize
 _SET_OVERHEAD = 1000
 _KEY_SLICE_BYTES = 4 << 20
 _FILTER_BITS_PER_SHINGLE = 4
+# A key's bucket and this many of its bytes tell it from the others. Keys that agree by chance only add a candidate.
+_KEY_BYTES = 5
 
 
 def jaccard_components(
@@ -94,32 +96,38 @@ def _shared_keys(texts: DataFrame, shingle_words: int, bound: JaccardBound, buck
                 if bands := list(join_keys(part["doc_id"].to_numpy(), sets, bound)):
                     yield _pack_by_bucket(*map(np.concatenate, zip(*bands)), buckets)
 
-    packed = texts.mapInArrow(pack, "bucket BIGINT, keys BINARY, owners BINARY, repeated BINARY")
+    packed = texts.mapInArrow(pack, "bucket BIGINT, keys BINARY, owners BINARY, homes BINARY")
     return packed.groupBy("bucket").applyInArrow(_keep_shared, "key BIGINT, doc_id BIGINT, band INT, spare INT")
 
 
 def _pack_by_bucket(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Keys are too many and too small to be shuffled as a row each.
+    """Keys are too many and too small to be shuffled as a row each. Buckets are numbered from 1.
 
-    A key that repeats here is known to be shared. Only its first holder goes to the key's own bucket, to tell those
-    from elsewhere. The others are salted with their id, so that a very common key fills no bucket.
+    A key that repeats here is known to be shared, and is marked with its home bucket. Only its first holder goes there,
+    to tell those from elsewhere. The others are salted with their id, so that a very common key fills no bucket.
     """
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return (scrambled(hashes) % buckets + 1).astype(np.min_scalar_type(buckets))
+
     series = pd.Series(keys)
-    repeated, later = series.duplicated(keep=False).to_numpy(), series.duplicated().to_numpy()
-    bucket = (scrambled(keys + owners["doc_id"].astype(HASH) * later) % buckets).astype(np.min_scalar_type(buckets))
+    homes = np.where(series.duplicated(keep=False), bucket_of(keys), 0).astype("<u4")
+    bucket = bucket_of(keys + owners["doc_id"].astype(HASH) * series.duplicated().to_numpy())
     order = np.argsort(bucket, kind="stable")
     parts = np.split(order, run_starts(bucket[order])[1:])
-    columns = {"keys": keys, "owners": owners, "repeated": repeated}
-    packed = {name: [values.take(part).tobytes() for part in parts] for name, values in columns.items()}
+    columns = {"keys": keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].copy(), "owners": owners, "homes": homes}
+    packed = {name: [values.take(part, axis=0).tobytes() for part in parts] for name, values in columns.items()}
     return pa.record_batch({"bucket": [int(bucket[part[0]]) for part in parts], **packed})
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
-    keys, owners, repeated = (
+    key_bytes, owners, homes = (
         np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-        for name, kind in (("keys", "<i8"), ("owners", OWNER), ("repeated", bool))
+        for name, kind in (("keys", np.uint8), ("owners", OWNER), ("homes", "<u4"))
     )
-    shared = repeated | pd.Series(keys).duplicated(keep=False).to_numpy()
+    keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<i8").ravel()
+    keys |= np.where(homes, homes, bucket["bucket"][0].as_py()).astype(np.int64) << 8 * _KEY_BYTES
+    shared = (homes > 0) | pd.Series(keys).duplicated(keep=False).to_numpy()
     return pa.table({"key": keys[shared], **{name: owners[name][shared] for name in OWNER.names}})
 
 
