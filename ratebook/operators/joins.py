@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratebook.functions.hashing import row_hash
@@ -28,20 +27,19 @@ class Lookup:
     """A join side that has been computed once and measured, and may be joined many times."""
 
     def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows)
-
-    @cached_property
-    def small(self) -> bool:
-        return measured_bytes(self.rows) <= BROADCAST_BYTES.of(self.rows.sparkSession)
+        measures = Observation()
+        self.rows = materialize(rows.observe(measures, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes")))
+        self.count: int = measures.get["rows"]
+        self.small: bool = measures.get["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession)
 
     def narrowed(self, *columns: Column | str) -> Lookup:
         """The same rows with fewer columns, which need not be stored or measured again."""
         narrow = copy(self)
-        narrow.rows, narrow.small = self.rows.select(*columns), self.small
+        narrow.rows = self.rows.select(*columns)
         return narrow
 
 
-def measured_bytes(rows: DataFrame) -> int:
+def _total_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of all rows, from their values and not from the optimizer's estimates."""
     lengths = [
         f"zeroifnull(octet_length(CAST(`{name}` AS {'BINARY' if kind == 'binary' else 'STRING'})))"
@@ -49,7 +47,7 @@ def measured_bytes(rows: DataFrame) -> int:
         if kind not in _FIXED_WIDTH_TYPES
     ]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(rows.columns)}L", *lengths])
-    return rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
+    return F.expr(f"zeroifnull(sum({row_bytes}))")
 
 
 def join_lookup(
