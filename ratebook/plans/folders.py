@@ -55,19 +55,11 @@ def archive_allowed_amount_files(warehouse: Warehouse) -> DataFrame:
 
 def _unzip(file: dict, folder: str) -> Iterator[tuple]:
     try:
-        with open_unzipped(file) as text:
-            if storage.has_file(folder, file["source"]):
-                digest = storage.digest(text)
-            else:
-                digest = storage.save(text, folder, file["source"])
+        yield file["file_name"], UNZIPPED, *storage.deliver(partial(open_unzipped, file), folder, file["source"])
     except GZIP_ERRORS:
         yield file["file_name"], BAD_GZIP, None, None
-    else:
-        yield file["file_name"], UNZIPPED, *digest
 
 
 def _archive(file: dict, folder: str) -> Iterator[tuple]:
-    if not storage.has_file(folder, file["file_name"]):
-        with open_stored(file) as stored:
-            storage.save(stored, folder, file["file_name"])
+    storage.deliver(partial(open_stored, file), folder, file["file_name"])
     yield file["file_name"], ARCHIVED

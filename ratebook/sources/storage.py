@@ -6,12 +6,15 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
+from itertools import batched
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
 COPY_BYTES = 1 << 20
+_NAMES_AT_ONCE = 10_000
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -53,6 +56,20 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def streamed_entries(folder: str) -> Iterator[fs.FileInfo]:
+    """As :func:`entries` for a folder that exists, in constant memory on mounted file systems.
+
+    PyArrow lists the others only as a whole.
+    """
+    system, path = resolve(folder)
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from entries(folder)
+        return
+    with os.scandir(path) as found:
+        for batch in batched(found, _NAMES_AT_ONCE):
+            yield from system.get_file_info([entry.path for entry in batch])
+
+
 def file_sizes(folder: str, relative_paths: Sequence[str]) -> list[int | None]:
     """The size of each file below ``folder``, or None where there is no such file."""
     system, path = resolve(folder)
@@ -108,3 +125,20 @@ def save(stream: BinaryIO, folder: str, name: str) -> Digest:
         system.delete_file(unfinished)
         raise
     return written
+
+
+def deliver(open_source: Callable[[], AbstractContextManager[BinaryIO]], folder: str, name: str) -> Digest:
+    """Make ``folder`` hold exactly the source's bytes under ``name``.
+
+    A file that already has them is not touched. One with other bytes is kept under ``superseded/<its SHA-256>/``.
+    """
+    if has_file(folder, name):
+        with open_source() as source, open_file(child(folder, name)) as delivered:
+            wanted, found = digest(source), digest(delivered)
+        if wanted == found:
+            return found
+        system, aside = resolve(f"{folder}/superseded/{found.sha256}")
+        system.create_dir(aside)
+        system.move(resolve(child(folder, name))[1], child(aside, name))
+    with open_source() as source:
+        return save(source, folder, name)
