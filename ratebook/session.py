@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,6 +27,7 @@ LOCAL_DEFAULTS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.ratebook.tableBuckets": "1",
 }
 
 
@@ -42,6 +44,10 @@ class Setting:
 
 # Documents longer than this are cut into pieces of about this size.
 PIECE_BYTES = Setting("spark.ratebook.pieceBytes", 2 << 20)
+# A stored file larger than this is read by a task of its own.
+LARGE_FILE_BYTES = Setting("spark.ratebook.largeFileBytes", 128 << 20)
+# Each month of a load is stored in this many partitions, by the hash of the file key.
+TABLE_BUCKETS = Setting("spark.ratebook.tableBuckets", 8)
 # More stored bytes than this are loaded in several installments, each committed on its own.
 LOAD_BYTES = Setting("spark.ratebook.loadBytes", 1 << 40)
 # A join side is broadcast only if its measured size is at most this.

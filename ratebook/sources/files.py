@@ -23,7 +23,7 @@ from functools import reduce
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,7 +31,7 @@ from ratebook import schemas
 from ratebook.functions.names import file_stem
 from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
-from ratebook.session import qualified
+from ratebook.session import LARGE_FILE_BYTES, qualified
 from ratebook.sources import storage
 from ratebook.sources.tables import no_rows
 
@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     folder = qualified(spark, folder)
 
     def listing(row: dict) -> Iterator[tuple]:
-        for info in storage.entries(row["folder"]):
+        for info in storage.streamed_entries(row["folder"]):
             name = info.base_name
             if info.is_file and not name.startswith(".") and fnmatchcase(name, glob):
                 yield name, info.mtime, info.size, storage.child(folder, name)
@@ -70,7 +70,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
         return no_rows(spark, LISTING)
     # Spark has no size estimate for these rows, so it will not mistake a long listing for one to broadcast.
     folders = spark.createDataFrame(spark.sparkContext.parallelize([(folder,)], 1), "folder STRING")
-    return materialize(expand_rows(folders, listing, LISTING))
+    return materialize(expand_rows(folders, listing, LISTING).hint("rebalance"))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -104,9 +104,22 @@ def for_each_file(files: DataFrame, work: RowWork, schema: str, max_tasks: int |
     """
     inline_bytes = F.coalesce(payload(files, "body").cast("binary"), payload(files, "content"))
     uniform = files.withColumns({"content": inline_bytes, "path": payload(files, "path")}).drop("body")
+    if max_tasks is None and {"path", "size_bytes"} <= set(files.columns) and not {"content", "body"} & set(files.columns):
+        return expand_rows(_placed_by_size(uniform), work, schema)
     return expand_rows(spread(uniform, "file_name", max_tasks=max_tasks), work, schema)
 
 
+def _placed_by_size(files: DataFrame) -> DataFrame:
+    """Give every large file a task of its own, the largest first, so that no two giants queue behind each other."""
+    is_large = F.zeroifnull("size_bytes") > LARGE_FILE_BYTES.of(files.sparkSession)
+    others = spread(files.where(~is_large), "file_name")
+    if not (count := files.where(is_large).count()):
+        return others
+    place = F.row_number().over(Window.orderBy(F.desc("size_bytes"), "file_name")) - 1
+    large = files.where(is_large).withColumn("_place", place).repartitionById(count, "_place")
+    return large.drop("_place").union(others)
+
+
 def open_stored(file: dict) -> BinaryIO:
     """The bytes of a file's row; a row without any reads as empty."""
     if file["content"] is None and file["path"] is not None:
