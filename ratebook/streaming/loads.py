@@ -57,6 +57,6 @@ def stream_allowed_amounts(
 
 
 def _each_once(batch: DataFrame) -> DataFrame:
-    """A batch's distinct files. Spark's file source repeats a whole batch if one path in it looks like a pattern."""
+    """A batch's distinct files. A file that changes between two listings arrives twice."""
     repeated = batch.groupBy("file_name").count().where(F.col("count") > 1)
     return batch if repeated.isEmpty() else batch.dropDuplicates(["file_name"])

@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.functions.names import NAME_ENDINGS, last_segment
+from ratebook.functions.names import NAME_ENDINGS
 from ratebook.plans.warehouse import Warehouse
-from ratebook.scratch import materialize
+from ratebook.scratch import materialize, new_folder
 from ratebook.session import qualified
 from ratebook.sources import storage
+from ratebook.sources.files import LISTING, list_files
 
 WriteBatch = Callable[[DataFrame, int], object]
 
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Spark's file source ignores a file that is older than the newest one by more than this, seven days unless told.
+_ANY_AGE = "100000d"
+_ARRIVALS = "arrivals"
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder that grows, or a single Parquet file, as a stream."""
+    """A Parquet folder that grows, or a single Parquet file, as a stream. Files count however old they are."""
     path = qualified(spark, path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
@@ -30,20 +33,34 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(pattern)
 
 
-def stream_folder(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
-    """The files, optionally of one kind, that appear in a folder, as a streaming file frame of paths.
+def stream_landing(warehouse: Warehouse, kind: str | None = None) -> DataFrame:
+    """The files, optionally of one kind, that land in a warehouse, as a streaming file frame of paths.
 
-    Spark's source shows a name only once, and hides empty files and names that start with ``_``. The batch load
-    picks up those and repaired files; it shares the ledger with the streams, so it can run between them.
+    Spark's own source hides empty files and names that start with ``_``, and shows a name only once. So this streams
+    the log of :func:`record_arrivals`, which it first brings up to date. For a stream that keeps running,
+    :func:`watch_landing` goes on doing so.
     """
-    glob = f"*{NAME_ENDINGS[kind]}" if kind else "*"
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("pathGlobFilter", glob)
-    return reader.load(storage.literal(folder)).select(
-        last_segment("path").alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "path",
-    )
+    record_arrivals(warehouse)
+    files = stream_table(warehouse.spark, warehouse.path(_ARRIVALS), LISTING)
+    return files if kind is None else files.where(F.col("file_name").endswith(NAME_ENDINGS[kind]))
+
+
+def record_arrivals(warehouse: Warehouse) -> None:
+    """Log every landed file that is new or has changed. What a stopped call left out, the next one adds."""
+    log, landed = warehouse.path(_ARRIVALS), list_files(warehouse.spark, warehouse.landing_folder)
+    if storage.is_folder(log):
+        logged = warehouse.spark.read.schema(LISTING).parquet(storage.literal(log))
+        landed = materialize(landed.subtract(logged))
+        if landed.isEmpty():
+            return
+    landed.write.mode("append").parquet(log)
+
+
+def watch_landing(warehouse: Warehouse, every: str) -> StreamingQuery:
+    """Call :func:`record_arrivals` at an interval. Start one per warehouse, after the streams that it feeds."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda *_: record_arrivals(warehouse)).trigger(processingTime=every)
+    return writer.option("checkpointLocation", new_folder(warehouse.spark, "ticks")).start()
 
 
 def start(

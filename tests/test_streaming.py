@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import time
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,10 +17,10 @@ from ratebook.queries import streams
 from ratebook.queries.dataset import INSURER, TABLES, lists_as_text, new_warehouse
 from ratebook.sources.tables import FolderTable
 from ratebook.streaming import loads, monitors
-from ratebook.streaming.runs import stream_folder, stream_table
+from ratebook.streaming.runs import stream_landing, stream_table, watch_landing
 from tests.brute_force import Expected
 from tests.samples import simple_in_network, write_files
-from tests.support import Stopped, assert_same_rows, run_sql, settings, stored, tuples
+from tests.support import Stopped, arrow_table, assert_same_rows, run_sql, settings, stored, tuples
 
 
 @pytest.fixture
@@ -70,10 +73,10 @@ def test_allowed_amount_files(spark, odd_dir, run_with_a_stop):
 
 def test_a_landing_folder_is_streamed_by_path_and_shares_the_ledger_with_the_batch_load(spark, warehouse):
     def rates_after_streaming(files: dict) -> list[float]:
-        folder = write_files(warehouse.landing_folder, files)
+        write_files(warehouse.landing_folder, files)
         # With this limit, Spark fails if it reads any file's content itself.
         with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
-            loads.stream_in_network(stream_folder(spark, folder, IN_NETWORK), warehouse).awaitTermination()
+            loads.stream_in_network(stream_landing(warehouse, IN_NETWORK), warehouse).awaitTermination()
         return [rate for (rate,) in tuples(warehouse.rates.read().select("negotiated_rate"))]
 
     first = {"a %2B&+_in-network-rates.json.gz": simple_in_network(1), "a_allowed-amounts.json.gz": {}}
@@ -83,6 +86,45 @@ def test_a_landing_folder_is_streamed_by_path_and_shares_the_ledger_with_the_bat
     assert rates_after_streaming({"c_in-network-rates.json.gz": simple_in_network(3)}) == [1.0, 2.0, 3.0]
 
 
+def backdate(path: object, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_old_empty_underscored_and_repaired_files_all_arrive(warehouse):
+    def outcomes_after_streaming() -> list[tuple]:
+        loads.stream_in_network(stream_landing(warehouse), warehouse).awaitTermination()
+        monitors.stream_arrivals(stream_landing(warehouse), warehouse).awaitTermination()
+        return tuples(warehouse.ledger.read().select("fn", "status"))
+
+    write_files(warehouse.landing_folder, {"repaired.gz": b"<html>"})
+    assert outcomes_after_streaming() == [("repaired", "failed")]
+    sound = dict.fromkeys(["old.gz", "_low.gz", "repaired.gz"], simple_in_network(1))
+    backdate(f"{write_files(warehouse.landing_folder, sound | {'empty.gz': b''})}/old.gz", days=40)
+    completed = [(name.removesuffix(".gz"), "completed") for name in sound]
+    assert outcomes_after_streaming() == sorted([("repaired", "failed"), ("empty", "failed"), *completed])
+    assert tuples(monitors.hourly_arrivals(warehouse).read().groupBy().sum("files", "empty_files")) == [(5, 1)]
+
+
+def test_an_old_parquet_file_is_streamed_after_newer_ones(spark, warehouse, tmp_path):
+    (folder := tmp_path / "log").mkdir()
+    for days in (0, 40):
+        pq.write_table(arrow_table(TABLES["landing_files"], [{"file_name": str(days)}]), folder / f"{days}.parquet")
+        backdate(folder / f"{days}.parquet", days)
+        monitors.stream_arrivals(stream_table(spark, str(folder), TABLES["landing_files"]), warehouse).awaitTermination()
+    assert tuples(monitors.hourly_arrivals(warehouse).read().select("files")) == [(2,)]
+
+
+def test_a_watched_folder_feeds_a_stream_that_is_already_defined(warehouse):
+    arriving = stream_landing(warehouse)
+    write_files(warehouse.landing_folder, {"late.gz": b""})
+    watch = watch_landing(warehouse, every="1 hour")
+    while not watch.lastProgress and not watch.awaitTermination(1):
+        pass
+    watch.stop()
+    monitors.stream_arrivals(arriving, warehouse).awaitTermination()
+    assert tuples(monitors.hourly_arrivals(warehouse).read().select("empty_files")) == [(1,)]
+
+
 @pytest.mark.parametrize(
     "table, start, result, statement",
     [
