@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ratebook.functions.identifiers import is_npi, is_usable_tin
 from ratebook.functions.names import file_date, file_network
 from ratebook.operators.joins import Lookup, join_lookup, join_partners
-from ratebook.operators.quantiles import medians_of_many_groups
+from ratebook.operators.quantiles import MEDIAN, exact_quantiles, medians_by_sorting
 from ratebook.operators.snapshots import Snapshots
 from ratebook.schemas import CODE, PROVIDER_GROUP
 from ratebook.scratch import materialize
+from ratebook.session import ROWS_PER_TASK
 
 # The negotiated type whose rate is a share of the billed charge, not an amount of money.
 PERCENTAGE = "percentage"
@@ -28,9 +29,14 @@ def is_in_dollars() -> Column:
     return ~F.col("negotiated_type").eqNullSafe(PERCENTAGE)
 
 
+def is_positive(column: str) -> Column:
+    # Spark orders NaN above infinity, so the upper bound excludes both.
+    return (F.col(column) > 0) & (F.col(column) < float("inf"))
+
+
 def is_dollar_row() -> Column:
     """Whether a rate is a real price: for a known code, in dollars, finite and above zero."""
-    return has_code() & _is_positive("negotiated_rate") & is_in_dollars()
+    return has_code() & is_positive("negotiated_rate") & is_in_dollars()
 
 
 def dollar_rows(rates: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def dollar_rows(rates: DataFrame) -> DataFrame:
 
 def paid_rows(amounts: DataFrame) -> DataFrame:
     """The out-of-network rows with a known code and with both amounts finite and above zero."""
-    return amounts.where(has_code() & _is_positive("billed_charge") & _is_positive("allowed_amount"))
+    return amounts.where(has_code() & is_positive("billed_charge") & is_positive("allowed_amount"))
 
 
 def with_publication(rows: DataFrame) -> DataFrame:
@@ -64,11 +70,27 @@ def group_tins(providers: DataFrame) -> DataFrame:
 
 
 def tin_prices(rates: DataFrame, providers: DataFrame, *by: str) -> DataFrame:
-    """Each TIN's ``price`` for a code, the median of its ``rows`` dollar rates; ``by`` names further keys."""
+    """Each TIN's ``price`` for a code, the median of its ``rows`` dollar rates; ``by`` names further keys.
+
+    Equal rates of a provider group are tallied before they meet its TINs, and each meets them once. Which TINs could
+    have more rates for one code than a task should sort is worked out beforehand, from the two sides of the join.
+    """
     files = Lookup(_numbered_files(providers))
+    tins = Lookup(_numbered_tins(providers, files))
     priced = _by_file_id(dollar_rows(rates), files, *CODE, *by, "negotiated_rate")
-    with_tins = join_partners(priced, _numbered_tins(providers, files), _NUMBERED_GROUP)
-    return medians_of_many_groups(with_tins, [*PRICE_KEY, *by], "negotiated_rate", "price")
+    tallies = Lookup(priced.groupBy(*priced.columns).agg(F.count("*").alias("weight")))
+    keys = [*PRICE_KEY, *by]
+
+    def by_sorting(some: DataFrame | Lookup) -> DataFrame:
+        with_tins = join_partners(tallies.rows, some, _NUMBERED_GROUP)
+        return medians_by_sorting(with_tins, keys, "negotiated_rate", "price", "weight")
+
+    limit = ROWS_PER_TASK.of(rates.sparkSession)
+    if tallies.count <= limit or not (crowded := _crowded_tins(tallies.rows, tins.rows, limit)).count:
+        return by_sorting(tins)
+    hot, others = (join_lookup(tins.rows, crowded, ["tin_value"], how) for how in ("left_semi", "left_anti"))
+    of_hot = join_partners(tallies.rows, hot, _NUMBERED_GROUP)
+    return exact_quantiles(of_hot, keys, "negotiated_rate", {"price": MEDIAN}, "weight").unionByName(by_sorting(others))
 
 
 class MonthlyPrices:
@@ -96,6 +118,14 @@ class MonthlyPrices:
         return join_lookup(rows, networks, ["network_id"]).select("network", *rows.drop("network_id").columns)
 
 
+def _crowded_tins(tallies: DataFrame, tins: DataFrame, limit: int) -> Lookup:
+    """The TINs that would exceed ``limit`` if all their groups had their most rates for the same code."""
+    per_code = tallies.groupBy(*_NUMBERED_GROUP, *CODE).count()
+    most = per_code.groupBy(*_NUMBERED_GROUP).agg(F.max("count").alias("most"))
+    bounds = tins.join(most, _NUMBERED_GROUP).groupBy("tin_value").agg(F.sum("most").alias("bound"))
+    return Lookup(bounds.where(F.col("bound") > limit).select("tin_value"))
+
+
 def _numbered_files(providers: DataFrame) -> DataFrame:
     """A ``file_id`` per source, to be materialized. A file key is several times as long as the rest of a price row."""
     return providers.select("source").distinct().withColumn("file_id", F.monotonically_increasing_id())
@@ -111,8 +141,3 @@ def _numbered_tins(providers: DataFrame, files: Lookup) -> DataFrame:
 
 def _with_usable_tin(providers: DataFrame) -> DataFrame:
     return by_reference(providers).where(is_usable_tin(F.col("tin_value")))
-
-
-def _is_positive(column: str) -> Column:
-    # Spark orders NaN above infinity, so the upper bound excludes both.
-    return (F.col(column) > 0) & (F.col(column) < float("inf"))

@@ -72,19 +72,27 @@ def medians_of_many_groups(rows: DataFrame, keys: Sequence[str], value: str, nam
     """
     hashed = rows.select(*keys, value, F.xxhash64(*keys).alias("_group"))
     large = Lookup(hashed.groupBy("_group").count().where(F.col("count") > ROWS_PER_TASK.of(rows.sparkSession)))
-    if large.rows.isEmpty():
-        return _medians_by_sorting(hashed, keys, value, name)
+    if not large.count:
+        return medians_by_sorting(rows, keys, value, name)
     of_large, of_small = (join_lookup(hashed, large, ["_group"], how) for how in ("left_semi", "left_anti"))
     banded = exact_quantiles(of_large, keys, value, {name: MEDIAN})
-    return banded.unionByName(_medians_by_sorting(of_small, keys, value, name))
+    return banded.unionByName(medians_by_sorting(of_small, keys, value, name))
 
 
-def _medians_by_sorting(hashed: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def medians_by_sorting(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None
+) -> DataFrame:
+    """The medians of groups that are known to fit in a task, from one shuffle and one sort."""
     # With the hash in front, the sort compares numbers and seldom the keys themselves.
+    count = F.lit(1) if weight is None else F.col(weight)
+    hashed = rows.select(*keys, value, count.alias("_count"), F.xxhash64(*keys).alias("_group"))
     in_order = Window.partitionBy("_group", *keys).orderBy(value)
-    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = hashed.withColumns({"rows": size, "_place": F.row_number().over(in_order)})
-    return ranked.where(F.col("_place") == _rank(MEDIAN)).select(*keys, "rows", F.col(value).alias(name))
+    ends = {"rows": Window.unboundedFollowing, "_last": Window.currentRow}
+    ranked = hashed.withColumns(
+        {total: F.sum("_count").over(in_order.rowsBetween(Window.unboundedPreceding, end)) for total, end in ends.items()}
+    )
+    is_median = _rank(MEDIAN).between(F.col("_last") - F.col("_count") + 1, F.col("_last"))
+    return ranked.where(is_median).select(*keys, "rows", F.col(value).alias(name))
 
 
 def _rank(quantile: Fraction) -> Column:
