@@ -27,12 +27,13 @@ def score_ghost_rates(
     services_per_npi: float = 50.0,
     market_weight: float = 2.0,
 ) -> DataFrame:
-    """Per file, provider group and code: ``ghost_score``, the chance that nobody in the group performs the service.
+    """Per file, provider group and code: ``ghost_score``, the higher the less likely the group performs the service.
 
     Each NPI is taken to perform ``services_per_npi`` services. A TIN's mix of code families is that of
     the codes it has billed, blended with the market's mix as if that were ``market_weight`` more codes.
     Within a family, a code weighs as much as the number of TINs that bill it. This gives the expected
-    number of performers in the group, and the score is the Poisson chance of there being none.
+    number of performers in the group, and the score is the Poisson chance of there being none. It ranks rates, but
+    rests on those assumptions and is no calibrated probability.
 
     ``evidence`` is billed_service (score 0), billed_related, billed_unrelated, no_bills, or no_providers
     for a group without any TIN (score 1).
@@ -62,8 +63,8 @@ def score_ghost_rates(
     return by_tin.groupBy(*priced.columns).agg(evidence.alias("evidence"), score.alias("ghost_score"))
 
 
-def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float = 0.95) -> DataFrame:
-    """The rates whose service some provider of their group plausibly performs."""
+def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float) -> DataFrame:
+    """The rates with a score of at most ``max_score``. No cut-off suits all insurers; choose one on a known sample."""
     plausible = scores.where(F.col("ghost_score") <= max_score).select(*PROVIDER_GROUP, *CODE)
     return join_lookup(rates, plausible, plausible.columns, "left_semi").select(*rates.columns)
 
