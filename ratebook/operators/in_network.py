@@ -17,9 +17,12 @@ from ratebook.operators.partitioning import spread_pairings
 
 def flatten_provider_references(parts: DataFrame) -> DataFrame:
     """One row per element of a reference's ``provider_groups``, with its NPIs as a list."""
-    references = parts.select("source", F.inline("provider_references"))
-    groups = references.select("source", "provider_group_id", F.inline("provider_groups"))
-    return groups.select(*_provider_columns(), "provider_group_id", "source")
+    return flatten_groups(parts.select("source", F.inline("provider_references")), "provider_group_id", "source")
+
+
+def flatten_groups(rows: DataFrame, *kept: str) -> DataFrame:
+    """The TIN and NPIs of each element of ``provider_groups``, followed by the ``kept`` columns."""
+    return rows.select(*kept, F.inline("provider_groups")).select(*_provider_columns(), *kept)
 
 
 def flatten_in_network_rates(parts: DataFrame, fans_out: bool = False) -> DataFrame:
@@ -27,21 +30,20 @@ def flatten_in_network_rates(parts: DataFrame, fans_out: bool = False) -> DataFr
 
     With ``fans_out``, a negotiated rate that gives very many rows is shared among tasks.
     """
-    rates = negotiated_rates(parts)
-    if fans_out:
-        rates = spread_pairings(rates, "provider_references", "negotiated_prices")
-    return price_provider_pairs(rates).select(*schemas.columns(schemas.RATES))
+    return price_provider_pairs(negotiated_rates(parts), fans_out).select(*schemas.columns(schemas.RATES))
 
 
 def negotiated_rates(parts: DataFrame) -> DataFrame:
     """One row per negotiated rate, with the fields of its item and file and its own lists."""
-    items = parts.select("source", "reporting_entity_name", "reporting_entity_type", F.inline("in_network"))
+    file = "file_name", "source", "reporting_entity_name", "reporting_entity_type"
+    items = parts.select(*file, F.inline("in_network"))
     return items.select("*", F.inline("negotiated_rates")).drop("negotiated_rates")
 
 
-def price_provider_pairs(rates: DataFrame) -> DataFrame:
+def price_provider_pairs(rates: DataFrame, fans_out: bool = False) -> DataFrame:
     """Pair each price of a negotiated rate with each of the same rate's provider references."""
-    prices = _prices(rates.drop("provider_groups"))
+    rates = rates.drop("provider_groups")
+    prices = _prices(spread_pairings(rates, "provider_references", "negotiated_prices") if fans_out else rates)
     return prices.withColumn("provider_reference", F.explode("provider_references")).drop("provider_references")
 
 
@@ -49,7 +51,8 @@ def flatten_inline_rates(parts: DataFrame) -> DataFrame:
     """One row per price and provider group of the rates that list their providers instead of referring to them."""
     inline = negotiated_rates(parts).where(F.isnull("provider_references"))
     typed = inline.withColumn("provider_groups", F.col("provider_groups").try_cast(schemas.PROVIDER_GROUPS))
-    groups = _prices(typed).select("*", F.inline("provider_groups")).select("*", *_provider_columns())
+    shared = spread_pairings(typed, "provider_groups", "negotiated_prices")
+    groups = _prices(shared).select("*", F.inline("provider_groups")).select("*", *_provider_columns())
     return groups.select(
         "source",
         *schemas.CODE,

@@ -1,83 +1,74 @@
 """Documents as rows of JSON values, whatever their keys and types.
 
-Spark can unnest VARIANT values level by level, but it copies every subtree at every level. Tallying each
-piece where it is parsed is many times faster, and leaves only the tallies to shuffle.
+Each piece is parsed to a VARIANT, which generators then open level by level. No value passes through Python.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook import schemas
-from ratebook.sources.files import expand_rows, union_batches
+from ratebook.sources.files import union_batches
 from ratebook.sources.pieces import UNCUTTABLE, cut_documents
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-_TALLY = "kind STRING, file_name STRING, path STRING, depth INT, json_type STRING, occurrences BIGINT"
+NOT_AN_OBJECT = "not_a_json_object"
 
+# A text this long may fail to parse only because it outgrows a VARIANT.
+_VARIANT_BYTES = 16 << 20
 
-def tally_values(
-    files_by_kind: dict[str, DataFrame], describe: Callable[[object], tuple] | None = None, description: str = ""
-) -> DataFrame:
-    """Count each file's values by ``path``, ``depth`` and ``json_type``; a large file gives several such tallies.
+_CONTAINERS = {"fields": "MAP<STRING, VARIANT>", "elements": "ARRAY<VARIANT>"}
+_JSON_TYPE = """CASE WHEN fields IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'array'
+    WHEN is_variant_null(value) THEN 'null' WHEN schema_of_variant(value) = 'STRING' THEN 'string'
+    WHEN schema_of_variant(value) = 'BOOLEAN' THEN 'boolean' WHEN value IS NOT NULL THEN 'number' END"""
+# The row itself, as a child without a value, and then its children.
+_SELF_AND_CHILDREN = """inline(arrays_zip(
+    concat(array(NULL), coalesce(map_keys(fields), array())),
+    concat(array(CAST(NULL AS VARIANT)), coalesce(map_values(fields), elements, array())))) AS (child_key, child)"""
+_CHILD_PATH = """CASE WHEN child IS NULL THEN path WHEN child_key IS NULL THEN concat(path, '[]')
+    WHEN depth = 0 THEN child_key ELSE concat(path, '.', child_key) END"""
 
-    A path joins keys with ``.`` and marks list elements with ``[]``; the root's is empty. ``describe`` tells
-    values further apart, by a tuple with the schema ``description``. A file that is not one JSON object has
-    a row whose ``json_type`` is null, and its other rows mean nothing.
-    """
-    pieces = union_batches(
-        *(cut_documents(files).withColumn("kind", F.lit(kind)) for kind, files in files_by_kind.items())
-    )
-    schema = f"{_TALLY}, {description}" if describe else _TALLY
-    tally = partial(_tally_piece, describe=describe, width=len(schemas.columns(schema)))
-    return expand_rows(pieces.withColumn("text", F.col("text").cast("binary")), tally, schema)
-
-
-def printable(text: str) -> str:
-    """The text without the lone surrogates that JSON escapes allow and UTF-8 does not."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
 
+def root_values(files_by_kind: Mapping[str, DataFrame]) -> DataFrame:
+    """One unopened ``value`` for each piece of each file, or else the ``fault`` that makes the whole file unreadable.
 
-def _tally_piece(piece: dict, describe: Callable[[object], tuple] | None, width: int) -> Iterator[tuple]:
-    file = piece["kind"], piece["file_name"]
-    if piece["fault"] == UNCUTTABLE:
-        raise ValueError(f"{piece['file_name']} has an element that is too large to be tallied.")
-    try:
-        # int() refuses NaN and Infinity, which are not JSON.
-        root = json.loads(piece["text"] or b"", parse_constant=int)
-    except (ValueError, RecursionError):
-        root = None
-    if not isinstance(root, dict):
-        yield (*file, "", 0, *[None] * width)[:width]
-        return
+    Values above a piece's ``own_depth`` only lead to its own; they count in another piece.
+    """
+    pieces = (cut_documents(files, each_value_once=True) for files in files_by_kind.values())
+    kinds = (some.withColumn("kind", F.lit(kind)) for kind, some in zip(files_by_kind, pieces))
+    parsed = union_batches(*kinds).withColumn("value", F.when(F.col("text").rlike(r"^\s*\{"), F.try_parse_json("text")))
+    unparsed = F.when(F.octet_length("text") > _VARIANT_BYTES, UNCUTTABLE).otherwise(NOT_AN_OBJECT)
+    return parsed.select(
+        "kind",
+        "file_name",
+        "elsewhere",
+        "owner",
+        F.zeroifnull("depth").alias("own_depth"),
+        F.when(F.isnull("value"), F.coalesce("fault", unparsed)).alias("fault"),
+        F.lit("").alias("path"),
+        F.lit(0).alias("depth"),
+        "value",
+    )
 
-    # A list piece only repeats the root and the list of its file's outline.
-    first_own_depth = 0 if piece["position"] is None else 2
-    for path, depth, values in _values_by_path(root):
-        if depth >= first_own_depth:
-            kinds = ((type(value), *describe(value)) for value in values) if describe else zip(map(type, values))
-            for (python_type, *described), count in Counter(kinds).items():
-                yield *file, printable(path), depth, _JSON_TYPES.get(python_type, "null"), count, *described
 
+def open_values(values: DataFrame, levels: int, details: Sequence[Column] = ()) -> DataFrame:
+    """A row for every value of so many levels, with its ``path``, its ``depth`` and a struct ``about`` it.
 
-def _values_by_path(root: dict) -> Iterator[tuple[str, int, list]]:
-    pending = [("", 0, [root])]
-    while pending:
-        path, depth, values = pending.pop()
-        yield path, depth, values
-        fields, elements = defaultdict(list), []
-        for value in values:
-            if isinstance(value, dict):
-                for key, child in value.items():
-                    fields[key].append(child)
-            elif isinstance(value, list):
-                elements += value
-        pending += [(f"{path}.{key}" if depth else key, depth + 1, children) for key, children in fields.items()]
-        if elements:
-            pending.append((f"{path}[]", depth + 1, elements))
+    A path joins keys with ``.`` and marks list elements with ``[]``. ``about`` has the ``json_type`` and the
+    ``details``, which may use that, the ``value``, an object's ``fields`` and a list's ``elements``. The values of the
+    next level stay unopened; only their rows still have a ``value``.
+    """
+    casts = {name: F.col("value").try_cast(kind) for name, kind in _CONTAINERS.items()}
+    about = F.when(F.isnotnull("value"), F.struct("json_type", *details)).otherwise(F.col("about"))
+    stepped = {
+        "path": F.expr(_CHILD_PATH),
+        "depth": F.col("depth") + F.isnotnull("child").cast("int"),
+        "about": F.when(F.isnull("child"), F.col("about")),
+        "value": F.col("child"),
+    }
+    columns, rows = [*values.columns, "about"], values.withColumn("about", F.lit(None))
+    for _ in range(levels):
+        described = rows.withColumns(casts).withColumn("json_type", F.expr(_JSON_TYPE)).withColumn("about", about)
+        rows = described.selectExpr("*", _SELF_AND_CHILDREN).withColumns(stepped).select(*columns)
+    return rows

@@ -32,7 +32,8 @@ def spread_pairings(rows: DataFrame, sliced: str, whole: str) -> DataFrame:
     length = F.ceil(limit / F.greatest(list_length(whole), F.lit(1))).cast("int")
     slices = (
         rows.where(too_many)
+        .withColumn("_row", F.xxhash64(whole, F.array_size(sliced)))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.array_size(sliced), length)))
         .withColumn(sliced, F.slice(sliced, F.col("_start"), length))
     )
-    return rows.where(~too_many).unionByName(spread(slices, "_start", sliced).drop("_start"))
+    return rows.where(~too_many).unionByName(spread(slices, "_start", "_row").drop("_start", "_row"))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_lookup
-from ratebook.operators.json_values import tally_values
+from ratebook.operators.json_values import open_values, root_values
 from ratebook.scratch import materialize
+from ratebook.sources.files import union_batches
+from ratebook.sources.pieces import UNCUTTABLE
+
+log = logging.getLogger(__name__)
+
+# Enough for the published layouts; deeper values take further passes.
+_LEVELS_PER_PASS = 11
 
 
 def json_field_census(files_by_kind: dict[str, DataFrame]) -> DataFrame:
@@ -15,10 +24,23 @@ def json_field_census(files_by_kind: dict[str, DataFrame]) -> DataFrame:
 
     Every file that is one JSON object counts. A path joins keys with ``.`` and marks list elements with ``[]``.
     """
-    tallies = materialize(tally_values(files_by_kind))
-    unreadable = tallies.where(F.isnull("json_type")).select("kind", "file_name").distinct()
+    passes = [_tally(root_values(files_by_kind).withColumn("occurrences", F.lit(1)))]
+    while not (deeper := passes[-1].where(F.isnotnull("value"))).isEmpty():
+        passes.append(_tally(deeper.drop("json_type").withColumn("value", F.parse_json("value"))))
+
+    faults = passes[0].where(F.isnotnull("fault"))
+    if uncuttable := faults.where(F.col("fault") == UNCUTTABLE).first():
+        log.warning("the census leaves out files that cannot be cut, such as %s", uncuttable.file_name)
+    values = union_batches(*passes).where(F.isnotnull("json_type") & (F.col("depth") >= F.greatest("own_depth", F.lit(1))))
     return (
-        join_lookup(tallies.where(F.col("depth") > 0), unreadable, unreadable.columns, "left_anti")
+        join_lookup(values, faults.select("kind", "file_name").distinct(), ["kind", "file_name"], "left_anti")
         .groupBy("kind", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("file_name").alias("documents"))
     )
+
+
+def _tally(values: DataFrame) -> DataFrame:
+    """Count alike values per file. Those that are still unopened keep their ``value``, as text."""
+    place = "kind", "file_name", "fault", "own_depth", "path", "depth"
+    alike = open_values(values, _LEVELS_PER_PASS).groupBy(*place, "about.json_type", F.to_json("value").alias("value"))
+    return materialize(alike.agg(F.sum("occurrences").alias("occurrences")))

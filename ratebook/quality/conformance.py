@@ -7,48 +7,76 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.fields import dashed_date
-from ratebook.operators.joins import join_lookup
-from ratebook.operators.json_values import printable, tally_values
+from ratebook.operators.joins import Lookup, join_lookup
+from ratebook.operators.json_values import open_values, root_values
 from ratebook.quality.published_rules import PUBLISHED_RULES
 from ratebook.scratch import materialize
-
-UNREADABLE = "not_a_json_object"
+from ratebook.sources.files import union_batches
+from ratebook.sources.pieces import is_elsewhere
 
 _RULES = [(kind, *placed) for kind, root in PUBLISHED_RULES.items() for placed in root.by_path()]
 _PREMISE_KEYS = sorted({rule.implies[0] for *_, rule in _RULES if rule.implies})
-_DESCRIPTION = "text STRING, keys ARRAY<STRING>, facts ARRAY<STRING>, is_empty BOOLEAN, has_repeats BOOLEAN"
+_UNIQUE_LISTS = sorted({path for _, path, _, rule in _RULES if rule.unique})
+_LEVELS = 1 + max(depth for _, _, depth, _ in _RULES)
 
 
 def validate_published_schemas(files_by_kind: dict[str, DataFrame]) -> DataFrame:
     """One row per file, key ``path`` and ``violation``, with its ``occurrences`` and one offending ``example``.
 
     The violations are missing_key, missing_alternative, wrong_type, bad_value, not_positive, empty_list and
-    repeated_element. A file that is not a JSON object gets only that finding. Other keys than those of the
-    schemas are allowed.
+    repeated_element. A file that cannot be read gets only one finding: bad_gzip, not_a_json_object or uncuttable.
+    Other keys than those of the schemas are allowed.
     """
-    values = tally_values(files_by_kind, _describe, _DESCRIPTION)
-    ruled = values.join(F.broadcast(_rule_table(values.sparkSession)), ["kind", "path", "depth"])
+    values = open_values(root_values(files_by_kind), _LEVELS, _details()).select("*", "about.*")
+    own = values.where(F.isnotnull("fault") | (F.col("depth") >= F.col("own_depth")))
+    ruled = own.join(F.broadcast(_rule_table(values.sparkSession)), ["kind", "path", "depth"])
     judged = ruled.withColumns({"broken_rule": _broken_rule(), "missing": _missing_keys()})
     findings = materialize(
-        judged.select("kind", "file_name", "occurrences", F.inline(_findings()))
-        .groupBy("kind", "file_name", "path", "violation")
-        .agg(F.coalesce(F.sum("occurrences"), F.lit(1)).alias("occurrences"), F.min("example").alias("example"))
+        judged.select("kind", "file_name", "fault", F.inline(_findings()))
+        .groupBy("kind", "file_name", "path", "violation", "fault", "member")
+        .agg(F.count("*").alias("occurrences"), F.min("example").alias("example"))
     )
-    unreadable = findings.where(F.col("violation") == UNREADABLE)
-    return join_lookup(findings, unreadable, ["kind", "file_name"], "left_anti").unionByName(unreadable)
+    # Broken gzip also breaks the JSON within it, and is the first of the faults in alphabetical order.
+    unreadable = findings.where(F.isnotnull("fault")).groupBy("kind", "file_name", "path")
+    faults = Lookup(unreadable.agg(F.min("fault").alias("violation"), F.lit(1).alias("occurrences")))
+    within_pieces = findings.where(F.isnull("member")).drop("fault", "member")
+    found = union_batches(within_pieces, _repeats_across_pieces(findings))
+    return union_batches(join_lookup(found, faults, ["kind", "file_name"], "left_anti"), faults.rows)
+
 
+def _repeats_across_pieces(findings: DataFrame) -> DataFrame:
+    """No row sees the whole of a list that was cut, so each of its elements is counted as a ``member``."""
+    repeated = findings.where(F.isnotnull("member") & (F.col("occurrences") > 1))
+    lists = F.count_distinct("member.owner").alias("occurrences")
+    return repeated.groupBy("kind", "file_name", "path", "violation").agg(lists)
 
-def _describe(value: object) -> tuple:
+
+def _details() -> list[Column]:
     """What the rules need to know of a value, without the values below it."""
-    if isinstance(value, dict):
-        facts = (f"{key}={value[key]}" for key in _PREMISE_KEYS if key in value)
-        return None, tuple(map(printable, value)), tuple(map(printable, facts)), None, None
-    if isinstance(value, list):
-        scalars = [element for element in value if not isinstance(element, dict | list)]
-        return None, None, None, not value, len(set(scalars)) < len(scalars)
-    # To JSON Schema, 1.0 is an integer.
-    is_whole = isinstance(value, float) and value.is_integer()
-    return None if value is None else printable(str(int(value) if is_whole else value)), None, None, None, None
+
+    def plain(value: Column) -> Column:
+        # To JSON Schema, 1.0 is an integer.
+        whole = value.try_cast("bigint")
+        return F.when(whole == value.try_cast("double"), whole.cast("string")).otherwise(value.cast("string"))
+
+    value, json_type, elements = F.col("value"), F.col("json_type"), F.col("elements")
+    text = F.when(json_type == "number", plain(value)).when(json_type.isin("string", "boolean"), value.cast("string"))
+    facts = (F.concat(F.lit(f"{key}="), F.col("fields")[key].cast("string")) for key in _PREMISE_KEYS)
+
+    def identity(element: Column) -> Column:
+        as_json = F.to_json(element)
+        return F.when(as_json.rlike("^[-0-9]"), plain(element)).otherwise(as_json)
+
+    must_be_unique = F.col("path").isin(_UNIQUE_LISTS)
+    has_repeats = F.array_size(F.array_distinct(F.transform(elements, identity))) < F.array_size(elements)
+    was_cut = (F.col("depth") == F.col("own_depth") + 1) & is_elsewhere(F.substring_index("path", ".", -1))
+    return [
+        text.alias("text"),
+        F.map_keys("fields").alias("keys"),
+        F.when(json_type == "object", F.array(*facts)).alias("facts"),
+        ((F.array_size(elements) == 0) & ~was_cut).alias("is_empty"),
+        F.when(must_be_unique, has_repeats).alias("has_repeats"),
+    ]
 
 
 def _rule_table(spark: SparkSession) -> DataFrame:
@@ -80,7 +108,7 @@ def _broken_rule() -> Column:
     patterns = sorted({rule.pattern for *_, rule in _RULES if rule.pattern})
     matches = F.coalesce(*(F.when(F.col("pattern") == one, text.rlike(rf"^(?:{one})\z")) for one in patterns))
     return (
-        F.when(F.isnull("json_type"), UNREADABLE)
+        F.when(F.isnotnull("fault"), F.col("fault"))
         .when(F.col("json_type") != F.col("expected_type"), "wrong_type")
         .when(~matches | (F.col("is_date") & dashed_date(text).isNull()), "bad_value")
         .when(F.col("positive") & (text.try_cast("double") <= 0), "not_positive")
@@ -96,13 +124,22 @@ def _missing_keys() -> Column:
 
 
 def _findings() -> Column:
-    def finding(path: Column, violation: Column, example: Column) -> Column:
-        return F.struct(path.alias("path"), violation.alias("violation"), example.alias("example"))
+    def finding(path: Column, violation: Column, example: Column, member: Column | None = None) -> Column:
+        fields = {"path": path, "violation": violation, "example": example, "member": F.lit(member)}
+        return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+    def only_if(condition: Column, one: Column) -> Column:
+        return F.when(condition, F.array(one)).otherwise(F.array())
 
     def missing(key: Column) -> Column:
         return finding(F.concat_ws(".", F.nullif("path", F.lit("")), key), F.lit("missing_key"), F.lit(None))
 
     broken = F.col("broken_rule")
     example = F.coalesce("text", F.when(broken == "wrong_type", F.col("json_type")))
-    of_value = F.when(broken.isNotNull(), F.array(finding(F.col("path"), broken, example))).otherwise(F.array())
-    return F.concat(of_value, F.coalesce(F.transform("missing", missing), F.array()))
+    of_value = only_if(broken.isNotNull(), finding(F.col("path"), broken, example))
+
+    in_cut_list = F.isnotnull("owner") & (F.col("depth") == F.col("own_depth")) & F.isnotnull("text")
+    list_path = F.left("path", F.length("path") - len("[]"))
+    member = finding(list_path, F.lit("repeated_element"), F.lit(None), F.struct("owner", "json_type", "text"))
+    as_member = only_if(in_cut_list & list_path.isin(_UNIQUE_LISTS), member)
+    return F.concat(of_value, as_member, F.coalesce(F.transform("missing", missing), F.array()))

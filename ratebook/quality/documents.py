@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ratebook.functions import elements
 from ratebook.functions.fields import count_where, field_or_default, list_length, sum_over
 from ratebook.operators.prices import with_publication
-from ratebook.plans.toc import Site, read_listed_tocs
+from ratebook.plans.toc import read_listed_tocs
 from ratebook.plans.warehouse import Warehouse
 from ratebook.scratch import materialize
 from ratebook.sources import storage
 from ratebook.sources.documents import DAMAGED, OK, read_in_network
 from ratebook.sources.files import GZIP_ERRORS, NotGzip, for_each_file, open_unzipped, union_batches
+from ratebook.sources.hosts import Site
+from ratebook.sources.pieces import is_elsewhere
 
 
 def validate_toc_documents(manifest_lines: DataFrame, site: Site) -> DataFrame:
@@ -24,13 +26,14 @@ def validate_toc_documents(manifest_lines: DataFrame, site: Site) -> DataFrame:
     def lacking(objects: Column, key: str) -> Column:
         return count_where(objects, lambda one: one[key].isNull())
 
+    def once_for(key: str, count: Callable[[Column], Column]) -> Column:
+        return F.when(is_elsewhere(key), 0).otherwise(sum_over("reporting_structure", count))
+
     counts = {
-        "structures": list_length("reporting_structure"),
+        "structures": once_for("reporting_structure", lambda _: F.lit(1)),
         "plan_file_rows": sum_over("reporting_structure", elements.plan_file_rows),
-        "plans_without_id": sum_over("reporting_structure", lambda one: lacking(one["reporting_plans"], "plan_id")),
-        "files_without_location": sum_over(
-            "reporting_structure", lambda one: lacking(elements.files_of(one), "location")
-        ),
+        "plans_without_id": once_for("reporting_plans", lambda one: lacking(one["reporting_plans"], "plan_id")),
+        "files_without_location": once_for("in_network_files", lambda one: lacking(elements.files_of(one), "location")),
     }
     documents, outcomes = read_listed_tocs(manifest_lines, site, keep=counts)
     totals = documents.parts().groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts))
@@ -43,7 +46,7 @@ def validate_in_network_documents(files: DataFrame) -> DataFrame:
     """Per in-network file: whether it can be loaded, how many rows it would give, and what would not resolve."""
 
     def unreferenced(rate: Column) -> Column:
-        has_no_provider = list_length(rate["provider_references"]) == 0
+        has_no_provider = (list_length(rate["provider_references"]) == 0) & ~is_elsewhere("negotiated_prices")
         return F.when(has_no_provider, list_length(rate["negotiated_prices"])).otherwise(0)
 
     rates = F.flatten(F.array_compact("in_network.negotiated_rates"))

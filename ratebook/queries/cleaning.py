@@ -10,6 +10,7 @@ from ratebook.operators.selection import distinct_locations
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import STORAGE, files_of_kind, lists_as_text, table
 from ratebook.sources.documents import OK, read_allowed_amounts, read_in_network, read_toc
+from ratebook.sources.pieces import is_elsewhere
 
 _URLS = "(SELECT DISTINCT line AS url FROM manifest_lines)"
 _LOCATIONS = "(SELECT DISTINCT location FROM stored_toc WHERE location IS NOT NULL)"
@@ -120,7 +121,8 @@ def tin_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_tin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TIN of every out-of-network amount, as published and as stored."""
     stored = identifiers.clean_tin(F.col("tin.value")).alias("tin_value")
-    return _allowed_amounts(spark, data_dir).select("source", F.to_json("tin").alias("published"), stored)
+    amounts = _allowed_amounts(spark, data_dir).where(~is_elsewhere("allowed_amounts"))
+    return amounts.select("source", F.to_json("tin").alias("published"), stored)
 
 
 def clean_npis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,4 +171,5 @@ def _provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _allowed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = read_allowed_amounts(files_of_kind(spark, data_dir, names.ALLOWED_AMOUNTS)).parts()
-    return parts.select("source", F.inline("out_of_network")).select("source", F.inline("allowed_amounts"))
+    items = parts.select("source", "elsewhere", F.inline("out_of_network"))
+    return items.select("source", "elsewhere", F.inline("allowed_amounts"))

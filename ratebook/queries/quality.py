@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, TOC
+from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, TOC, file_kind
 from ratebook.quality import census, conformance, documents
 from ratebook.quality import tables as stored
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import files_of_kind, new_warehouse, table, tables
+from ratebook.sources.files import union_batches
 
 
 def validate_toc_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,10 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_published_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every way in which each document breaks the regulator's schemas."""
-    return conformance.validate_published_schemas(_files_by_kind(spark, data_dir))
+    """List every way in which each document, unzipped or still packed, breaks the regulator's schemas."""
+    files = _files_by_kind(spark, data_dir)
+    packed = table(spark, data_dir, "landing_files").where(file_kind(F.col("file_name")) == IN_NETWORK)
+    return conformance.validate_published_schemas(files | {IN_NETWORK: union_batches(files[IN_NETWORK], packed)})
 
 
 def _files_by_kind(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

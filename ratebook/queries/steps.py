@@ -14,11 +14,14 @@ from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import EMPLOYER, INSURER, STORAGE, files_of_kind, lists_as_text, new_warehouse, table
 from ratebook.sources import files
 from ratebook.sources.documents import read_allowed_amounts, read_in_network, read_toc
+from ratebook.sources.pieces import is_elsewhere
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of contents, as every job that selects files reads it."""
-    return new_warehouse(spark, data_dir, "stored_toc").toc.read()
+    """The stored table of contents, written to a warehouse and read back as every job that selects files reads it."""
+    target = new_warehouse(spark, data_dir).toc
+    target.append(table(spark, data_dir, "stored_toc"))
+    return target.read()
 
 
 READ_TABLE_SQL = "SELECT * FROM stored_toc"
@@ -54,7 +57,7 @@ FLATTEN_TOC_SQL = f"SELECT * EXCLUDE (url) FROM ({sql.TOC_ROWS})"
 def structure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-network and allowed-amount files of every reporting structure, as one list."""
     parts = read_toc(files_of_kind(spark, data_dir, TOC)).parts()
-    structures = parts.withColumn("structure", F.explode("reporting_structure"))
+    structures = parts.where(~is_elsewhere("in_network_files")).withColumn("structure", F.explode("reporting_structure"))
     return structures.select(F.col("file_name").alias("url"), F.inline(files_of(F.col("structure"))))
 
 
@@ -203,7 +206,8 @@ FLATTEN_IN_NETWORK_RATES_SQL = sql.RATE_ROWS
 
 def price_provider_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price with each provider reference of its own negotiated rate."""
-    pairs = in_network.price_provider_pairs(in_network.negotiated_rates(_in_network_parts(spark, data_dir)))
+    documents = read_in_network(files_of_kind(spark, data_dir, IN_NETWORK))
+    pairs = in_network.price_provider_pairs(in_network.negotiated_rates(documents.parts()), documents.fans_out)
     return pairs.select("source", "billing_code", "negotiated_type", "negotiated_rate", "provider_reference")
 
 

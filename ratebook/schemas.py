@@ -19,10 +19,11 @@ TOC_DOCUMENT = """
         in_network_files: ARRAY<STRUCT<description: STRING, location: STRING>>,
         allowed_amount_file: STRUCT<description: STRING, location: STRING>>>"""
 
-# A negotiated rate's own provider_groups stay untyped, since their shape must not condemn a file.
+# A reference's location and a rate's own provider_groups stay untyped, since their shape must not condemn a file.
 IN_NETWORK_DOCUMENT = f"""
     reporting_entity_name STRING, reporting_entity_type STRING,
-    provider_references ARRAY<STRUCT<provider_group_id: BIGINT, provider_groups: {PROVIDER_GROUPS}>>,
+    provider_references ARRAY<STRUCT<
+        provider_group_id: BIGINT, provider_groups: {PROVIDER_GROUPS}, location: VARIANT>>,
     in_network ARRAY<STRUCT<
         negotiation_arrangement: STRING, name: STRING, billing_code_type: STRING,
         billing_code_type_version: STRING, billing_code: STRING, description: STRING,
@@ -34,6 +35,8 @@ IN_NETWORK_DOCUMENT = f"""
                 billing_class: STRING, service_code: ARRAY<STRING>,
                 billing_code_modifier: ARRAY<STRING>, additional_information: STRING>>>>>>"""
 
+GROUP_DOCUMENT = f"provider_groups {PROVIDER_GROUPS}"
+
 ALLOWED_AMOUNTS_DOCUMENT = f"""
     reporting_entity_name STRING, reporting_entity_type STRING, last_updated_on STRING,
     sourceSystem_plan STRING, version STRING,
@@ -85,6 +88,12 @@ TOC_RESPONSES = "url STRING, published_at TIMESTAMP, body STRING"
 HOST_RESPONSES = "remote_name STRING, http_status INT, content BINARY"
 PACKED_FILES = "file_name STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
 UNZIPPED_FILES = "file_name STRING, modified_at TIMESTAMP, body STRING"
+GROUP_RESPONSES = "url STRING, http_status INT, body STRING"
+
+# What is known of providers from outside the price files.
+SPECIALTIES = "npi STRING, specialty STRING"
+CLAIMS = """
+    claim_id BIGINT, npi STRING, billing_code_type STRING, billing_code STRING, service_date DATE, paid_amount DOUBLE"""
 
 # A billing code means something only together with its type.
 CODE = ["billing_code_type", "billing_code"]

@@ -6,10 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.session import qualified
+from ratebook.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +41,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+class Staged:
+    """Rows computed once into a new Parquet folder, from which each later reader takes only its own columns.
+
+    The folder goes when the application ends, or earlier by :meth:`discard`.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._folder = new_folder(rows.sparkSession, "staged")
+        atexit.register(self.discard)
+        rows.write.parquet(self._folder)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(self._folder))
+
+    def discard(self) -> None:
+        atexit.unregister(self.discard)
+        system, path = storage.resolve(self._folder)
+        with suppress(FileNotFoundError):
+            system.delete_dir(path)
+
+
 def _own_temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="ratebook-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -16,9 +16,9 @@ from ratebook import schemas
 from ratebook.functions import elements
 from ratebook.functions.fields import sum_over
 from ratebook.operators.joins import Lookup, join_lookup
-from ratebook.scratch import materialize
+from ratebook.scratch import Staged
 from ratebook.session import ROWS_PER_TASK
-from ratebook.sources.pieces import BAD_GZIP, UNCUTTABLE, cut_documents
+from ratebook.sources.pieces import BAD_GZIP, UNCUTTABLE, cut_documents, is_elsewhere
 
 OK = "ok"
 # Sound, but with providers listed inline or in another file, whose prices a load would lose.
@@ -28,9 +28,9 @@ BAD_DOCUMENT = "bad_document"
 # Listed, but nowhere to be found.
 MISSING = "missing"
 
-DAMAGED = [BAD_DOCUMENT, UNCUTTABLE, BAD_GZIP]
+DAMAGED = [BAD_DOCUMENT, BAD_GZIP]
 
-_BY_SEVERITY = [OK, UNSUPPORTED, *DAMAGED]
+_BY_SEVERITY = [OK, UNSUPPORTED, UNCUTTABLE, *DAMAGED]
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNREADABLE,
@@ -43,9 +43,9 @@ _STRICT_JSON = {
 class Documents:
     """Files that were read once; any number of tables can be built from them without reading again."""
 
-    _pieces: DataFrame
+    _pieces: Staged
     _files: Lookup
-    _header: list[str]
+    _columns: list[str]
 
     @property
     def files(self) -> DataFrame:
@@ -62,17 +62,27 @@ class Documents:
         """The usable files as rows shaped like small documents, a large file giving many.
 
         Each has ``file_name``, ``source``, the header fields, a share of the top-level lists, and
-        ``position``, the index of that share's first element in the file's list.
+        ``position``, the index of that share's first element in the file's list. The parts of an
+        oversized element expand to the right rows; to count its elements, use ``is_elsewhere``.
         """
         accepted = [OK, UNSUPPORTED] if with_unsupported else [OK]
-        joined = join_lookup(self._pieces, self._files, ["file_name"]).where(F.col("status").isin(accepted))
-        return joined.select("source", *self._header, *self._pieces.columns)
+        pieces = self._pieces.rows.drop(*(name for name in self.files.columns if name != "file_name"))
+        return join_lookup(pieces, self._files, ["file_name"]).where(F.col("status").isin(accepted)).select(*self._columns)
+
+    def discard_parts(self) -> None:
+        """Free the space that the parts take, once nothing that derives from them is needed any more."""
+        self._pieces.discard()
 
 
 def read_toc(files: DataFrame, keep: Mapping[str, Column] | None = None) -> Documents:
     """Read a file frame of tables of contents; ``keep`` is as for :func:`read_in_network`."""
     totals = {"toc_rows": sum_over("reporting_structure", elements.plan_file_rows)}
-    return _read(cut_documents(files), schemas.TOC_DOCUMENT, keep, totals, unsupported=F.lit(False))
+    parsed = _parse(cut_documents(files), schemas.TOC_DOCUMENT)
+    # Plans that are repeated to meet further in-network files have met the allowed-amount file already.
+    no_file = F.lit(None).cast("STRUCT<description: STRING, location: STRING>")
+    without = F.transform("reporting_structure", lambda structure: structure.withField("allowed_amount_file", no_file))
+    structures = F.when(is_elsewhere("reporting_plans"), without).otherwise(F.col("reporting_structure"))
+    return _judge(parsed.withColumn("reporting_structure", structures), schemas.TOC_DOCUMENT, keep, totals)
 
 
 def read_in_network(
@@ -90,45 +100,56 @@ def read_in_network(
         "price_rows": sum_over("in_network", elements.item_rate_rows),
         "provider_rows": sum_over("provider_references", elements.reference_rows),
     }
-    pieces = cut_documents(files, whole_elements)
-    return _read(pieces, schemas.IN_NETWORK_DOCUMENT, keep, totals, inline_providers | remote_providers)
+    parsed = _parse(cut_documents(files, whole_elements), schemas.IN_NETWORK_DOCUMENT)
+    return _judge(parsed, schemas.IN_NETWORK_DOCUMENT, keep, totals, inline_providers | remote_providers)
 
 
 def read_allowed_amounts(files: DataFrame, keep: Mapping[str, Column] | None = None) -> Documents:
     """Read a file frame of allowed-amount files; ``keep`` is as for :func:`read_in_network`."""
     totals = {"price_rows": sum_over("out_of_network", elements.item_amount_rows), "provider_rows": F.lit(0)}
-    pieces = cut_documents(files, whole_elements=False)
-    return _read(pieces, schemas.ALLOWED_AMOUNTS_DOCUMENT, keep, totals, unsupported=F.lit(False))
+    parsed = _parse(cut_documents(files), schemas.ALLOWED_AMOUNTS_DOCUMENT)
+    return _judge(parsed, schemas.ALLOWED_AMOUNTS_DOCUMENT, keep, totals)
+
+
+def read_provider_groups(files: DataFrame) -> Documents:
+    """Read a file frame of the group files that provider references link to. ``has_list`` is 0 if one lacks groups."""
+    parsed = _parse(cut_documents(files, whole_elements=True), schemas.GROUP_DOCUMENT)
+    return _judge(parsed, schemas.GROUP_DOCUMENT, None, {"has_list": F.isnotnull("provider_groups").cast("int")})
+
+
+def _parse(pieces: DataFrame, schema: str) -> DataFrame:
+    document = F.from_json("text", f"{schema}, {_UNREADABLE} STRING", _STRICT_JSON)
+    return pieces.withColumn("document", document).select("*", "document.*")
 
 
-def _read(
-    pieces: DataFrame, schema: str, keep: Mapping[str, Column] | None, totals: Mapping[str, Column], unsupported: Column
+def _judge(
+    parsed: DataFrame,
+    schema: str,
+    keep: Mapping[str, Column] | None,
+    totals: Mapping[str, Column],
+    unsupported: Column | bool = False,
 ) -> Documents:
     fields = schemas.parsed(schema).fields
     header = [field.name for field in fields if not isinstance(field.dataType, ArrayType)]
     if keep is None:
         keep = {field.name: F.col(field.name) for field in fields if field.name not in header}
 
-    document = F.from_json("text", f"{schema}, {_UNREADABLE} STRING", _STRICT_JSON)
     verdict = (
         F.when(F.isnotnull("fault"), F.col("fault"))
         .when(F.isnull("document") | F.isnotnull(_UNREADABLE), BAD_DOCUMENT)
-        .when(unsupported, UNSUPPORTED)
+        .when(F.lit(unsupported), UNSUPPORTED)
         .otherwise(OK)
     )
     severity = F.array_position(F.lit(_BY_SEVERITY), verdict).cast("int")
     derived = {"position": F.zeroifnull("position"), "severity": severity, **totals, **keep}
-    parsed = materialize(
-        pieces.withColumn("document", document)
-        .select("*", "document.*")
-        .select("file_name", "source", *header, *(column.alias(name) for name, column in derived.items()))
-    )
+    columns = [column.alias(name) for name, column in derived.items()]
+    pieces = Staged(parsed.select("file_name", "source", "elsewhere", *header, *columns))
 
     status = F.element_at(F.lit(_BY_SEVERITY), F.max("severity"))
-    files = parsed.groupBy("file_name", "source").agg(
+    files = pieces.rows.groupBy("file_name", "source").agg(
         status.alias("status"),
         *(F.max(name).alias(name) for name in header),
         *(F.when(status == OK, F.sum(name)).alias(name) for name in totals),
         F.max(sum(map(F.col, totals))).alias("largest_part_rows"),
     )
-    return Documents(parsed.select("file_name", "position", *keep), Lookup(files), header)
+    return Documents(pieces, Lookup(files), ["source", *header, "file_name", "position", "elsewhere", *keep])

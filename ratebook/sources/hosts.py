@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook import __version__, schemas
-from ratebook.scratch import materialize
+from ratebook.functions.names import OTHER
+from ratebook.functions.urls import url_file_name
+from ratebook.scratch import materialize, new_folder
 from ratebook.session import qualified
 from ratebook.sources import storage
 from ratebook.sources.files import for_each_file, open_stored
@@ -87,6 +89,28 @@ class RecordedHost:
         return requests.join(self.responses.hint("merge"), "remote_name", "left"), _replay
 
 
+# Where small linked documents come from: a host to fetch them from, or their captured ``url`` and ``body``.
+Site = Host | DataFrame
+
+
+def fetch_documents(urls: DataFrame, site: Site) -> DataFrame:
+    """A file frame, named by URL, of what the site has for each distinct ``url``.
+
+    Downloads go to a new folder, since a URL's content may change, under names that cannot collide.
+    """
+    if isinstance(site, DataFrame):
+        return site.join(urls, "url", "left_semi").withColumnRenamed("url", "file_name")
+    folder = new_folder(urls.sparkSession, "documents")
+    requests = urls.select(
+        F.lit(OTHER).alias("kind"),
+        F.concat(F.sha2("url", 256), F.lit(".json")).alias("file_name"),
+        "url",
+        url_file_name("url").alias("remote_name"),
+        F.lit(False).alias("conflict"),
+    )
+    return downloaded_files(fetch_files(requests, folder, site), folder).select(F.col("url").alias("file_name"), "path")
+
+
 def fetch_files(requests: DataFrame, folder: str, host: Host) -> DataFrame:
     """Save each requested file in ``folder``, and return one outcome per request.
 

@@ -5,14 +5,18 @@ Nearly all of a price file sits in a few top-level lists. Cutting between their
 * *list pieces* such as ``{"in_network":[item, item]}``, and
 * one *outline*: the document with its top-level lists emptied, which keeps the header fields.
 
+An element that is itself too long is cut in the same way, to any depth.
+
 Nothing is parsed here; only brackets, commas and quotes are located. The document is valid JSON exactly if
 all its pieces are, which Spark finds out when it parses them.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,6 +25,15 @@ import numpy as np
 # Spark could not hold a longer piece in one row together with what it parses to.
 LARGEST_PIECE_BYTES = 1 << 30
 
+# The lists of plain values that belong to one row, and the lists of objects that give one row each.
+_VALUE_LISTS = {"npi", "service_code", "billing_code_modifier"}
+_ROW_LISTS = {"provider_groups", "negotiated_prices", "providers", "reporting_plans", "in_network_files"}
+# An element of these lists pairs its first list with the first of the others that it fills.
+_PAIRINGS = {
+    "negotiated_rates": ("negotiated_prices", "provider_references", "provider_groups"),
+    "reporting_structure": ("reporting_plans", "in_network_files"),
+}
+
 _WHITE_SPACE = b" \t\r\n"
 _BRACKET_TO_BRACE = ord("[") ^ ord("{")
 _DEPTH_CHANGE = np.array([(byte in b"{[") - (byte in b"}]") for byte in range(256)], np.int32)
@@ -31,12 +44,31 @@ class Uncuttable(Exception):
     """Too much text went by without a place to cut, as when damage hides the structure of a huge file."""
 
 
+class Piece(NamedTuple):
+    """A small document. ``position`` is the index of its first element in a top-level list, and None for the outline.
+
+    Values above ``depth`` only lead to the piece's own. ``elsewhere`` names the lists whose elements are accounted for
+    by other pieces, and here are repeated or left out. Pieces of a list within one element have the same ``owner``.
+    """
+
+    position: int | None
+    text: bytes
+    depth: int
+    elsewhere: tuple[str, ...]
+    owner: int | None = None
+
+
 class _Run(NamedTuple):
     """Consecutive elements of a list: their text or, for one oversized element, its place in the stream."""
 
     content: bytes | range
     position: int
     outline_offset: int
+    opening: bytes
+
+    @property
+    def key(self) -> str:
+        return _key(self.opening)
 
 
 class _Rereader:
@@ -56,44 +88,121 @@ class _Rereader:
 
 
 def cut_object(
-    read_blocks: Callable[[], Iterator[bytes]], longest_element: float = math.inf
-) -> Iterator[tuple[int | None, bytes]]:
-    """The list pieces, of about a block each, with the index of their first element; then None and the outline.
+    read_blocks: Callable[[], Iterator[bytes]], longest_element: float = math.inf, each_value_once: bool = False
+) -> Iterator[Piece]:
+    """The list pieces, of about a block each, and then the outline.
 
-    An element that outgrows ``longest_element`` is not held in memory. It is read again, and cut between
-    the elements of its own lists into pieces that each repeat its other fields.
+    An element that outgrows ``longest_element``, or what a row can hold, is not kept in memory but read again and cut.
+    Its pieces repeat its fields, so that together they expand to the same rows as the whole. With ``each_value_once``
+    they do not, and the element gets an outline of its own.
     """
-    outline, for_fields, for_lists = bytearray(), _Rereader(read_blocks), _Rereader(read_blocks)
-    blocks = read_blocks()
-    for run in _take_lists(blocks, outline, longest_element):
-        opening = _LIST_OPENING.search(outline, 0, run.outline_offset)
-        oversized = isinstance(run.content, range)
-        for text in _divide(for_fields.read(run.content), for_lists.read(run.content)) if oversized else [run.content]:
-            yield run.position, b"".join([b"{", opening[0] if opening else b"[", text, b"]}"])
+    cutter = _Cutter(read_blocks, min(longest_element, LARGEST_PIECE_BYTES // 2))
+    divide = cutter.shares if each_value_once else cutter.copies
+    outline, blocks, keys = bytearray(), read_blocks(), set()
+    for run in _take_lists(blocks, outline, lambda _: cutter.longest):
+        keys.add(run.key)
+        for piece in divide(run, 2):
+            yield piece._replace(position=run.position, text=_alone(run, piece.text))
     # Only reading to the very end lets the stream verify its checksum.
     for _ in blocks:
         pass
-    yield None, bytes(outline)
+    yield Piece(None, bytes(outline), 0, tuple(sorted(keys)))
 
 
 def starts_object(text: bytes) -> bool:
     return re.match(rb"\s*\{", text) is not None
 
 
-def _divide(first_pass: Iterator[bytes], second_pass: Iterator[bytes]) -> Iterator[bytes]:
-    """Copies of an object that share out the elements of its lists. Its fields may follow them, hence two passes."""
-    outline = bytearray()
-    runs = sum(1 for _ in _take_lists(first_pass, outline))
-    outline += b"".join(first_pass)
-    if not runs:
-        yield bytes(outline)
-    for run in _take_lists(second_pass, bytearray()):
-        yield b"".join([outline[: run.outline_offset], run.content, outline[run.outline_offset :]])
+class _Cutter:
+    """Divides oversized elements. Each depth has its own passes over the stream, so none ever has to go back."""
 
+    def __init__(self, read_blocks: Callable[[], Iterator[bytes]], longest: float):
+        self.longest = longest
+        self._passes: dict[tuple, _Rereader] = defaultdict(lambda: _Rereader(read_blocks))
 
-def _take_lists(blocks: Iterable[bytes], outline: bytearray, longest_element: float = math.inf) -> Iterator[_Run]:
-    """Yield the contents of an object's lists in runs of about a block; all else goes to ``outline``."""
-    open_list, block_offset = None, 0
+    def shares(self, run: _Run, depth: int, owner: int | None = None) -> Iterator[Piece]:
+        """The contents of the element's lists, each under only its key, and then the element without them."""
+        if isinstance(run.content, bytes):
+            yield Piece(run.position, run.content, depth, (), owner)
+            return
+        outline, blocks, keys = bytearray(), self._passes[depth, "lists"].read(run.content), set()
+        for inner in _take_lists(blocks, outline, lambda _: self.longest, run.content.start):
+            keys.add(inner.key)
+            for piece in self.shares(inner, depth + 2, run.content.start):
+                yield piece._replace(text=_alone(inner, piece.text))
+        yield Piece(run.position, b"".join([outline, *blocks]), depth, tuple(sorted(keys)))
+
+    def copies(self, run: _Run, depth: int) -> Iterator[Piece]:
+        """Copies of the element that share out the contents of its lists."""
+        fillings = [(run.content, ())] if isinstance(run.content, bytes) else self._fillings(run, depth)
+        for number, (text, repeated) in enumerate(fillings):
+            yield Piece(run.position, text, depth, (*repeated, run.key) if number else repeated)
+
+    def _fillings(self, run: _Run, depth: int) -> Iterator[tuple[bytes, tuple[str, ...]]]:
+        """The element's fields may follow its lists, hence the first pass. Of two paired lists, the shorter is held."""
+
+        def limit(key: str) -> float | None:
+            return None if key in _VALUE_LISTS else math.inf if key in _ROW_LISTS else self.longest
+
+        def runs(purpose: str, outline: bytearray) -> Iterator[_Run]:
+            blocks = self._passes[depth, purpose].read(run.content)
+            yield from _take_lists(blocks, outline, limit, run.content.start)
+            outline += b"".join(blocks)
+
+        fields, sizes = bytearray(), Counter()
+        for inner in runs("fields", fields):
+            sizes[inner.key] += len(inner.content)
+        pair = _paired_lists(run.key, sizes)
+        shorter, longer = pair or (None, None)
+        if not sizes or (pair and not sizes[longer]):
+            yield bytes(fields), ()
+
+        partners = [[inner] for inner in runs("held", bytearray()) if inner.key == shorter] if sizes[shorter] else [[]]
+        met = ()
+        for inner in runs("lists", bytearray()):
+            if inner.key == longer:
+                for number, partner in enumerate(partners):
+                    yield _filled(fields, inner, *partner), (*met, longer) if number else met
+                met = (shorter,)
+            elif inner.key != shorter:
+                for piece in self.copies(inner, depth + 2):
+                    yield _filled(fields, inner._replace(content=piece.text)), (*pair, *piece.elsewhere)
+
+
+def _paired_lists(key: str, sizes: Counter) -> tuple[str, ...]:
+    """The keys of the two lists that an element of the list ``key`` pairs, the shorter first; else none."""
+    if key not in _PAIRINGS:
+        return ()
+    first, *others = _PAIRINGS[key]
+    return tuple(sorted([first, next(filter(sizes.get, others), others[0])], key=sizes.__getitem__))
+
+
+def _filled(outline: bytearray, *runs: _Run) -> bytes:
+    text = bytearray(outline)
+    for run in sorted(runs, key=lambda run: -run.outline_offset):
+        text[run.outline_offset : run.outline_offset] = run.content
+    return bytes(text)
+
+
+def _alone(run: _Run, elements: bytes) -> bytes:
+    return b"".join([b"{", run.opening, elements, b"]}"])
+
+
+def _key(opening: bytes) -> str:
+    try:
+        return json.loads(opening.rpartition(b":")[0].decode())
+    except ValueError:
+        return ""
+
+
+def _take_lists(
+    blocks: Iterable[bytes], outline: bytearray, limit: Callable[[str], float | None], block_offset: int = 0
+) -> Iterator[_Run]:
+    """Yield the contents of an object's lists in runs of about a block; all else goes to ``outline``.
+
+    ``limit`` gives, for a list's key, the longest element to hold, or None to leave that list in the outline.
+    """
+    open_list = None
     for block, brackets, commas in _list_marks(blocks):
         start = 0
         for end in [*brackets, len(block)]:
@@ -108,7 +217,11 @@ def _take_lists(blocks: Iterable[bytes], outline: bytearray, longest_element: fl
             start = end + 1
             if bracket:
                 outline += bracket
-                open_list = _OpenList(block_offset + start, len(outline), longest_element) if bracket == b"[" else None
+                open_list = None
+            if bracket == b"[":
+                opening = bytes(found[0]) if (found := _LIST_OPENING.search(outline)) else bracket
+                if (longest := limit(_key(opening))) is not None:
+                    open_list = _OpenList(block_offset + start, len(outline), opening, longest)
         block_offset += len(block)
         _check_size(outline)
 
@@ -116,8 +229,8 @@ def _take_lists(blocks: Iterable[bytes], outline: bytearray, longest_element: fl
 class _OpenList:
     """The list that is being read. It holds only its unfinished element, and only while that is small."""
 
-    def __init__(self, offset: int, outline_offset: int, longest_element: float):
-        self._outline_offset, self._longest = outline_offset, longest_element
+    def __init__(self, offset: int, outline_offset: int, opening: bytes, longest_element: float):
+        self._outline_offset, self._opening, self._longest = outline_offset, opening, longest_element
         self._start = self._end = offset
         self._position = 0
         self._held: bytearray | None = bytearray()
@@ -147,7 +260,7 @@ class _OpenList:
     def _release(self, elements: int) -> _Run:
         # Where an element is missing next to a comma, the comma is kept so that it stays a syntax error.
         content = range(self._start, self._end) if self._held is None else bytes(self._held).strip(_WHITE_SPACE) or b","
-        run = _Run(content, self._position, self._outline_offset)
+        run = _Run(content, self._position, self._outline_offset, self._opening)
         self._start = self._end = self._end + 1
         self._position += elements
         self._held = bytearray()

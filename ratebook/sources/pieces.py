@@ -13,36 +13,43 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.partitioning import spread
 from ratebook.session import PIECE_BYTES
 from ratebook.sources.files import GZIP_ERRORS, for_each_file, is_packed, open_unzipped, with_lineage
-from ratebook.sources.json_cuts import Uncuttable, cut_object, starts_object
+from ratebook.sources.json_cuts import Piece, Uncuttable, cut_object, starts_object
 from ratebook.sources.storage import blocks
 
 BAD_GZIP = "bad_gzip"
+# No verdict: what would become a single row is too long for Spark, or damage hides the structure of a huge file.
 UNCUTTABLE = "uncuttable"
 
-# ``position`` is the index, in its list, of a list piece's first element. It is null for the outline, the one
-# piece that has the header fields. A small document is its own outline, unchanged. A file that cannot be read to
-# its end also gets a row without text that names the ``fault``.
-PIECES = "file_name STRING, source STRING, piece INT, position BIGINT, text BINARY, fault STRING"
+# The fields of a ``Piece``. A small document is its own outline, unchanged. A file that cannot be read to its end also
+# gets a row without text that names the ``fault``.
+PIECES = """file_name STRING, source STRING, piece INT,
+    position BIGINT, text BINARY, depth INT, elsewhere ARRAY<STRING>, owner BIGINT, fault STRING"""
 
 # An element is oversized if it is longer than this many pieces.
 _PIECES_PER_ELEMENT = 2
 
 
-def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
+def is_elsewhere(key: Column | str) -> Column:
+    """Whether other pieces account for the elements that this one has in the list ``key``."""
+    return F.coalesce(F.array_contains("elsewhere", key), F.lit(False))
+
+
+def cut_documents(files: DataFrame, whole_elements: bool = False, each_value_once: bool = False) -> DataFrame:
     """The pieces of all files of a file frame, spread evenly over the cluster.
 
-    Without ``whole_elements``, an oversized element is itself cut between the elements of its own
-    lists, and its other fields are repeated in each piece.
+    With ``whole_elements``, a top-level element is cut only if it could not be one row. For ``each_value_once``, see
+    :func:`cut_object`.
     """
     piece_bytes = PIECE_BYTES.of(files.sparkSession)
     files = with_lineage(files).withColumn("packed", is_packed(files))
-    cut = partial(_cut_file, piece_bytes=piece_bytes, whole_elements=whole_elements)
+    longest = math.inf if whole_elements else _PIECES_PER_ELEMENT * piece_bytes
+    cut = partial(_cut_file, piece_bytes=piece_bytes, longest_element=longest, each_value_once=each_value_once)
 
     def streamed(some: DataFrame) -> DataFrame:
         return for_each_file(some, cut, PIECES).withColumn("text", F.col("text").cast("string"))
@@ -57,18 +64,16 @@ def cut_documents(files: DataFrame, whole_elements: bool = True) -> DataFrame:
     return spread(pieces, "file_name", "piece")
 
 
-def _cut_file(file: dict, piece_bytes: int, whole_elements: bool) -> Iterator[tuple]:
+def _cut_file(file: dict, **options) -> Iterator[tuple]:
     names = file["file_name"], file["source"]
     try:
-        for number, (position, text) in enumerate(_pieces(file, piece_bytes, whole_elements)):
-            yield *names, number, position, text, None
-    except GZIP_ERRORS:
-        yield *names, -1, None, None, BAD_GZIP
-    except Uncuttable:
-        yield *names, -1, None, None, UNCUTTABLE
+        for number, piece in enumerate(_pieces(file, **options)):
+            yield *names, number, *piece, None
+    except (*GZIP_ERRORS, Uncuttable) as error:
+        yield *names, -1, *[None] * len(Piece._fields), UNCUTTABLE if isinstance(error, Uncuttable) else BAD_GZIP
 
 
-def _pieces(file: dict, piece_bytes: int, whole_elements: bool) -> Iterable[tuple[int | None, bytes]]:
+def _pieces(file: dict, piece_bytes: int, longest_element: float, each_value_once: bool) -> Iterable[Piece]:
     def read_blocks() -> Iterator[bytes]:
         with open_unzipped(file, may_be_plain=not file["packed"]) as stream:
             yield stream.read(piece_bytes).removeprefix(codecs.BOM_UTF8)
@@ -77,8 +82,8 @@ def _pieces(file: dict, piece_bytes: int, whole_elements: bool) -> Iterable[tupl
     with closing(read_blocks()) as text:
         first = next(text)
         if next(text, None) and (first.isspace() or starts_object(first)):
-            return cut_object(read_blocks, math.inf if whole_elements else _PIECES_PER_ELEMENT * piece_bytes)
+            return cut_object(read_blocks, longest_element, each_value_once)
         # The file is small, or its start shows that it is no document. Its checksum still counts.
         for _ in text:
             pass
-        return [(None, first)]
+        return [Piece(None, first, 0, ())]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
+
+import pyarrow.parquet as pq
 
 from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, TOC
+from ratebook.operators.json_values import open_values, root_values
 from ratebook.quality.conformance import validate_published_schemas
 from ratebook.queries import quality
+from ratebook.queries.dataset import TABLES
 from tests import brute_force, samples
 from tests.samples import group, in_network_document, item, price, rate
-from tests.support import assert_same_rows, frame, records, stored
+from tests.support import arrow_table, assert_same_rows, frame, records, stored
 
 RATE = "in_network[].negotiated_rates[]"
 PRICE = f"{RATE}.negotiated_prices[]"
@@ -92,3 +97,19 @@ def test_every_file_that_the_load_calls_damaged_has_a_finding_that_explains_it(s
             assert "wrong_type" in found
         else:
             assert "not_a_json_object" not in found
+
+
+def test_packed_in_network_files_are_checked_too(spark, tmp_path):
+    packed = samples.packed(samples.simple_in_network(1, -2))
+    landed = {"free_in-network-rates.json.gz": packed, "cut_in-network-rates.json.gz": packed[:-9]}
+    rows = {"landing_files": [{"file_name": name, "content": content} for name, content in landed.items()]}
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), tmp_path / f"{name}.parquet")
+    findings = quality.validate_published_schemas(spark, str(tmp_path))
+    assert_same_rows(findings.select("file_name", "violation"), zip(landed, ["not_positive", "bad_gzip"]))
+
+
+def test_no_python_runs_after_the_cut(spark, capsys):
+    open_values(root_values({TOC: frame(spark, "file_name STRING, content BINARY", [("a", b"")])}), 3).explain()
+    after_the_cut = capsys.readouterr().out.partition("Exchange")[0]
+    assert after_the_cut.count("Generate") == 3 and not re.search("Python|Arrow", after_the_cut)

@@ -6,6 +6,8 @@ import io
 import json
 import math
 import tracemalloc
+from collections import Counter
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,7 +28,8 @@ thorough = settings(max_examples=400)
 
 
 def cut(text: bytes, size: int, whole_elements: bool = True) -> list[tuple[int | None, bytes]]:
-    return list(cut_object(lambda: blocks(io.BytesIO(text), size), math.inf if whole_elements else size))
+    pieces = cut_object(lambda: blocks(io.BytesIO(text), size), math.inf if whole_elements else size)
+    return [(piece.position, piece.text) for piece in pieces]
 
 
 def is_valid(text: bytes) -> bool:
@@ -82,7 +85,7 @@ def test_memory_does_not_grow_with_an_oversized_element():
         yield from [b'{"in_network": [{"negotiated_rates": [', *[block] * 1_000, b'{}], "billing_code": "1"}]}']
 
     tracemalloc.start()
-    cut_bytes = sum(len(text) for _, text in cut_object(read_blocks, len(block)))
+    cut_bytes = sum(len(piece.text) for piece in cut_object(read_blocks, len(block)))
     peak_bytes = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert cut_bytes > 1_000 * len(block) and peak_bytes < 50 * len(block)
@@ -100,3 +103,27 @@ def test_an_oversized_element_is_divided_and_keeps_its_fields():
         one for _, text in pieces for one in json.loads(text).get("in_network", []) if one["billing_code"] == "00100"
     ]
     assert [one for share in shares for one in share["negotiated_rates"]] == rates
+
+
+@given(st.integers(0, 40), st.integers(0, 300), st.integers(20, 200))
+def test_an_oversized_rate_still_pairs_each_price_with_each_reference_once(prices, references, size):
+    offered = rate(list(range(references)), *({"negotiated_rate": number} for number in range(prices)))
+    pieces = cut(json.dumps({"in_network": [{"negotiated_rates": [offered]}]}).encode(), size, whole_elements=False)
+    shares = [share for _, text in pieces for one in json.loads(text)["in_network"] for share in one["negotiated_rates"]]
+    pairs = (pair for share in shares for pair in product(share["negotiated_prices"], share["provider_references"]))
+    assert sorted((one["negotiated_rate"], other) for one, other in pairs) == list(product(range(prices), range(references)))
+    assert max(len(text) for _, text in pieces) < 3 * size + 150
+
+
+@thorough
+@given(DOCUMENTS, PIECE_SIZES)
+def test_every_value_can_be_had_exactly_once(document, size):
+    def values(value, path=()):
+        yield path, type(value) if isinstance(value, dict | list) else value
+        children = value.items() if isinstance(value, dict) else [(0, one) for one in value] if isinstance(value, list) else ()
+        for key, child in children:
+            yield from values(child, (*path, key))
+
+    pieces = cut_object(lambda: blocks(io.BytesIO(json.dumps(document).encode()), size), size, each_value_once=True)
+    own = (found for piece in pieces for found in values(json.loads(piece.text)) if len(found[0]) >= piece.depth)
+    assert Counter(own) == Counter(values(document))

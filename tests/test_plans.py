@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import scratch
-from ratebook.operators.in_network import flatten_in_network_rates
+from ratebook.operators.in_network import flatten_in_network_rates, flatten_inline_rates
 from ratebook.operators.joins import join_lookup, join_partners
+from ratebook.operators.prices import tin_prices
 from ratebook.plans.warehouse import Layout, Warehouse
 from ratebook.queries import catalog, prices, quality, steps
+from ratebook.queries.dataset import tables
 from ratebook.sources.documents import read_in_network
-from ratebook.sources.files import list_files
-from tests.samples import in_network_document, item, price, rate, write_files
+from ratebook.sources.files import for_each_file, list_files
+from tests.samples import group, in_network_document, item, price, rate, write_files
 from tests.support import dataset, settings, tuples
 
 
@@ -111,6 +113,35 @@ def test_a_single_file_is_expanded_by_many_tasks(spark, tmp_path, rates):
         assert largest_share(flatten_in_network_rates(documents.parts(), documents.fans_out)) < 0.25
 
 
+def test_one_inline_rate_is_expanded_by_many_tasks(spark, tmp_path):
+    inline = {"provider_groups": [group(str(tin)) for tin in range(500)], "negotiated_prices": [price(1)] * 100}
+    folder = write_files(tmp_path, {"big.json.gz": in_network_document(item("1", inline))})
+    with settings(spark, {"spark.ratebook.rowsPerTask": "500"}):
+        parts = read_in_network(list_files(spark, folder)).parts(with_unsupported=True)
+        assert largest_share(flatten_inline_rates(parts)) < 0.25
+
+
+def test_a_listing_is_spread_and_large_files_get_tasks_of_their_own(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{number}.gz": bytes(200 if number < 12 else 1) for number in range(400)})
+    limits = {"spark.ratebook.largeFileBytes": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, limits):
+        listing = list_files(spark, folder)
+        sizes = for_each_file(listing, lambda file: [(file["size_bytes"],)], "size BIGINT")
+        tasks = tuples(sizes.groupBy(F.spark_partition_id()).agg(F.max("size"), F.count("*")))
+        assert largest_share(listing) < 0.25
+    assert [files for _, largest, files in tasks if largest == 200] == [1] * 12
+
+
+def test_provider_rows_are_built_without_reading_the_staged_rates(spark, plan_of):
+    schemas = re.findall("ReadSchema: .*", plan_of(steps.flatten_provider_references(spark, dataset("sf0.001")), "formatted"))
+    assert schemas and all("provider_references" in schema and "in_network" not in schema for schema in schemas)
+
+
+def test_rates_meet_their_tax_entities_once(spark, plan_of):
+    plan = plan_of(tin_prices(*tables(spark, dataset("sf0.001"), "stored_rates", "stored_providers")))
+    assert plan.count("Join") == plan.count("Exchange hashpartitioning(_group") == 1
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
