@@ -3,7 +3,7 @@
 A load reads its files, writes their rows to the tables, and only then logs them in the ledger under
 the same load name. So after a stop at any point the ledger says which files are unfinished, and only
 table loads that the ledger does not know can hold rows of them. The normal run never looks at the
-stored rows; a restart looks only at those loads.
+stored rows; a restart looks only at those loads, and at what another system left unfinished.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.elements import has_inline_rate
-from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK
+from ratebook.functions.fields import list_length
+from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, file_kind
 from ratebook.operators.allowed_amounts import attach_plan_metadata, flatten_allowed_amounts
 from ratebook.operators.in_network import (
     flatten_in_network_rates,
@@ -25,17 +26,20 @@ from ratebook.operators.in_network import (
     split_records,
 )
 from ratebook.operators.joins import Lookup, join_lookup
-from ratebook.operators.ledger import bad_files, ledger_entries, unfinished_files
+from ratebook.operators.ledger import bad_files, completed_sources, ledger_entries, unfinished_files
 from ratebook.operators.selection import employer_files
 from ratebook.operators.toc import one_plan_per_file
 from ratebook.plans.warehouse import Warehouse
 from ratebook.session import LOAD_BYTES
-from ratebook.sources.documents import DAMAGED, MISSING, Documents, read_allowed_amounts, read_in_network
+from ratebook.sources.documents import MISSING, UNSUPPORTED, read_allowed_amounts, read_in_network
 from ratebook.sources.files import union_batches, with_lineage
-from ratebook.sources.tables import Table, new_load_name, no_rows
+from ratebook.sources.pieces import is_elsewhere
+from ratebook.sources.tables import Progress, Table, new_load_name, no_rows
 
 log = logging.getLogger(__name__)
 
+RECORD_TOO_LARGE = "record_too_large"
+
 
 def ingest_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the in-network files that the ledger does not list as completed; return their outcomes.
@@ -57,9 +61,10 @@ def ingest_allowed_amounts(files: DataFrame, warehouse: Warehouse, insurer: str)
 
 def ingest_new_files(warehouse: Warehouse, insurer: str) -> DataFrame:
     """Load whatever has landed and is not completed, of both kinds; return each file's outcome and row counts."""
+    landed, kind = warehouse.landed_files(), file_kind(F.col("file_name"))
     outcomes = union_batches(
-        ingest_in_network(warehouse.landed_files(IN_NETWORK), warehouse),
-        ingest_allowed_amounts(warehouse.landed_files(ALLOWED_AMOUNTS), warehouse, insurer),
+        ingest_in_network(landed.where(kind == IN_NETWORK), warehouse),
+        ingest_allowed_amounts(landed.where(kind == ALLOWED_AMOUNTS), warehouse, insurer),
     )
     return outcomes.drop("source")
 
@@ -81,7 +86,8 @@ def ingest_provider_references(files: DataFrame, warehouse: Warehouse) -> DataFr
     pending = unfinished_files(files, warehouse.ledger.read())
     documents = read_in_network(pending, keep={"provider_references": F.col("provider_references")})
     providers = flatten_provider_references(documents.parts())
-    warehouse.providers.put_files(providers, documents.files.select("source"), settled=warehouse.ledger.loads())
+    warehouse.providers.put_files(providers, documents.files.select("source"), progress=_progress(warehouse.ledger))
+    documents.discard_parts()
     warehouse.reject("ingest_provider_references", bad_files(documents.files))
     return documents.files
 
@@ -89,24 +95,27 @@ def ingest_provider_references(files: DataFrame, warehouse: Warehouse) -> DataFr
 def load_in_network(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load files that are known to be unfinished into the provider and rate tables, reading them once."""
     outcomes = []
-    for documents in map(read_in_network, _installments(files, [warehouse.providers, warehouse.rates], "source")):
+    for some in _installments(files, [warehouse.providers, warehouse.rates], "source", warehouse.ledger):
+        documents = read_in_network(some)
         parts = documents.parts()
         outputs = {
             warehouse.providers: flatten_provider_references(parts),
             warehouse.rates: flatten_in_network_rates(parts, documents.fans_out),
         }
-        outcomes.append(_store(documents, IN_NETWORK, outputs, "source", warehouse.ledger))
+        outcomes.append(store_load(documents.files, IN_NETWORK, outputs, "source", warehouse.ledger))
+        documents.discard_parts()
     return union_batches(*outcomes)
 
 
 def load_allowed_amounts(files: DataFrame, toc: DataFrame, warehouse: Warehouse, insurer: str) -> DataFrame:
     """Load files that are known to be unfinished into the allowed-amount table, with their plan from ``toc``."""
     outcomes = []
-    for documents in map(read_allowed_amounts, _installments(files, [warehouse.amounts], "fn")):
+    for documents in map(read_allowed_amounts, _installments(files, [warehouse.amounts], "fn", warehouse.ledger)):
         names = documents.files.select(F.col("source").alias("fn"))
         plans = one_plan_per_file(toc).join(names, "fn", "left_semi")
-        amounts = attach_plan_metadata(flatten_allowed_amounts(documents.parts(), insurer), plans)
-        outcomes.append(_store(documents, ALLOWED_AMOUNTS, {warehouse.amounts: amounts}, "fn", warehouse.ledger))
+        outputs = {warehouse.amounts: attach_plan_metadata(flatten_allowed_amounts(documents.parts(), insurer), plans)}
+        outcomes.append(store_load(documents.files, ALLOWED_AMOUNTS, outputs, "fn", warehouse.ledger))
+        documents.discard_parts()
     return union_batches(*outcomes)
 
 
@@ -117,13 +126,39 @@ def recover_inline_provider_rates(files: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def split_in_network_documents(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage every top-level list element as a JSON record of its own, for jobs with other schemas than ours."""
+    """Stage every top-level list element as a JSON record of its own, for jobs with other schemas than ours.
+
+    An element that no row could hold is reported as ``<file>#<list>[<position>]``; its file's others are staged.
+    """
     documents = read_in_network(files, whole_elements=True)
-    warehouse.reject("split_in_network_documents", documents.files.where(F.col("status").isin(DAMAGED)))
-    return warehouse.publish("in_network_records", split_records(documents.parts(with_unsupported=True)))
+    parts = documents.parts(with_unsupported=True)
+    lists = "in_network", "provider_references"
+    section = F.coalesce(*(F.when(is_elsewhere(name) & (list_length(name) > 0), name) for name in lists))
+    divided = Lookup(parts.select("source", section.alias("section"), "position").dropna().distinct())
+
+    place = F.format_string("%s#%s[%d]", *divided.rows.columns)
+    too_large = divided.rows.select(place.alias("file_name"), F.lit(RECORD_TOO_LARGE).alias("status"))
+    unread = bad_files(documents.files).where(F.col("status") != UNSUPPORTED)
+    warehouse.reject("split_in_network_documents", unread.union(too_large))
+    records = join_lookup(split_records(parts), divided, divided.rows.columns, "left_anti")
+    return warehouse.publish("in_network_records", records)
+
+
+def store_load(outcomes: DataFrame, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table) -> DataFrame:
+    """Write each table's rows and then the files' outcomes to the ledger; ``key`` is the tables' file key column."""
+    load, progress = new_load_name(), _progress(ledger)
+    for table, rows in outputs.items():
+        table.put_files(rows, outcomes.select(F.col("source").alias(key)), load, progress)
+    ledger.append(ledger_entries(outcomes.withColumn("kind", F.lit(kind)), ledger.read()), load)
+    log.info("finished load %s of %s files", load, kind)
+    return outcomes.select("file_name", "source", "status", "price_rows", "provider_rows")
+
 
+def _progress(ledger: Table) -> Progress:
+    return Progress(ledger.loads(), completed_sources(ledger.read()))
 
-def _installments(files: DataFrame, targets: Iterable[Table], key: str) -> list[DataFrame]:
+
+def _installments(files: DataFrame, targets: Iterable[Table], key: str, ledger: Table) -> list[DataFrame]:
     """All files, dealt into loads of limited size. That bounds the scratch space, and the work that a stop undoes.
 
     If there are several, inherited targets are first copied without any of the files, so that they are rewritten
@@ -136,16 +171,8 @@ def _installments(files: DataFrame, targets: Iterable[Table], key: str) -> list[
     keyed = with_lineage(files)
     for table in targets:
         if table.is_only_inherited():
-            table.put_files(no_rows(table.spark, table.schema), keyed.select(F.col("source").alias(key)))
+            load, keys = new_load_name(), keyed.select(F.col("source").alias(key))
+            table.put_files(no_rows(table.spark, table.schema), keys, load, _progress(ledger))
+            ledger.append(no_rows(table.spark, ledger.schema), load)
     turn = F.pmod(F.xxhash64("source"), F.lit(count))
     return [keyed.where(turn == number) for number in range(count)]
-
-
-def _store(documents: Documents, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table) -> DataFrame:
-    """Write each table's rows and then the ledger; ``key`` is the tables' file key column."""
-    load, settled = new_load_name(), ledger.loads()
-    for table, rows in outputs.items():
-        table.put_files(rows, documents.files.select(F.col("source").alias(key)), load, settled)
-    ledger.append(ledger_entries(documents.files.withColumn("kind", F.lit(kind)), ledger.read()), load)
-    log.info("finished load %s of %s files", load, kind)
-    return documents.files.select("file_name", "source", "status", "price_rows", "provider_rows")

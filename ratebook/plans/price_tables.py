@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import join_lookup, join_partners
+from ratebook.operators.joins import Lookup, join_lookup, join_partners
 from ratebook.operators.prices import PRICE_KEY, MonthlyPrices, by_reference
 from ratebook.plans.warehouse import Warehouse
 from ratebook.schemas import CODE, PROVIDER_GROUP
@@ -20,10 +20,13 @@ def upsert_current_rates(rates: DataFrame, providers: DataFrame, warehouse: Ware
     """Merge one or more monthly loads into the table of latest prices, and return the table.
 
     A key keeps the price of its latest date, so loads may come in any order, or again. ``is_current``
-    says whether the key was in its network's latest file.
+    says whether the key was in its network's latest file. Only the partitions of these networks are written.
     """
-    table = FolderTable(warehouse.spark, warehouse.path("current_rates"), CURRENT_RATES)
-    stored, loads = table.read(), MonthlyPrices(rates, providers)
+    table = FolderTable(warehouse.spark, warehouse.path("current_rates"), CURRENT_RATES, file_key="network")
+    loads = MonthlyPrices(rates, providers)
+    load_dates = loads.named(loads.snapshots.calendar.rows).select("network", "file_date")
+    networks = Lookup(load_dates.select("network").distinct())
+    stored = table.read_files(networks)
     arriving = loads.snapshots.rows.groupBy("network_id", *PRICE_KEY).agg(
         F.max_by("negotiated_rate", "file_date").alias("new_rate"),
         F.max("file_date").alias("last_date"),
@@ -38,9 +41,9 @@ def upsert_current_rates(rates: DataFrame, providers: DataFrame, warehouse: Ware
         {"negotiated_rate": rate, "as_of": as_of, "first_seen": F.least("first_seen", "first_date")}
     )
 
-    load_dates = loads.named(loads.snapshots.calendar.rows).select("network", "file_date")
     latest = stored.select("network", "as_of").union(load_dates).groupBy("network").agg(F.max("as_of").alias("latest"))
-    table.replace(join_lookup(merged, latest, ["network"]).withColumn("is_current", F.col("as_of") == F.col("latest")))
+    flagged = join_lookup(merged, latest, ["network"]).withColumn("is_current", F.col("as_of") == F.col("latest"))
+    table.replace_files(flagged, networks)
     return table.read()
 
 

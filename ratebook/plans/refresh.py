@@ -11,12 +11,12 @@ from ratebook.operators.ledger import COMPLETED, ledger_entries
 from ratebook.operators.selection import DirectStorage, download_requests, price_file_urls
 from ratebook.plans.downloads import download
 from ratebook.plans.loads import load_allowed_amounts, load_in_network
-from ratebook.plans.toc import Site, load_toc
+from ratebook.plans.toc import load_toc
 from ratebook.plans.warehouse import Warehouse
 from ratebook.scratch import materialize
 from ratebook.sources.documents import DAMAGED
 from ratebook.sources.files import union_batches
-from ratebook.sources.hosts import DOWNLOADED, Host, downloaded_files
+from ratebook.sources.hosts import DOWNLOADED, Host, Site, downloaded_files
 
 
 def monthly_refresh(

@@ -8,19 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.names import TOC
 from ratebook.functions.urls import url_file_name
-from ratebook.operators.joins import join_lookup
+from ratebook.operators.joins import Lookup, join_lookup
 from ratebook.operators.ledger import bad_files
 from ratebook.operators.manifests import listed_urls
 from ratebook.operators.toc import flatten_toc
 from ratebook.plans.warehouse import Warehouse
-from ratebook.scratch import materialize, new_folder
+from ratebook.scratch import materialize
 from ratebook.sources.documents import MISSING, OK, Documents, read_toc
-from ratebook.sources.hosts import Host, downloaded_files, fetch_files
-
-# Where tables of contents come from: a host to fetch them from, or their captured ``url`` and ``body``.
-Site = Host | DataFrame
+from ratebook.sources.hosts import Site, fetch_documents
 
 
 class ListedTocs(NamedTuple):
@@ -41,8 +37,7 @@ class LoadedTocs(NamedTuple):
 def read_listed_tocs(manifest_lines: DataFrame, site: Site, keep: Mapping[str, Column] | None = None) -> ListedTocs:
     """Read each distinct URL of the latest manifest once."""
     urls = materialize(listed_urls(manifest_lines).groupBy("url").agg(F.count("*").alias("times_listed")))
-    found = site.join(urls, "url", "left_semi") if isinstance(site, DataFrame) else _fetch(urls, site)
-    documents = read_toc(found.withColumnRenamed("url", "file_name"), keep)
+    documents = read_toc(fetch_documents(urls, site), keep)
     statuses = documents.files.select("file_name", "status")
     outcomes = urls.withColumnRenamed("url", "file_name").join(statuses, "file_name", "left")
     return ListedTocs(documents, outcomes.fillna({"status": MISSING}))
@@ -64,20 +59,41 @@ def load_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> Loa
 
 def merge_republished_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> DataFrame:
     """Run :func:`load_toc` and return the whole table, with each row's ``origin``: stored, replaced or inserted."""
-    known = warehouse.toc.read().select("filename", F.lit("replaced").alias("origin")).distinct()
+    warehouse.toc.recover()
+    known = materialize(warehouse.toc.read().select("filename", F.lit("replaced").alias("origin")).distinct())
     loaded = load_toc(manifest_lines, site, warehouse)
     origins = loaded.filenames.join(known, "filename", "left").fillna({"origin": "inserted"})
     return join_lookup(warehouse.toc.read(), origins, ["filename"], "left").fillna({"origin": "stored"})
 
 
-def _fetch(urls: DataFrame, host: Host) -> DataFrame:
-    """Download into a new folder, since a URL's content may change, under names that cannot collide."""
-    folder = new_folder(urls.sparkSession, TOC)
-    requests = urls.select(
-        F.lit(TOC).alias("kind"),
-        F.concat(F.sha2("url", 256), F.lit(".json")).alias("file_name"),
-        "url",
-        url_file_name("url").alias("remote_name"),
-        F.lit(False).alias("conflict"),
+def reload_toc(manifest_lines: DataFrame, site: Site, warehouse: Warehouse) -> DataFrame:
+    """Run :func:`load_toc` and report, per stored or listed ``filename``, what that changed in the table.
+
+    The ``action`` is kept (not listed), rejected, inserted, unchanged or replaced. ``rows_added``, ``rows_removed`` and
+    ``row_count`` come from reading the table before and after.
+    """
+    table = warehouse.toc
+    table.recover()
+    names = listed_urls(manifest_lines).select(url_file_name("url").alias("filename")).distinct()
+    listed = Lookup(names.withColumn("listed", F.lit(True)))
+    before = materialize(join_lookup(table.read(), listed, ["filename"], "left_semi"))
+    sound = load_toc(manifest_lines, site, warehouse).filenames.withColumn("sound", F.lit(True))
+
+    after = join_lookup(table.read(), listed, ["filename"], "left_semi")
+    both = before.withColumn("gain", F.lit(-1)).unionByName(after.withColumn("gain", F.lit(1)))
+    gains = both.groupBy(*table.columns).agg(F.sum("gain").alias("gain"), (F.min("gain") < 0).alias("known"))
+    changes = gains.groupBy("filename").agg(
+        F.sum(F.greatest("gain", F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("rows_removed"),
+        F.max("known").alias("known"),
+    )
+    action = (
+        F.when(~F.col("listed"), "kept")
+        .when(~F.col("sound"), "rejected")
+        .when(~F.col("known"), "inserted")
+        .when(F.col("rows_added") + F.col("rows_removed") == 0, "unchanged")
+        .otherwise("replaced")
     )
-    return downloaded_files(fetch_files(requests, folder, host), folder).select("url", "path")
+    files = table.read().groupBy("filename").agg(F.count("*").alias("row_count")).join(listed.rows, "filename", "full")
+    described = files.join(sound, "filename", "left").join(changes, "filename", "left").fillna(0).fillna(False)
+    return described.select("filename", action.alias("action"), "rows_added", "rows_removed", "row_count")

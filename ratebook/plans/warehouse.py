@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratebook import schemas
 from ratebook.functions.names import NAME_ENDINGS
@@ -14,6 +15,9 @@ from ratebook.sources import storage
 from ratebook.sources.files import list_files, union_batches
 from ratebook.sources.tables import CatalogTable, FolderTable, Table, read_table
 
+# The tables that grow with every month, and the column that names each row's file.
+FILE_KEYS = {"toc": "filename", "providers": "source", "rates": "source", "amounts": "fn"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,10 +63,10 @@ class Warehouse:
         self._layout = layout
         self._inherited = inherited
 
-        self.toc = self._table(layout.toc, schemas.TOC, inherited.toc)
-        self.providers = self._table(layout.providers, schemas.PROVIDERS, inherited.providers)
-        self.rates = self._table(layout.rates, schemas.RATES, inherited.rates)
-        self.amounts = self._table(layout.amounts, schemas.AMOUNTS, inherited.amounts)
+        self.toc = self._table(layout.toc, schemas.TOC, inherited.toc, FILE_KEYS["toc"])
+        self.providers = self._table(layout.providers, schemas.PROVIDERS, inherited.providers, FILE_KEYS["providers"])
+        self.rates = self._table(layout.rates, schemas.RATES, inherited.rates, FILE_KEYS["rates"])
+        self.amounts = self._table(layout.amounts, schemas.AMOUNTS, inherited.amounts, FILE_KEYS["amounts"])
         self.ledger = self._table(layout.ledger, schemas.LEDGER, inherited.ledger)
         self.downloads = self._table(layout.downloads, schemas.DOWNLOADS)
         self.rejects = self._table(layout.rejects, schemas.REJECTS)
@@ -88,6 +92,10 @@ class Warehouse:
         folders = {"landed": self.landed_files, "unzipped": self.unzipped_files}
         return folders[name]() if name in folders else getattr(self, name).read()
 
+    def archive_table(self, name: str) -> Table:
+        """Where the retired rows of one of the tables in ``FILE_KEYS`` are kept."""
+        return self._table(f"{getattr(self._layout, name)}_archive", getattr(self, name).schema, None, FILE_KEYS[name])
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new version of a derived table, and return its rows as stored."""
         table = FolderTable(self.spark, self.path(name), rows.schema)
@@ -108,12 +116,16 @@ class Warehouse:
         )
         self.rejects.append(report, load)
 
-    def _table(self, name: str, schema: str, inherited: DataFrame | None = None) -> Table:
+    def _table(
+        self, name: str, schema: StructType | str, inherited: DataFrame | None = None, file_key: str | None = None
+    ) -> Table:
         if self._layout.catalog_schema is None:
-            return FolderTable(self.spark, self.path(name), schema, inherited)
+            return FolderTable(self.spark, self.path(name), schema, inherited, file_key)
         if inherited is not None:
             raise ValueError("A catalog table cannot inherit rows; name the existing table in the layout instead.")
-        return CatalogTable(self.spark, f"{self._layout.catalog_schema}.{name}", schema, self._layout.table_format)
+        full_name, redo_folder = f"{self._layout.catalog_schema}.{name}", self.path(f"redo/{name}")
+        partitions = ["date"] if file_key == FILE_KEYS["toc"] else []
+        return CatalogTable(self.spark, full_name, schema, redo_folder, self._layout.table_format, partitions)
 
     def _files(self, folder: str, inherited: DataFrame | None) -> DataFrame:
         own = list_files(self.spark, folder)

@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook import schemas
 from ratebook.functions.hashing import fingerprint
+from ratebook.functions.names import file_date
 from ratebook.operators.joins import Lookup, join_lookup
-from ratebook.session import qualified
+from ratebook.session import TABLE_BUCKETS, qualified
 from ratebook.sources import storage
 
 _SUCCESS_MARKER = "_SUCCESS"
+_REPLACED_BY = "_replaced-by-"
+# The partition column that sets apart the carried-over rows of files that were never finished.
+_LEFTOVER = "leftover"
+_APPLIED = "applied"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+class Progress(NamedTuple):
+    """What a ledger knows: the loads that it has ``settled``, which need not be opened, and its ``finished`` keys."""
+
+    settled: Collection[str] = ()
+    finished: DataFrame | None = None
 
 
 def new_load_name() -> str:
@@ -48,6 +63,9 @@ class Table(ABC):
         """Whether the table's rows are still kept elsewhere, so that the next write has to copy them anyway."""
         return False
 
+    def recover(self) -> None:
+        """Finish a write that was stopped halfway, if the table can be left in such a state."""
+
     @abstractmethod
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -64,41 +82,40 @@ class Table(ABC):
     def _read_except(self, loads: Collection[str]) -> DataFrame | None:
         """At least all rows that came from other loads than these; None if there cannot be any."""
 
+    @abstractmethod
+    def replace_files(
+        self, rows: DataFrame, files: Lookup, load: str | None = None, progress: Progress = Progress()
+    ) -> None:
+        """Remove the rows of ``files``, a lookup of just the file key column, and add ``rows``, as one change."""
+
     def put_files(
-        self, rows: DataFrame, files: DataFrame, load: str | None = None, settled: Collection[str] = ()
+        self, rows: DataFrame, files: DataFrame, load: str | None = None, progress: Progress = Progress()
     ) -> None:
         """Make the table hold exactly ``rows`` for ``files``, a DataFrame of just the file key column.
 
         New files are appended and files that are already stored with the same rows are left alone, so
-        repeating the call changes nothing. The table is rewritten only if it holds other rows for one of
-        the files. ``settled`` names loads known to hold none of them, which are then not even opened.
+        repeating the call changes nothing. Only partitions that hold other rows for a file are written again.
         """
+        self.recover()
         if self.is_only_inherited():
-            self._rewrite_files(rows, Lookup(files.distinct()))
+            self.replace_files(rows, Lookup(files.distinct()), load, progress)
             return
 
-        keys = files.columns
-        suspects = self._read_except(settled)
-        if suspects is None:
+        keys, suspects = files.columns, self._read_except(progress.settled)
+        held = None if suspects is None else Lookup(suspects.select(*keys).distinct().join(files, keys, "left_semi"))
+        if held is None or not held.count:
             self.append(rows, load)
             return
 
-        wanted = Lookup(files.distinct())
-        held = Lookup(join_lookup(suspects.select(*keys).distinct(), wanted, keys, "left_semi"))
-
         def contents(table: DataFrame) -> DataFrame:
             return join_lookup(table, held, keys, "left_semi").groupBy(*keys).agg(fingerprint(self.columns))
 
-        if held.rows.isEmpty():
-            self.append(rows, load)
-        elif contents(suspects).subtract(contents(rows)).isEmpty():
-            self.append(join_lookup(rows, held, keys, "left_anti"), load)
+        stale = Lookup(contents(suspects).subtract(contents(rows)).select(*keys))
+        fresh = join_lookup(rows, held.rows.subtract(stale.rows), keys, "left_anti")
+        if stale.count:
+            self.replace_files(fresh, stale, load, progress)
         else:
-            self._rewrite_files(rows, wanted)
-
-    def _rewrite_files(self, rows: DataFrame, files: Lookup) -> None:
-        others = join_lookup(self.read(), files, files.rows.columns, "left_anti")
-        self.replace(others.unionByName(rows.select(*self.columns)))
+            self.append(fresh, load)
 
 
 class FolderTable(Table):
@@ -108,19 +125,34 @@ class FolderTable(Table):
     is never seen, and nothing is renamed or deleted. Appending adds a load to the current version;
     replacing starts the next version. There must be one writer at a time.
 
+    With a ``file_key`` column, Spark partitions each load by the key's month and hash. To replace some files' rows, a
+    load carries over the rest of their partitions, and names those partitions in a note beside it.
+
     ``inherited`` are rows kept elsewhere that the table starts with. The first write copies them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, inherited: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        inherited: DataFrame | None = None,
+        file_key: str | None = None,
+    ):
         super().__init__(spark, schema)
         self.path = qualified(spark, path.rstrip("/"))
         self._inherited = inherited
+        self._file_key = file_key
 
     @property
     def location(self) -> str:
-        """The folder of the current version, for other Parquet readers. Older ones may be removed."""
+        """The folder of the current version. Older ones may be removed."""
         return _version_folder(self.path, _current(self.path).number)
 
+    def folders(self) -> list[str]:
+        """The folders below which the current rows lie, for other Parquet readers."""
+        return _live_folders(self.path)
+
     def loads(self) -> set[str]:
         return set(_current(self.path).loads)
 
@@ -135,42 +167,134 @@ class FolderTable(Table):
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, _current(self.path).number + 1, new_load_name())
 
+    def read_files(self, files: Lookup) -> DataFrame:
+        """The rows of ``files``. Of the other partitions only the key column is read."""
+        return join_lookup(self._partitions_of(files, ())[1], files, files.rows.columns, "left_semi")
+
+    def replace_files(
+        self, rows: DataFrame, files: Lookup, load: str | None = None, progress: Progress = Progress()
+    ) -> None:
+        keys = files.rows.columns
+        partitions, stored = self._partitions_of(files, progress.settled)
+        carried = join_lookup(stored, files, keys, "left_anti")
+        if progress.finished is not None:
+            finished = progress.finished.toDF(*keys).withColumn(_LEFTOVER, F.lit(False))
+            carried = join_lookup(carried, finished, keys, "left").fillna({_LEFTOVER: True})
+        content = carried.unionByName(rows.select(*self.columns), allowMissingColumns=True)
+        self._write(content, max(_current(self.path).number, 1), load or new_load_name(), partitions)
+
     def is_only_inherited(self) -> bool:
         return self._inherited is not None and not self.loads()
 
+    def _partitions_of(self, files: Lookup, settled: Collection[str]) -> tuple[list[str], DataFrame]:
+        """The partitions that hold rows of ``files``, as paths within the version, and all the rows in them."""
+        if self.is_only_inherited():
+            return [], self.read()
+        partitions, version = [], self.location
+        if (suspects := self._read_except(settled)) is not None:
+            partition = F.regexp_extract("file_path", ".*/(load=.*)/", 1)
+            placed = suspects.select(*files.rows.columns, "_metadata.file_path").distinct()
+            holding = join_lookup(placed, files, files.rows.columns, "left_semi").select(partition).distinct()
+            partitions = [unquote(name) for (name,) in holding.collect()]
+        if not partitions:
+            return [], no_rows(self.spark, self.schema)
+        return partitions, _scan(self.spark.read.schema(self.schema), [f"{version}/{name}" for name in partitions])
+
     def _read_except(self, loads: Collection[str]) -> DataFrame | None:
-        finished = _current(self.path).loads
-        if not finished and self._inherited is not None:
+        if self.is_only_inherited():
             padded = no_rows(self.spark, self.schema).unionByName(self._inherited, allowMissingColumns=True)
             return padded.select(*self.columns)
-        folders = [storage.literal(folder) for name, folder in finished.items() if name not in loads]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+        folders = _live_folders(self.path, settled=loads)
+        return _scan(self.spark.read.schema(self.schema), folders) if folders else None
+
+    def _write(self, rows: DataFrame, version: int, load: str, replaced: Sequence[str] = ()) -> None:
+        folder, name = _version_folder(self.path, version), f"load={load}.{uuid.uuid4().hex[:8]}"
+        if replaced:
+            storage.save(io.BytesIO("\n".join(replaced).encode()), folder, _REPLACED_BY + name)
 
-    def _write(self, rows: DataFrame, version: int, load: str) -> None:
-        writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{_version_folder(self.path, version)}/load={load}.{uuid.uuid4().hex[:8]}")
+        partitions = {_LEFTOVER: F.col(_LEFTOVER).eqNullSafe(True)} if _LEFTOVER in rows.columns else {}
+        if self._file_key is not None:
+            partitions["month"] = F.coalesce(F.left(file_date(self._file_key).cast("string"), F.lit(7)), F.lit("none"))
+            partitions["bucket"] = F.pmod(F.xxhash64(self._file_key), F.lit(TABLE_BUCKETS.of(self.spark)))
+        placed = rows.select(*self.columns, *(column.alias(name) for name, column in partitions.items()))
+        writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(list(partitions)).parquet(f"{folder}/{name}")
 
 
 class CatalogTable(Table):
-    """An append-only table of a Spark catalog.
+    """A table of a Spark catalog. It does not track loads, so every load first scans its file key column.
 
-    Restarts are safe if its format commits appends atomically, as Delta Lake and Iceberg do. It does not track
-    loads, so every load first scans its file key column.
+    Rows are replaced by Spark's overwrite: of the partitions concerned if the table has any and none would be left
+    empty, else of the whole table. Plain formats cannot do that in one step. So the new content first goes to
+    ``redo_folder``, from where the next write finishes an overwrite that was stopped.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType | str, table_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType | str,
+        redo_folder: str,
+        table_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(spark, schema)
         self.name = name
         self._format = table_format
+        self._partition_by = list(partition_by)
+        self._redo = {mode: FolderTable(spark, f"{redo_folder}/{mode}", schema) for mode in ("static", "dynamic")}
+
+    def read(self) -> DataFrame:
+        if self._unfinished():
+            raise RuntimeError(f"An overwrite of {self.name} was stopped; run its load again.")
+        return super().read()
 
     def loads(self) -> set[str]:
         return set()
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        rows.select(*self.columns).write.format(self._format).mode("append").saveAsTable(self.name)
+        self.recover()
+        partitions = self._partition_columns() if self.spark.catalog.tableExists(self.name) else self._partition_by
+        rows.select(*self.columns).write.saveAsTable(self.name, self._format, "append", partitions or None)
 
     def replace(self, rows: DataFrame) -> None:
-        raise RuntimeError(f"{self.name} is append-only; delete the outdated rows through its catalog and run again.")
+        self.append(no_rows(self.spark, self.schema))
+        self._overwrite(rows, "static")
+
+    def replace_files(
+        self, rows: DataFrame, files: Lookup, load: str | None = None, progress: Progress = Progress()
+    ) -> None:
+        self.recover()
+        stored, keys, partitions = self.read(), files.rows.columns, self._partition_columns()
+        content = join_lookup(stored, files, keys, "left_anti").unionByName(rows.select(*self.columns))
+        if partitions:
+            outdated = join_lookup(stored, files, keys, "left_semi")
+            touched = Lookup(outdated.select(*partitions).union(rows.select(*partitions)).distinct())
+            if touched.rows.subtract(content.select(*partitions)).isEmpty():
+                self._overwrite(join_lookup(content, touched, partitions, nulls_match=True), "dynamic")
+                return
+        self._overwrite(content, "static")
+
+    def recover(self) -> None:
+        for mode in self._unfinished():
+            before = self.spark.conf.get(_OVERWRITE_MODE)
+            self.spark.conf.set(_OVERWRITE_MODE, mode)
+            try:
+                in_order = [column.name for column in self.spark.catalog.listColumns(self.name)]
+                self._redo[mode].read().select(*in_order).write.insertInto(self.name, overwrite=True)
+            finally:
+                self.spark.conf.set(_OVERWRITE_MODE, before)
+            self._redo[mode].append(no_rows(self.spark, self.schema), _APPLIED)
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._redo[mode].replace(rows)
+        self.recover()
+
+    def _unfinished(self) -> list[str]:
+        return [mode for mode, redo in self._redo.items() if (loads := redo.loads()) and _APPLIED not in loads]
+
+    def _partition_columns(self) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
 
     def _read_except(self, loads: Collection[str]) -> DataFrame | None:
         if not self.spark.catalog.tableExists(self.name):
@@ -207,10 +331,33 @@ class KeyedTable:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any folder table, with the schema that they were written with."""
-    loads = _current(qualified(spark, path)).loads
-    if not loads:
+    if not (folders := _live_folders(qualified(spark, path))):
         raise FileNotFoundError(f"There is no finished table at {path}.")
-    return spark.read.parquet(*map(storage.literal, loads.values()))
+    return _scan(spark.read, folders)
+
+
+def _scan(reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+    return reader.option("recursiveFileLookup", "true").parquet(*map(storage.literal, folders))
+
+
+def _live_folders(path: str, settled: Collection[str] = ()) -> list[str]:
+    """The finished loads of a table without their replaced partitions; of a settled load, only its leftovers."""
+    number, loads = _current(path)
+    version, replaced = _version_folder(path, number), set()
+    notes = {info.base_name for info in storage.entries(version)}
+    for note in notes & {_REPLACED_BY + folder.rpartition("/")[2] for folder in loads.values()}:
+        with storage.open_file(storage.child(version, note)) as stream:
+            replaced |= {f"{version}/{partition}" for partition in stream.read().decode().split("\n")}
+
+    def remains(folder: str) -> list[str]:
+        if not any(partition.startswith(f"{folder}/") for partition in replaced):
+            return [] if folder in replaced else [folder]
+        inner = (f"{folder}/{info.base_name}" for info in storage.entries(folder) if "=" in info.base_name)
+        return [live for subfolder in inner for live in remains(subfolder)]
+
+    leftovers = (f"{folder}/{_LEFTOVER}=true" for name, folder in loads.items() if name in settled)
+    roots = [*(folder for name, folder in loads.items() if name not in settled), *filter(storage.is_folder, leftovers)]
+    return [live for root in roots for live in remains(root)]
 
 
 class _Version(NamedTuple):

@@ -27,6 +27,7 @@ CLUSTER_LIKE = {
     "spark.ratebook.broadcastBytes": "-1",
     "spark.ratebook.partnersPerTask": "2",
     "spark.ratebook.rowsPerTask": "3",
+    "spark.ratebook.tableBuckets": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

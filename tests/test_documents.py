@@ -11,9 +11,12 @@ import pytest
 
 from ratebook import schemas
 from ratebook.operators.allowed_amounts import attach_plan_metadata, flatten_allowed_amounts
-from ratebook.operators.in_network import flatten_in_network_rates, flatten_provider_references
+from ratebook.operators.in_network import flatten_in_network_rates, flatten_inline_rates, flatten_provider_references
 from ratebook.operators.manifests import listed_urls, read_newest_manifests
 from ratebook.operators.toc import flatten_toc, one_plan_per_file
+from ratebook.plans.loads import split_in_network_documents
+from ratebook.quality.census import json_field_census
+from ratebook.quality.conformance import validate_published_schemas
 from ratebook.queries import cleaning, loads
 from ratebook.sources import json_cuts
 from ratebook.sources.documents import read_allowed_amounts, read_in_network, read_toc
@@ -208,6 +211,50 @@ def test_a_file_without_a_place_to_cut_is_reported_before_it_exhausts_memory(spa
     assert tuples(outcomes.select("status", "price_rows")) == [("ok", 500), ("uncuttable", None)]
 
 
+def test_size_never_decides_what_is_read(spark, tmp_path, monkeypatch):
+    many = range(1, 80)
+    inline = {"provider_groups": [group(str(number)) for number in many], "negotiated_prices": [price(1), price(2)]}
+    amounts = samples.allowed_amounts_document(*many)
+    amounts["out_of_network"][0]["allowed_amounts"][0]["service_code"] = ["11", "22"]
+    amounts["out_of_network"][0]["allowed_amounts"][0]["payments"][0]["providers"] *= 200
+    groups = {1: [group(str(number), 1234567893) for number in range(200)]}
+    documents = {
+        "toc": samples.toc_document(list(map(str, many)), map(str, many), "amounts"),
+        "in_network": in_network_document(item("1", rate([*range(900), 0], *map(price, many))), groups=groups),
+        "allowed_amounts": amounts,
+        "inline": in_network_document(item("1", inline)),
+    }
+    files = {kind: list_files(spark, write_files(tmp_path / kind, {"a.gz": one})) for kind, one in documents.items()}
+    inline_files = files.pop("inline")
+
+    def everything() -> list:
+        results = [
+            flatten_toc(read_toc(files["toc"]).parts()),
+            flatten_provider_references(parts := read_in_network(files["in_network"]).parts()),
+            flatten_in_network_rates(parts).select("negotiated_rate", "provider_reference", "billing_code"),
+            flatten_inline_rates(read_in_network(inline_files).parts(with_unsupported=True)),
+            flatten_allowed_amounts(read_allowed_amounts(files["allowed_amounts"]).parts(), "Example"),
+            json_field_census(files),
+            validate_published_schemas(files),
+        ]
+        return list(map(tuples, results))
+
+    unlimited = everything()
+    monkeypatch.setattr(json_cuts, "LARGEST_PIECE_BYTES", 4_000)
+    with settings(spark, {"spark.ratebook.pieceBytes": "1000"}):
+        assert everything() == unlimited and all(unlimited)
+
+
+def test_a_record_that_fits_no_row_is_reported_and_the_others_are_split(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(json_cuts, "LARGEST_PIECE_BYTES", 10_000)
+    document = in_network_document(item("small"), item("large", rate([1], *map(price, range(500)))), item("last"))
+    write_files(warehouse.unzipped_folder, {"a.json": document})
+    with settings(spark, {"spark.ratebook.pieceBytes": "1000"}):
+        split = split_in_network_documents(warehouse.unzipped_files(), warehouse)
+    assert_same_rows(split.select("position", "billing_code"), [(0, None), (0, "small"), (2, "last")])
+    assert tuples(warehouse.rejects.read().select("file_name", "reason")) == [("a.json#in_network[1]", "record_too_large")]
+
+
 def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):
     split = sorted(records(loads.split_in_network_documents(spark, odd_dir)), key=lambda record: record["position"])
     for file in stored(odd_dir, "in_network_documents"):

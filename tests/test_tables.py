@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from ratebook.sources.tables import CatalogTable, FolderTable, KeyedTable
-from tests.support import frame, tuples
+from ratebook.sources.tables import CatalogTable, FolderTable, KeyedTable, Progress
+from tests.support import Stopped, frame, settings, tuples
 
 SCHEMA = "source STRING, value BIGINT"
 
@@ -64,7 +66,7 @@ def test_settled_loads_are_not_opened(table):
     for file in Path(table.location).rglob("*.parquet"):
         # Made unreadable on purpose.
         file.write_bytes(b"no longer Parquet")
-    put(table, [("b", 2)], load="second", settled={"first"})
+    put(table, [("b", 2)], load="second", progress=Progress({"first"}))
     assert table.loads() == {"first", "second"}
 
 
@@ -76,14 +78,52 @@ def test_inherited_rows_are_copied_by_the_first_write(spark, tmp_path):
     assert tuples(table.read()) == tuples(FolderTable(spark, table.path, SCHEMA).read()) == [("new", 1), ("old", None)]
 
 
-def test_catalog_table_appends_each_file_once_and_never_deletes(spark):
-    table = CatalogTable(spark, "default.appended_once", SCHEMA)
+def test_replacing_a_file_writes_only_its_partition(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "a [table]"), SCHEMA, file_key="source")
+    rows = {f"2024-0{month}-01_{network}": 0 for month in (4, 5) for network in range(40)}
+    with settings(spark, {"spark.ratebook.tableBuckets": "4"}):
+        put(table, rows.items(), load="first load")
+        for value in (1, 2):
+            before = set(table.read().inputFiles())
+            put(table, [("2024-05-01_7", value)])
+            after = set(table.read().inputFiles())
+            assert len({Path(file).parent for file in before - after}) == 1
+            assert len({Path(file).parent for file in before & after}) == 7
+            assert tuples(table.read()) == tuples((rows | {"2024-05-01_7": value}).items())
+
+
+def test_after_a_takeover_only_the_leftovers_are_opened(spark, tmp_path):
+    inherited = frame(spark, SCHEMA, [("done", 1), ("half", 1), ("absent", 1)])
+    table = FolderTable(spark, str(tmp_path), SCHEMA, inherited, file_key="source")
+    put(table, [("half", 2)], load="resume", progress=Progress((), frame(spark, "source STRING", [("done",)])))
+    settled = {file: file.read_bytes() for file in tmp_path.rglob("leftover=false/**/*.parquet")}
+    for file in settled:
+        # Made unreadable on purpose.
+        file.write_bytes(b"no longer Parquet")
+    put(table, [("absent", 3)], progress=Progress({"resume"}))
+    for file, content in settled.items():
+        file.write_bytes(content)
+    assert settled and tuples(table.read()) == [("absent", 3), ("done", 1), ("half", 2)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["source"]], ids=["plain", "partitioned"])
+def test_a_catalog_table_replaces_files_even_if_it_is_stopped_halfway(spark, tmp_path, partition_by):
+    table = CatalogTable(spark, f"default.replaced_{len(partition_by)}", SCHEMA, str(tmp_path), "parquet", partition_by)
     assert table.read().isEmpty()
     put(table, [("a", 1)])
     put(table, [("a", 1), ("b", 2)])
-    with pytest.raises(RuntimeError, match="append-only"):
+    untouched = {file for file in table.read().inputFiles() if "source=b" in file}
+    with patch.object(DataFrameWriter, "insertInto", side_effect=Stopped), pytest.raises(Stopped):
         put(table, [("a", 5)])
-    assert tuples(spark.table(table.name)) == [("a", 1), ("b", 2)]
+    if not partition_by:
+        spark.sql(f"TRUNCATE TABLE {table.name}")
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.read()
+
+    put(table, [("a", 5)])
+    assert tuples(table.read()) == [("a", 5), ("b", 2)] and untouched <= set(table.read().inputFiles())
+    put(table, [], files=["a"])
+    assert tuples(table.read()) == [("b", 2)]
 
 
 def test_keyed_table_keeps_the_newest_row_through_replays_and_folding(spark, tmp_path):
