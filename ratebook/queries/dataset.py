@@ -34,6 +34,10 @@ TABLES = {
     "stored_providers": schemas.PROVIDERS,
     "stored_rates": schemas.RATES,
     "stored_amounts": schemas.AMOUNTS,
+    "linked_documents": schemas.UNZIPPED_FILES,
+    "provider_group_files": schemas.GROUP_RESPONSES,
+    "npi_specialties": schemas.SPECIALTIES,
+    "claims": schemas.CLAIMS,
 }
 
 _WAREHOUSE_PARTS = {

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import ALLOWED_AMOUNTS
-from ratebook.plans import downloads, folders, loads, refresh, toc
+from ratebook.plans import downloads, folders, loads, refresh, remote_providers, toc
+from ratebook.plans.warehouse import Layout, Warehouse
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import EMPLOYER, INSURER, STORAGE, lists_as_text, new_warehouse, table, tables
+from ratebook.scratch import new_folder
 from ratebook.sources.documents import OK
 from ratebook.sources.files import union_batches, with_lineage
 from ratebook.sources.hosts import RecordedHost
@@ -39,6 +43,82 @@ MERGE_REPUBLISHED_TOC_SQL = f"""
     FROM ({INGEST_TOC_SQL})"""
 
 
+def reload_catalog_toc(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Make a catalog table of the stored tables of contents, load the latest ones into it, and report the changes."""
+    schema, _, own_name = (name or f"toc_{uuid.uuid4().hex}").rpartition(".")
+    layout = Layout(toc=own_name, catalog_schema=schema or spark.catalog.currentDatabase())
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), layout)
+    writer = table(spark, data_dir, "stored_toc").write.partitionBy("date")
+    writer.saveAsTable(warehouse.toc.name, "parquet", path=warehouse.path("toc"))
+    return toc.reload_toc(*tables(spark, data_dir, "manifest_lines", "toc_documents"), warehouse)
+
+
+RELOAD_CATALOG_TOC_SQL = f"""
+    WITH final AS MATERIALIZED (SELECT * EXCLUDE (origin) FROM ({MERGE_REPUBLISHED_TOC_SQL})),
+    listed AS (SELECT url, {sql.base_name("url")} AS filename FROM ({sql.LISTED_URLS})),
+    counts AS (
+        SELECT filename, count(*) FILTER (what = 'added') AS rows_added,
+               count(*) FILTER (what = 'removed') AS rows_removed, count(*) FILTER (what = 'final') AS row_count
+        FROM (SELECT filename, 'added' AS what FROM (FROM final EXCEPT ALL FROM stored_toc)
+              UNION ALL SELECT filename, 'removed' FROM (FROM stored_toc EXCEPT ALL FROM final)
+              UNION ALL SELECT filename, 'final' FROM final
+              UNION ALL SELECT filename, 'listed' FROM listed)
+        GROUP BY filename)
+    SELECT filename,
+           CASE WHEN filename NOT IN (SELECT filename FROM listed) THEN 'kept'
+                WHEN filename NOT IN (SELECT filename FROM listed SEMI JOIN ({sql.SOUND_TOCS}) USING (url))
+                THEN 'rejected'
+                WHEN filename NOT IN (SELECT filename FROM stored_toc) THEN 'inserted'
+                WHEN rows_added + rows_removed = 0 THEN 'unchanged' ELSE 'replaced' END AS action,
+           rows_added, rows_removed, row_count
+    FROM counts"""
+
+
+def resolve_remote_provider_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the in-network files whose provider groups lie in other files; return their provider rows."""
+
+    def folder(name: str) -> DataFrame:
+        # Both folders may have a file of one name.
+        own_name = F.concat(F.lit(f"{name}/"), "file_name")
+        return with_lineage(table(spark, data_dir, name)).withColumn("file_name", own_name)
+
+    files = union_batches(folder("in_network_documents"), folder("linked_documents"))
+    site = table(spark, data_dir, "provider_group_files").where(F.col("http_status") == 200).dropDuplicates(["url"])
+    warehouse = new_warehouse(spark, data_dir)
+    return lists_as_text(remote_providers.resolve_remote_provider_references(files, site, warehouse))
+
+
+RESOLVE_REMOTE_PROVIDER_REFERENCES_SQL = f"""
+    WITH sound AS MATERIALIZED (
+        SELECT 'a' || file_name AS source, body FROM ({sql.SOUND_IN_NETWORK})
+        UNION ALL SELECT 'b' || file_name, body FROM ({sql.SOUND_LINKED})),
+    hosted AS MATERIALIZED (SELECT DISTINCT url, body FROM ({sql.SOUND_GROUP_FILES}) WHERE http_status = 200),
+    links AS MATERIALIZED (
+        SELECT source, (reference ->> 'provider_group_id')::BIGINT AS provider_group_id, url AS location,
+               coalesce(body::JSON, reference) -> 'provider_groups' AS members
+        FROM (SELECT *, CASE WHEN (reference ->> 'provider_groups') IS NULL
+                              AND json_type(reference, 'location') = 'VARCHAR' THEN reference ->> 'location' END AS url
+              FROM (SELECT source, unnest(body -> '$.provider_references[*]') AS reference FROM sound))
+        LEFT JOIN hosted USING (url)),
+    loaded AS MATERIALIZED (
+        SELECT * FROM sound
+        WHERE source IN (SELECT source FROM links GROUP BY source
+                         HAVING count(location) > 0 AND bool_and(json_type(members) IS NOT DISTINCT FROM 'ARRAY'))
+          AND len([t FOR t IN json_type(body, '$.in_network[*].negotiated_rates[*].provider_references')
+                   IF t = 'ARRAY']) = len(json_type(body, '$.in_network[*].negotiated_rates[*]'))),
+    used AS (
+        SELECT source, provider_group_id, count(*) AS rate_rows, max(negotiated_rate) AS max_rate
+        FROM (SELECT source, negotiated_rate, unnest(rate ->> '$.provider_references[*]')::BIGINT AS provider_group_id
+              FROM ({sql.negotiated_prices("FROM loaded")}))
+        GROUP BY ALL),
+    providers AS (
+        SELECT source, provider_group_id, location, {sql.PROVIDER_COLUMNS}
+        FROM (SELECT *, unnest(members -> '$[*]') AS provider FROM links SEMI JOIN loaded USING (source)))
+    SELECT source[2:] AS source, provider_group_id, location, tin_type, tin_value, npi_lst,
+           coalesce(rate_rows, 0) AS rate_rows, max_rate
+    FROM providers LEFT JOIN used USING (source, provider_group_id)"""
+
+
 def download_in_network_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the listed in-network files that are not held yet; return one outcome per file."""
     warehouse = new_warehouse(spark, data_dir, "stored_toc", "landing_files", "in_network_documents", "ingest_ledger")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.plans import maintenance, price_tables
+from ratebook.plans import maintenance, price_tables, retention
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import lists_as_text, new_warehouse, tables
 
+OLDEST_LIVE_MONTH = date(2024, 4, 1)
+
 
 def upsert_current_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all monthly loads into the table of latest prices per network, TIN and code, and return it."""
@@ -87,3 +92,31 @@ REPAIR_PROVIDER_IDENTIFIERS_SQL = rf"""
                  regexp_replace(regexp_replace(tin_value, '[ -]', '', 'g'), '\.0$', '') AS bare,
                  list_sort(list_distinct([npi FOR npi IN npi_lst IF {sql.IS_NPI}])) AS kept
           FROM stored_providers)"""
+
+
+def retire_old_loads(spark: SparkSession, data_dir: str, cutoff: date = OLDEST_LIVE_MONTH) -> DataFrame:
+    """Move old months to archive tables, but for files that are still listed or their network's latest."""
+    warehouse = new_warehouse(spark, data_dir, "stored_toc", "stored_rates", "stored_providers", "stored_amounts")
+    report = retention.retire_old_loads(warehouse, cutoff)
+    return report.withColumn("table_name", F.concat(F.lit("stored_"), "table_name"))
+
+
+RETIRE_OLD_LOADS_SQL = f"""
+    WITH files AS (
+        SELECT table_name, file_name, count(*) AS n, table_name <> 'stored_toc' AS has_prices,
+               {sql.file_date("file_name")} AS file_date, {sql.network("file_name")} AS network
+        FROM (SELECT 'stored_toc' AS table_name, filename AS file_name FROM stored_toc
+              UNION ALL SELECT 'stored_rates', source FROM stored_rates
+              UNION ALL SELECT 'stored_providers', source FROM stored_providers
+              UNION ALL SELECT 'stored_amounts', fn FROM stored_amounts)
+        GROUP BY table_name, file_name),
+    listed AS (
+        SELECT source FROM ({sql.LISTINGS}) WHERE coalesce({sql.file_date("filename")} >= '{OLDEST_LIVE_MONTH}', true))
+    SELECT table_name, file_name, action,
+           if(action = 'retired', 0, n) AS live_rows, if(action = 'retired', n, 0) AS archived_rows
+    FROM (SELECT *, CASE WHEN file_date IS NULL THEN 'undated' WHEN file_date >= '{OLDEST_LIVE_MONTH}' THEN 'recent'
+                         WHEN has_prices AND file_name IN (FROM listed) THEN 'listed'
+                         WHEN has_prices AND network IS NOT NULL
+                          AND file_date = max(file_date) OVER (PARTITION BY has_prices, network) THEN 'latest'
+                         ELSE 'retired' END AS action
+          FROM files)"""

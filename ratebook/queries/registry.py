@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.queries import catalog, cleaning, loads, maintenance, models, prices, providers, quality, steps, streams
+from ratebook.queries import (
+    catalog,
+    claims,
+    cleaning,
+    loads,
+    maintenance,
+    models,
+    prices,
+    providers,
+    quality,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, maintenance, streams, quality, catalog, providers, prices, models, steps, cleaning)
+_MODULES = (loads, maintenance, streams, quality, catalog, providers, prices, claims, models, steps, cleaning)
 
 
 def all_queries() -> dict[str, Query]:

@@ -183,8 +183,7 @@ TOC_ROWS = f"""
 
 _RATES = "in_network[*].negotiated_rates"
 _GROUPS = "provider_references[*].provider_groups"
-SOUND_IN_NETWORK = _sound(
-    "in_network_documents",
+_IN_NETWORK_TYPES = (
     _list_of("provider_references", "OBJECT")
     | {"provider_references[*].provider_group_id": ["BIGINT", "UBIGINT"]}
     | _list_of(_GROUPS, "OBJECT")
@@ -196,7 +195,13 @@ SOUND_IN_NETWORK = _sound(
     | _list_of(f"{_RATES}[*].negotiated_prices", "OBJECT")
     | {f"{_RATES}[*].negotiated_prices[*].negotiated_rate": ["BIGINT", "UBIGINT", "DOUBLE"]}
     | _list_of(f"{_RATES}[*].negotiated_prices[*].service_code")
-    | _list_of(f"{_RATES}[*].negotiated_prices[*].billing_code_modifier"),
+    | _list_of(f"{_RATES}[*].negotiated_prices[*].billing_code_modifier")
+)
+SOUND_IN_NETWORK = _sound("in_network_documents", _IN_NETWORK_TYPES)
+SOUND_LINKED = _sound("linked_documents", _IN_NETWORK_TYPES)
+SOUND_GROUP_FILES = _sound(
+    "provider_group_files",
+    _list_of("provider_groups", "OBJECT") | _list_of("provider_groups[*].npi") | {"provider_groups[*].tin": ["OBJECT"]},
 )
 
 LOADABLE_IN_NETWORK = f"""

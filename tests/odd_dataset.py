@@ -22,8 +22,10 @@ FILLED = {
     "stored_providers": {"source"},
     "stored_rates": {"billing_code_modifier", "service_code", "source"},
     "stored_amounts": {"fn", "parent"},
+    "npi_specialties": {"npi"},
+    "claims": {"claim_id"},
 }
-REPEATABLE = {*FILLED, "manifest_lines", "ingest_ledger"}
+REPEATABLE = {*FILLED, "manifest_lines", "ingest_ledger", "provider_group_files"} - {"claims"}
 
 SOURCES = [
     "2024-02-01_ODD_in-network-rates.json",
@@ -117,6 +119,27 @@ def _in_network_bodies() -> dict[str, str]:
     return {f"{name}_in-network-rates.json": body for name, body in bodies.items()}
 
 
+GROUP_BODIES = {
+    "wide": json.dumps({"provider_groups": [group(number, 1234567893) for number in range(40)]}),
+    "empty": '{"provider_groups": []}',
+    "onward": '{"location": "wide"}',
+    "object": '{"provider_groups": {}}',
+}
+
+
+def _linked_bodies() -> dict[str, str]:
+    targets = {"2024-06-01_ODD": ["wide", "wide", "empty"], "ONWARD": ["wide", "onward"], "NUMBER": ["wide", 5]}
+    targets |= {"OBJECT": ["object"], "DEAD": ["Wide"]}
+    own = {"provider_group_id": 2, "provider_groups": [group("7")], "location": "dead"}
+    base = in_network_document(item("1", rate([1, 1, 3], price(5), price(None))))
+    return {
+        f"{name}_in-network-rates.json": json.dumps(
+            {**base, "provider_references": [own, *({"provider_group_id": 1, "location": url} for url in urls)]}
+        )
+        for name, urls in targets.items()
+    }
+
+
 def _landed_contents() -> dict[str, bytes]:
     document = samples.allowed_amounts_document(*range(30))
     document["out_of_network"][0]["allowed_amounts"] += [
@@ -165,6 +188,18 @@ def _rates(chance: random.Random) -> list[dict]:
 
 
 ODD_ROWS = {
+    "linked_documents": lambda _: [{"file_name": name, "body": body} for name, body in _linked_bodies().items()],
+    "provider_group_files": lambda _: [
+        {"url": url, "http_status": 200, "body": body} for url, body in GROUP_BODIES.items()
+    ],
+    "npi_specialties": lambda _: [
+        {"npi": npi, "specialty": specialty}
+        for npi, specialty in [("1234567893", "Odd"), ("1234567893", ""), ("1234567890", "Idle"), ("0", "Nobody's")]
+    ],
+    "claims": lambda chance: [
+        {**rate, "claim_id": -number, "npi": "1234567893", "paid_amount": chance.choice(AMOUNTS)}
+        for number, rate in enumerate(_rates(chance), 1)
+    ],
     "manifest_lines": lambda _: [
         {"manifest_path": "index/toc_urls_2024-06-01.txt", "line": line} for line in [*_toc_bodies(), "  ", "\t", "a_"]
     ],

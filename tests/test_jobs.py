@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 from datetime import date
 from pathlib import Path
@@ -15,6 +16,8 @@ from ratebook.operators.manifests import read_newest_manifests
 from ratebook.operators.selection import DirectStorage
 from ratebook.plans import folders, loads, maintenance, price_tables, toc
 from ratebook.plans.refresh import monthly_refresh
+from ratebook.plans.remote_providers import resolve_remote_provider_references
+from ratebook.plans.retention import retire_old_loads
 from ratebook.plans.warehouse import Inherited, Layout, Warehouse
 from ratebook.quality.documents import check_landing_integrity
 from ratebook.sources.hosts import Retries, WebHost
@@ -95,8 +98,11 @@ def test_refresh_into_catalog_tables_can_be_repeated(spark, insurer, tmp_path):
     spark.sql("CREATE SCHEMA prices")
     layout = Layout(catalog_schema="prices", rates="negotiated", landing_folder=str(tmp_path / "downloads"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), layout)
-    for _ in range(2):
+    for plan_id in ("3", "4"):
+        republished = samples.toc_document([plan_id], map(location, [RATES_A, RATES_B]))
+        write_files(insurer / "site", {"2024-05-01_ZETA_index.json.gz": republished})
         assert_same_rows(refresh(insurer, warehouse), REFRESH_REPORT)
+        assert tuples(spark.table("prices.toc").where("employer = 'ZETA'").select("plan_id")) == [(plan_id,)] * 2
     assert_fully_loaded(warehouse)
     assert spark.table("prices.negotiated").count() == 3
     assert set(contents(layout.landing_folder)) == {RATES_A, RATES_B, BROKEN, LOCAL_AMOUNTS}
@@ -243,6 +249,45 @@ def test_archiving_copies_each_sound_file_once_and_leaves_the_landing_folder(war
     assert written == {file: file.stat().st_mtime_ns for file in written}
 
 
+def test_unzipping_and_archiving_deliver_the_current_bytes_and_keep_the_old_ones(spark, warehouse):
+    warehouse.toc.append(frame(spark, schemas.TOC, [{"employer": "ACME", "location": location(RATES_A)}]))
+    for price in (1, 2):
+        landed = {RATES_A: packed(simple_in_network(price)), LOCAL_AMOUNTS: packed(allowed_amounts_document(price))}
+        write_files(warehouse.landing_folder, landed)
+        reported = folders.unzip_employer_files("ACME", warehouse).first().sha256
+        folders.archive_allowed_amount_files(warehouse)
+        unzipped = Path(warehouse.unzipped_folder, RATES_A.removesuffix(".gz")).read_bytes()
+        assert unzipped == gzip.decompress(landed[RATES_A]) and reported == hashlib.sha256(unzipped).hexdigest()
+        assert Path(warehouse.archive_folder, LOCAL_AMOUNTS).read_bytes() == landed[LOCAL_AMOUNTS]
+    (older,) = Path(warehouse.archive_folder).glob("superseded/*/*")
+    assert older.read_bytes() == packed(allowed_amounts_document(1))
+
+
+def test_remote_provider_groups_are_fetched_and_unresolved_files_are_tried_again(warehouse, tmp_path):
+    def linking(name: str) -> dict:
+        references = [{"provider_group_id": 1, "location": (tmp_path / name).as_uri()}]
+        return {**simple_in_network(1), "provider_references": references}
+
+    write_files(warehouse.unzipped_folder, {"a.json": linking("first"), "b.json": linking("second")})
+    host = WebHost(Retries(attempts=1), schemes=("file",))
+    for name in ("first", "second"):
+        write_files(tmp_path, {name: {"provider_groups": [samples.group(name)]}})
+        loaded = resolve_remote_provider_references(warehouse.unzipped_files(), host, warehouse)
+        assert tuples(loaded.select("tin_value", "rate_rows")) == [(name, 1)]
+    assert warehouse.providers.read().count() == warehouse.rates.read().count() == 2
+    assert tuples(warehouse.rejects.read().select("reason")) == [("missing",), ("unsupported",)]
+
+
+def test_retiring_survives_a_stop_between_archiving_and_removing(spark, warehouse):
+    old, latest = "2024-02-01_N", "2024-03-01_N"
+    warehouse.rates.append(frame(spark, schemas.RATES, [{"source": source} for source in (old, old, latest)]))
+    with stopping_before_write(warehouse.rates.path), pytest.raises(Stopped):
+        retire_old_loads(warehouse, date(2024, 4, 1))
+    for _ in range(2):
+        report = retire_old_loads(warehouse, date(2024, 4, 1))
+        assert tuples(report) == [("rates", old, "retired", 0, 2), ("rates", latest, "latest", 1, 0)]
+
+
 def test_backfill_changes_only_bare_rows(spark, tmp_path):
     listing = {
         "filename": "f",
@@ -301,3 +346,7 @@ def test_current_rates_do_not_depend_on_the_order_or_repetition_of_loads(spark,
             ("new", 1.0, april, april, True),
         ],
     )
+
+    other = {"source": "2024-04-01_OTHER", "provider_reference": 3, "provider_group_id": 3, "tin_value": "T"}
+    loaded = (frame(spark, schema, [rates[0] | other]) for schema in (schemas.RATES, schemas.PROVIDERS))
+    assert set(current.inputFiles()) < set(price_tables.upsert_current_rates(*loaded, warehouse).inputFiles())
