@@ -79,9 +79,12 @@ def highest(scores: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarra
 
 
 def values_at(slices: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    bits = (slices[:, columns, rows // 64] >> (rows % 64).astype(WORD) & 1).astype(np.int64)
+    """Single numbers, clamped to 64 bits."""
+    kind, limits = np.int64 if len(slices) <= 64 else object, np.iinfo(np.int64)
+    bits = (slices[:, columns, rows // 64] >> (rows % 64).astype(WORD) & 1).astype(kind)
     bits[-1] *= -1
-    return (bits << np.arange(len(slices))[:, None]).sum(axis=0)
+    values = (bits << np.arange(len(slices)).astype(kind)[:, None]).sum(axis=0)
+    return values.clip(limits.min, limits.max).astype(np.int64)
 
 
 def _first_rows(bitmaps: np.ndarray, wanted: np.ndarray) -> np.ndarray:

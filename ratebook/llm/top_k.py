@@ -23,8 +23,7 @@ from ratebook.scratch import materialize
 
 INDEX = "shard BIGINT, ids BINARY, dimensions BIGINT, slices BINARY"
 
-# The inner product of two vectors with smaller squared lengths fits in 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+_MAX_LEVEL = 2.0**63
 # Queries are scored so many at a time that a slice of their sums has this many words and stays in the CPU's cache.
 _WORDS_AT_ONCE = 1024
 _PRODUCT_BYTES = 16 << 20
@@ -34,14 +33,13 @@ _FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 def quantise(vectors: DataFrame, scale: float = 64, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id`` and ``levels``, the list of floor(scale * x).
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so
-    long (2 ** 31 after scaling) that a score could overflow. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null, not finite, or too large for a 64-bit
+    level. Other columns are ignored.
     """
     scaled = F.transform(F.col(vector).cast("array<double>"), lambda x: x * scale)
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
     return (
         vectors.select(F.col(id_column).cast("long").alias("vec_id"), scaled.alias("scaled"))
-        .where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
+        .where(F.isnotnull("vec_id") & F.forall("scaled", lambda x: F.abs(x) < _MAX_LEVEL))
         .select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("levels"))
     )
 
@@ -61,6 +59,7 @@ def search(
     Ties go to the smaller id, and a query with fewer than k candidates gets them all. Shorter vectors count as
     padded with zeros. Repeated rows of the index each take a rank; queries that share an id share one ranking.
     With ``exclude_self`` a query never finds its own id. An empty index or query set gives no rows.
+    A score beyond 64 bits is given as the nearest that fits.
     """
     blocks = max(1, math.ceil(queries.count() / block_queries))
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
@@ -112,7 +111,7 @@ def _search_shard(shard: dict, block: pa.Table, k: int, exclude_self: bool) -> p
 
 def _inner_products(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sliced scores of all rows, with one column for each row of weights."""
-    width, words = min(64, len(slices) + int(np.abs(weights).sum(axis=1).max()).bit_length()), slices.shape[-1]
+    width, words = len(slices) + np.abs(weights).sum(axis=1, dtype=object).max().bit_length(), slices.shape[-1]
     scores = np.zeros((width, len(weights), words), bit_slices.WORD)
     step = max(1, _WORDS_AT_ONCE // words)
     for products in _product_tables(bit_slices.resized(slices, width), weights):

@@ -25,13 +25,15 @@ def test_sliced_products_and_their_highest_rows(values, factors, k):
     for column, factor in enumerate(factors):
         expected = sorted(sorted(range(len(values)), key=lambda row: -factor * values[row])[:k])
         assert rows[columns == column].tolist() == expected
-    assert bit_slices.values_at(products, columns, rows).tolist() == [factors[c] * values[r] for c, r in zip(columns, rows)]
+    assert bit_slices.values_at(products, columns, rows).tolist() == [
+        factors[c] * values[r] for c, r in zip(columns, rows)
+    ]
 
 
 def test_many_shards_ties_and_odd_vectors_against_brute_force(spark):
     usable = np.random.default_rng(3).normal(0, 0.3, (300, 6)).tolist()
     usable[100:200] = [usable[0]] * 100
-    usable += [[], [0.0] * 6, [1e6, -1e6], [0.5] * 9]
+    usable += [[], [0.0] * 6, [1e12, -1e12], [0.5] * 9]
     unusable = [None, [None, 1.0], [math.nan], [-math.inf], [1e300]]
     rows = [*enumerate(usable + unusable), (None, [1.0]), (7, usable[7])]
     vectors = quantise(frame(spark, VECTORS, rows).withColumns({"levels": F.lit(1), "shard": F.lit(1)}))
@@ -51,6 +53,12 @@ def test_fewer_candidates_than_k_and_none_at_all(spark):
     assert search(build_index(vectors.limit(0)), vectors).count() == 0
 
 
+def test_scores_beyond_64_bits_are_clamped(spark):
+    vectors = quantise(frame(spark, VECTORS, [(1, [1e15]), (2, [-1e15]), (3, [1e15])]))
+    result = search(build_index(vectors), vectors.where("vec_id = 1"))
+    assert_same_rows(result, [(1, 1, 3, 2**63 - 1), (1, 2, 2, -(2**63))])
+
+
 def test_query_against_sql(spark):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{dataset('sf0.1')}/embeddings.parquet").create_view("embeddings")
