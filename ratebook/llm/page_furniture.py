@@ -12,15 +12,15 @@ from ratebook.llm.html_tree import HEADINGS, Node
 
 # Tags, ARIA roles, and words in class names and ids that mark what surrounds an article.
 _TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
-_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent
     cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Class names that describe a state or a subject, not what the element is.
-_MODIFIER = re.compile(r"(?i)(^|[-_])(has|is|no|with|without)[-_]|^(category|tag)-")
+# Class names that describe a state or a subject, not what the element is, and those of the article's own heading.
+_MODIFIER = re.compile(r"(?i)(^|[-_])(has|is|no|with|without)[-_]|^(category|tag)-|^(article|entry|post)[-_]+header$")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Furniture that has articles or headlines of its own.
 _NEVER_FRAMES = frozenset(

@@ -24,6 +24,8 @@ _MAX_ALIKE = 8
 _MAX_CHILDREN = 64
 # An article element without a headline and with less of the varying text than this only points to another page.
 _TEASER_SHARE = 0.2
+# So few pages with one headline are more likely versions of an article than a site that has no headlines.
+_FEW_PAGES = 5
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -152,13 +154,16 @@ def _without_copies(pages: Sequence[Part]) -> list[Part]:
     return list({tuple(block.text for block in page.nodes[0].blocks()): page for page in pages}.values())
 
 
-def _varying_blocks(page: Part, rules: WrapperRules) -> set[Node]:
-    """A run of paragraphs with any varying text is a varying slot as a whole, for articles share passages too."""
+def _varying_blocks(root: Part, rules: WrapperRules, among: int = 0) -> set[Node]:
+    """A run of paragraphs with any varying text is a varying slot as a whole, for articles share passages too.
+
+    A text is compared with the pages that have its slot, or with ``among`` pages if those are more.
+    """
 
     def is_constant(block: Node, slot: Slot) -> bool:
-        return slot.texts[block.text] >= max(rules.min_pages, rules.constant_share * slot.pages)
+        return slot.texts[block.text] >= max(rules.min_pages, rules.constant_share * max(slot.pages, among))
 
-    varying = (part for part in page.walk() if not all(is_constant(block, part.slot) for block in part.blocks))
+    varying = (part for part in root.walk() if not all(is_constant(block, part.slot) for block in part.blocks))
     return {block for part in varying for block in part.blocks}
 
 
@@ -177,8 +182,12 @@ def _article(page: Part, varying: set[Node], rules: WrapperRules) -> list[str]:
     declared = _declared_article(page)
     branch = declared if is_article(declared.nodes[0]) else _heaviest_branch(declared, varying, rules)
     blocks = set(_blocks_outside_menus(branch, rules))
-    # If nothing varies there, the pages are copies of one article in different surroundings.
-    content = blocks & varying or blocks
+    if not is_article(branch.nodes[0]):
+        link_rows = {block for block in blocks if block.link_chars > rules.menu_share * len(block.text)}
+        blocks -= link_rows - _headlines(branch)
+    content = blocks & _varying_blocks(branch, rules, among=branch.slot.pages)
+    if _are_versions(branch, content):
+        content = blocks
     return [block.text for node in branch.nodes for block in node.blocks() if block in content]
 
 
@@ -207,6 +216,12 @@ def _blocks_outside_menus(part: Part, rules: WrapperRules) -> Iterator[Node]:
             yield from _blocks_outside_menus(child, rules)
 
 
+def _are_versions(branch: Part, content: set[Node]) -> bool:
+    """Whether what the pages share in this branch is one article, published several times, and not their template."""
+    headlines = _headlines(branch)
+    return not content or (branch.slot.pages <= _FEW_PAGES and bool(headlines) and not headlines & content)
+
+
 def _headlines(part: Part) -> set[Node]:
     return {block for node in part.nodes for inner in node.walk() if inner.tag == "h1" for block in inner.blocks()}
 

@@ -22,20 +22,26 @@ LAYOUTS = {
         <main><article><header>{headline}</header>{body}<div class="ad-slot">{other}</div><footer>{other}</footer>
         <section class="comments"><article><p>{other}</p></article></section></article><aside>{other}</aside></main>""",
     "named": """<div class="top-menu">{links}</div><div class="page sidebar-left"><div class="post post-{n}">{headline}
-        <div class="entry">{body}</div></div><div class="sidebar">{other}</div></div><div id="comments">{other}</div>""",
+        <div class="entry">{body}</div></div><div class="sidebar">{other}</div></div>
+        <div id="comments">{other}</div>""",
     "inside a form": "<form><div>{links}</div><div>{headline}{body}<button>Send</button></div></form>",
     "table": "<table><tr><td>{links}<td>{headline}{body}<tr><td class=footer>{other}</table>",
+    "flat": "{links}{headline}{body}<p>{links}</p>",
     "teasers": "<article><a href=/a>More</a> {n}</article><div>{headline}{body}<ul><li>{links}</ul></div>",
 }
 # Nothing but the comparison with other pages shows that these long texts are no content.
-UNMARKED = f"<div><p>{prose(900, 400)}</p></div><div>{{headline}}{{body}}<div>Share this</div></div><p>{prose(901, 400)}</p>"
+UNMARKED = f"""<div><p>{prose(900, 400)}</p></div><div>{{headline}}{{body}}<div>Share this</div></div>
+    <p>{prose(901, 400)}</p>"""
+MARKUP = "< > ' <p> <div> </div> <li> <h1> <article> <main> <form> <a\thref> x y".split(" ")
 
 
 def page(layout: str, number: int) -> tuple[str, str]:
     blocks = [prose(number, 5), *(prose(10 * number + place, 20) for place in range(1 + number % 4))]
     links = " ".join(f"<a href='/{word}'>{word}</a>" for word in prose(500 + number, 9).split())
     body = "".join(f"<p>{block}</p>" for block in blocks[1:])
-    filled = layout.format(n=number, links=links, other=prose(700 + number, 90), headline=f"<h1>{blocks[0]}</h1>", body=body)
+    filled = layout.format(
+        n=number, links=links, other=prose(700 + number, 90), headline=f"<h1>{blocks[0]}</h1>", body=body
+    )
     return f"<html><head><title>t</title></head><body>{filled}</body></html>", "\n\n".join(blocks)
 
 
@@ -63,6 +69,13 @@ def test_copies_and_shared_passages_stay_content(layout):
     assert extracted(sources) == [f"{article}\n\nA passage in every article." for article in articles]
 
 
+@pytest.mark.parametrize("others", [0, 10])
+def test_versions_of_one_article_keep_what_they_share(others):
+    versions = [f"<article><h1>Title</h1><p>Start<ul><li>Item</ul><p>End {number}</article>" for number in range(2)]
+    texts = extracted([*versions, *(page("<article>{headline}{body}</article>", n)[0] for n in range(others))])
+    assert texts[:2] == [f"Title\n\nStart\n\nItem\n\nEnd {number}" for number in range(2)]
+
+
 def test_simple_tree_matching_keeps_order_and_levels():
     def part(label, *children):
         return Part(label, [], list(children), [])
@@ -91,7 +104,7 @@ def test_blocks_of_broken_markup(source, blocks):
     assert [block.text for block in parse_html(source).body.blocks()] == blocks
 
 
-@given(st.lists(st.lists(st.sampled_from("< > ' <p> <div> </div> <li> <h1> <article> <main> <form> <a\thref> x y".split(" "))), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(MARKUP)), max_size=4))
 def test_no_markup_makes_extraction_fail(pages):
     assert len(extracted(map("".join, pages))) == len(pages)
 
