@@ -23,7 +23,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts, and the rows without an id."""
-    return _only(docs, judge_quality(docs).where("kept"))
+    return _without(docs, judge_quality(docs).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are copies of nothing and all stay. Rows without an id go.
     """
-    firsts = jaccard_components(docs).where(F.col("doc_id") == F.col("component_id"))
-    rows_per_id = Lookup(firsts.groupBy("doc_id").agg(F.count("*").alias("rows")))
-    kept = join_lookup(docs.select(*DOCUMENT_COLUMNS), rows_per_id, ["doc_id"])
-    repeated = F.col("rows") > 1
-    if not rows_per_id.rows.where(repeated).isEmpty():
-        kept = kept.where(~repeated).union(kept.where(repeated).distinct())
-    return kept.select(*DOCUMENT_COLUMNS)
+    kept = _without(docs, jaccard_components(docs).where(F.col("doc_id") != F.col("component_id")))
+    repeated = Lookup(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    if not repeated.count:
+        return kept
+    single, several = (join_lookup(kept, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return single.union(several.distinct())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sample that meets the target shares. Repeated rows stay or go together, and rows without an id go."""
-    return _only(docs, draw_mix(docs))
+    return join_lookup(docs.select(*DOCUMENT_COLUMNS), draw_mix(docs).select("doc_id"), ["doc_id"], "left_semi")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return join_lookup(docs.select(*DOCUMENT_COLUMNS), chosen.select("doc_id"), ["doc_id"], "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    identified = docs.select(*DOCUMENT_COLUMNS).where(F.isnotnull("doc_id"))
+    return join_lookup(identified, dropped.select("doc_id"), ["doc_id"], "left_anti")
