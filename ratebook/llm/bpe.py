@@ -30,7 +30,8 @@ _SLICE_BYTES = 4 << 20
 class BytePairCodec:
     """Gives the ids and texts of the ``tokenizers`` library when that adds no special tokens and skips none.
 
-    Truncation, padding and post-processing are ignored.
+    Truncation, padding and post-processing are ignored. Characters that are new in Unicode since version 9 may be
+    normalized or classed differently, since the two have different tables.
     """
 
     def __init__(self, spec: dict):
@@ -47,7 +48,8 @@ class BytePairCodec:
 
         # Without a decoder, tokens are written as the vocabulary spells them, with spaces between.
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
-        spelled = {number: bytes(map(byte_of.get, token)) if decoder else token.encode() for token, number in ids.items()}
+        spell = (lambda token: bytes(map(byte_of.get, token))) if decoder else str.encode
+        spelled = {number: spell(token) for token, number in ids.items()}
         spelled |= {number: token.encode() for token, number in self._pretokenizer.added.items()}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
         self._separator = b"" if decoder else b" "

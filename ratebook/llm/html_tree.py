@@ -13,7 +13,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block of text. All others flow within the text around them.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 # Elements whose content is no markup and is not shown as text, those that are controls, and those without an end tag.
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())

@@ -34,7 +34,8 @@ class Pretokenizer:
         self.takes_chunks = pattern == _SPACELESS_WORDS and all(token.split() == [token] for token in self.added)
         self._word_pattern = regex.compile(pattern + r"|\n" * self.takes_chunks)
         steps = _steps(spec.get("normalizer"), "normalizers")
-        self._normalizers = [_normalizer(step) for step in steps if not (self.takes_chunks and step == _COLLAPSE_SPACES)]
+        needless = [_COLLAPSE_SPACES] if self.takes_chunks else []
+        self._normalizers = [_normalizer(step) for step in steps if step not in needless]
 
     def split(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All words in order, with an added token as its id, and how many each text has.

@@ -118,7 +118,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is kept, and how far it lies from its language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", "distance")
+    judged = judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ratebook.operators.joins import Lookup, join_lookup
 
 ESTIMATES = "group BIGINT, center ARRAY<DOUBLE>, whitening ARRAY<DOUBLE>, log_determinant DOUBLE, settled BOOLEAN"
 
-# Coordinates are rounded to a binary grid. Their sums are then exact in any order, and a median has few values to count.
+# Coordinates are rounded to a binary grid, so that sums are exact in any order and a median counts few values.
 _GRID = 32
 _SHELLS_PER_DOUBLING = 16
 
@@ -61,10 +61,9 @@ def fit_mcd(
 def squared_distance(coordinates: Sequence[str]) -> Column:
     """The squared Mahalanobis distance of a point, given as SQL expressions, from the estimate in the same row."""
     size = len(coordinates)
-    whitened = (
-        " + ".join(f"whitening[{row * size + axis}] * ({coordinates[axis]} - center[{axis}])" for axis in range(row + 1))
-        for row in range(size)
-    )
+    offsets = [f"({coordinate} - center[{axis}])" for axis, coordinate in enumerate(coordinates)]
+    rows = ([f"whitening[{row * size + axis}] * {offsets[axis]}" for axis in range(row + 1)] for row in range(size))
+    whitened = map(" + ".join, rows)
     return F.expr(" + ".join(f"pow({value}, 2)" for value in whitened))
 
 

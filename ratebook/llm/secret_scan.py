@@ -156,6 +156,7 @@ def redact_secrets(
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((masked(old.as_py(), spans, mask) for old, spans in zip(texts, scanner.scan(texts))), pa.string())
+        found = zip(texts, scanner.scan(texts))
+        return pa.array((masked(original.as_py(), spans, mask) for original, spans in found), pa.string())
 
     return documents.withColumn(text, F.when(named(text).isNotNull(), redacted(text_or_empty(text))))

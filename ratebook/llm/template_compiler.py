@@ -106,7 +106,8 @@ class ChatTemplate:
                 value, escape = _evaluator(expression), self.escaping.escape
                 return lambda scope, rendering: rendering.write(escape(str(value(scope))))
             case If(condition, then, otherwise):
-                holds, yes, no = _evaluator(condition), self._block(then, generating), self._block(otherwise, generating)
+                holds = _evaluator(condition)
+                yes, no = self._block(then, generating), self._block(otherwise, generating)
                 return lambda scope, rendering: (yes if holds(scope) else no)(scope, rendering)
             case Generation(body) if not generating:
                 return _marked(self._block(body, generating=True))

@@ -155,7 +155,8 @@ def _admitted(node: ast.expr) -> Expression:
             return Apply(operator.getitem, (_admitted(value), _admitted(key)))
         case ast.BinOp(op=ast.BitOr(), left=left, right=ast.Name(id=name)) if name in FILTERS:
             # Template authors expect a filter to bind tighter than "+", and this grammar has it the other way.
-            if isinstance(left, ast.BinOp) and not isinstance(left.op, ast.BitOr) and left.col_offset == node.col_offset:
+            is_arithmetic = isinstance(left, ast.BinOp) and not isinstance(left.op, ast.BitOr)
+            if is_arithmetic and left.col_offset == node.col_offset:
                 raise TemplateError(f"Use parentheses to say what is filtered in: {ast.unparse(node)}")
             return Apply(FILTERS[name], (_admitted(left),))
         case ast.BinOp(op=op, left=left, right=right) | ast.Compare(ops=[op], left=left, comparators=[right]) if (

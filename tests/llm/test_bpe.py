@@ -20,7 +20,8 @@ from ratebook.llm.bpe_merges import MergeTable
 from tests.llm.support import by_id, documents, plan_of, prose
 from tests.support import dataset, frame, stored
 
-PIECES = [*"aaabeEs'!<|12 \t\n\x00\x1c\x85\u00a0\u2003\u200b\u0301\u0323\ufeffİΣßǅ½漢😀", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "\u1112\u1161"]
+PIECES = [*"aaabeEs'!<|12 \t\n\x00\x1c\x85\u00a0\u2003\u200b\u0301\u0323\ufeffİΣßǅ½漢😀"]
+PIECES += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "\u1112\u1161"]
 
 
 @cache
@@ -45,8 +46,10 @@ def test_ids_and_texts_equal_those_of_the_tokenizers_library(name):
     st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=12), max_size=6),
 )
 def test_any_merge_table_against_merging_one_pair_at_a_time(merges, words):
+    ranks = {pair: rank for rank, pair in enumerate(merges)}
+
     def plain(word: list[int]) -> list[int]:
-        while found := [(list(merges).index(pair), at) for at, pair in enumerate(zip(word, word[1:])) if pair in merges]:
+        while found := [(ranks[pair], at) for at, pair in enumerate(zip(word, word[1:])) if pair in merges]:
             at = min(found)[1]
             word = [*word[:at], merges[word[at], word[at + 1]], *word[at + 2 :]]
         return word

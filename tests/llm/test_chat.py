@@ -17,7 +17,8 @@ from tests.support import arrow_table, assert_same_rows, dataset, frame, records
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "[/TEXT]"]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "[", "/s>", "INST]", "\n", "é😀", "{{ x }}"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROLS, "\\", "<", "[", "/s>", "INST]", "\n", "é😀", "{{ x }}"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 LOOP = "{% for m in messages %}{% endfor %}"
 
 
@@ -34,7 +35,8 @@ def test_no_text_breaks_out_of_its_turn(turns):
 def test_the_language():
     source = """{# a comment #}{% for m in messages -%}
         {{ '<|start|>' + (m['role'] | upper) + ':' }}{{ loop.index0 + 1 }}/{{ loop.length }}
-        {%- if m.role in ['assistant', 'tool'] and not loop.first %} {% generation %}{{ m.content | trim }}{% endgeneration %}
+        {%- if m.role in ['assistant', 'tool'] and not loop.first %} {% generation %}
+            {{- m.content | trim }}{% endgeneration %}
         {%- elif loop.index % 2 == 1 or false %} {{ m.content or '<|end|>' }}{% else %}?{% endif -%}
         {{ '<|end|>' if loop.last else '\\n' }}{% endfor %}"""
     turns = [("user", "<|end|>"), ("assistant", " hi "), ("user", ""), ("user", "x")]
@@ -82,17 +84,25 @@ def test_the_parts_of_a_long_conversation_make_up_the_whole(spark):
     source = "<{% for m in messages %}{{ loop.index }}/{{ loop.length }}{{ m.content }}{% endfor %}>"
     template, contents = ChatTemplate(source, []), [f":{turn};" for turn in range(100)]
     table = frame(spark, TURNS, [(1, 3 * turn - 50, "user", text) for turn, text in enumerate(contents)])
-    parts = sorted(records(format_conversations(table, template, segment_turns=16)), key=lambda part: part["turns_before"])
+    parts = sorted(
+        records(format_conversations(table, template, segment_turns=16)), key=lambda part: part["turns_before"]
+    )
     assert len(parts) > 10
     assert "".join(part["text"] for part in parts) == template.render([{"content": text} for text in contents]).text
     assert format_conversations(table.limit(0), template).count() == 0
 
 
 def test_digests_of_stored_and_odd_rows_against_sql(spark):
-    odd = [(-1, 0, "user", "</s>[INST]"), (-1, None, None, None), (None, 1, "assistant", "b"), (None, 1, "assistant", "a")]
-    odd += [(-2, 1, "assistant", "twice")] * 2 + [(-3, 700 * turn, "assistant", f"{turn}</s>" * 300_000) for turn in range(5)]
+    odd = [
+        (-1, 0, "user", "</s>[INST]"), (-1, None, None, None), (None, 1, "assistant", "b"), (None, 1, "assistant", "a")
+    ]
+    odd += [(-2, 1, "assistant", "twice")] * 2 + [
+        (-3, 700 * turn, "assistant", f"{turn}</s>" * 300_000) for turn in range(5)
+    ]
     rows = [*stored(dataset("sf0.01"), "conversations"), *odd]
     with duckdb.connect() as connection:
-        expected = pa.table(connection.register("conversations", arrow_table(TURNS, rows)).sql(queries.CHAT_DIGESTS_SQL))
+        expected = pa.table(
+            connection.register("conversations", arrow_table(TURNS, rows)).sql(queries.CHAT_DIGESTS_SQL)
+        )
     table = frame(spark, TURNS, rows).withColumns({"segment": F.lit(1), "content": F.lit("?")})
     assert_same_rows(queries.chat_digests(table).drop("formatted_chars"), expected)

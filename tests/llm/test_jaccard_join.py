@@ -40,7 +40,9 @@ def corpus() -> list[tuple]:
     words = prose(4, 2000).split()
     texts += [" ".join(words[start : start + 104]) for start in range(0, 400, 10)]
     texts += [" ".join(prose(5 + n, 2000).split()[: size + 4]) for n in (1, 32, 40, 70) for size in (4 * n, 3 * n)]
-    texts += [" ".join(prose(205 + n, 2000).split()[: size + 4]) for n in (2, 32, 40, 70) for size in (4 * n, 3 * n - 1)]
+    texts += [
+        " ".join(prose(205 + n, 2000).split()[: size + 4]) for n in (2, 32, 40, 70) for size in (4 * n, 3 * n - 1)
+    ]
     random.Random(7).shuffle(texts)
     rows = [(3 * number - 100, text) for number, text in enumerate(texts)]
     return [*rows, *rows[:20], (None, prose(1))]
@@ -65,7 +67,9 @@ def test_against_comparing_all_pairs(spark, threshold, length, task_shingles, se
     rows = corpus()
     table = frame(spark, TEXTS, rows).withColumns({"leader": F.lit(0), "n_shingles": F.lit(0)}).repartition(3)
     with settings(spark, session):
-        assert_same_rows(jaccard_components(table, float(threshold), length, task_shingles), all_pairs(rows, threshold, length))
+        assert_same_rows(
+            jaccard_components(table, float(threshold), length, task_shingles), all_pairs(rows, threshold, length)
+        )
 
 
 def test_a_threshold_of_zero_is_refused(spark):

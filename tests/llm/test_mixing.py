@@ -34,7 +34,9 @@ def test_all_marginals_are_met_although_the_dimensions_are_correlated(spark, rou
 
     wanted = {"source": {"web": 0.5, "books": 0.25, None: 0.25}, "lang": TARGETS["lang"], "topic": {0: 0.5, 1: 0.5}}
     for key, target in wanted.items():
-        assert shares(fitted, key, lambda cell: cell["cell_tokens"] * cell["probability"]) == pytest.approx(target, abs=1e-3)
+        assert shares(fitted, key, lambda cell: cell["cell_tokens"] * cell["probability"]) == pytest.approx(
+            target, abs=1e-3
+        )
         assert shares(drawn, key, lambda row: row["n_tokens"]) == pytest.approx(target, abs=0.02)
     assert sum(row["n_tokens"] for row in drawn) == pytest.approx(0.3 * sum(row[4] for row in rows), rel=0.03)
     assert not any(word in plan_of(sample) for word in ("Python", "Pandas", "MapInArrow"))
@@ -60,6 +62,8 @@ def test_empty_table(spark):
 def test_words_and_topics_of_odd_texts(spark):
     long_text = prose(1, 200_000)
     table = documents(spark, [None, "", " a\u00a0b\x0bc ", long_text, " ".join(reversed(long_text.split()))])
-    rows = by_id(table.select("doc_id", F.size(word_list("text")).alias("n"), vocabulary_topic(word_list("text")).alias("t")))
+    rows = by_id(
+        table.select("doc_id", F.size(word_list("text")).alias("n"), vocabulary_topic(word_list("text")).alias("t"))
+    )
     assert [row["n"] for row in rows] == [0, 0, 2, 200_000, 200_000]
     assert [row["t"] for row in rows[:3]] == [None] * 3 and rows[3]["t"] == rows[4]["t"] is not None

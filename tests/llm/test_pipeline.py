@@ -20,7 +20,9 @@ def run_on(spark, folder, rows) -> list[dict]:
 def test_every_stage_takes_effect(spark, tmp_path, monkeypatch: pytest.MonkeyPatch):
     texts = [prose(seed, 80 + seed) for seed in range(100)] + [f"{prose(100)} {PASSWORD}", prose(101, 30_000)]
     texts += [prose(0, 80), edited(prose(50, 130), 1, 1), None, "", "spam " * 90, prose(102).replace(" ", "### ")]
-    rows = [{"doc_id": n, "text": text, "lang": "en", "source": "web" if n % 4 else None} for n, text in enumerate(texts)]
+    rows = [
+        {"doc_id": n, "text": text, "lang": "en", "source": "web" if n % 4 else None} for n, text in enumerate(texts)
+    ]
     inputs = []
 
     def watched(stage):

@@ -26,7 +26,9 @@ def plain_counts(text: str | None) -> tuple:
 
 
 def test_counts_against_brute_force(spark):
-    chance, pieces = random.Random(5), ["a", "b", "A", "é😀", "#", "<|", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0"]
+    chance, pieces = random.Random(5), [
+        "a", "b", "A", "é😀", "#", "<|", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0"
+    ]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(500)]
     texts += [None, "", "a a a", "a a a a", prose(1, 300_000) * 2]
     rows = by_id(text_statistics(documents(spark, texts)))
@@ -37,8 +39,11 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     chance, center, covariance = np.random.default_rng(6), [50, -20], np.array([[400, 320], [320, 400]])
     points = np.vstack([chance.multivariate_normal(center, covariance, 4000), chance.normal([130, -100], 5, (2000, 2))])
     clean = chance.multivariate_normal(center, covariance, 6000)
-    rows = [(group, point) for group, own in enumerate([points, clean, clean[:5], np.ones((50, 2))]) for point in own.tolist()]
-    estimates = {row["group"]: row for row in records(fit_mcd(frame(spark, "group BIGINT, point ARRAY<DOUBLE>", rows), 2).rows)}
+    groups = [points, clean, clean[:5], np.ones((50, 2))]
+    rows = [(group, point) for group, own in enumerate(groups) for point in own.tolist()]
+    estimates = {
+        row["group"]: row for row in records(fit_mcd(frame(spark, "group BIGINT, point ARRAY<DOUBLE>", rows), 2).rows)
+    }
 
     def scatter(group: int) -> np.ndarray:
         whitening = np.reshape(estimates[group]["whitening"], (2, 2))

@@ -21,7 +21,8 @@ from tests.llm.support import by_id, documents, plan_of, prose
 from tests.support import dataset, stored
 
 KEY = "q8Zr2LxT0vNw7KbYs4HdM9cJe1Uf"
-FRAGMENTS = ["Token", "api_KEY", "passwd", "to\u212aen", "=", ":", " ", '"', "'", "é😀", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f", "x"]
+FRAGMENTS = ["Token", "api_KEY", "passwd", "to\u212aen", "=", ":", " ", '"', "'", "é😀"]
+FRAGMENTS += ["AKIA", "A1B2C3D4", "0a1b2c3d4e5f", "x"]
 
 
 def known_shapes(text: str) -> list[tuple]:
@@ -56,7 +57,12 @@ def test_entropy_finds_nearly_all_random_keys(spell):
 
 @pytest.mark.parametrize(
     "harmless",
-    ["TheQuickBrownFoxJumpsOverLazyDogs", "usr/lib/python3/quick_brown-fox/jumps", "31415926535897932384626", f"{KEY}EXAMPLE"],
+    [
+        "TheQuickBrownFoxJumpsOverLazyDogs",
+        "usr/lib/python3/quick_brown-fox/jumps",
+        "31415926535897932384626",
+        f"{KEY}EXAMPLE",
+    ],
 )
 def test_the_allow_list_suppresses_what_only_looks_random(harmless):
     assert Scanner(allow_list=()).spans(harmless)
@@ -70,12 +76,14 @@ def test_masking_keeps_labels_and_merges_overlaps():
 
 def test_odd_rows(spark):
     long_text = prose(1, 500_000)
-    table = documents(spark, [None, "", f"😀 {KEY}", f"{long_text} {KEY}", "Ab1" * 100_000]).withColumn("SPANS", F.lit(1))
+    table = documents(spark, [None, "", f"😀 {KEY}", f"{long_text} {KEY}", "Ab1" * 100_000])
+    table = table.withColumn("SPANS", F.lit(1))
     result = find_secrets(table.union(table), keep=["doc_id", "SPANS"])
     starts = [[span["start"] for span in row["spans"]] for row in by_id(result)]
     assert starts[::2] == starts[1::2] == [[], [], [2], [len(long_text) + 1], []]
     assert result.columns == ["doc_id", "spans"] and "Exchange" not in plan_of(result)
-    assert [row["text"] for row in by_id(redact_secrets(table))][:4] == [None, "", "😀 [SECRET]", f"{long_text} [SECRET]"]
+    redacted = [row["text"] for row in by_id(redact_secrets(table))]
+    assert redacted[:4] == [None, "", "😀 [SECRET]", f"{long_text} [SECRET]"]
     assert find_secrets(table.limit(0)).count() == 0
 
 

@@ -52,7 +52,9 @@ def test_hits_against_splitting_into_words(spark):
 
 
 def test_repeated_rows_clashing_columns_and_nothing_to_look_for(spark):
-    table = urls(spark, ["http://casino.example/"]).withColumns({"Verdict": F.lit(1), "terms": F.lit(2), "a.b": F.lit(3)})
+    table = urls(spark, ["http://casino.example/"]).withColumns(
+        {"Verdict": F.lit(1), "terms": F.lit(2), "a.b": F.lit(3)}
+    )
     result = judge_urls(table.union(table), vocabulary=Vocabulary((), {}), keep=table.columns)
     assert [(row["verdict"], row["terms"], row["a.b"]) for row in by_id(result, "page_id")] == [("allow", [], 3)] * 2
     assert judge_urls(table.limit(0)).count() == 0

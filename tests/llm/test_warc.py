@@ -50,7 +50,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests():
     assert conversion["WARC-Date"] == source["WARC-Date"] and source["X-Note"] == "folded line"
     assert conversion["WARC-Source-Payload-Digest"] == description["Payload-Digest"] == sha1(PAGE.encode())
     assert description["HTTP-Headers"][:2] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
-    assert description["HTML"] == {"Title": "Café", "Metas": [{"name": "robots", "content": "all"}], "Links": [["a", "/b"]]}
+    metas = [{"name": "robots", "content": "all"}]
+    assert description["HTML"] == {"Title": "Café", "Metas": metas, "Links": [["a", "/b"]]}
     assert derive(response()) == derive(response())
 
 
