@@ -25,7 +25,8 @@ def reprice_claims(claims: DataFrame, rates: DataFrame, providers: DataFrame) ->
     summed by provider and code, and only these pairs are priced, so rates are never expanded to all their providers.
     """
     usable = claims.where(is_npi(F.col("npi")) & has_code() & is_positive("paid_amount"))
-    services = Lookup(usable.groupBy("npi", *CODE).agg(F.count("*").alias("claims"), F.sum("paid_amount").alias("paid")))
+    sums = F.count("*").alias("claims"), F.sum("paid_amount").alias("paid")
+    services = Lookup(usable.groupBy("npi", *CODE).agg(*sums))
     billers = services.rows.groupBy("npi").agg(F.sum("claims").alias("all_claims"))
 
     newest = F.max(F.struct("file_date", "source"))["source"].alias("source")
@@ -35,12 +36,13 @@ def reprice_claims(claims: DataFrame, rates: DataFrame, providers: DataFrame) ->
     covered = members.drop("provider_reference").distinct().groupBy("source")
 
     is_real = (F.col("negotiated_rate") > FILLER_BELOW) & (F.col("negotiated_rate") < FILLER_ABOVE)
-    offers = join_lookup(dollar_rows(rates).where(is_real), latest, ["source"], "left_semi")
+    current = join_lookup(dollar_rows(rates).where(is_real), latest, ["source"], "left_semi")
+    offers = current.select(*PROVIDER_GROUP, *CODE, "negotiated_rate").distinct()
     billed = join_partners(members, services.narrowed("npi", *CODE), ["npi"])
-    offered = join_partners(billed, offers.select(*PROVIDER_GROUP, *CODE, "negotiated_rate").distinct(), PROVIDER_GROUP + CODE)
     service = ["source", "npi", *CODE]
-    distinct_rates = materialize(offered.select(*service, "negotiated_rate").distinct())
-    prices = join_lookup(medians_of_many_groups(distinct_rates, service, "negotiated_rate", "price"), services, service[1:])
+    offered = join_partners(billed, offers, [*PROVIDER_GROUP, *CODE]).select(*service, "negotiated_rate").distinct()
+    medians = medians_of_many_groups(materialize(offered), service, "negotiated_rate", "price")
+    prices = join_lookup(medians, services, ["npi", *CODE])
     totals = prices.groupBy("source").agg(
         F.sum("claims").alias("priced_claims"),
         F.sum("paid").alias("paid_total"),

@@ -87,10 +87,8 @@ def medians_by_sorting(
     count = F.lit(1) if weight is None else F.col(weight)
     hashed = rows.select(*keys, value, count.alias("_count"), F.xxhash64(*keys).alias("_group"))
     in_order = Window.partitionBy("_group", *keys).orderBy(value)
-    ends = {"rows": Window.unboundedFollowing, "_last": Window.currentRow}
-    ranked = hashed.withColumns(
-        {total: F.sum("_count").over(in_order.rowsBetween(Window.unboundedPreceding, end)) for total, end in ends.items()}
-    )
+    whole, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
+    ranked = hashed.withColumns({"rows": F.sum("_count").over(whole), "_last": F.sum("_count").over(so_far)})
     is_median = _rank(MEDIAN).between(F.col("_last") - F.col("_count") + 1, F.col("_last"))
     return ranked.where(is_median).select(*keys, "rows", F.col(value).alias(name))
 

@@ -144,7 +144,9 @@ def split_in_network_documents(files: DataFrame, warehouse: Warehouse) -> DataFr
     return warehouse.publish("in_network_records", records)
 
 
-def store_load(outcomes: DataFrame, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table) -> DataFrame:
+def store_load(
+    outcomes: DataFrame, kind: str, outputs: Mapping[Table, DataFrame], key: str, ledger: Table
+) -> DataFrame:
     """Write each table's rows and then the files' outcomes to the ledger; ``key`` is the tables' file key column."""
     load, progress = new_load_name(), _progress(ledger)
     for table, rows in outputs.items():

@@ -72,7 +72,7 @@ def _fetch_groups(locations: DataFrame, site: Site) -> tuple[DataFrame, Lookup]:
 def _verdicts(lacking: DataFrame, parts: DataFrame) -> DataFrame:
     """The ``status`` of each file with a remote reference, from that of all its references without groups."""
     resolved = F.every(F.col("status").eqNullSafe(OK)).alias("resolved")
-    linking = lacking.groupBy("file_name", "source").agg(resolved, F.count("location").alias("links")).where("links > 0")
+    linking = lacking.groupBy("file_name", "source").agg(resolved, F.count("location").alias("links"))
     inline = parts.groupBy("file_name").agg(F.count_if(F.exists("in_network", has_inline_rate)).alias("inline"))
-    status = F.when(F.col("resolved") & (F.col("inline") == 0), OK).otherwise(UNSUPPORTED)
-    return linking.join(inline, "file_name").select("file_name", "source", status.alias("status"))
+    status = F.when(F.col("resolved") & (F.col("inline") == 0), OK).otherwise(UNSUPPORTED).alias("status")
+    return linking.where(F.col("links") > 0).join(inline, "file_name").select("file_name", "source", status)

@@ -31,7 +31,8 @@ def json_field_census(files_by_kind: dict[str, DataFrame]) -> DataFrame:
     faults = passes[0].where(F.isnotnull("fault"))
     if uncuttable := faults.where(F.col("fault") == UNCUTTABLE).first():
         log.warning("the census leaves out files that cannot be cut, such as %s", uncuttable.file_name)
-    values = union_batches(*passes).where(F.isnotnull("json_type") & (F.col("depth") >= F.greatest("own_depth", F.lit(1))))
+    is_own = F.col("depth") >= F.greatest("own_depth", F.lit(1))
+    values = union_batches(*passes).where(F.isnotnull("json_type") & is_own)
     return (
         join_lookup(values, faults.select("kind", "file_name").distinct(), ["kind", "file_name"], "left_anti")
         .groupBy("kind", "path", "json_type")

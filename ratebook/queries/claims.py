@@ -25,7 +25,8 @@ REPRICE_CLAIMS_SQL = f"""
               FROM stored_rates)
         WHERE network IS NOT NULL AND file_date IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY network ORDER BY file_date DESC, source DESC) = 1),
-    usable AS (SELECT * FROM claims WHERE {sql.IS_NPI} AND {sql.HAS_CODE} AND isfinite(paid_amount) AND paid_amount > 0),
+    usable AS (
+        SELECT * FROM claims WHERE {sql.IS_NPI} AND {sql.HAS_CODE} AND isfinite(paid_amount) AND paid_amount > 0),
     members AS (SELECT source, provider_group_id AS provider_reference, unnest(npi_lst) AS npi FROM stored_providers),
     prices AS (
         SELECT source, npi, {sql.CODE}, {sql.ranked("negotiated_rate")} AS price

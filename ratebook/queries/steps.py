@@ -56,8 +56,8 @@ FLATTEN_TOC_SQL = f"SELECT * EXCLUDE (url) FROM ({sql.TOC_ROWS})"
 
 def structure_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-network and allowed-amount files of every reporting structure, as one list."""
-    parts = read_toc(files_of_kind(spark, data_dir, TOC)).parts()
-    structures = parts.where(~is_elsewhere("in_network_files")).withColumn("structure", F.explode("reporting_structure"))
+    parts = read_toc(files_of_kind(spark, data_dir, TOC)).parts().where(~is_elsewhere("in_network_files"))
+    structures = parts.withColumn("structure", F.explode("reporting_structure"))
     return structures.select(F.col("file_name").alias("url"), F.inline(files_of(F.col("structure"))))
 
 

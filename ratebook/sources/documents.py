@@ -67,7 +67,8 @@ class Documents:
         """
         accepted = [OK, UNSUPPORTED] if with_unsupported else [OK]
         pieces = self._pieces.rows.drop(*(name for name in self.files.columns if name != "file_name"))
-        return join_lookup(pieces, self._files, ["file_name"]).where(F.col("status").isin(accepted)).select(*self._columns)
+        joined = join_lookup(pieces, self._files, ["file_name"])
+        return joined.where(F.col("status").isin(accepted)).select(*self._columns)
 
     def discard_parts(self) -> None:
         """Free the space that the parts take, once nothing that derives from them is needed any more."""

@@ -104,7 +104,7 @@ def for_each_file(files: DataFrame, work: RowWork, schema: str, max_tasks: int |
     """
     inline_bytes = F.coalesce(payload(files, "body").cast("binary"), payload(files, "content"))
     uniform = files.withColumns({"content": inline_bytes, "path": payload(files, "path")}).drop("body")
-    if max_tasks is None and {"path", "size_bytes"} <= set(files.columns) and not {"content", "body"} & set(files.columns):
+    if max_tasks is None and "size_bytes" in files.columns and _PAYLOAD_TYPES.keys() & files.columns == {"path"}:
         return expand_rows(_placed_by_size(uniform), work, schema)
     return expand_rows(spread(uniform, "file_name", max_tasks=max_tasks), work, schema)
 

@@ -252,7 +252,9 @@ def test_a_record_that_fits_no_row_is_reported_and_the_others_are_split(spark, w
     with settings(spark, {"spark.ratebook.pieceBytes": "1000"}):
         split = split_in_network_documents(warehouse.unzipped_files(), warehouse)
     assert_same_rows(split.select("position", "billing_code"), [(0, None), (0, "small"), (2, "last")])
-    assert tuples(warehouse.rejects.read().select("file_name", "reason")) == [("a.json#in_network[1]", "record_too_large")]
+    assert tuples(warehouse.rejects.read().select("file_name", "reason")) == [
+        ("a.json#in_network[1]", "record_too_large")
+    ]
 
 
 def test_split_records_hold_all_that_the_documents_held(spark, odd_dir, routes):

@@ -109,9 +109,13 @@ def test_an_oversized_element_is_divided_and_keeps_its_fields():
 def test_an_oversized_rate_still_pairs_each_price_with_each_reference_once(prices, references, size):
     offered = rate(list(range(references)), *({"negotiated_rate": number} for number in range(prices)))
     pieces = cut(json.dumps({"in_network": [{"negotiated_rates": [offered]}]}).encode(), size, whole_elements=False)
-    shares = [share for _, text in pieces for one in json.loads(text)["in_network"] for share in one["negotiated_rates"]]
+    shares = [
+        share for _, text in pieces for one in json.loads(text)["in_network"] for share in one["negotiated_rates"]
+    ]
     pairs = (pair for share in shares for pair in product(share["negotiated_prices"], share["provider_references"]))
-    assert sorted((one["negotiated_rate"], other) for one, other in pairs) == list(product(range(prices), range(references)))
+    assert sorted((one["negotiated_rate"], other) for one, other in pairs) == list(
+        product(range(prices), range(references))
+    )
     assert max(len(text) for _, text in pieces) < 3 * size + 150
 
 
@@ -120,9 +124,9 @@ def test_an_oversized_rate_still_pairs_each_price_with_each_reference_once(price
 def test_every_value_can_be_had_exactly_once(document, size):
     def values(value, path=()):
         yield path, type(value) if isinstance(value, dict | list) else value
-        children = value.items() if isinstance(value, dict) else [(0, one) for one in value] if isinstance(value, list) else ()
-        for key, child in children:
-            yield from values(child, (*path, key))
+        if isinstance(value, dict | list):
+            for key, child in value.items() if isinstance(value, dict) else [(0, one) for one in value]:
+                yield from values(child, (*path, key))
 
     pieces = cut_object(lambda: blocks(io.BytesIO(json.dumps(document).encode()), size), size, each_value_once=True)
     own = (found for piece in pieces for found in values(json.loads(piece.text)) if len(found[0]) >= piece.depth)

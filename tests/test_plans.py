@@ -133,7 +133,9 @@ def test_a_listing_is_spread_and_large_files_get_tasks_of_their_own(spark, tmp_p
 
 
 def test_provider_rows_are_built_without_reading_the_staged_rates(spark, plan_of):
-    schemas = re.findall("ReadSchema: .*", plan_of(steps.flatten_provider_references(spark, dataset("sf0.001")), "formatted"))
+    schemas = re.findall(
+        "ReadSchema: .*", plan_of(steps.flatten_provider_references(spark, dataset("sf0.001")), "formatted")
+    )
     assert schemas and all("provider_references" in schema and "in_network" not in schema for schema in schemas)
 
 

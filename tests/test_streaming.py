@@ -110,7 +110,9 @@ def test_an_old_parquet_file_is_streamed_after_newer_ones(spark, warehouse, tmp_
     for days in (0, 40):
         pq.write_table(arrow_table(TABLES["landing_files"], [{"file_name": str(days)}]), folder / f"{days}.parquet")
         backdate(folder / f"{days}.parquet", days)
-        monitors.stream_arrivals(stream_table(spark, str(folder), TABLES["landing_files"]), warehouse).awaitTermination()
+        monitors.stream_arrivals(stream_table(spark, str(folder), TABLES["landing_files"]), warehouse).awaitTermination(
+            
+        )
     assert tuples(monitors.hourly_arrivals(warehouse).read().select("files")) == [(2,)]
 
 
