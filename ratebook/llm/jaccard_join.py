@@ -25,9 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import derive_columns, offsets_of, run_starts, slices, text_or_empty
-from ratebook.llm.parity_sketch import OWNER, JaccardBound, bit_sketches, hamming_distances, join_keys
-from ratebook.llm.shingles import HASH, scrambled, shingle_sets
+from ratebook.llm.batches import derive_columns, offsets_of, text_or_empty
+from ratebook.llm.parity_sketch import JaccardBound, bit_sketches, hamming_distances, join_keys
+from ratebook.llm.shared_keys import shared_keys
+from ratebook.llm.shingles import HASH, shingle_sets
 from ratebook.operators.components import connected_components
 from ratebook.operators.joins import join_lookup
 from ratebook.operators.partitioning import spread
@@ -35,10 +36,7 @@ from ratebook.scratch import materialize
 
 # In the size of a block, a set counts as this many shingles more than it has. That bounds the pairs of a tile too.
 _SET_OVERHEAD = 1000
-_KEY_SLICE_BYTES = 4 << 20
 _FILTER_BITS_PER_SHINGLE = 4
-# A key's bucket and this many of its bytes tell it from the others. Keys that agree by chance only add a candidate.
-_KEY_BYTES = 5
 
 
 def jaccard_components(
@@ -65,8 +63,11 @@ def jaccard_components(
     followers = members.where(F.col("doc_id") != F.col("leader")).select("doc_id")
     leaders = join_lookup(texts.where(F.isnotnull("doc_id")), followers, ["doc_id"], "left_anti")
 
-    buckets = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / task_shingles)
-    neighborhoods = _absorb(_neighborhoods(_shared_keys(leaders, shingle_words, bound, buckets)))
+    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return join_keys(batch["doc_id"].to_numpy(), shingle_sets(batch["text"], shingle_words), bound)
+
+    all_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
+    neighborhoods = _absorb(_neighborhoods(shared_keys(leaders, keys_of, all_shingles, task_shingles)))
     seated = join_lookup(texts, _seats(neighborhoods, classes, task_shingles), ["doc_id"])
     return _label(members, materialize(_link_tiles(seated, shingle_words, bound)))
 
@@ -86,51 +87,6 @@ def _group_equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(members.fillna({"copies": 1}).withColumn("leader", F.coalesce("leader", "doc_id")))
 
 
-def _shared_keys(texts: DataFrame, shingle_words: int, bound: JaccardBound, buckets: int) -> DataFrame:
-    """``key``, ``doc_id``, ``band`` and ``spare`` of the sketch words that occur more than once."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", _KEY_SLICE_BYTES):
-                sets = shingle_sets(part["text"], shingle_words)
-                if bands := list(join_keys(part["doc_id"].to_numpy(), sets, bound)):
-                    yield _pack_by_bucket(*map(np.concatenate, zip(*bands)), buckets)
-
-    packed = texts.mapInArrow(pack, "bucket BIGINT, keys BINARY, owners BINARY, homes BINARY")
-    return packed.groupBy("bucket").applyInArrow(_keep_shared, "key BIGINT, doc_id BIGINT, band INT, spare INT")
-
-
-def _pack_by_bucket(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Keys are too many and too small to be shuffled as a row each. Buckets are numbered from 1.
-
-    A key that repeats here is known to be shared, and is marked with its home bucket. Only its first holder goes there,
-    to tell those from elsewhere. The others are salted with their id, so that a very common key fills no bucket.
-    """
-
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return (scrambled(hashes) % buckets + 1).astype(np.min_scalar_type(buckets))
-
-    series = pd.Series(keys)
-    homes = np.where(series.duplicated(keep=False), bucket_of(keys), 0).astype("<u4")
-    bucket = bucket_of(keys + owners["doc_id"].astype(HASH) * series.duplicated().to_numpy())
-    order = np.argsort(bucket, kind="stable")
-    parts = np.split(order, run_starts(bucket[order])[1:])
-    columns = {"keys": keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].copy(), "owners": owners, "homes": homes}
-    packed = {name: [values.take(part, axis=0).tobytes() for part in parts] for name, values in columns.items()}
-    return pa.record_batch({"bucket": [int(bucket[part[0]]) for part in parts], **packed})
-
-
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    key_bytes, owners, homes = (
-        np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-        for name, kind in (("keys", np.uint8), ("owners", OWNER), ("homes", "<u4"))
-    )
-    keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)]).view("<i8").ravel()
-    keys |= np.where(homes, homes, bucket["bucket"][0].as_py()).astype(np.int64) << 8 * _KEY_BYTES
-    shared = (homes > 0) | pd.Series(keys).duplicated(keep=False).to_numpy()
-    return pa.table({"key": keys[shared], **{name: owners[name][shared] for name in OWNER.names}})
-
-
 def _neighborhoods(shared: DataFrame) -> DataFrame:
     """Pairs of ``anchor`` and ``doc_id`` such that any two similar sets have an anchor in common."""
     of_sketch = shared.groupBy("doc_id", "band", "spare").agg(F.collect_set("key").alias("keys"))

@@ -61,7 +61,7 @@ def test_sketches_bound_the_difference_and_similar_sets_share_a_key(common, left
 
 @pytest.mark.parametrize(
     ("threshold", "length", "task_shingles", "session"),
-    [(Fraction(3, 4), 5, 20_000, {**CLUSTER_LIKE, "spark.ratebook.rowsPerTask": "40"}), (Fraction(2, 5), 2, 10**6, {})],
+    [(Fraction(3, 4), 5, 2_500, {**CLUSTER_LIKE, "spark.ratebook.rowsPerTask": "40"}), (Fraction(2, 5), 2, 10**6, {})],
 )
 def test_against_comparing_all_pairs(spark, threshold, length, task_shingles, session):
     rows = corpus()
