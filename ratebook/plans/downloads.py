@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import Lookup
 from ratebook.operators.ledger import completed_sources
-from ratebook.operators.selection import DirectStorage, pending_allowed_amounts, pending_count, pending_in_network
+from ratebook.operators.selection import DirectStorage, pending_allowed_amounts, pending_in_network
 from ratebook.plans.warehouse import Warehouse
-from ratebook.scratch import materialize
 from ratebook.sources.hosts import Host, fetch_files
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ def held_sources(warehouse: Warehouse) -> DataFrame:
 
 def download(requests: DataFrame, warehouse: Warehouse, host: Host) -> DataFrame:
     """Fetch the requests into the landing folder, and log every outcome in the downloads table."""
-    requests = materialize(requests)
-    log.info("%d files to download", pending_count(requests).first()[0])
-    outcomes = fetch_files(requests, warehouse.landing_folder, host)
+    pending = Lookup(requests)
+    log.info("%d files to download", pending.count)
+    outcomes = fetch_files(pending.rows, warehouse.landing_folder, host)
     warehouse.downloads.append(outcomes)
     return outcomes

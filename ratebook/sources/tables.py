@@ -214,7 +214,9 @@ class FolderTable(Table):
 
         partitions = {_LEFTOVER: F.col(_LEFTOVER).eqNullSafe(True)} if _LEFTOVER in rows.columns else {}
         if self._file_key is not None:
-            partitions["month"] = F.coalesce(F.left(file_date(self._file_key).cast("string"), F.lit(7)), F.lit("none"))
+            # This runs for every row, and a cast reads the usual dates much faster than patterns do.
+            usual_date = F.substring_index(self._file_key, "_", 1).try_cast("date")
+            partitions["month"] = F.trunc(F.coalesce(usual_date, file_date(self._file_key)), "month")
             partitions["bucket"] = F.pmod(F.xxhash64(self._file_key), F.lit(TABLE_BUCKETS.of(self.spark)))
         placed = rows.select(*self.columns, *(column.alias(name) for name, column in partitions.items()))
         writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
