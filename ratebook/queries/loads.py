@@ -44,10 +44,15 @@ MERGE_REPUBLISHED_TOC_SQL = f"""
 
 
 def reload_catalog_toc(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Make a catalog table of the stored tables of contents, load the latest ones into it, and report the changes."""
-    schema, _, own_name = (name or f"toc_{uuid.uuid4().hex}").rpartition(".")
-    layout = Layout(toc=own_name, catalog_schema=schema or spark.catalog.currentDatabase())
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), layout)
+    """Make a catalog table of the stored tables of contents, load the latest ones into it, and report the changes.
+
+    Without a ``name``, the table lies in a new schema of its own.
+    """
+    root = new_folder(spark, "warehouse")
+    schema, _, own_name = (name or f"prices_{uuid.uuid4().hex}.toc").rpartition(".")
+    if name is None:
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {{folder}}", folder=f"{root}/catalog")
+    warehouse = Warehouse(spark, root, Layout(toc=own_name, catalog_schema=schema or spark.catalog.currentDatabase()))
     writer = table(spark, data_dir, "stored_toc").write.partitionBy("date")
     writer.saveAsTable(warehouse.toc.name, "parquet", path=warehouse.path("toc"))
     return toc.reload_toc(*tables(spark, data_dir, "manifest_lines", "toc_documents"), warehouse)

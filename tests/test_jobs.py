@@ -20,6 +20,7 @@ from ratebook.plans.remote_providers import resolve_remote_provider_references
 from ratebook.plans.retention import retire_old_loads
 from ratebook.plans.warehouse import Inherited, Layout, Warehouse
 from ratebook.quality.documents import check_landing_integrity
+from ratebook.queries.loads import reload_catalog_toc
 from ratebook.sources.hosts import Retries, WebHost
 from tests import samples
 from tests.samples import allowed_amounts_document, location, packed, simple_in_network, write_files
@@ -108,6 +109,12 @@ def test_refresh_into_catalog_tables_can_be_repeated(spark, insurer, tmp_path):
     assert set(contents(layout.landing_folder)) == {RATES_A, RATES_B, BROKEN, LOCAL_AMOUNTS}
 
 
+def test_a_catalog_reload_leaves_nothing_in_the_default_schema(spark, odd_dir):
+    before = spark.catalog.listTables("default")
+    assert not reload_catalog_toc(spark, odd_dir).isEmpty()
+    assert spark.catalog.listTables("default") == before
+
+
 def test_the_commands_one_by_one_do_what_a_refresh_does(insurer, warehouse, capsys):
     def run(command: str, *options: str) -> dict[str, int]:
         cli.main([command, "--warehouse", warehouse.root, *options])
