@@ -30,8 +30,7 @@ _SLICE_BYTES = 4 << 20
 class BytePairCodec:
     """Gives the ids and texts of the ``tokenizers`` library when that adds no special tokens and skips none.
 
-    Truncation, padding and post-processing are ignored. Characters that are new in Unicode since version 9 may be
-    normalized or classed differently, since the two have different tables.
+    Truncation, padding and post-processing are ignored.
     """
 
     def __init__(self, spec: dict):
@@ -78,7 +77,7 @@ class BytePairCodec:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         added = list(self._pretokenizer.added.values())
-        words, counts = self._pretokenizer.split(texts.to_numpy(zero_copy_only=False))
+        words, counts = self._pretokenizer.split(texts)
         numbers = {word: number for number, word in enumerate(dict.fromkeys(chain(added, words)))}
 
         spellings = [word.encode() for word in islice(numbers, len(added), None)]

@@ -1,15 +1,26 @@
-"""Cutting a text into the words that byte-pair encoding works on, as a ``tokenizer.json`` file prescribes."""
+"""Cutting a text into the words that byte-pair encoding works on, as a ``tokenizer.json`` file prescribes.
+
+Python and the ``tokenizers`` library carry different versions of Unicode, and so disagree about the case, class and
+composition of recent characters. A model has seen the library's view. Texts with such characters are therefore
+normalized and cut with its tables, which is slower; merging the words is the same for all.
+"""
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import chain
+from functools import cache, partial
+from itertools import chain, groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from tokenizers import Tokenizer
+
+from ratebook.llm.batches import offsets_of
 
 # Word patterns: the byte-level default, which keeps all white space, and the common one that drops it.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,30 +47,65 @@ class Pretokenizer:
         steps = _steps(spec.get("normalizer"), "normalizers")
         needless = [_COLLAPSE_SPACES] if self.takes_chunks else []
         self._normalizers = [_normalizer(step) for step in steps if step not in needless]
+        self._recent_character = _recent_character()
+        self._library = _library_splitter(spec.get("normalizer"), pattern)
 
-    def split(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All words in order, with an added token as its id, and how many each text has.
 
         If the tokenizer ``takes_chunks``, the texts must not hold ASCII white space.
         """
+        recent = pc.match_substring_regex(texts, self._recent_character).to_numpy(zero_copy_only=False)
+        strings = texts.to_numpy(zero_copy_only=False)
+        words, counts = self._split_established(np.where(recent, "", strings))
+        if recent.any():
+            places = offsets_of(counts)[:-1][recent]
+            missing, counts[recent] = _flattened([self._words(text, self._cut_recent) for text in strings[recent]])
+            words = np.insert(words, np.repeat(places, counts[recent]), missing)
+        return words, counts
+
+    def _split_established(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         if not (self.takes_chunks and len(texts)):
-            each = [self._words(text) for text in texts]
-            return np.fromiter(chain.from_iterable(each), object), np.fromiter(map(len, each), np.int64)
-        words = np.fromiter(self._words("\n".join(texts) + "\n"), object)
+            return _flattened([self._words(text, self._cut_established) for text in texts])
+        words = np.fromiter(self._words("\n".join(texts) + "\n", self._cut_established), object)
         ends = words == "\n"
         return words[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
-    def _words(self, text: str) -> list[str | int]:
+    def _words(self, text: str, cut: Callable[[str], list[str]]) -> list[str | int]:
         words = []
         for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                words.append(self.added[part])
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            words += self._word_pattern.findall(part)
+            words += [self.added[part]] if place % 2 else cut(part)
         return words
 
+    def _cut_established(self, text: str) -> list[str]:
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._word_pattern.findall(text)
+
+    def _cut_recent(self, text: str) -> list[str]:
+        if (normalizer := self._library.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _flattened(lists: list[list]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), object), np.fromiter(map(len, lists), np.int64)
+
+
+@cache
+def _recent_character() -> str:
+    """An RE2 pattern for any character beyond the basic plane of Unicode 3.2, about which all tables agree."""
+    runs = groupby(range(0x10000), lambda point: unicodedata.ucd_3_2_0.category(chr(point)) not in ("Cn", "Cs"))
+    established = [list(points) for is_assigned, points in runs if is_assigned]
+    return "[^" + "".join(rf"\x{{{points[0]:x}}}-\x{{{points[-1]:x}}}" for points in established) + "]"
+
+
+def _library_splitter(normalizer: dict | None, pattern: str) -> Tokenizer:
+    """A tokenizer without a vocabulary, good only for normalizing and for finding the words of ``pattern``."""
+    words = {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}
+    model = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps({"normalizer": normalizer, "pre_tokenizer": words, "model": model}))
+
 
 def _steps(spec: dict | None, members: str) -> list[dict]:
     return [] if spec is None else spec.get(members, [spec])

@@ -22,6 +22,8 @@ from tests.support import dataset, frame, stored
 
 PIECES = [*"aaabeEs'!<|12 \t\n\x00\x1c\x85\u00a0\u2003\u200b\u0301\u0323\ufeffİΣßǅ½漢😀"]
 PIECES += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "\u1112\u1161"]
+# A capital, a combining mark and a composing pair that only newer versions of Unicode know.
+PIECES += ["\ua7cb", "\u1df6", "\U00011935\U00011930"]
 
 
 @cache
@@ -41,6 +43,16 @@ def test_ids_and_texts_equal_those_of_the_tokenizers_library(name):
     assert list(codec.decode(ids)) == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_character_is_normalized_and_classed_as_in_the_tokenizers_library(name):
+    codec, library = both(name)
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
+    texts = [" ".join(f"a{chr(point)}\u0323!" for point in points[at : at + 8]) for at in range(0, len(points), 8)]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    compared = zip(texts, codec.encode(pa.array(texts)).to_pylist(), expected)
+    assert [text for text, ids, encoding in compared if ids != encoding.ids] == []
+
+
 @given(
     st.dictionaries(st.tuples(st.integers(0, 4), st.integers(0, 4)), st.integers(0, 7), max_size=12),
     st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=12), max_size=6),
