@@ -6,8 +6,9 @@
 3. The others are joined on their rarest words, as few as the pigeonhole principle allows. That keeps passages which
    many documents share from bringing them together.
 4. All words with the same first holder form one neighborhood, so a set travels once per neighborhood and not once per
-   word. A large neighborhood is cut into blocks, and every two blocks meet in a tile of bounded size.
-5. A tile discards pairs by Hamming distance and verifies the rest on the sets. Pairs never become rows: it returns
+   word. In a crowded one, the sets close to its center are verified against that alone and form a clique.
+5. A neighborhood is cut into blocks. Every two meet in a tile of bounded size, unless both belong to its clique.
+6. A tile discards pairs by Hamming distance and verifies the rest on the sets. Pairs never become rows: it returns
    each set's number of links and a spanning forest, from which connected components are found.
 """
 
@@ -22,15 +23,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import derive_columns, offsets_of, text_or_empty
+from ratebook.llm.cliques import find_cliques
 from ratebook.llm.parity_sketch import JaccardBound, bit_sketches, hamming_distances, join_keys
 from ratebook.llm.shared_keys import shared_keys
 from ratebook.llm.shingles import HASH, shingle_sets
 from ratebook.operators.components import connected_components
-from ratebook.operators.joins import join_lookup
+from ratebook.operators.joins import Lookup, join_lookup
 from ratebook.operators.partitioning import spread
 from ratebook.scratch import materialize
 
@@ -46,8 +48,9 @@ def jaccard_components(
 
     Two documents link if the Jaccard similarity of their shingle sets is at least ``threshold``. Shingles are compared
     by 64-bit hashes, and apart from that no link is missed or invented. ``component_id`` is the smallest id reachable
-    by links. ``task_shingles`` bounds what a task holds at once and never changes the result. Time grows with the
-    square of the number of different near copies of one text, spread over all tasks; equal copies cost nothing extra.
+    by links. ``task_shingles`` bounds what a task holds at once and never changes the result. Equal copies cost
+    nothing extra, and near copies that use up at most half of the allowed difference cost one comparison each. A looser
+    copy is compared with all others of its text, spread over all tasks.
 
     A null or wordless text has no shingles and links with nothing. A row with a null id links with nothing and has a
     null component. Rows that share an id must be copies; each gets a result row and counts as a link of the others.
@@ -68,8 +71,10 @@ def jaccard_components(
 
     all_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
     neighborhoods = _absorb(_neighborhoods(shared_keys(leaders, keys_of, all_shingles, task_shingles)))
-    seated = join_lookup(texts, _seats(neighborhoods, classes, task_shingles), ["doc_id"])
-    return _label(members, materialize(_link_tiles(seated, shingle_words, bound)))
+    sized = materialize(neighborhoods.join(classes, "doc_id"))
+    cliques = find_cliques(texts, sized, shingle_words, bound)
+    seated = join_lookup(texts, _seats(sized, cliques, task_shingles), ["doc_id"])
+    return _label(members, materialize(_link_tiles(seated, shingle_words, bound)).unionByName(cliques.rows))
 
 
 def _group_equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -115,14 +120,30 @@ def _absorb(neighborhoods: DataFrame) -> DataFrame:
     return materialize(merged.select(F.col("target").alias("anchor"), "doc_id").distinct())
 
 
-def _seats(neighborhoods: DataFrame, classes: DataFrame, task_shingles: int) -> DataFrame:
-    """Per set that has a neighbor: its ``copies`` and its ``seats``, one block in each of its neighborhoods."""
-    sized = neighborhoods.join(classes, "doc_id")
-    blocks = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / task_shingles)
-    cut = sized.groupBy("anchor").agg(F.count("*").alias("sets"), F.least(blocks, F.count("*")).alias("blocks"))
-    seat = F.struct("anchor", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "blocks")
-    placed = join_lookup(sized, cut.where(F.col("sets") > 1), ["anchor"])
-    return placed.groupBy("doc_id").agg(F.max("copies").alias("copies"), F.collect_set(seat).alias("seats"))
+def _seats(neighborhoods: DataFrame, cliques: Lookup, task_shingles: int) -> DataFrame:
+    """Per set that has pairs left to verify: its ``copies``, its ``clique``, and its ``seats`` in its neighborhoods.
+
+    A seat is a ``block`` that ``meets`` so many blocks from the first on. Those of the neighborhood's largest clique
+    come last and meet only the ones before them. A set outside all cliques is a clique of its own.
+    """
+
+    def blocks_of(chosen: Column) -> Column:
+        weight = F.zeroifnull(F.sum(F.when(chosen, F.col("n_shingles") + _SET_OVERHEAD)))
+        return F.least(F.ceil(weight / task_shingles), F.count_if(chosen))
+
+    marked = join_lookup(neighborhoods, cliques.narrowed("doc_id", "root"), ["doc_id"], "left")
+    in_cliques = marked.where(F.isnotnull("root")).groupBy("anchor", "root").count()
+    largest = in_cliques.groupBy("anchor").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    sides = join_lookup(marked, largest, ["anchor"], "left")
+
+    inside = F.isnotnull("root") & F.col("root").eqNullSafe(F.col("largest"))
+    sizes = F.count("*").alias("sets"), blocks_of(~inside).alias("outer"), blocks_of(inside).alias("inner")
+    lot, outer, inner = F.xxhash64("doc_id"), F.col("outer"), F.col("inner")
+    cut = sides.groupBy("anchor").agg(*sizes).where((F.col("sets") > 1) & (outer > 0))
+    block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    seat = F.struct("anchor", block.alias("block"), F.when(inside, outer).otherwise(outer + inner).alias("meets"))
+    own = F.max("copies").alias("copies"), F.coalesce(F.max("root"), "doc_id").alias("clique")
+    return join_lookup(sides, cut, ["anchor"]).groupBy("doc_id").agg(*own, F.collect_set(seat).alias("seats"))
 
 
 def _link_tiles(seated: DataFrame, shingle_words: int, bound: JaccardBound) -> DataFrame:
@@ -136,22 +157,22 @@ def _link_tiles(seated: DataFrame, shingle_words: int, bound: JaccardBound) -> D
         return _link_tile(tile, bound, low == high)
 
     tiles = (
-        derive_columns(seated, "text", ["doc_id", "copies", "seats"], "shingles BINARY", hash_shingles)
+        derive_columns(seated, "text", ["doc_id", "copies", "clique", "seats"], "shingles BINARY", hash_shingles)
         .select("*", F.inline("seats"))
         .withColumn("earlier", F.filter(F.col("seats.anchor"), lambda anchor: anchor < F.col("anchor")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("seats", "blocks", "other")
+        .drop("seats", "meets", "other")
     )
     grouped = spread(tiles, "anchor", "low", "high").groupBy("anchor", "low", "high")
     return grouped.applyInArrow(link, "doc_id BIGINT, root BIGINT, links BIGINT")
 
 
 def _link_tile(tile: pa.Table, bound: JaccardBound, within_block: bool) -> pa.Table:
-    """A pair belongs to the neighborhood of its smallest common anchor, and so is verified and counted once."""
+    """A pair belongs to its clique, or else to the neighborhood of its smallest common anchor, and so counts once."""
     ids, distinct = np.unique(tile["doc_id"].to_numpy(), return_index=True)
     tile = tile.take(distinct)
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    blocks, copies, cliques = (tile[name].to_numpy() for name in ("block", "copies", "clique"))
     sets = [np.frombuffer(packed, HASH) for packed in tile["shingles"].to_pylist()]
     shingles, earlier_anchors = _Overlaps(sets), _Overlaps(tile["earlier"].to_numpy())
     sizes = shingles.sizes
@@ -159,7 +180,7 @@ def _link_tile(tile: pa.Table, bound: JaccardBound, within_block: bool) -> pa.Ta
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for row in range(len(ids) - 1):
-        others = np.arange(row + 1, len(ids))
+        others = row + 1 + np.flatnonzero(cliques[row + 1 :] != cliques[row])
         others = others if within_block else others[blocks[others] != blocks[row]]
         others = others[bound.allows(hamming_distances(sketch[row], sketch[others]), sizes[row] + sizes[others])]
         others = others[earlier_anchors.shared(row, others) == 0]

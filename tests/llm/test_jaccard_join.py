@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,11 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ratebook.llm import jaccard_join
+from ratebook.llm.cliques import find_cliques
 from ratebook.llm.jaccard_join import jaccard_components
 from ratebook.llm.parity_sketch import JaccardBound, bit_sketches, hamming_distances, join_keys, word_sketches
 from ratebook.llm.shingles import HASH
 from tests.llm.support import edited, prose, shingles_of
-from tests.support import CLUSTER_LIKE, assert_same_rows, frame, settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, frame, settings, tuples
 
 TEXTS = "doc_id BIGINT, text STRING"
 # Small numbers are the worst possible hashes: they crowd into few cells and cancel there.
@@ -35,6 +38,9 @@ def corpus() -> list[tuple]:
     texts = [None, "", " \n", "One", "one", "É", "é", "a b c d", "A  b\tc d", "a b c d e", "a b c d e f"]
     texts += [prose(1)] * 30 + [edited(prose(1), seed, seed % 7) for seed in range(80)]
     texts += [f"{prose(2, 80)} {prose(100 + seed, 5 + 2 * seed)}" for seed in range(40)]
+    # Two crowds of close copies that link with each other in part, some of the copies twice.
+    crowds = prose(6, 150), edited(prose(6, 150), 999, 3)
+    texts += [edited(text, seed % 90, 1 + seed % 2) for text in crowds for seed in range(100)]
     texts += [prose(3, 20_000), edited(prose(3, 20_000), 1, 400)]
     # A chain in which only neighbors link, and pairs exactly at and just below the threshold across size bands.
     words = prose(4, 2000).split()
@@ -72,6 +78,26 @@ def test_against_comparing_all_pairs(spark, threshold, length, task_shingles, se
         )
 
 
+def test_a_clique_reaches_exactly_as_far_as_its_links_are_certain(spark):
+    words = [f"w{number}" for number in range(80)]
+    # Lacking ten different words each, two sets are exactly at the threshold. So are two with 13.3 added words.
+    close = [words[:at] + words[at + 1 :] for at in range(70)] + [words[10:], words[:-10], words + [*"abcdefghijklm"]]
+    rows = list(enumerate(map(" ".join, [*close, words[11:], words + [*"abcdefghijklmn"]])))
+    texts = frame(spark, TEXTS, rows)
+    neighborhood = texts.select("doc_id", F.lit(0).alias("anchor"), F.lit(2).alias("copies"))
+    cliques = find_cliques(texts, neighborhood, 1, JaccardBound(Fraction(3, 4)))
+    assert_same_rows(cliques.rows, [(doc_id, 0, 2 * len(close) - 2) for doc_id in range(len(close))])
+
+
+def test_close_copies_are_all_linked_without_comparing_any_two(spark):
+    words, copies = prose(7, 200).split(), 5000
+    texts = (" ".join([*words[: own % 200], f"own{own}", *words[own % 200 + 1 :]]) for own in range(copies))
+    with patch.object(jaccard_join, "_link_tiles", wraps=jaccard_join._link_tiles) as tiles:
+        result = jaccard_components(frame(spark, TEXTS, enumerate(texts)))
+    assert tuples(result.groupBy("component_id", "n_links").count()) == [(0, copies - 1, copies)]
+    assert tiles.call_args.args[0].isEmpty()
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError):
         jaccard_components(frame(spark, TEXTS, []), 0)
