@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.analytics import ghost_rates, models, provider_prices
+from ratebook.analytics import ghost_rates, models, provider_prices, rate_usage
 from ratebook.operators.prices import tin_prices
 from ratebook.queries.dataset import table, tables
 
 FIRST_PREDICTED_MONTH = date(2024, 4, 1)
+FIRST_FORECAST_MONTH = date(2024, 7, 1)
 
 
 def adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,9 @@ def cluster_provider_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_ghost_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each provider group's priced services by how unlikely the group is to perform them."""
     return ghost_rates.score_ghost_rates(*tables(spark, data_dir, "stored_rates", "stored_providers", "stored_amounts"))
+
+
+def forecast_unused_rates(spark: SparkSession, data_dir: str, as_of: date = FIRST_FORECAST_MONTH) -> DataFrame:
+    """Give each provider group's priced services the calibrated chance of seeing no claim in the next half year."""
+    inputs = tables(spark, data_dir, "stored_rates", "stored_providers", "claims", "npi_specialties")
+    return rate_usage.forecast_unused_rates(*inputs, as_of)
