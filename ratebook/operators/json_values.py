@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.sources.files import union_batches
-from ratebook.sources.pieces import UNCUTTABLE, cut_documents
+from ratebook.sources.pieces import UNCUTTABLE, cut_documents, is_elsewhere
 
 NOT_AN_OBJECT = "not_a_json_object"
 
 # A text this long may fail to parse only because it outgrows a VARIANT.
 _VARIANT_BYTES = 16 << 20
 
-_CONTAINERS = {"fields": "MAP<STRING, VARIANT>", "elements": "ARRAY<VARIANT>"}
-_JSON_TYPE = """CASE WHEN fields IS NOT NULL THEN 'object' WHEN elements IS NOT NULL THEN 'array'
-    WHEN is_variant_null(value) THEN 'null' WHEN schema_of_variant(value) = 'STRING' THEN 'string'
-    WHEN schema_of_variant(value) = 'BOOLEAN' THEN 'boolean' WHEN value IS NOT NULL THEN 'number' END"""
 # The row itself, as a child without a value, and then its children.
 _SELF_AND_CHILDREN = """inline(arrays_zip(
     concat(array(NULL), coalesce(map_keys(fields), array())),
@@ -59,7 +55,8 @@ def open_values(values: DataFrame, levels: int, details: Sequence[Column] = ())
     ``details``, which may use that, the ``value``, an object's ``fields`` and a list's ``elements``. The values of the
     next level stay unopened; only their rows still have a ``value``.
     """
-    casts = {name: F.col("value").try_cast(kind) for name, kind in _CONTAINERS.items()}
+    casts = containers(F.col("value"))
+    json_type = json_type_of(F.col("value"), F.col("fields"), F.col("elements"))
     about = F.when(F.isnotnull("value"), F.struct("json_type", *details)).otherwise(F.col("about"))
     stepped = {
         "path": F.expr(_CHILD_PATH),
@@ -69,6 +66,49 @@ def open_values(values: DataFrame, levels: int, details: Sequence[Column] = ())
     }
     columns, rows = [*values.columns, "about"], values.withColumn("about", F.lit(None))
     for _ in range(levels):
-        described = rows.withColumns(casts).withColumn("json_type", F.expr(_JSON_TYPE)).withColumn("about", about)
+        described = rows.withColumns(casts).withColumn("json_type", json_type).withColumn("about", about)
         rows = described.selectExpr("*", _SELF_AND_CHILDREN).withColumns(stepped).select(*columns)
     return rows
+
+
+def containers(value: Column) -> dict[str, Column]:
+    """The ``fields`` of a VARIANT that is an object, and the ``elements`` of one that is a list; else null."""
+    return {"fields": value.try_cast("MAP<STRING, VARIANT>"), "elements": value.try_cast("ARRAY<VARIANT>")}
+
+
+def json_type_of(value: Column, fields: Column, elements: Column) -> Column:
+    return (
+        F.when(fields.isNotNull(), "object")
+        .when(elements.isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def scalar_text(value: Column, json_type: Column) -> Column:
+    """A string, boolean or number as text; null for anything else."""
+    as_written = json_type.isin("string", "boolean")
+    return F.when(json_type == "number", _number_text(value)).when(as_written, value.cast("string"))
+
+
+def identity(value: Column) -> Column:
+    """A text that equal values share. A number never equals a string."""
+    as_json = F.to_json(value)
+    return F.when(as_json.rlike("^[-0-9]"), _number_text(value)).otherwise(as_json)
+
+
+def has_repeats(elements: Column) -> Column:
+    return F.array_size(F.array_distinct(F.transform(elements, identity))) < F.array_size(elements)
+
+
+def is_cut_list() -> Column:
+    """Whether a row's value is a list whose elements lie in other pieces."""
+    return (F.col("depth") == F.col("own_depth") + 1) & is_elsewhere(F.substring_index("path", ".", -1))
+
+
+def _number_text(value: Column) -> Column:
+    # To JSON Schema, 1.0 is an integer.
+    whole = value.try_cast("bigint")
+    return F.when(whole == value.try_cast("double"), whole.cast("string")).otherwise(value.cast("string"))

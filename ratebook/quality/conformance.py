@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.fields import dashed_date
 from ratebook.operators.joins import Lookup, join_lookup
-from ratebook.operators.json_values import open_values, root_values
+from ratebook.operators.json_values import has_repeats, is_cut_list, open_values, root_values, scalar_text
 from ratebook.quality.published_rules import PUBLISHED_RULES
 from ratebook.scratch import materialize
 from ratebook.sources.files import union_batches
-from ratebook.sources.pieces import is_elsewhere
 
 _RULES = [(kind, *placed) for kind, root in PUBLISHED_RULES.items() for placed in root.by_path()]
 _PREMISE_KEYS = sorted({rule.implies[0] for *_, rule in _RULES if rule.implies})
@@ -53,29 +52,14 @@ def _repeats_across_pieces(findings: DataFrame) -> DataFrame:
 
 def _details() -> list[Column]:
     """What the rules need to know of a value, without the values below it."""
-
-    def plain(value: Column) -> Column:
-        # To JSON Schema, 1.0 is an integer.
-        whole = value.try_cast("bigint")
-        return F.when(whole == value.try_cast("double"), whole.cast("string")).otherwise(value.cast("string"))
-
-    value, json_type, elements = F.col("value"), F.col("json_type"), F.col("elements")
-    text = F.when(json_type == "number", plain(value)).when(json_type.isin("string", "boolean"), value.cast("string"))
+    json_type, elements = F.col("json_type"), F.col("elements")
     facts = (F.concat(F.lit(f"{key}="), F.col("fields")[key].cast("string")) for key in _PREMISE_KEYS)
-
-    def identity(element: Column) -> Column:
-        as_json = F.to_json(element)
-        return F.when(as_json.rlike("^[-0-9]"), plain(element)).otherwise(as_json)
-
-    must_be_unique = F.col("path").isin(_UNIQUE_LISTS)
-    has_repeats = F.array_size(F.array_distinct(F.transform(elements, identity))) < F.array_size(elements)
-    was_cut = (F.col("depth") == F.col("own_depth") + 1) & is_elsewhere(F.substring_index("path", ".", -1))
     return [
-        text.alias("text"),
+        scalar_text(F.col("value"), json_type).alias("text"),
         F.map_keys("fields").alias("keys"),
         F.when(json_type == "object", F.array(*facts)).alias("facts"),
-        ((F.array_size(elements) == 0) & ~was_cut).alias("is_empty"),
-        F.when(must_be_unique, has_repeats).alias("has_repeats"),
+        ((F.array_size(elements) == 0) & ~is_cut_list()).alias("is_empty"),
+        F.when(F.col("path").isin(_UNIQUE_LISTS), has_repeats(elements)).alias("has_repeats"),
     ]
 
 

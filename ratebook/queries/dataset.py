@@ -38,6 +38,7 @@ TABLES = {
     "provider_group_files": schemas.GROUP_RESPONSES,
     "npi_specialties": schemas.SPECIALTIES,
     "claims": schemas.CLAIMS,
+    "schema_files": schemas.SCHEMA_FILES,
 }
 
 _WAREHOUSE_PARTS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.names import ALLOWED_AMOUNTS, IN_NETWORK, TOC, file_kind
-from ratebook.quality import census, conformance, documents
+from ratebook.quality import census, conformance, documents, schema_versions
 from ratebook.quality import tables as stored
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import files_of_kind, new_warehouse, table, tables
@@ -73,9 +73,19 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_published_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which each document, unzipped or still packed, breaks the regulator's schemas."""
+    return conformance.validate_published_schemas(_all_files(spark, data_dir))
+
+
+def validate_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold every document against each version of the regulator's schema files, to see what an upgrade would reject."""
+    schemas = schema_versions.read_schemas(table(spark, data_dir, "schema_files"))
+    return schema_versions.validate_schema_versions(_all_files(spark, data_dir), schemas)
+
+
+def _all_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     files = _files_by_kind(spark, data_dir)
     packed = table(spark, data_dir, "landing_files").where(file_kind(F.col("file_name")) == IN_NETWORK)
-    return conformance.validate_published_schemas(files | {IN_NETWORK: union_batches(files[IN_NETWORK], packed)})
+    return files | {IN_NETWORK: union_batches(files[IN_NETWORK], packed)}
 
 
 def _files_by_kind(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

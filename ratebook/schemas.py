@@ -89,6 +89,7 @@ HOST_RESPONSES = "remote_name STRING, http_status INT, content BINARY"
 PACKED_FILES = "file_name STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
 UNZIPPED_FILES = "file_name STRING, modified_at TIMESTAMP, body STRING"
 GROUP_RESPONSES = "url STRING, http_status INT, body STRING"
+SCHEMA_FILES = "file_name STRING, body STRING"
 
 # What is known of providers from outside the price files.
 SPECIALTIES = "npi STRING, specialty STRING"

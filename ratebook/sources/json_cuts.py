@@ -130,7 +130,7 @@ class _Cutter:
             keys.add(inner.key)
             for piece in self.shares(inner, depth + 2, run.content.start):
                 yield piece._replace(text=_alone(inner, piece.text))
-        yield Piece(run.position, b"".join([outline, *blocks]), depth, tuple(sorted(keys)))
+        yield Piece(run.position, b"".join([outline, *blocks]), depth, tuple(sorted(keys)), owner)
 
     def copies(self, run: _Run, depth: int) -> Iterator[Piece]:
         """Copies of the element that share out the contents of its lists."""

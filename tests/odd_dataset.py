@@ -242,6 +242,7 @@ ODD_ROWS = {
         }
         for source in SOURCES * 12
     ],
+    "schema_files": lambda chance: [{}],
     "stored_rates": _rates,
     "stored_amounts": lambda chance: [
         {
