@@ -43,7 +43,7 @@ def stored(data_dir: str, table: str) -> list[dict]:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (name for name in TABLES if name in statement):
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return pa.table(connection.sql(statement))
 
