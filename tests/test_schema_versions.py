@@ -7,14 +7,16 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from ratebook.functions.names import IN_NETWORK, NAME_ENDINGS, TOC
 from ratebook.quality.schema_versions import validate_schema_versions
 from ratebook.queries import quality
+from ratebook.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, dataset, frame, stored
+from tests.support import assert_same_rows, dataset, frame, settings, stored
 
 TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
 FILES = "file_name STRING, body STRING"
@@ -121,3 +123,17 @@ def test_every_keyword_on_every_type_of_value(spark, routes):
 def test_a_schema_that_cannot_be_applied_in_full_is_refused(spark, schema):
     with pytest.raises(ValueError):
         validate_schema_versions({TOC: frame(spark, FILES, [])}, {("v", TOC): schema})
+
+
+def test_many_demands_give_no_method_that_is_too_long_for_the_jvm_to_compile(spark, capsys):
+    longest_compiled_method = 8000
+    limits = {f"key{n}": {"minimum": n, "maxLength": n} for n in range(30)}
+    schemas = {("v", TOC): {"properties": limits}}
+    texts = {(TOC, str(value)): json.dumps(dict.fromkeys(limits, value)) for value in (15, "seven")}
+    files = frame(spark, FILES, [(name, text) for (_, name), text in texts.items()])
+    with patch("ratebook.quality.schema_versions.materialize", wraps=materialize) as tally:
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = validate_schema_versions({TOC: files}, schemas)
+            tally.call_args.args[0].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < longest_compiled_method
+    assert_same_rows(found.drop("example"), expected(texts, schemas))
