@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.identifiers import is_npi
 from ratebook.operators.joins import Lookup, join_lookup, join_partners
-from ratebook.operators.prices import by_reference, has_code, with_npi
-from ratebook.schemas import CODE, PROVIDER_GROUP
+from ratebook.operators.prices import NUMBERED_GROUP, PricedServices, has_code
+from ratebook.operators.rosters import Rosters
+from ratebook.schemas import CODE
 from ratebook.scratch import materialize
 
-_SERVICE = [*PROVIDER_GROUP, *CODE]
+_SERVICE = ["roster", *CODE]
 # Forecasts are made from the "past" claims, which those in "outcome" then test, and from the "recent" ones.
 _HISTORIES = ("past", "recent")
 _PERIODS = (*_HISTORIES, "outcome")
@@ -45,14 +46,17 @@ def forecast_unused_rates(
     if min(history_months, horizon_months) < 1:
         raise ValueError("The history and the horizon must each be a month or longer.")
     billed = Lookup(_claims_by_period(claims, as_of, history_months, horizon_months))
-    listed = with_npi(by_reference(providers)).select(*PROVIDER_GROUP, "npi")
+    services = PricedServices(rates)
+    rosters = Rosters(providers, services.files)
     shares = Lookup(_specialty_shares(billed.rows, specialties))
-    members = materialize(join_lookup(listed, shares, ["npi"], "left_semi").distinct())
+    members = materialize(join_lookup(rosters.members, shares, ["npi"], "left_semi").distinct())
 
-    priced = rates.where(has_code()).groupBy(*_SERVICE).agg(F.count("*").alias("rate_rows"))
+    # Groups without providers get an empty roster per file, so that they do not all share one join key.
+    roster = F.coalesce("roster", -1 - F.col("file_id"))
+    priced = join_lookup(services.rows, rosters.groups, NUMBERED_GROUP, "left").withColumn("roster", roster)
     own = _summed(join_partners(members, billed, ["npi"]), *_SERVICE)
     with_own = priced.join(own, _SERVICE, "left").fillna(0, _PERIODS)
-    evidence = materialize(_with_peer_claims(with_own, members, billed.rows, shares))
+    evidence = materialize(_with_peer_claims(with_own, members, billed.rows, shares).drop("roster"))
 
     def banded(history: str) -> DataFrame:
         bands = {"own_band": F.log2(history), "peer_band": F.log2(f"peer_{history}")}
@@ -62,12 +66,13 @@ def forecast_unused_rates(
     record = banded("past").groupBy("own_band", "peer_band").agg(*counts)
     prior = F.exp(-(F.col("recent") + F.col("peer_recent")) / 2 * horizon_months / history_months)
     chance = (F.zeroifnull("unused") + _PRIOR_SERVICES * prior) / (F.zeroifnull("observed") + _PRIOR_SERVICES)
-    return join_lookup(banded("recent"), record, ["own_band", "peer_band"], "left", nulls_match=True).select(
-        *priced.columns,
+    forecast = join_lookup(banded("recent"), record, ["own_band", "peer_band"], "left", nulls_match=True).select(
+        *services.rows.columns,
         F.col("recent").alias("own_claims"),
         F.col("peer_recent").alias("peer_claims"),
         chance.alias("unused_chance"),
     )
+    return services.named(forecast)
 
 
 def _claims_by_period(claims: DataFrame, as_of: date, history: int, horizon: int) -> DataFrame:
@@ -104,13 +109,14 @@ def _with_peer_claims(services: DataFrame, members: DataFrame, billed: DataFrame
         .agg(F.map_from_entries(F.collect_list(F.struct("specialty", fractions))).alias("mix"))
     )
     volumes = (
-        _summed(join_lookup(members, _summed(work, "npi", "specialty"), ["npi"]), *PROVIDER_GROUP, "specialty")
-        .groupBy(*PROVIDER_GROUP)
+        _summed(join_lookup(members, _summed(work, "npi", "specialty"), ["npi"]), "roster", "specialty")
+        .groupBy("roster")
         .agg(F.collect_list(F.struct("specialty", *_HISTORIES)).alias("volumes"))
     )
     # Rounding keeps the order of the additions from deciding a band.
     expected = "round(aggregate(volumes, 0D, (sum, one) -> sum + one.{0} * coalesce(mix[one.specialty].{0}, 0)), 9)"
-    joined = join_lookup(join_lookup(services, mixes, CODE, "left"), volumes, PROVIDER_GROUP, "left")
+    # A code's mix is many times as long as a service's row, so it is joined last, where no shuffle follows.
+    joined = join_lookup(join_lookup(services, volumes, ["roster"], "left"), mixes, CODE, "left")
     peers = {f"peer_{name}": F.zeroifnull(F.expr(expected.format(name))) for name in _HISTORIES}
     return joined.withColumns(peers).drop("mix", "volumes")
 

@@ -18,7 +18,7 @@ from ratebook.session import ROWS_PER_TASK
 PERCENTAGE = "percentage"
 
 PRICE_KEY = ["tin_value", *CODE]
-_NUMBERED_GROUP = ["file_id", "provider_reference"]
+NUMBERED_GROUP = ["file_id", "provider_reference"]
 
 
 def has_code() -> Column:
@@ -76,20 +76,20 @@ def tin_prices(rates: DataFrame, providers: DataFrame, *by: str) -> DataFrame:
     have more rates for one code than a task should sort is worked out beforehand, from the two sides of the join.
     """
     files = Lookup(_numbered_files(providers))
-    tins = Lookup(_numbered_tins(providers, files))
-    priced = _by_file_id(dollar_rows(rates), files, *CODE, *by, "negotiated_rate")
+    tins = Lookup(numbered_tins(providers, files))
+    priced = by_file_id(dollar_rows(rates), files, *CODE, *by, "negotiated_rate")
     tallies = Lookup(priced.groupBy(*priced.columns).agg(F.count("*").alias("weight")))
     keys = [*PRICE_KEY, *by]
 
     def by_sorting(some: DataFrame | Lookup) -> DataFrame:
-        with_tins = join_partners(tallies.rows, some, _NUMBERED_GROUP)
+        with_tins = join_partners(tallies.rows, some, NUMBERED_GROUP)
         return medians_by_sorting(with_tins, keys, "negotiated_rate", "price", "weight")
 
     limit = ROWS_PER_TASK.of(rates.sparkSession)
     if tallies.count <= limit or not (crowded := _crowded_tins(tallies.rows, tins.rows, limit)).count:
         return by_sorting(tins)
     hot, others = (join_lookup(tins.rows, crowded, ["tin_value"], how) for how in ("left_semi", "left_anti"))
-    of_hot = join_partners(tallies.rows, hot, _NUMBERED_GROUP)
+    of_hot = join_partners(tallies.rows, hot, NUMBERED_GROUP)
     return exact_quantiles(of_hot, keys, "negotiated_rate", {"price": MEDIAN}, "weight").unionByName(by_sorting(others))
 
 
@@ -103,13 +103,13 @@ class MonthlyPrices:
     def __init__(self, rates: DataFrame, providers: DataFrame):
         published = materialize(with_publication(_numbered_files(providers)))
         self._files = Lookup(published.withColumn("network_id", F.min("file_id").over(Window.partitionBy("network"))))
-        tins = Lookup(_numbered_tins(providers, self._files))
+        tins = Lookup(numbered_tins(providers, self._files))
         month = ["network_id", "file_date"]
-        priced = _by_file_id(dollar_rows(rates), self._files, *month, *CODE, "negotiated_rate")
+        priced = by_file_id(dollar_rows(rates), self._files, *month, *CODE, "negotiated_rate")
 
-        by_tin = join_partners(priced, tins, _NUMBERED_GROUP).groupBy(*month, *PRICE_KEY)
+        by_tin = join_partners(priced, tins, NUMBERED_GROUP).groupBy(*month, *PRICE_KEY)
         prices = by_tin.agg(F.min("negotiated_rate").alias("negotiated_rate"))
-        dates = join_lookup(priced.select(*_NUMBERED_GROUP, *month).distinct(), tins, _NUMBERED_GROUP)
+        dates = join_lookup(priced.select(*NUMBERED_GROUP, *month).distinct(), tins, NUMBERED_GROUP)
         self.snapshots = Snapshots(prices, dates, series=["network_id"], date="file_date", item=PRICE_KEY)
 
     def named(self, rows: DataFrame) -> DataFrame:
@@ -118,25 +118,41 @@ class MonthlyPrices:
         return join_lookup(rows, networks, ["network_id"]).select("network", *rows.drop("network_id").columns)
 
 
+class PricedServices:
+    """Each provider group's priced codes with their number of ``rate_rows``, as :attr:`rows`.
+
+    Sources go by the ``file_id`` that :attr:`files` gives them, until :meth:`named` restores their names.
+    """
+
+    def __init__(self, rates: DataFrame):
+        self.files = Lookup(_numbered_files(rates))
+        coded = join_lookup(rates.where(has_code()), self.files, ["source"], nulls_match=True)
+        self.rows = coded.groupBy(*NUMBERED_GROUP, *CODE).agg(F.count("*").alias("rate_rows"))
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``source`` as their first column, in place of ``file_id``."""
+        return join_lookup(rows, self.files, ["file_id"]).select("source", *rows.drop("file_id").columns)
+
+
 def _crowded_tins(tallies: DataFrame, tins: DataFrame, limit: int) -> Lookup:
     """The TINs that would exceed ``limit`` if all their groups had their most rates for the same code."""
-    per_code = tallies.groupBy(*_NUMBERED_GROUP, *CODE).count()
-    most = per_code.groupBy(*_NUMBERED_GROUP).agg(F.max("count").alias("most"))
-    bounds = tins.join(most, _NUMBERED_GROUP).groupBy("tin_value").agg(F.sum("most").alias("bound"))
+    per_code = tallies.groupBy(*NUMBERED_GROUP, *CODE).count()
+    most = per_code.groupBy(*NUMBERED_GROUP).agg(F.max("count").alias("most"))
+    bounds = tins.join(most, NUMBERED_GROUP).groupBy("tin_value").agg(F.sum("most").alias("bound"))
     return Lookup(bounds.where(F.col("bound") > limit).select("tin_value"))
 
 
-def _numbered_files(providers: DataFrame) -> DataFrame:
+def _numbered_files(rows: DataFrame) -> DataFrame:
     """A ``file_id`` per source, to be materialized. A file key is several times as long as the rest of a price row."""
-    return providers.select("source").distinct().withColumn("file_id", F.monotonically_increasing_id())
+    return rows.select("source").distinct().withColumn("file_id", F.monotonically_increasing_id())
 
 
-def _by_file_id(rows: DataFrame, files: Lookup, *columns: str) -> DataFrame:
-    return join_lookup(rows, files, ["source"]).select(*_NUMBERED_GROUP, *columns)
+def by_file_id(rows: DataFrame, files: Lookup, *columns: str) -> DataFrame:
+    return join_lookup(rows, files, ["source"]).select(*NUMBERED_GROUP, *columns)
 
 
-def _numbered_tins(providers: DataFrame, files: Lookup) -> DataFrame:
-    return _by_file_id(_with_usable_tin(providers), files, "tin_value").distinct()
+def numbered_tins(providers: DataFrame, files: Lookup) -> DataFrame:
+    return by_file_id(_with_usable_tin(providers), files, "tin_value").distinct()
 
 
 def _with_usable_tin(providers: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratebook.operators.joins import join_partners
 from ratebook.queries.dataset import TABLES
 from ratebook.sources.tables import FolderTable
 
@@ -93,6 +94,20 @@ def stopping_before_write(table_path: str, earlier_writes: int = 0):
         yield
 
 
+@contextmanager
+def counting_pairings(module: str):
+    """Gives a list that gets the number of rows of each many-to-many join that the module makes."""
+    counts = []
+
+    def join_and_count(*arguments) -> DataFrame:
+        joined = join_partners(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    with patch(f"{module}.join_partners", join_and_count):
+        yield counts
+
+
 def records(rows: DataFrame | pa.Table | Iterable) -> list:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

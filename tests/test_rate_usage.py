@@ -9,7 +9,7 @@ from ratebook import schemas
 from ratebook.analytics.rate_usage import forecast_unused_rates
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import tables
-from tests.support import assert_same_rows, dataset, frame, run_sql
+from tests.support import assert_same_rows, counting_pairings, dataset, frame, run_sql
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -61,3 +61,21 @@ def test_chances_come_true_in_the_following_months(spark):
     errors_by_tenth = (foretold - used).groupby(foretold // 0.1).sum()
     assert errors_by_tenth.abs().sum() / len(used) < 0.02
     assert ((foretold - used) ** 2).mean() < 0.6 * used.var()
+
+
+def test_a_group_that_many_files_list_meets_its_claims_once(spark):
+    # Made-up providers: twenty files list the same thirty, each of whom has billed both codes.
+    npis = [str(1_000_000_000 + number) for number in range(30)]
+    claims = [(n, npis[n // 2], "CPT", "AB"[n % 2], date(2023, 12, 31), 1.0) for n in range(60)]
+    members = [("t", "ein", npis, file, str(file)) for file in range(20)] + [("t", "ein", npis, 0, None)]
+    rates = [
+        {"source": source, "provider_reference": group, "billing_code_type": "CPT", "billing_code": "A"}
+        for *_, group, source in members
+    ]
+    inputs = {schemas.RATES: rates, schemas.PROVIDERS: members, schemas.CLAIMS: claims, schemas.SPECIALTIES: []}
+    with counting_pairings("ratebook.analytics.rate_usage") as pairings:
+        forecast = forecast_unused_rates(*(frame(spark, *one) for one in inputs.items()), NEW_YEAR, 6, 6)
+
+    assert pairings == [len(claims)]
+    expected = [(str(file), 30, 30.0) for file in range(20)] + [(None, 0, 0.0)]
+    assert_same_rows(forecast.select("source", "own_claims", "peer_claims"), expected)
