@@ -6,18 +6,20 @@ surgery. The only evidence of what providers really do is what they have billed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.identifiers import is_usable_tin
 from ratebook.operators.joins import Lookup, join_lookup, join_partners
-from ratebook.operators.prices import group_tins, has_code, with_npi
+from ratebook.operators.prices import NUMBERED_GROUP, PricedServices, has_code, numbered_tins, with_npi
 from ratebook.schemas import CODE, PROVIDER_GROUP
 from ratebook.scratch import materialize
 
 # Code sets are ordered by specialty, so the leading characters of a code name its family.
 FAMILY_CHARACTERS = 2
 _FAMILY = ["billing_code_type", "family"]
+# Few enough that the codes of a group with very many TINs can still be shared out among tasks.
+_CODES_PER_ROW = 32
 
 
 def score_ghost_rates(
@@ -40,27 +42,36 @@ def score_ghost_rates(
     """
     family = F.substring("billing_code", 1, FAMILY_CHARACTERS).alias("family")
     usable_bills = amounts.where(has_code() & is_usable_tin(F.col("tin_value")))
-    billed = Lookup(usable_bills.select("tin_value", *CODE, family, F.lit(True).alias("billed")).distinct())
-    billed_families = billed.rows.groupBy("tin_value", *_FAMILY).agg(F.count("*").alias("family_codes"))
-    shares = _market_shares(rates.where(has_code()).select(*CODE, family).distinct(), billed.rows)
-
-    priced = rates.where(has_code()).groupBy(*PROVIDER_GROUP, *CODE).agg(F.count("*").alias("rate_rows"))
-    by_tin = join_partners(join_lookup(priced, shares, CODE), _members(providers, billed.rows), PROVIDER_GROUP, "left")
-    by_tin = join_lookup(by_tin, billed_families, ["tin_value", *_FAMILY], "left")
-    by_tin = join_lookup(by_tin, billed, ["tin_value", *CODE, "family"], "left")
-
-    own_share = F.zeroifnull("family_codes") * F.col("share_of_family")
-    share = (own_share + market_weight * F.col("share_of_market")) / (F.zeroifnull("codes") + market_weight)
-    performers = F.zeroifnull(F.sum(F.col("npis") * services_per_npi * share))
+    billed = materialize(usable_bills.select("tin_value", *CODE, family).distinct())
+    market = Lookup(_market_shares(rates.where(has_code()).select(*CODE, family).distinct(), billed))
+    code_ids = market.narrowed(*CODE, "code_id", "family_id")
+
+    services = PricedServices(rates)
+    schedules = _schedules(join_lookup(services.rows, code_ids, CODE))
+    members = join_partners(schedules, numbered_tins(providers, services.files), NUMBERED_GROUP, "left")
+    practices = _practices(providers, join_lookup(billed, code_ids, CODE))
+    by_tin = join_lookup(members, practices, ["tin_value"], "left").select("*", F.inline("schedule"))
+
+    # A code's shares are the same for all TINs, so they are applied to the sums.
+    npis = F.when(F.isnotnull("tin_value"), F.coalesce("npis", F.lit(1)))
+    work = npis * services_per_npi / (F.zeroifnull("codes") + market_weight)
+    sums = by_tin.groupBy(*NUMBERED_GROUP, "code_id", "rate_rows").agg(
+        F.sum(work).alias("work"),
+        F.sum(work * F.col("family_codes")[F.col("family_id")]).alias("related_work"),
+        F.bool_or(F.array_contains("billed_codes", F.col("code_id"))).alias("billed"),
+    )
+    own = F.zeroifnull("related_work") * F.col("share_of_family")
+    performers = own + market_weight * F.zeroifnull("work") * F.col("share_of_market")
     evidence = (
-        F.when(F.count("billed") > 0, "billed_service")
-        .when(F.count("family_codes") > 0, "billed_related")
-        .when(F.count("codes") > 0, "billed_unrelated")
-        .when(F.count("tin_value") > 0, "no_bills")
+        F.when(F.col("billed"), "billed_service")
+        .when(F.isnotnull("related_work"), "billed_related")
+        .when(F.isnotnull("billed"), "billed_unrelated")
+        .when(F.isnotnull("work"), "no_bills")
         .otherwise("no_providers")
     )
-    score = F.when(F.count("billed") > 0, 0.0).otherwise(F.exp(-performers))
-    return by_tin.groupBy(*priced.columns).agg(evidence.alias("evidence"), score.alias("ghost_score"))
+    score = F.when(F.col("billed"), 0.0).otherwise(F.exp(-performers))
+    scored = join_lookup(sums, market, ["code_id"])
+    return services.named(scored.select(*services.rows.columns, evidence.alias("evidence"), score.alias("ghost_score")))
 
 
 def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float) -> DataFrame:
@@ -69,21 +80,35 @@ def without_ghost_rates(rates: DataFrame, scores: DataFrame, max_score: float) -
     return join_lookup(rates, plausible, plausible.columns, "left_semi").select(*rates.columns)
 
 
-def _members(providers: DataFrame, billed: DataFrame) -> DataFrame:
-    """Each provider group's TINs, with their number of ``npis``, at least one, and of billed ``codes``, if any."""
+def _schedules(services: DataFrame) -> DataFrame:
+    """Each provider group's codes in short lists, so that the joins with its TINs move a row per list, not per code."""
+    place = F.row_number().over(Window.partitionBy(*NUMBERED_GROUP).orderBy("code_id"))
+    parts = services.withColumn("part", F.ceil(place / _CODES_PER_ROW)).groupBy(*NUMBERED_GROUP, "part")
+    return parts.agg(F.collect_list(F.struct("code_id", "family_id", "rate_rows")).alias("schedule")).drop("part")
+
+
+def _practices(providers: DataFrame, billed: DataFrame) -> DataFrame:
+    """Per TIN: its number of ``npis``, and its ``billed_codes`` with their number in all and by family; else null."""
     staff = with_npi(providers).groupBy("tin_value").agg(F.count_distinct("npi").alias("npis"))
-    tins = staff.join(billed.groupBy("tin_value").agg(F.count("*").alias("codes")), "tin_value", "full")
-    return join_lookup(group_tins(providers), tins, ["tin_value"], "left").fillna({"npis": 1})
+    families = billed.groupBy("tin_value", "family_id").agg(F.collect_list("code_id").alias("ids"))
+    bills = families.groupBy("tin_value").agg(
+        F.flatten(F.collect_list("ids")).alias("billed_codes"),
+        F.sum(F.array_size("ids")).alias("codes"),
+        F.map_from_entries(F.collect_list(F.struct("family_id", F.array_size("ids")))).alias("family_codes"),
+    )
+    return staff.join(bills, "tin_value", "full")
 
 
 def _market_shares(priced_codes: DataFrame, billed: DataFrame) -> DataFrame:
-    """Each code's share of its family and of the market. A code that nobody has billed counts as half a TIN."""
+    """Each code's ids and its shares of its family and of the market. An unbilled code counts as half a TIN."""
     votes = priced_codes.withColumn("weight", F.lit(0.5)).union(billed.select(*priced_codes.columns, F.lit(1.0)))
-    codes = materialize(votes.groupBy(*CODE, "family").agg(F.sum("weight").alias("weight")))
-    families = codes.groupBy(*_FAMILY).agg(F.sum("weight").alias("family_weight"))
+    weights = votes.groupBy(*CODE, "family").agg(F.sum("weight").alias("weight"))
+    codes = materialize(weights.withColumn("code_id", F.monotonically_increasing_id()))
+    families = codes.groupBy(*_FAMILY).agg(F.sum("weight").alias("family_weight"), F.min("code_id").alias("family_id"))
     return codes.join(families, _FAMILY).select(
         *CODE,
-        "family",
+        "code_id",
+        "family_id",
         (F.col("weight") / F.col("family_weight")).alias("share_of_family"),
         (F.col("weight") / codes.agg(F.sum("weight")).scalar()).alias("share_of_market"),
     )

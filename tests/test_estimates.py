@@ -18,7 +18,7 @@ from ratebook.queries import models, prices, providers
 from ratebook.queries import sql_fragments as sql
 from ratebook.queries.dataset import table, tables
 from ratebook.schemas import CODE, PROVIDER_GROUP
-from tests.support import assert_same_rows, dataset, frame, records, run_sql, tuples
+from tests.support import assert_same_rows, counting_pairings, dataset, frame, records, run_sql, tuples
 
 CUTOFF = date(2024, 4, 1)
 
@@ -215,3 +215,19 @@ def test_every_coded_rate_gets_one_ghost_score(spark, odd_dir):
         FROM stored_rates WHERE {sql.HAS_CODE} GROUP BY ALL"""
     in_range = scores.where(F.col("ghost_score").between(0, 1))
     assert_same_rows(in_range.select("source", "provider_reference", *CODE, "rate_rows"), run_sql(odd_dir, statement))
+
+
+def test_a_fee_schedule_meets_its_tins_in_lists_of_codes(spark, routes):
+    # Made up: a hundred codes of one family, and three TINs of which one has billed the first code.
+    codes = [{"billing_code_type": "CPT", "billing_code": f"10{number:03}"} for number in range(100)]
+    rates = [{"source": "s", "provider_reference": 1, **code} for code in codes]
+    members = [{"source": "s", "provider_group_id": 1, "tin_value": tin} for tin in "abc"]
+    inputs = {schemas.RATES: rates, schemas.PROVIDERS: members, schemas.AMOUNTS: [{"tin_value": "a", **codes[0]}]}
+    with counting_pairings("ratebook.analytics.ghost_rates") as pairings:
+        scores = ghost_rates.score_ghost_rates(*(frame(spark, *one) for one in inputs.items()))
+
+    assert max(pairings) < len(codes)
+    unbilled = float(np.exp(-3 * 50 * 0.5 / 51))
+    expected = [("10000", "billed_service", 0.0)]
+    expected += [(code["billing_code"], "billed_related", unbilled) for code in codes[1:]]
+    assert_same_rows(scores.select("billing_code", "evidence", "ghost_score"), expected)
