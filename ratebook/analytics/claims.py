@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.identifiers import is_npi
-from ratebook.operators.joins import Lookup, join_lookup, join_partners
-from ratebook.operators.prices import by_reference, dollar_rows, has_code, is_positive, with_npi, with_publication
+from ratebook.operators.joins import Lookup, distinct_pairings, join_lookup, join_partners
+from ratebook.operators.prices import (
+    NUMBERED_GROUP,
+    by_file_id,
+    dollar_rows,
+    has_code,
+    is_positive,
+    with_npi,
+    with_publication,
+)
 from ratebook.operators.quantiles import medians_of_many_groups
-from ratebook.schemas import CODE, PROVIDER_GROUP
+from ratebook.operators.rosters import Rosters
+from ratebook.schemas import CODE
 from ratebook.scratch import materialize
 
 # Rates at or beyond these amounts only fill a required field.
@@ -23,35 +32,39 @@ def reprice_claims(claims: DataFrame, rates: DataFrame, providers: DataFrame) ->
 
     A claim's price is the median of the distinct rates that the file gives its provider for its code. Claims are first
     summed by provider and code, and only these pairs are priced, so rates are never expanded to all their providers.
+    The pairs meet each roster once, however many files list it, and both they and the files go by numbers.
     """
     usable = claims.where(is_npi(F.col("npi")) & has_code() & is_positive("paid_amount"))
     sums = F.count("*").alias("claims"), F.sum("paid_amount").alias("paid")
-    services = Lookup(usable.groupBy("npi", *CODE).agg(*sums))
+    services = Lookup(usable.groupBy("npi", *CODE).agg(*sums).withColumn("service_id", F.monotonically_increasing_id()))
     billers = services.rows.groupBy("npi").agg(F.sum("claims").alias("all_claims"))
 
     newest = F.max(F.struct("file_date", "source"))["source"].alias("source")
-    latest = Lookup(with_publication(rates.select("source").distinct()).groupBy("network").agg(newest))
-    listed = with_npi(by_reference(join_lookup(providers, latest, ["source"], "left_semi")))
-    members = materialize(join_lookup(listed.select(*PROVIDER_GROUP, "npi"), billers, ["npi"]).distinct())
-    covered = members.drop("provider_reference").distinct().groupBy("source")
+    networks = with_publication(materialize(rates.select("source").distinct())).groupBy("network").agg(newest)
+    latest = Lookup(networks.withColumn("file_id", F.monotonically_increasing_id()))
+    rosters = Rosters(providers, latest)
+    members = Lookup(join_lookup(distinct_pairings(rosters.members), billers, ["npi"]))
+    listed = join_partners(rosters.groups.rows.select("file_id", "roster").distinct(), members, ["roster"])
+    covered = distinct_pairings(listed.drop("roster")).groupBy("file_id")
 
     is_real = (F.col("negotiated_rate") > FILLER_BELOW) & (F.col("negotiated_rate") < FILLER_ABOVE)
-    current = join_lookup(dollar_rows(rates).where(is_real), latest, ["source"], "left_semi")
-    offers = current.select(*PROVIDER_GROUP, *CODE, "negotiated_rate").distinct()
-    billed = join_partners(members, services.narrowed("npi", *CODE), ["npi"])
-    service = ["source", "npi", *CODE]
-    offered = join_partners(billed, offers, [*PROVIDER_GROUP, *CODE]).select(*service, "negotiated_rate").distinct()
+    current = by_file_id(dollar_rows(rates).where(is_real), latest, *CODE, "negotiated_rate")
+    offers = distinct_pairings(join_lookup(current, rosters.groups, NUMBERED_GROUP).drop("provider_reference"))
+    billed = join_partners(members.rows, services.narrowed("npi", *CODE, "service_id"), ["npi"])
+    service = ["file_id", "service_id"]
+    matches = join_partners(offers, billed.select("roster", *CODE, "service_id"), ["roster", *CODE])
+    offered = distinct_pairings(matches.select(*service, "negotiated_rate"))
     medians = medians_of_many_groups(materialize(offered), service, "negotiated_rate", "price")
-    prices = join_lookup(medians, services, ["npi", *CODE])
-    totals = prices.groupBy("source").agg(
+    prices = join_lookup(medians, services, ["service_id"])
+    totals = prices.groupBy("file_id").agg(
         F.sum("claims").alias("priced_claims"),
         F.sum("paid").alias("paid_total"),
         F.sum(F.col("claims") * F.col("price")).alias("repriced_total"),
     )
     counts = ["in_network_claims", *totals.columns[1:]]
     return (
-        latest.rows.join(covered.agg(F.sum("all_claims").alias("in_network_claims")), "source", "left")
-        .join(totals, "source", "left")
+        latest.rows.join(covered.agg(F.sum("all_claims").alias("in_network_claims")), "file_id", "left")
+        .join(totals, "file_id", "left")
         .select("network", "source", *counts, (F.col("repriced_total") / F.col("paid_total")).alias("price_ratio"))
         .fillna(0, counts)
     )
